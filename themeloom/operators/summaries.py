@@ -47,6 +47,7 @@ def summarize(
     assignments: DataFrame, centres: DataFrame, decimals: int | None = WEIGHT_DECIMALS
 ) -> DataFrame:
     """(cluster_id, size, error, terms, wsse) for every centre; size and error may be 0."""
-    terms = heaviest_terms(centres, ["cluster_id"], decimals)
-    clusters = terms.join(cluster_totals(assignments), "cluster_id", "left").fillna(0)
-    return with_wsse(clusters.select("cluster_id", "size", "error", "terms"))
+    described = heaviest_terms(centres, ["cluster_id"], decimals)
+    clusters = described.join(cluster_totals(assignments), "cluster_id", "full").fillna(0)
+    terms = F.coalesce("terms", F.array()).alias("terms")
+    return with_wsse(clusters.select("cluster_id", "size", "error", terms))

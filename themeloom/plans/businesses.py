@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from themeloom.clustering.methods import FIXED_DRAW, ITERATIONS, fit_from_draws
-from themeloom.clustering.pooled import cluster_pools, pooled_unit_tfidf
+from themeloom.clustering.pooled import MAX_TERMS_IN_ROW, cluster_pools, pooled_unit_tfidf
 from themeloom.clustering.scoring import assign
 from themeloom.functions.arrays import collect_sorted
 from themeloom.operators.cleaning import review_documents
@@ -65,12 +65,17 @@ def business_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return heaviest_terms(centres, ["business_id", "n_docs"])
 
 
-def business_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster the businesses, each taken as one document made of all its reviews."""
+def business_clusters(
+    spark: SparkSession, data_dir: str, max_terms_in_row: int = MAX_TERMS_IN_ROW
+) -> DataFrame:
+    """Cluster the businesses, each taken as one document made of all its reviews.
+
+    A business with more than `max_terms_in_row` distinct words is never gathered in one task.
+    """
     reviews = read_table(spark, data_dir, "reviews").where(F.isnotnull("business_id"))
     counts, sizes = pooled_counts(review_documents(reviews, "business_id"), "business_id")
     weights = pooled_unit_tfidf(counts.withColumnRenamed("business_id", "doc_id"), sizes.count())
-    labels = cluster_pools(weights, FIXED_DRAW, ITERATIONS)
+    labels = cluster_pools(weights, FIXED_DRAW, ITERATIONS, max_terms_in_row)
     return sizes.withColumnRenamed("n_docs", "n_reviews").join(
         labels.withColumnRenamed("doc_id", "business_id"), "business_id"
     )

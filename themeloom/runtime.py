@@ -19,7 +19,6 @@ DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 

@@ -29,7 +29,7 @@ def widespread_tfidf(features: Features, n_terms: int) -> tuple[list[str], Point
 def principal_coordinates(points: Points, n_axes: int) -> DataFrame:
     """(doc_id, coordinates): each centred point's projections on the axes of largest variance.
 
-    Each axis is signed so that its largest entry is positive. Axes beyond the width give 0.
+    Each axis is signed so that its first largest entry is positive. Axes beyond the width give 0.
     """
 
     def moments(matrix: np.ndarray) -> np.ndarray:
@@ -42,7 +42,7 @@ def principal_coordinates(points: Points, n_axes: int) -> DataFrame:
     eigenvectors = np.linalg.eigh(sums[1:, 1:] / count - np.outer(mean, mean)).eigenvectors
     axes = np.zeros((n_axes, points.width))
     for place, axis in enumerate(eigenvectors.T[::-1][:n_axes]):
-        axes[place] = axis * np.sign(axis[np.argmax(np.abs(axis))])
+        axes[place] = axis * np.sign(axis[np.argmax(np.abs(axis).round(12))])
 
     def project(matrix: np.ndarray) -> dict:
         # Unlike a BLAS product, einsum treats every row alike: equal points get equal bits.
