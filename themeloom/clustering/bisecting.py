@@ -42,7 +42,7 @@ def bisect(
         tried.update(paths)
         chosen = leaves.of_corpora(paths)
         halves = lloyd.fit(chosen, _first_cut(chosen, means, seed), iterations - 1, SPLIT_TOLERANCE)
-        leaves = leaves.map(_descend, beside=halves).store()
+        leaves = leaves.regroup(_nearer_child, beside=halves)
         means = corpus_sums(leaves)
         # A leaf whose documents all went the same way cannot be split under its new name either.
         found = set(means.heads()["corpus"])
@@ -65,12 +65,11 @@ def _first_cut(leaves: StoredVectors, means: VectorSums, seed: int) -> VectorSum
             faces_pivot = to_pivot < to_mean + model.head("error")[1]
             yield partial_sums(block, faces_pivot.astype(np.int64))
 
-    return leaves.sums(kernel, per_block=2, beside=VectorSums.added([means, pivots]))
+    return leaves.sums(kernel, beside=VectorSums.added([means, pivots]))
 
 
-def _descend(block: Block, halves: Block) -> Block:
-    """Move each document to the nearer child of its leaf, if the leaf was split."""
+def _nearer_child(block: Block, halves: Block) -> pa.Array:
+    """Each document's new path: one step longer if its leaf was split."""
     if len(halves) < 2:
-        return block
-    children = pa.array([f"{block.corpus}0", f"{block.corpus}1"])
-    return block.with_heads(corpus=children.take(nearest(block, halves)[0]))
+        return block.heads["corpus"]
+    return pa.array([f"{block.corpus}0", f"{block.corpus}1"]).take(nearest(block, halves)[0])

@@ -53,7 +53,7 @@ def average(
             slots, errors = nearest(docs, run_model)
             yield partial_sums(docs, run_model.head("cluster_id")[slots], run, errors)
 
-    return vectors.sums(kernel, centroids.per_corpus, beside=centroids)
+    return vectors.sums(kernel, beside=centroids)
 
 
 def until_settled(

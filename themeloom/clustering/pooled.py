@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from itertools import islice
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +19,7 @@ from themeloom.functions.distances import TIE, nearest_of
 from themeloom.operators.joins import lookup
 from themeloom.runtime import materialize
 from themeloom.vectors.documents import DocumentVectors
-from themeloom.vectors.sums import CHECKSUM_BITS, WHOLE_CORPUS, VectorSums
+from themeloom.vectors.sums import CHECKSUM_BITS, WHOLE_CORPUS, VectorSums, as_partials
 
 MAX_TERMS_IN_ROW = 500_000
 
@@ -99,16 +98,14 @@ def _assign_wide(wide: DataFrame, centroids: VectorSums) -> DataFrame:
 
 def _wide_sums(wide: DataFrame, centroids: VectorSums) -> VectorSums:
     members = lookup(wide, materialize(_assign_wide(wide, centroids)), ["doc_id"])
-    once_per_pool = F.isnull("term").cast("long")
     mark = F.shiftrightunsigned(F.xxhash64("doc_id", "cluster_id"), 64 - CHECKSUM_BITS)
-    partials = members.where(F.isnull("term") | (F.col("weight") > 0)).select(
-        F.lit(WHOLE_CORPUS).alias("corpus"),
-        F.lit(0).cast("long").alias("run"),
-        "cluster_id",
-        once_per_pool.alias("size"),
-        (once_per_pool * F.col("sq_dist")).alias("error"),
-        (once_per_pool * mark).alias("checksum"),
-        F.array_compact(F.array("term")).alias("terms"),
-        F.array_compact(F.array(F.when(F.isnotnull("term"), F.col("weight")))).alias("totals"),
+    figures = {"size": F.lit(1).cast("long"), "error": F.col("sq_dist"), "checksum": mark}
+    cells = members.where(F.isnull("term") | (F.col("weight") > 0)).withColumns(
+        {
+            "corpus": F.lit(WHOLE_CORPUS),
+            "run": F.lit(0).cast("long"),
+            "total": F.col("weight"),
+            **{name: F.when(F.isnull("term"), figure) for name, figure in figures.items()},
+        }
     )
-    return VectorSums.from_partials(partials, np.inf)
+    return VectorSums.from_partials(as_partials(cells))

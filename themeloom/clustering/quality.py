@@ -33,7 +33,7 @@ class Partition:
             yield partial_sums(block, block.head("cluster_id"), errors=block.sq_norms())
 
         self._members = labelled(vectors, centroids, "cluster_id").store()
-        self._means = self._members.sums(kernel, centroids.per_corpus)
+        self._means = self._members.sums(kernel)
 
     def own_distances(self) -> DataFrame:
         """(doc_id, cluster_id, sq_dist), the distance being to the mean of the document's group."""

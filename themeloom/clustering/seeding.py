@@ -23,7 +23,7 @@ from themeloom.vectors.block import Block
 from themeloom.vectors.documents import DocumentVectors, Kernel
 from themeloom.vectors.geometry import mean_products, sq_distances_between
 from themeloom.vectors.hashing import draw_order, uniform
-from themeloom.vectors.sums import PARTIAL_SCHEMA, VectorSums, partial_sums
+from themeloom.vectors.sums import PARTIAL_SCHEMA, LocalSums, VectorSums, partial_sums
 
 NOMINEE_SCHEMA = T.StructType(
     [
@@ -66,7 +66,7 @@ def drawn_start(vectors: DocumentVectors, draws: Sequence[Draw]) -> VectorSums:
         for run, draw in enumerate(draws):
             yield _nominees(block, orders[draw.seed], draw.n_clusters, run)
 
-    return _elect(vectors, kernel, [draw.n_clusters for draw in draws])
+    return _elect(vectors, kernel, max(draw.n_clusters for draw in draws))
 
 
 def distant_documents(
@@ -86,7 +86,7 @@ def distant_documents(
             priorities = clocks / distances
         yield _nominees(block, priorities, count, errors=distances)
 
-    return _elect(vectors, kernel, [count], centroids, first_id)
+    return _elect(vectors, kernel, count, centroids, first_id)
 
 
 def parallel_start(vectors: DocumentVectors, draw: Draw) -> VectorSums:
@@ -141,16 +141,21 @@ def _nominees(
 
 def _elect(
     vectors: DocumentVectors,
-    kernel: Kernel,
-    counts: Sequence[int],
+    nominate: Kernel,
+    most: int,
     beside: VectorSums | None = None,
     first_id: int = 0,
 ) -> VectorSums:
-    nominees = vectors.rows(kernel, NOMINEE_SCHEMA, beside)
-    ranked = top_per_group(nominees, ["corpus", "run"], ["priority"], max(counts), "place")
-    elected = (
-        ranked.where(F.col("place") <= F.col("wanted"))
-        .withColumn("cluster_id", F.col("place").cast("long") + (first_id - 1))
-        .select(*PARTIAL_SCHEMA.names)
-    )
-    return VectorSums.from_partials(elected, sum(counts) * vectors.dictionary_bytes)
+    """Number each model's nominees by priority, and keep as many as it wanted, at `most`."""
+    model = ["corpus", "run"]
+    few = vectors.collect_if_small(nominate, NOMINEE_SCHEMA, beside)
+    if few is not None:
+        ballots = few.select([*model, "priority"]).to_pandas().groupby(model)["priority"]
+        places = ballots.rank(method="first").to_numpy(np.int64)
+        few = few.drop_columns("cluster_id").append_column("cluster_id", [places + first_id - 1])
+        return LocalSums(vectors.spark, few.filter(places <= few["wanted"].to_numpy()))
+
+    nominees = vectors.rows(nominate, NOMINEE_SCHEMA, beside)
+    place = F.col("place").cast("long")
+    elected = top_per_group(nominees, model, ["priority"], most, "place").where("place <= wanted")
+    return VectorSums.from_partials(elected.withColumn("cluster_id", place + first_id - 1))

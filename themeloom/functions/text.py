@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Java's \s is ASCII white space only, so a no-break space is a sign and gets deleted.
-SIGNS = r"[^\p{L}\s\p{N}_]+"
+SIGN = r"[^\p{L}\p{N}_\s]"
+# The same set. Characters listed one by one are tested by table, which spares most of a text the
+# slower Unicode tests.
+QUICK_SIGN = f"[[^{string.ascii_letters} ]&&{SIGN}]"
 WHITE_SPACE = r"\s"
 
 
@@ -16,7 +21,7 @@ def clean_words(text: Column) -> Column:
     The text is split at ASCII white space. Each piece keeps its letters, numbers and underscores
     and is lower-cased; pieces left empty are dropped. "Don't" gives `dont`.
     """
-    stripped = F.regexp_replace(F.coalesce(text, F.lit("")), SIGNS, "")
+    stripped = F.regexp_replace(F.coalesce(text, F.lit("")), QUICK_SIGN, "")
     # The root collation makes the case mapping independent of the executor's locale.
     lowered = F.lower(F.collate(stripped, "UNICODE")).cast("string")
     return F.array_remove(F.split(lowered, WHITE_SPACE), "")

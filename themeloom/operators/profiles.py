@@ -9,7 +9,7 @@ from themeloom.functions.arrays import collect_sorted, occurrences
 from themeloom.functions.distances import TIE
 from themeloom.operators.joins import lookup
 from themeloom.operators.ranking import top_per_group, whole_summary
-from themeloom.operators.summaries import TOP_TERMS, WEIGHT_DECIMALS
+from themeloom.operators.summaries import TOP_TERMS, coarsely
 from themeloom.runtime import materialize
 
 
@@ -85,7 +85,7 @@ def distinctive_terms(members: DataFrame) -> DataFrame:
     )
     gap = df_in / F.col("size") - F.zeroifnull(F.try_divide("df_out", "others"))
     gaps = lookup(terms, sizes, ["cluster_id"]).withColumns(
-        {"gap": gap, "rounded": F.round(gap, WEIGHT_DECIMALS)}
+        {"gap": gap, "rounded": coarsely(gap)}
     )
     top = top_per_group(gaps, ["cluster_id"], [F.desc("rounded"), "term"], TOP_TERMS, "term_rank")
     return top.select("cluster_id", "term_rank", "term", "df_in", "df_out", "gap")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from themeloom.functions.arrays import collect_sorted
@@ -15,6 +15,11 @@ TOP_TERMS = 10
 WEIGHT_DECIMALS = 9
 
 
+def coarsely(weight: Column, decimals: int = WEIGHT_DECIMALS) -> Column:
+    """A sort key under which weights tie if they are equal at that many decimals."""
+    return F.rint(weight * 10.0**decimals)
+
+
 def heaviest_terms(
     weights: DataFrame, keys: Sequence[str], decimals: int | None = WEIGHT_DECIMALS
 ) -> DataFrame:
@@ -24,7 +29,7 @@ def heaviest_terms(
     of None, weights are compared as they are.
     """
     weight = F.col("weight")
-    compared = weight if decimals is None else F.round(weight, decimals)
+    compared = weight if decimals is None else coarsely(weight, decimals)
     listed = weights.withColumns({"term": F.when(weight > 0, F.col("term")), "compared": compared})
     top = top_per_group(listed, keys, [F.desc("compared"), F.desc("term")], TOP_TERMS, "place")
     terms = F.reverse(F.array_compact(collect_sorted("place", "term")["term"]))

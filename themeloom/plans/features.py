@@ -10,7 +10,7 @@ from themeloom.functions.text import hash_bucket
 from themeloom.operators.cleaning import review_documents
 from themeloom.operators.joins import lookup
 from themeloom.operators.ranking import top_per_group
-from themeloom.operators.summaries import TOP_TERMS, WEIGHT_DECIMALS
+from themeloom.operators.summaries import TOP_TERMS, coarsely
 from themeloom.operators.vocabulary import document_frequencies, term_totals, with_term_ids
 from themeloom.operators.weighting import inverse_frequencies, term_counts, tfidf_rows, with_tfidf
 from themeloom.runtime import materialize, output_folder
@@ -89,7 +89,7 @@ def doc_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("max_count", F.max("n").over(Window.partitionBy("doc_id")))
     )
     weights = with_tfidf(counts, materialize(inverse_frequencies(docs)))
-    compared = weights.withColumn("rounded", F.round("weight", WEIGHT_DECIMALS))
+    compared = weights.withColumn("rounded", coarsely(F.col("weight")))
     order = [F.desc("rounded"), F.desc("term")]
     return top_per_group(compared, ["doc_id"], order, TOP_TERMS, "term_rank").select(
         F.col("doc_id").alias("line_id"), "term_rank", "term", "weight", "first_pos"

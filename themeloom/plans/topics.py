@@ -119,7 +119,7 @@ def cluster_lineage(
     docs = review_documents(reviews.withColumn("year", F.year("posted_at").cast("string")), "year")
     features = Features(without_stop_words(docs, read_table(spark, data_dir, "stop_words")))
     weighted = unit_length(tfidf(features.counts, features.frequencies))
-    by_year = weighted.map(lambda block: block.with_heads(corpus=block.heads["year"])).store()
+    by_year = weighted.regroup(lambda block: block.heads["year"])
     start = drawn_start(by_year, _restarts(draw, n_starts))
     centroids = lloyd.fit(by_year, start, ITERATIONS, KMEANS_TOLERANCE)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -28,6 +29,8 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 log = logging.getLogger(__name__)
+_cache_lock = threading.Lock()
+_cache_users: list[int] = []
 
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -70,12 +73,18 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep a frame on the executors for the length of a `with` block."""
-    frame.persist()
+    """Keep a frame on the executors for as long as any `with` block on it is open."""
+    with _cache_lock:
+        if id(frame) not in _cache_users:
+            frame.persist()
+        _cache_users.append(id(frame))
     try:
         yield frame
     finally:
-        frame.unpersist()
+        with _cache_lock:
+            _cache_users.remove(id(frame))
+            if id(frame) not in _cache_users:
+                frame.unpersist()
 
 
 def map_concurrently(

@@ -18,15 +18,20 @@ class Block:
     """Sparse vectors in compressed rows, over a dictionary of just the terms they use.
 
     Row `i` is described by row `i` of `heads`, and its cells lie between `offsets[i]` and
-    `offsets[i + 1]` in `columns` (places in `terms`) and `values`. Cells are in term order, so
+    `offsets[i + 1]` in `columns` (places in `terms`) and `amounts`. Cells are in term order, so
     equal vectors give bit-equal results whichever block they are in.
+
+    A cell's value is its amount, over its row's divisor, times its term's factor. TF-IDF thus
+    leaves the amounts small whole numbers, which are stored in a byte or two instead of eight.
     """
 
     heads: pa.RecordBatch
     terms: pa.Array
     offsets: np.ndarray
     columns: np.ndarray
-    values: np.ndarray
+    amounts: np.ndarray
+    row_divisors: np.ndarray
+    term_factors: np.ndarray
 
     @classmethod
     def from_cells(
@@ -51,7 +56,8 @@ class Block:
         filled = np.flatnonzero(sums != 0)
         rows, columns = np.divmod(cells[filled], width)
         offsets = np.searchsorted(rows, np.arange(len(heads) + 1))
-        return cls(heads, terms, offsets, columns, sums[filled].astype(np.float64, copy=False))
+        unscaled = np.ones(len(heads)), np.ones(len(terms))
+        return cls(heads, terms, offsets, columns, sums[filled], *unscaled)
 
     @classmethod
     def from_lists(
@@ -93,9 +99,19 @@ class Block:
         """The same vectors with head columns added or replaced."""
         return replace(self, heads=pa.record_batch({**self.head_columns(), **columns}))
 
-    def with_values(self, values: np.ndarray) -> Block:
-        """The same cells with other values."""
-        return replace(self, values=values)
+    def values(self) -> np.ndarray:
+        """The value of each cell."""
+        values = self.amounts / self.per_cell(self.row_divisors)
+        values *= self.term_factors[self.columns]
+        return values
+
+    def scaled(self, row_divisors: np.ndarray, term_factors: np.ndarray | float = 1.0) -> Block:
+        """The same cells, with each row divided and each term multiplied by a number."""
+        return replace(
+            self,
+            row_divisors=self.row_divisors * row_divisors,
+            term_factors=self.term_factors * term_factors,
+        )
 
     def per_cell(self, per_row: np.ndarray) -> np.ndarray:
         """Repeat one value per row for each cell of that row."""
@@ -110,27 +126,35 @@ class Block:
 
     def sq_norms(self) -> np.ndarray:
         """Each row's squared length."""
-        return self.per_row(self.values * self.values)
+        return self.per_row(np.square(self.values()))
 
     def dots(self, other: Block) -> np.ndarray:
         """Dot products with a few vectors over the same terms, one result row for each of them."""
         result = np.empty((len(other), len(self)))
-        products = np.empty(len(self.values))
+        products = np.empty(len(self.amounts))
+        amounts = self.amounts.astype(np.float64, copy=False)
+        other_values = other.values() * self.term_factors[other.columns]
         for row, (start, stop) in enumerate(zip(other.offsets, other.offsets[1:])):
             vector = np.zeros(len(self.terms))
-            vector[other.columns[start:stop]] = other.values[start:stop]
+            vector[other.columns[start:stop]] = other_values[start:stop]
             vector.take(self.columns, out=products, mode="clip")
-            products *= self.values
+            products *= amounts
             result[row] = self.per_row(products)
-        return result
+        return result / self.row_divisors
 
     def take(self, rows: np.ndarray) -> Block:
         """The given rows, in the given order, over the same terms."""
         lengths = np.diff(self.offsets)[rows]
         offsets = np.concatenate(([0], np.cumsum(lengths)))
         cells = np.repeat(self.offsets[rows] - offsets[:-1], lengths) + np.arange(offsets[-1])
-        heads = self.heads.take(rows)
-        return Block(heads, self.terms, offsets, self.columns[cells], self.values[cells])
+        return replace(
+            self,
+            heads=self.heads.take(rows),
+            offsets=offsets,
+            columns=self.columns[cells],
+            amounts=self.amounts[cells],
+            row_divisors=self.row_divisors[rows],
+        )
 
     def where(self, name: str, wanted: Iterable) -> Block:
         """The rows whose head column holds one of the `wanted` values."""
@@ -151,27 +175,39 @@ class Block:
         used = np.bincount(self.columns, minlength=len(self.terms)) > 0
         if used.all():
             return self
-        places = np.cumsum(used) - 1
-        return replace(self, terms=self.terms.filter(used), columns=places[self.columns])
+        return replace(
+            self,
+            terms=self.terms.filter(used),
+            columns=(np.cumsum(used) - 1)[self.columns],
+            term_factors=self.term_factors[used],
+        )
 
     def over(self, terms: pa.Array) -> Block:
         """The same vectors over another dictionary; cells of terms it lacks are dropped."""
         places = pc.index_in(self.terms, value_set=terms).fill_null(-1).to_numpy()
         columns = places.astype(np.int64)[self.columns]
         kept = np.flatnonzero(columns >= 0)
-        offsets = np.searchsorted(kept, self.offsets)
-        return Block(self.heads, terms, offsets, columns[kept], self.values[kept])
+        factors = np.ones(len(terms))
+        factors[places[places >= 0]] = self.term_factors[places >= 0]
+        return replace(
+            self,
+            terms=terms,
+            offsets=np.searchsorted(kept, self.offsets),
+            columns=columns[kept],
+            amounts=self.amounts[kept],
+            term_factors=factors,
+        )
 
     def lists(self) -> tuple[pa.ListArray, pa.ListArray]:
         """Each row's terms and each row's values."""
         offsets = pa.array(self.offsets, pa.int32())
         return (
             pa.ListArray.from_arrays(offsets, self.terms.take(self.columns)),
-            pa.ListArray.from_arrays(offsets, self.values),
+            pa.ListArray.from_arrays(offsets, self.values()),
         )
 
     def dense(self) -> np.ndarray:
         """The full matrix, rows by terms; for blocks over a short dictionary."""
         matrix = np.zeros((len(self), len(self.terms)))
-        matrix[self.per_cell(np.arange(len(self))), self.columns] = self.values
+        matrix[self.per_cell(np.arange(len(self))), self.columns] = self.values()
         return matrix

@@ -2,16 +2,21 @@
 
 Documents are packed where they are read, each block with a dictionary of its own terms. No
 global term index is needed and no token is ever shuffled: a pass over the corpus brings a model
-to the blocks and takes partial sums back. A model within the broadcast limit is broadcast. A
-larger one is joined to the dictionaries, so that each block receives just the weights of its own
-terms; a term is listed once per block, which keeps even the commonest one from skewing the join.
+to the blocks and takes partial sums back.
+
+A model within the broadcast limit is broadcast. Of a larger one, only as many of the heaviest
+weights as fit the limit are, since nearly every block needs those. The others are joined to the
+dictionaries, so that a block receives just the weights of its own rare terms. A term is listed
+once per block, which keeps any term from skewing that join.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
-from functools import cached_property
+from functools import cached_property, partial
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from themeloom.operators.joins import lookup, value_bytes
-from themeloom.runtime import cached, materialize
+from themeloom.operators.joins import lookup
+from themeloom.runtime import broadcast_limit, cached, materialize
 from themeloom.vectors import packing
 from themeloom.vectors.block import Block
 from themeloom.vectors.points import Points
@@ -39,6 +44,9 @@ BlockReader = Callable[[Iterator[pa.RecordBatch]], Iterator[Block]]
 # as a second block over the same terms. It yields output columns by name.
 Kernel = Callable[..., Iterable[Mapping]]
 
+# The results of more tasks than this are always combined by a shuffle.
+MAX_TASKS_TO_COLLECT = 64
+
 
 class DocumentVectors:
     """Sparse vectors of documents; transformations are lazy and run fused in one pass."""
@@ -48,12 +56,14 @@ class DocumentVectors:
         frame: DataFrame,
         read: BlockReader,
         head_schema: T.StructType,
-        dictionary_bytes: float = np.inf,
+        n_tasks: float = math.inf,
     ):
+        self.spark = frame.sparkSession
+        self.head_schema = head_schema
         self._frame = frame
         self._read = read
-        self.head_schema = head_schema
-        self.dictionary_bytes = dictionary_bytes
+        self._n_tasks = n_tasks
+        self._worth_collecting = n_tasks <= MAX_TASKS_TO_COLLECT
 
     @staticmethod
     def of(docs: DataFrame) -> DocumentVectors:
@@ -70,13 +80,41 @@ class DocumentVectors:
         return DocumentVectors(docs, packing.pack, T.StructType(heads).toNullable())
 
     def rows(
-        self, kernel: Kernel, schema: T.StructType, beside: VectorSums | None = None
+        self,
+        kernel: Kernel,
+        schema: T.StructType,
+        beside: VectorSums | None = None,
+        quota: float = math.inf,
     ) -> DataFrame:
-        """The rows that `kernel` yields for all blocks."""
+        """The rows that `kernel` yields for all blocks; for `quota`, see `map_batches`."""
         frame, arguments = self._paired_with(beside)
-        return packing.map_batches(
-            frame, lambda batches: (out for a in arguments(batches) for out in kernel(*a)), schema
-        )
+
+        def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[Mapping]:
+            for block_and_sums in arguments(batches):
+                yield from kernel(*block_and_sums)
+
+        return packing.map_batches(frame, compute, schema, quota)
+
+    def collect_if_small(
+        self, kernel: Kernel, schema: T.StructType, beside: VectorSums | None = None
+    ) -> pa.Table | None:
+        """All the `rows`, if few tasks make them and each keeps to its share of the limit.
+
+        On a small corpus this saves the shuffle that would otherwise take most of a round.
+        """
+        if not self._worth_collecting or isinstance(beside, SpreadSums):
+            return None
+        quota = broadcast_limit(self.spark) / self._n_tasks
+        table = self.rows(kernel, schema, beside, quota).toArrow()
+        self._worth_collecting = table["corpus"].null_count == 0
+        return table if self._worth_collecting else None
+
+    def sums(self, kernel: Kernel, beside: VectorSums | None = None) -> VectorSums:
+        """Add up the partial sums that `kernel` yields."""
+        few = self.collect_if_small(kernel, PARTIAL_SCHEMA, beside)
+        if few is not None:
+            return LocalSums(self.spark, few)
+        return VectorSums.from_partials(self.rows(kernel, PARTIAL_SCHEMA, beside))
 
     def with_columns(
         self,
@@ -91,11 +129,6 @@ class DocumentVectors:
             beside,
         )
 
-    def sums(self, kernel: Kernel, per_block: int, beside: VectorSums | None = None) -> VectorSums:
-        """Add up the partial sums that `kernel` yields, at most `per_block` for each block."""
-        partials = self.rows(kernel, PARTIAL_SCHEMA, beside)
-        return VectorSums.from_partials(partials, max(per_block, 1) * self.dictionary_bytes)
-
     def map(
         self,
         change: Callable[..., Block],
@@ -106,18 +139,29 @@ class DocumentVectors:
         frame, arguments = self._paired_with(beside)
         return DocumentVectors(
             frame,
-            lambda batches: filter(len, (change(*a) for a in arguments(batches))),
+            lambda batches: filter(len, starmap(change, arguments(batches))),
             T.StructType([*self.head_schema, *new_heads]),
-            self.dictionary_bytes,
+            self._n_tasks,
         )
 
     def where(self, name: str, wanted: Sequence) -> DocumentVectors:
         """The documents whose carried column holds one of the `wanted` values."""
         return self.map(lambda block: block.where(name, wanted))
 
+    def regroup(
+        self, corpus_of: Callable[..., pa.Array], beside: VectorSums | None = None
+    ) -> StoredVectors:
+        """Store the documents in the corpora that `corpus_of` names for the rows of a block."""
+
+        def move(block: Block, *sums: Block) -> Block:
+            return block.with_heads(corpus=corpus_of(block, *sums))
+
+        return self.map(move, beside).store()
+
     def store(self) -> StoredVectors:
         """Compute the blocks once into the shared folder, for the passes that follow."""
-        return StoredVectors(self._stored_blocks(), self.head_schema)
+        blocks = self._stored_blocks()
+        return StoredVectors(blocks, self.head_schema, max(blocks.rdd.getNumPartitions(), 1))
 
     def dense(self, terms: Sequence[str]) -> Points:
         """The vectors reduced to a short list of terms, one coordinate for each."""
@@ -135,35 +179,40 @@ class DocumentVectors:
         return materialize(blocks.withColumn("block_id", F.monotonically_increasing_id()))
 
     def _paired_with(self, sums: VectorSums | None) -> tuple[DataFrame, Callable]:
+        """A frame, and how to read a kernel's arguments from its batches."""
         read = self._read
         if sums is None:
             return self._frame, lambda batches: zip(read(batches))
-        if not isinstance(sums, LocalSums):
-            return self.store().joined_with(sums), packing.decode_with_sums
+        if isinstance(sums, LocalSums):
+            whole = _broadcast(sums)
+            return self._frame, lambda batches: ((block, whole(block)) for block in read(batches))
+        heavy, light = sums.heavy_and_light
+        joined = self.store().joined_with(sums.head_rows, light)
+        return joined, partial(packing.decode_with_sums, further_cells=_broadcast(heavy))
 
-        shared = self._frame.sparkSession.sparkContext.broadcast(vars(sums.block))
 
-        def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Block, Block]]:
-            model = Block(**shared.value)
-            for block in read(batches):
-                yield block, model.where("corpus", [block.corpus]).trimmed().over(block.terms)
+def _broadcast(sums: LocalSums) -> Callable[[Block], Block]:
+    """Send sums to the executors, where the result picks out those for a block of documents."""
+    shared = sums.spark.sparkContext.broadcast(vars(sums.block))
 
-        return self._frame, pairs
+    def beside(block: Block) -> Block:
+        return Block(**shared.value).where("corpus", [block.corpus]).trimmed().over(block.terms)
+
+    return beside
 
 
 class StoredVectors(DocumentVectors):
-    """Vectors whose blocks lie in the shared folder, from where a lost executor rereads them."""
+    """Vectors whose blocks lie in the shared folder, from where a lost executor's are reread."""
 
     def __init__(
-        self, blocks: DataFrame, head_schema: T.StructType, dictionary_bytes: float | None = None
+        self,
+        blocks: DataFrame,
+        head_schema: T.StructType,
+        n_tasks: int,
+        caches: ExitStack | None = None,
     ):
-        if dictionary_bytes is None:
-            # What one partial sum per block would take if it held all of the block's terms.
-            terms = value_bytes(F.col("terms"), blocks.schema["terms"].dataType)
-            partial = terms + F.octet_length("corpus") + 8 * (F.size("terms") + len(PARTIAL_SCHEMA))
-            dictionary_bytes = blocks.agg(F.sum(partial)).collect()[0][0] or 0
-        super().__init__(blocks, packing.decode, head_schema, dictionary_bytes)
-        self._caches: ExitStack | None = None
+        super().__init__(blocks, packing.decode, head_schema, n_tasks)
+        self._caches = caches
 
     def store(self) -> StoredVectors:
         return self
@@ -175,50 +224,47 @@ class StoredVectors(DocumentVectors):
     def of_corpora(self, corpora: Sequence[str]) -> StoredVectors:
         """Only the blocks of the given corpora."""
         blocks = self._frame.where(F.col("corpus").isin(list(corpora)))
-        return StoredVectors(blocks, self.head_schema, self.dictionary_bytes)
+        return StoredVectors(blocks, self.head_schema, self._n_tasks)
 
     @contextmanager
     def cached(self) -> Iterator[StoredVectors]:
         """The same vectors, kept on the executors for the length of a `with` block."""
         with ExitStack() as caches:
             blocks = caches.enter_context(cached(self._frame))
-            kept = StoredVectors(blocks, self.head_schema, self.dictionary_bytes)
-            kept._caches = caches
-            yield kept
+            yield StoredVectors(blocks, self.head_schema, self._n_tasks, caches)
 
     @cached_property
-    def _join_layout(self) -> tuple[int, DataFrame, DataFrame]:
+    def _join_layout(self) -> tuple[DataFrame, DataFrame]:
         """The blocks sorted by id and their dictionaries sorted by term.
 
         While they are cached, a pass shuffles only the model, and neither of these.
         """
-        width = max(self._frame.rdd.getNumPartitions(), 1)
-        by_id = self._frame.repartition(width, "block_id").sortWithinPartitions("block_id")
+        by_id = self._frame.repartition(self._n_tasks, "block_id").sortWithinPartitions("block_id")
         by_term = (
             self._frame.select("block_id", "corpus", F.posexplode("terms").alias("column", "term"))
-            .repartition(width, "corpus", "term")
+            .repartition("corpus", "term")
             .sortWithinPartitions("corpus", "term")
         )
         if self._caches is not None:
             for frame in (by_id, by_term):
                 self._caches.enter_context(cached(frame))
-        return width, by_id, by_term
-
-    def joined_with(self, sums: SpreadSums) -> DataFrame:
-        """Each block beside the heads of its corpus's sums and their cells for its terms."""
-        width, by_id, by_term = self._join_layout
-        totals = F.collect_list(F.struct("run", "cluster_id", "total")).alias("totals")
-        per_term = sums.cells.repartition(width, "corpus", "term").groupBy("corpus", "term")
-        cells = (
-            by_term.join(per_term.agg(totals).hint("merge"), ["corpus", "term"])
-            .repartition(width, "block_id")
+        return by_id, by_term
+
+    def joined_with(self, head_rows: DataFrame, cells: DataFrame) -> DataFrame:
+        """Each block beside the heads of its corpus's `SpreadSums` and the cells of its terms."""
+        by_id, by_term = self._join_layout
+        per_term = cells.groupBy("corpus", "term").agg(
+            F.collect_list(F.struct("run", "cluster_id", "total")).alias("totals")
+        )
+        per_block = (
+            by_term.join(per_term.hint("merge"), ["corpus", "term"])
+            .repartition(self._n_tasks, "block_id")
             .groupBy("block_id")
             .agg(F.collect_list(F.struct("column", "totals")).alias("sum_cells"))
         )
-        per_corpus = sums.head_rows.groupBy("corpus").agg(
+        per_corpus = head_rows.groupBy("corpus").agg(
             F.sort_array(F.collect_list(F.struct(*KEYS, *FIGURES, "sq_total"))).alias("sum_heads")
         )
-        heads = lookup(self._frame.select("block_id", "corpus"), per_corpus, ["corpus"])
-        return by_id.join(heads.drop("corpus").hint("merge"), "block_id").join(
-            cells.hint("merge"), "block_id", "left"
-        )
+        heads = lookup(by_id.select("block_id", "corpus"), per_corpus, ["corpus"]).drop("corpus")
+        with_heads = by_id.join(heads.hint("merge"), "block_id")
+        return with_heads.join(per_block.hint("merge"), "block_id", "left")

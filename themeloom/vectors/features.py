@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import replace
 from functools import wraps
 from threading import RLock
 from typing import TypeVar
@@ -23,12 +24,13 @@ def corpus_sums(vectors: DocumentVectors) -> VectorSums:
     def kernel(block: Block) -> Iterator[dict]:
         yield partial_sums(block, np.zeros(len(block), np.int64))
 
-    return vectors.sums(kernel, per_block=1)
+    return vectors.sums(kernel)
 
 
 def document_frequencies(counts: DocumentVectors) -> VectorSums:
     """Per corpus, the number of documents (`size`) and of those that hold each term."""
-    return corpus_sums(counts.map(lambda block: block.with_values(np.ones(len(block.values)))))
+    held = counts.map(lambda block: replace(block, amounts=np.ones_like(block.amounts)))
+    return corpus_sums(held)
 
 
 def tfidf(
@@ -41,9 +43,9 @@ def tfidf(
 
     def weighted(block: Block, holders: Block) -> Block:
         idf = np.zeros(len(block.terms))
-        idf[holders.columns] = log(holders.per_cell(holders.head("size")) / holders.values)
-        highest = block.per_cell(block.per_row(block.values, np.maximum))
-        return block.with_values(block.values / highest * idf[block.columns])
+        idf[holders.columns] = log(holders.per_cell(holders.head("size")) / holders.values())
+        highest = block.per_row(block.amounts, np.maximum)
+        return block.scaled(np.maximum(highest, 1), idf)
 
     return counts.map(weighted, beside=frequencies)
 
@@ -53,7 +55,7 @@ def unit_length(vectors: DocumentVectors) -> DocumentVectors:
 
     def scaled(block: Block) -> Block:
         norms = np.sqrt(block.sq_norms())
-        return block.with_values(block.values / block.per_cell(np.where(norms > 0, norms, 1.0)))
+        return block.scaled(np.where(norms > 0, norms, 1.0))
 
     return vectors.map(scaled)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import io
+import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import numpy as np
@@ -12,23 +14,33 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from themeloom.vectors.block import Block
 
-# Larger blocks repeat fewer terms in their dictionaries; this size takes some 20 MB when stored.
-BLOCK_TOKENS = 2_000_000
-# A block's arrays are stored as raw bytes, which Spark passes on without touching each number.
-STORED_ARRAYS = {"offsets": "<i8", "columns": "<i4", "values": "<f8"}
+# Larger blocks repeat fewer terms in their dictionaries; this size takes some 10 MB when stored.
+BLOCK_TOKENS = 3_000_000
+# A block's arrays are stored as bytes, which Spark passes on without touching each number.
+STORED_ARRAYS = ["offsets", "columns", "amounts", "row_divisors", "term_factors"]
 
 
 def map_batches(
     frame: DataFrame,
     compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Mapping]],
     schema: T.StructType,
+    quota: float = math.inf,
 ) -> DataFrame:
-    """`mapInArrow` for a function that yields its output as columns by name."""
+    """`mapInArrow` for a function that yields its output as columns by name.
+
+    A task whose output would pass `quota` bytes gives up, and says so with one all-null row.
+    """
     arrow_schema = to_arrow_schema(schema)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        written = 0
         for columns in compute(batches):
-            yield pa.RecordBatch.from_pydict(columns, arrow_schema)
+            batch = pa.RecordBatch.from_pydict(columns, arrow_schema)
+            written += batch.nbytes
+            if written > quota:
+                yield pa.RecordBatch.from_pylist([{}], arrow_schema)
+                return
+            yield batch
 
     return frame.mapInArrow(task, schema)
 
@@ -76,29 +88,36 @@ def encode(block: Block) -> Iterator[dict]:
     """A block as rows of `block_schema`, one for each corpus that its documents belong to."""
     for part in block.split("corpus"):
         part = part.trimmed()
-        arrays = {
-            name: [getattr(part, name).astype(kind, copy=False).tobytes()]
-            for name, kind in STORED_ARRAYS.items()
-        }
         yield {
             "corpus": [part.corpus],
             "heads": list_column(part.heads.to_struct_array(), 1),
             "terms": list_column(part.terms, 1),
-            **arrays,
+            **{name: [_to_bytes(getattr(part, name))] for name in STORED_ARRAYS},
         }
 
 
+def _to_bytes(numbers: np.ndarray) -> bytes:
+    """An array in NumPy's own format, whole numbers in the narrowest type that holds them."""
+    if numbers.dtype.kind in "iu":
+        numbers = numbers.astype(np.min_scalar_type(numbers.max(initial=0)))
+    buffer = io.BytesIO()
+    np.save(buffer, numbers)
+    return buffer.getvalue()
+
+
 def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
     """The blocks of stored rows."""
     return (_stored_block(batch, row) for batch in batches for row in range(len(batch)))
 
 
-def decode_with_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Block, Block]]:
-    """The blocks of stored rows, each with the sums that were joined to it."""
+def decode_with_sums(
+    batches: Iterator[pa.RecordBatch], further_cells: Callable[[Block], Block]
+) -> Iterator[tuple[Block, Block]]:
+    """The blocks of stored rows, each with the sums joined to it, completed by `further_cells`."""
     for batch in batches:
         for row in range(len(batch)):
             block = _stored_block(batch, row)
-            yield block, _joined_sums(batch, row, block.terms)
+            yield block, _joined_sums(batch, row, further_cells(block))
 
 
 def _items(batch: pa.RecordBatch, name: str, row: int) -> pa.Array:
@@ -106,23 +125,30 @@ def _items(batch: pa.RecordBatch, name: str, row: int) -> pa.Array:
 
 
 def _stored_block(batch: pa.RecordBatch, row: int) -> Block:
-    offsets, columns, values = (
-        np.frombuffer(batch[name][row].as_buffer(), kind) for name, kind in STORED_ARRAYS.items()
-    )
+    arrays = {name: np.load(io.BytesIO(batch[name][row].as_py())) for name in STORED_ARRAYS}
+    for places in ("offsets", "columns"):
+        arrays[places] = arrays[places].astype(np.int64)
     heads = pa.RecordBatch.from_struct_array(_items(batch, "heads", row))
-    return Block(heads, _items(batch, "terms", row), offsets, columns.astype(np.int64), values)
+    return Block(heads, _items(batch, "terms", row), **arrays)
 
 
-def _joined_sums(batch: pa.RecordBatch, row: int, terms: pa.Array) -> Block:
+def _joined_sums(batch: pa.RecordBatch, row: int, further: Block) -> Block:
     heads = pa.RecordBatch.from_struct_array(_items(batch, "sum_heads", row))
-    columns, per_column = _items(batch, "sum_cells", row).flatten()
-    runs, cluster_ids, totals = (field.to_numpy() for field in per_column.flatten().flatten())
-    known_ids = np.unique(heads["cluster_id"].to_numpy())
+    head_runs, head_ids = heads["run"].to_numpy(), heads["cluster_id"].to_numpy()
+    known_ids, id_ranks = np.unique(head_ids, return_inverse=True)
 
-    def sort_key(run: np.ndarray, cluster_id: np.ndarray) -> np.ndarray:
-        return run * len(known_ids) + np.searchsorted(known_ids, cluster_id)
+    def rows_of(runs: np.ndarray, cluster_ids: np.ndarray) -> np.ndarray:
+        wanted = runs * len(known_ids) + np.searchsorted(known_ids, cluster_ids)
+        return np.searchsorted(head_runs * len(known_ids) + id_ranks, wanted)
 
-    head_keys = sort_key(heads["run"].to_numpy(), heads["cluster_id"].to_numpy())
-    rows = np.searchsorted(head_keys, sort_key(runs, cluster_ids))
+    columns, per_column = _items(batch, "sum_cells", row).flatten()
+    runs, cluster_ids, totals = (field.to_numpy() for field in per_column.flatten().flatten())
     columns = np.repeat(columns.to_numpy(), per_column.value_lengths().to_numpy())
-    return Block.from_cells(heads, terms, rows, columns, totals)
+    further_rows = further.per_cell(rows_of(further.head("run"), further.head("cluster_id")))
+    return Block.from_cells(
+        heads,
+        further.terms,
+        np.concatenate([rows_of(runs, cluster_ids), further_rows]),
+        np.concatenate([columns, further.columns]),
+        np.concatenate([totals, further.values()]),
+    )

@@ -66,10 +66,10 @@ def random_projection(vectors: DocumentVectors, width: int, seed: int) -> DataFr
         digests = b"".join(digest(seed, term) for term in block.terms.to_pylist())
         codes = np.frombuffer(digests, np.uint8).reshape(-1, MAX_BANDS)
         row_starts = block.per_cell(np.arange(len(block)) * BAND_WIDTH)
-        bands = []
+        values, bands = block.values(), []
         for band in range(n_bands):
             code = codes[:, band][block.columns]
-            signed = np.where(code < 128, block.values, -block.values)
+            signed = np.where(code < 128, values, -values)
             sums = np.bincount(row_starts + code % BAND_WIDTH, signed, len(block) * BAND_WIDTH)
             bands.append(sums.reshape(len(block), BAND_WIDTH))
         reduced = (np.hstack(bands) / np.sqrt(n_bands)).astype(np.float32)

@@ -12,18 +12,20 @@ held as `LocalSums` only within the broadcast limit; beyond it they stay a table
 
 from __future__ import annotations
 
+import math
 from abc import ABC, abstractmethod
-from collections.abc import Hashable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
+from functools import cached_property, reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from themeloom.operators.joins import fits_broadcast, lookup, measure
+from themeloom.operators.joins import fits_broadcast, lookup, row_bytes
 from themeloom.runtime import broadcast_limit, materialize
 from themeloom.vectors.block import Block
 from themeloom.vectors.hashing import scrambled
@@ -35,6 +37,8 @@ KEYS = ["corpus", "run", "cluster_id"]
 FIGURES = ["size", "error", "checksum"]
 # Few enough bits per document for the checksum of a trillion documents to fit 64 bits.
 CHECKSUM_BITS = 22
+# How finely cells are graded by weight when only the heaviest can be broadcast.
+GRADES_PER_DOUBLING = 4
 
 PARTIAL_SCHEMA = T.StructType(
     [
@@ -64,9 +68,8 @@ def partial_sums(
         "error": np.zeros(len(used)) if errors is None else np.bincount(slots, errors),
         "checksum": np.bincount(slots, marks >> np.uint64(64 - CHECKSUM_BITS)).astype(np.int64),
     }
-    rows = block.per_cell(slots)
-    sums = Block.from_cells(pa.record_batch(heads), block.terms, rows, block.columns, block.values)
-    terms, totals = sums.lists()
+    cells = block.per_cell(slots), block.columns, block.values()
+    terms, totals = Block.from_cells(pa.record_batch(heads), block.terms, *cells).lists()
     return {**heads, "terms": terms, "totals": totals}
 
 
@@ -82,26 +85,29 @@ def merged_cells(partials: DataFrame) -> DataFrame:
     )
 
 
+def as_partials(cells: DataFrame) -> DataFrame:
+    """Rows like those of `merged_cells` as partial sums of at most one term each."""
+    return cells.select(
+        *KEYS,
+        *[F.zeroifnull(name).alias(name) for name in FIGURES],
+        F.when(F.isnull("term"), F.array()).otherwise(F.array("term")).alias("terms"),
+        F.when(F.isnull("term"), F.array()).otherwise(F.array("total")).alias("totals"),
+    )
+
+
 class VectorSums(ABC):
     """Named sums of sparse vectors, wherever their size allows them to be.
 
     Attributes:
-        per_corpus: the most sums that any one corpus has.
         membership: equal for two results exactly when every sum has the same documents.
     """
 
     spark: SparkSession
-    per_corpus: int
-    membership: Hashable
+    membership: object
 
     @staticmethod
-    def from_partials(partials: DataFrame, at_most_bytes: float) -> VectorSums:
-        """Add up partial sums whose size is known not to exceed `at_most_bytes`.
-
-        Partial sums that fit the broadcast limit even before they are added need no shuffle.
-        """
-        if at_most_bytes <= broadcast_limit(partials.sparkSession):
-            return LocalSums(partials.sparkSession, partials.toArrow())
+    def from_partials(partials: DataFrame) -> VectorSums:
+        """Add up partial sums of any size."""
         return VectorSums._from_cells(materialize(merged_cells(partials)))
 
     @staticmethod
@@ -131,7 +137,9 @@ class VectorSums(ABC):
     def from_stored(table: DataFrame) -> VectorSums:
         """The sums whose `partials()` were stored in a table, exactly as they were."""
         partials = table.select(*PARTIAL_SCHEMA.names)
-        return VectorSums.from_partials(partials, measure(partials))
+        if fits_broadcast(partials):
+            return LocalSums(table.sparkSession, partials.toArrow())
+        return VectorSums.from_partials(partials)
 
     @staticmethod
     def added(parts: Sequence[VectorSums]) -> VectorSums:
@@ -142,19 +150,14 @@ class VectorSums(ABC):
             if together.nbytes <= broadcast_limit(spark):
                 return LocalSums(spark, together)
         partials = reduce(DataFrame.unionByName, [part.partials() for part in parts])
-        return VectorSums.from_partials(partials, np.inf)
+        return VectorSums.from_partials(partials)
 
     @staticmethod
     def _from_cells(cells: DataFrame) -> VectorSums:
         if not fits_broadcast(cells):
             return SpreadSums(cells)
-        filled = F.collect_list(F.when(F.isnotnull("term"), F.struct("term", "total")))
-        gathered = cells.coalesce(1).groupBy(*KEYS).agg(
-            *[F.max(name).alias(name) for name in FIGURES],
-            filled["term"].alias("terms"),
-            filled["total"].alias("totals"),
-        )
-        return LocalSums(cells.sparkSession, gathered.toArrow())
+        # Among cells a sum's figures are stated whole, once or on every row, so they are not added.
+        return LocalSums(cells.sparkSession, as_partials(cells).toArrow(), figures_by="max")
 
     def as_run(self, run: int) -> VectorSums:
         """The sums of a single run under another run number."""
@@ -183,19 +186,25 @@ class VectorSums(ABC):
 class LocalSums(VectorSums):
     """Sums within the broadcast limit, held as one block."""
 
-    def __init__(self, spark: SparkSession, partials: pa.Table):
-        groups = partials.select(KEYS + FIGURES).to_pandas().groupby(KEYS, sort=True)
-        self._heads = groups.sum().reset_index()
-        block = Block.from_lists(
-            pa.RecordBatch.from_pandas(self._heads, partials.select(KEYS + FIGURES).schema),
-            partials["terms"].combine_chunks(),
-            partials["totals"].combine_chunks(),
-            rows=groups.ngroup().to_numpy(),
+    def __init__(self, spark: SparkSession, partials: pa.Table, figures_by: str = "sum"):
+        order = pc.sort_indices(partials, [(key, "ascending") for key in KEYS])
+        groups = (
+            partials.select(KEYS + FIGURES)
+            .take(order)
+            .group_by(KEYS, use_threads=False)
+            .aggregate([*((name, figures_by) for name in FIGURES), ([], "count_all")])
+            .rename_columns([*KEYS, *FIGURES, "n_partials"])
+            .sort_by([(key, "ascending") for key in KEYS])
         )
-        self.block = block.with_heads(sq_total=block.sq_norms())
+        heads = pa.record_batch({name: groups[name].combine_chunks() for name in KEYS + FIGURES})
+        rows = np.empty(len(partials), np.int64)
+        rows[order.to_numpy()] = np.repeat(np.arange(len(heads)), groups["n_partials"].to_numpy())
+        lists = (partials[name].combine_chunks() for name in ("terms", "totals"))
+        block = Block.from_lists(heads, *lists, rows)
+
         self.spark = spark
-        self.per_corpus = int(max(self._heads["corpus"].value_counts(), default=0))
-        self.membership = tuple(self._heads[[*KEYS, "size", "checksum"]].itertuples(index=False))
+        self.block = block.with_heads(sq_total=block.sq_norms())
+        self.membership = heads.select([*KEYS, "size", "checksum"]).to_pydict()
 
     def table(self) -> pa.Table:
         """The sums as an Arrow table of `PARTIAL_SCHEMA`."""
@@ -207,7 +216,7 @@ class LocalSums(VectorSums):
         return pa.table([*heads.columns, *block.lists()], names=PARTIAL_SCHEMA.names)
 
     def heads(self) -> pd.DataFrame:
-        return self._heads
+        return self.block.heads.select(KEYS + FIGURES).to_pandas()
 
     def partials(self) -> DataFrame:
         return self.spark.createDataFrame(self.table(), PARTIAL_SCHEMA)
@@ -240,26 +249,30 @@ class SpreadSums(VectorSums):
                 F.sum(F.col("total") * F.col("total")).alias("sq_total"),
             )
         )
-        corpora = self.head_rows.groupBy("corpus").agg(
-            F.count("*").alias("n_sums"),
-            F.bit_xor(F.xxhash64(*KEYS, "size", "checksum")).alias("membership"),
-        )
-        self.per_corpus, self.membership = corpora.agg(
-            F.zeroifnull(F.max("n_sums")), F.bit_xor("membership")
-        ).collect()[0]
+        fingerprint = F.bit_xor(F.xxhash64(*KEYS, "size", "checksum"))
+        self.membership = self.head_rows.agg(fingerprint).collect()[0][0]
+
+    @cached_property
+    def heavy_and_light(self) -> tuple[LocalSums, DataFrame]:
+        """The heaviest cells, as many as fit the broadcast limit, and the table of the others."""
+        grade = F.floor(F.log2("total") * GRADES_PER_DOUBLING)
+        by_grade = self.cells.groupBy(grade).agg(F.sum(row_bytes(self.cells))).dropna().collect()
+        room, lowest_heavy = broadcast_limit(self.spark), math.inf
+        for next_grade, size in sorted(by_grade, reverse=True):
+            room -= size
+            if room >= 0:
+                lowest_heavy = next_grade
+        is_heavy = F.coalesce(grade >= lowest_heavy, F.lit(False))
+        no_figures = {name: F.lit(0).cast(PARTIAL_SCHEMA[name].dataType) for name in FIGURES}
+        heavy = as_partials(self.cells.where(is_heavy).withColumns(no_figures))
+        return LocalSums(self.spark, heavy.toArrow()), self.cells.where(~is_heavy)
 
     def heads(self) -> pd.DataFrame:
         heads = self.head_rows.select(*KEYS, *FIGURES).toArrow().to_pandas()
         return heads.sort_values(KEYS, ignore_index=True)
 
     def partials(self) -> DataFrame:
-        cells = self.cells.select(
-            *KEYS, F.array("term").alias("terms"), F.array("total").alias("totals")
-        )
-        heads = self.head_rows.select(
-            *KEYS, *FIGURES, F.array().alias("terms"), F.array().alias("totals")
-        )
-        return heads.unionByName(cells, allowMissingColumns=True).fillna(0, FIGURES)
+        return as_partials(self.head_rows.unionByName(self.cells, allowMissingColumns=True))
 
     def means(self) -> DataFrame:
         sizes = self.head_rows.select(*KEYS, "size")
