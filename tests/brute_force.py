@@ -85,7 +85,7 @@ def drawn(ids: Iterable[int], count: int, seed: int) -> list[int]:
 
 
 def all_terms(*vector_sets: Vectors) -> list[str]:
-    return sorted({term for vectors in vector_sets for vector in vectors.values() for term in vector})
+    return sorted({term for each in vector_sets for vector in each.values() for term in vector})
 
 
 def dense(vectors: Vectors, terms: list[str]) -> np.ndarray:

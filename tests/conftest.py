@@ -4,24 +4,21 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.made_up import odd_rows, write_tables
-from tests.support import Tables
+from tests.support import TINY_BROADCAST_LIMIT, Tables, setting
 from themeloom.runtime import BROADCAST_LIMIT_KEY, build_session
 
-# So small that models and lookup tables of a few dozen terms take the paths meant for huge ones.
-TINY_BROADCAST_LIMIT = 400
-
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     settings = {
-        "spark.master": "local[4]",
+        # Four cores, and a second attempt for a failed task.
+        "spark.master": "local[4, 2]",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
@@ -34,16 +31,6 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
-@contextmanager
-def broadcast_limit_of(spark: SparkSession, limit: int | None) -> Iterator[None]:
-    if limit is not None:
-        spark.conf.set(BROADCAST_LIMIT_KEY, str(limit))
-    try:
-        yield
-    finally:
-        spark.conf.unset(BROADCAST_LIMIT_KEY)
-
-
 @pytest.fixture(scope="session")
 def sample() -> Tables:
     """A realistic set of tables with about a thousand reviews."""
@@ -59,16 +46,22 @@ def odd(tmp_path_factory: pytest.TempPathFactory) -> Tables:
 @pytest.fixture(params=[None, TINY_BROADCAST_LIMIT], ids=["broadcast", "joined"])
 def any_model_size(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[None]:
     """Run a test once as it is, and once as if no model fitted a broadcast."""
-    with broadcast_limit_of(spark, request.param):
+    with setting(spark, BROADCAST_LIMIT_KEY, request.param):
         yield
 
 
+@pytest.fixture(params=["sample", "odd"])
+def tables(request: pytest.FixtureRequest) -> Tables:
+    """Run a test on the sample and on the odd tables."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(
     params=[("sample", None), ("odd", None), ("odd", TINY_BROADCAST_LIMIT)],
     ids=["sample", "odd", "odd-joined"],
 )
-def tables(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[Tables]:
-    """Run a test on the sample, on the odd tables, and on those without broadcasts."""
+def all_tables(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[Tables]:
+    """Like `tables`, and once more as if nothing fitted a broadcast."""
     name, limit = request.param
-    with broadcast_limit_of(spark, limit):
+    with setting(spark, BROADCAST_LIMIT_KEY, limit):
         yield request.getfixturevalue(name)

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -11,10 +12,13 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tests import brute_force
 
+# So small that models and lookup tables of a few dozen terms take the paths meant for huge ones.
+TINY_BROADCAST_LIMIT = 400
+
 
 @dataclass(frozen=True)
 class Tables:
@@ -102,3 +106,19 @@ def text_lines(folder: Path) -> list[str]:
     """The lines of all text files that Spark wrote to a folder."""
     parts = sorted(folder.glob("part-*"))
     return [line for part in parts for line in part.read_bytes().decode().split("\n")[:-1]]
+
+
+def physical_plan(frame: DataFrame) -> str:
+    """The plan that Spark would run, as text."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
+    """Change a setting for the length of a `with` block; None keeps its default."""
+    if value is not None:
+        spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)

@@ -19,8 +19,8 @@ def saved_partition(tables):
     return brute_force.dense(counts, run.terms), run.labels, run.sq_dists
 
 
-def test_silhouettes_match_the_pairwise_definition(spark, tables):
-    matrix, labels, _ = saved_partition(tables)
+def test_silhouettes_match_the_pairwise_definition(spark, all_tables):
+    matrix, labels, _ = saved_partition(all_tables)
     products = matrix @ matrix.T
     pairwise = np.add.outer(np.diag(products), np.diag(products)) - 2 * products
     members = {label: labels == label for label in np.unique(labels)}
@@ -31,18 +31,18 @@ def test_silhouettes_match_the_pairwise_definition(spark, tables):
             between = min(pairwise[row, rows].mean() for c, rows in members.items() if c != label)
             scores[row] = (between - within) / max(within, between)
     expected = [(c, rows.sum(), scores[rows].mean(), scores.mean()) for c, rows in members.items()]
-    assert_rows(diagnostics.cluster_silhouette(spark, tables.dir), expected)
+    assert_rows(diagnostics.cluster_silhouette(spark, all_tables.dir), expected)
 
 
-def test_separation_compares_member_means(spark, tables):
-    matrix, labels, _ = saved_partition(tables)
+def test_separation_compares_member_means(spark, all_tables):
+    matrix, labels, _ = saved_partition(all_tables)
     means = brute_force.member_means(matrix, labels)
     spread = {c: np.linalg.norm(matrix[labels == c] - means[c], axis=1).mean() for c in means}
     expected = []
     for one, other in permutations(means, 2):
         apart = math.dist(means[one], means[other])
         expected.append((one, other, apart, spread[one], (spread[one] + spread[other]) / apart))
-    assert_rows(diagnostics.cluster_separation(spark, tables.dir), expected)
+    assert_rows(diagnostics.cluster_separation(spark, all_tables.dir), expected)
 
 
 def test_quantiles_are_members_distances_of_nearly_the_right_rank(spark, tables):

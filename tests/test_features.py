@@ -37,13 +37,13 @@ def test_terms_that_share_a_bucket_are_one_feature(spark, tables):
         assert_rows(features.hashed_tfidf(spark, tables.dir, n_buckets), expected)
 
 
-def test_principal_components_match_a_singular_value_decomposition(spark, tables):
-    docs = tables.line_docs()
+def test_principal_components_match_a_singular_value_decomposition(spark, all_tables):
+    docs = all_tables.line_docs()
     _, matrix = brute_force.widespread(docs, 200)
     centred = matrix - matrix.mean(axis=0)
     axes = [axis * np.sign(max(axis, key=abs)) for axis in np.linalg.svd(centred).Vh[:8]]
     expected = zip(docs, centred @ np.transpose(axes))
-    assert_rows(features.tfidf_principal_components(spark, tables.dir), expected, 1e-8)
+    assert_rows(features.tfidf_principal_components(spark, all_tables.dir), expected, 1e-8)
 
 
 def test_principal_components_of_a_tiny_vocabulary_are_padded(spark, tmp_path):

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import assert_rows, text_lines
+from tests.support import assert_rows, setting, text_lines
 from themeloom.functions.arrays import occurrences
 from themeloom.functions.text import clean_words, line_terms
 from themeloom.plans import preparation
@@ -106,8 +106,5 @@ def test_text_lines_are_numbered_through_all_files_and_splits(spark, tmp_path, a
     (tmp_path / "b.txt").write_text("\n".join(lines[100:]), encoding="utf-8")
     (tmp_path / "a.txt").write_text("\n".join(lines[:100]) + "\n", encoding="utf-8")
     (tmp_path / "empty.txt").touch()
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "256")
-    try:
+    with setting(spark, "spark.sql.files.maxPartitionBytes", 256):
         assert_rows(read_text_corpus(spark, str(tmp_path)), enumerate(lines))
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")

@@ -33,7 +33,7 @@ def read_report(path):
     ],
     ids=["W", "T"],
 )
-def test_fixed_iterations_match_dense_kmeans(spark, tables, tmp_path, job, weigh, method, algorithm):
+def test_reports_match_dense_kmeans(spark, tables, tmp_path, job, weigh, method, algorithm):
     run = brute_force.kmeans(weigh(tables.line_docs()))
     expected = [(*row, run.wsse, algorithm) for row in run.summary()]
     assert_rows(job(spark, tables.dir, str(tmp_path)), expected)

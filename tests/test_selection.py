@@ -55,7 +55,8 @@ def test_agreement_matches_counting_all_pairs(spark, tables):
 @pytest.mark.parametrize("lines", [["a"], ["a", "a", "a"], ["a", "b", "c"]])
 def test_agreement_is_one_where_it_is_undefined(spark, tmp_path, lines):
     tiny = write_tables(tmp_path, {"review_lines": list(enumerate(lines))})
-    assert {row.adjusted_rand for row in selection.feature_agreement(spark, tiny.dir).collect()} == {1}
+    rows = selection.feature_agreement(spark, tiny.dir).collect()
+    assert {row.adjusted_rand for row in rows} == {1}
 
 
 def test_later_reviews_do_not_leak_into_the_training(spark, tables):
@@ -69,7 +70,8 @@ def test_later_reviews_do_not_leak_into_the_training(spark, tables):
     for split, docs in splits.items():
         matrix = brute_force.dense(brute_force.tfidf(docs, training=splits["train"]), run.terms)
         labels, sq_dists = brute_force.nearest(matrix, run.centres)
-        expected += [(split, c, n, sq_dists[labels == c].mean()) for c, n in Counter(labels).items()]
+        for label, size in Counter(labels).items():
+            expected.append((split, label, size, sq_dists[labels == label].mean()))
     assert_rows(selection.kmeans_holdout_cost(spark, tables.dir), expected)
 
 

@@ -79,8 +79,8 @@ def arriving(source, folder, job, n_files):
 
 
 @pytest.mark.parametrize("job", [corpus.stream_prepare_corpus, learning.stream_kmeans])
-def test_one_batch_matches_brute_force(spark, tables, job):
-    assert_rows(job(spark, tables.dir), STREAMS[job][1](tables))
+def test_one_batch_matches_brute_force(spark, all_tables, job):
+    assert_rows(job(spark, all_tables.dir), STREAMS[job][1](all_tables))
 
 
 @every_stream

@@ -70,7 +70,11 @@ def test_lineage_finds_planted_events(spark, tmp_path, any_model_size):
     def letters_of(terms):
         return "".join(sorted({term[0] for term in terms or []}))
 
-    rows = topics.cluster_lineage(spark, made.dir, Draw(5, 42)).collect()
+    rows = topics.cluster_lineage(spark, made.dir).collect()
+    first_year = [row for row in rows if row.to_year == 2020]
+    assert {(row.event, row.to_size) for row in first_year} == {("start", 12)}
+    assert sorted(letters_of(row.to_terms) for row in first_year) == history[2020]
+    rows = [row for row in rows if row.to_year == 2021]
     assert sorted((letters_of(r.from_terms), r.event, letters_of(r.to_terms)) for r in rows) == [
         ("", "appear", "g"),
         ("a", "persist", "a"),

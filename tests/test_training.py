@@ -2,7 +2,6 @@
 
 import math
 
-import numpy as np
 import pytest
 
 from tests import brute_force
@@ -34,9 +33,9 @@ def test_sparse_centroids_follow_from_their_start(spark, tables):
     assert_rows(rows, [(*row, start_ids) for row in run.weights()])
 
 
-def test_a_run_in_two_legs_equals_an_unbroken_one(spark, tables, tmp_path):
-    run = brute_force.kmeans(brute_force.counts(tables.line_docs()))
-    assert_rows(training.kmeans_resume(spark, tables.dir, str(tmp_path), 2), run.members())
+def test_a_run_in_two_legs_equals_an_unbroken_one(spark, all_tables, tmp_path):
+    run = brute_force.kmeans(brute_force.counts(all_tables.line_docs()))
+    assert_rows(training.kmeans_resume(spark, all_tables.dir, str(tmp_path), 2), run.members())
     assert_rows(spark.read.parquet(f"{tmp_path}/assignments"), run.members())
 
 

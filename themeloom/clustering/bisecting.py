@@ -19,9 +19,6 @@ from themeloom.vectors.documents import StoredVectors
 from themeloom.vectors.features import corpus_sums
 from themeloom.vectors.sums import VectorSums, partial_sums
 
-# A split is finished once a round lowers its error by less than this share.
-SPLIT_TOLERANCE = 1e-4
-
 
 def bisect(
     vectors: StoredVectors, n_leaves: int, iterations: int, seed: int
@@ -41,7 +38,7 @@ def bisect(
             return leaves, means
         tried.update(paths)
         chosen = leaves.of_corpora(paths)
-        halves = lloyd.fit(chosen, _first_cut(chosen, means, seed), iterations - 1, SPLIT_TOLERANCE)
+        halves = lloyd.fit(chosen, _first_cut(chosen, means, seed), iterations - 1, lloyd.TOLERANCE)
         leaves = leaves.regroup(_nearer_child, beside=halves)
         means = corpus_sums(leaves)
         # A leaf whose documents all went the same way cannot be split under its new name either.

@@ -20,6 +20,9 @@ from themeloom.vectors.documents import DocumentVectors, StoredVectors
 from themeloom.vectors.hashing import uniform
 from themeloom.vectors.sums import VectorSums, partial_sums
 
+# A fit that may stop early does so once a round lowers the error by less than this share.
+TOLERANCE = 1e-4
+
 Step = TypeVar("Step")
 
 

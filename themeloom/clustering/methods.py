@@ -26,8 +26,6 @@ ITERATIONS = 20
 # The usual starts of the fixed-iteration methods (W, T) and of those that may stop early (K, B, G).
 FIXED_DRAW = Draw(n_clusters=5, seed=20181031)
 OPEN_DRAW = Draw(n_clusters=8, seed=42)
-# K-Means that may stop early does so once a round lowers the error by less than this share.
-KMEANS_TOLERANCE = 1e-4
 
 MIXTURE_TERMS = 200
 MIXTURE_VARIANCE_FLOOR = 0.001
@@ -75,7 +73,7 @@ def kmeans(
 
 def parallel_centroids(vectors: StoredVectors, draw: Draw, iterations: int) -> VectorSums:
     """K-Means centroids from a k-means|| start."""
-    return lloyd.fit(vectors, parallel_start(vectors, draw), iterations, KMEANS_TOLERANCE)
+    return lloyd.fit(vectors, parallel_start(vectors, draw), iterations, lloyd.TOLERANCE)
 
 
 def word_count_kmeans(features: Features, draw: Draw, iterations: int) -> Clustering:

@@ -18,7 +18,6 @@ from pyspark.sql import types as T
 from themeloom.clustering.lloyd import average
 from themeloom.clustering.scoring import nearest
 from themeloom.operators.ranking import top_per_group, whole_summary
-from themeloom.runtime import broadcast_limit
 from themeloom.vectors.block import Block
 from themeloom.vectors.documents import DocumentVectors, Kernel
 from themeloom.vectors.geometry import mean_products, sq_distances_between
@@ -35,6 +34,8 @@ NOMINEE_SCHEMA = T.StructType(
 # k-means|| draws OVERSAMPLING times the cluster count in each of its passes.
 OVERSAMPLING = 2
 OVERSAMPLING_PASSES = 2
+# The distances between this many candidates take 32 MB.
+MAX_COMPARED_CANDIDATES = 2000
 
 
 @dataclass(frozen=True)
@@ -104,13 +105,12 @@ def parallel_start(vectors: DocumentVectors, draw: Draw) -> VectorSums:
 
     heads = candidates.heads()
     sizes = heads["size"].to_numpy()
-    if len(heads) <= draw.n_clusters or 8 * len(heads) ** 2 > broadcast_limit(candidates.spark):
+    if len(heads) <= draw.n_clusters or len(heads) > MAX_COMPARED_CANDIDATES:
         # Either all are needed, or they are too many to compare in pairs: take the largest.
         picked = np.argsort(-sizes, kind="stable")[: draw.n_clusters]
     else:
         picked = spread_out(sq_distances_between(mean_products(candidates)), sizes, draw)
-    old_ids = heads["cluster_id"].to_numpy()[picked].tolist()
-    return candidates.renamed({old: new for new, old in enumerate(old_ids)})
+    return candidates.renamed(heads.iloc[picked].assign(cluster_id=range(len(picked))))
 
 
 def spread_out(sq_distances: np.ndarray, weights: np.ndarray, draw: Draw) -> list[int]:

@@ -28,9 +28,6 @@ def value_bytes(value: Column, kind: T.DataType) -> Column:
         contents = F.aggregate(
             value, F.lit(0).cast("long"), lambda n, item: n + value_bytes(item, kind.elementType)
         )
-    elif isinstance(kind, T.MapType):
-        contents = value_bytes(F.map_keys(value), T.ArrayType(kind.keyType))
-        contents += value_bytes(F.map_values(value), T.ArrayType(kind.valueType))
     elif isinstance(kind, T.StructType):
         contents = sum(value_bytes(value[field.name], field.dataType) for field in kind)
     else:

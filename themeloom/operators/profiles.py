@@ -28,8 +28,8 @@ def outliers(assignments: DataFrame, deviations: float) -> DataFrame:
     far = lookup(members, materialize(limits), ["cluster_id"], demand="size").where(
         distance > F.col("limit") + TIE
     )
-    share = F.col("sq_dist") / F.col("error")
-    return far.select("doc_id", "cluster_id", distance.alias("distance"), share.alias("error_share"))
+    share = (F.col("sq_dist") / F.col("error")).alias("error_share")
+    return far.select("doc_id", "cluster_id", distance.alias("distance"), share)
 
 
 def with_main_term(members: DataFrame, centres: DataFrame) -> DataFrame:

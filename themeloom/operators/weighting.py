@@ -16,8 +16,11 @@ from themeloom.runtime import materialize
 def _counted(docs: DataFrame) -> DataFrame:
     """Replace `terms` by their `counts`, and add the highest of them, `max_count`."""
     # The one-element generators make Spark evaluate both values once per document, not per term.
-    counted = docs.withColumn("counts", F.explode(F.array(occurrences(F.col("terms")))))
-    return counted.withColumn("max_count", F.explode(F.array(F.array_max("counts.n")))).drop("terms")
+    return (
+        docs.withColumn("counts", F.explode(F.array(occurrences(F.col("terms")))))
+        .withColumn("max_count", F.explode(F.array(F.array_max("counts.n"))))
+        .drop("terms")
+    )
 
 
 def term_counts(docs: DataFrame, keep_empty: bool = False) -> DataFrame:

@@ -59,7 +59,7 @@ class StoredCorpus:
 
     def read(self) -> DataFrame:
         """(review_id, line, change_id) of the reviews that are now in the corpus."""
-        return self._table.read().where(F.isnotnull("line")).select("review_id", "line", "change_id")
+        return self._table.read().select("review_id", "line", "change_id").dropna(subset="line")
 
 
 def in_arrival_batches(changes: DataFrame, n_batches: int) -> Iterator[DataFrame]:

@@ -18,7 +18,7 @@ from themeloom.vectors.documents import DocumentVectors
 
 
 def assign_to_saved(docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace each document's `terms` by `cluster_id` and `sq_dist` of its nearest saved centroid."""
+    """Replace a document's `terms` by `cluster_id` and `sq_dist` of its nearest saved centroid."""
     return assign(DocumentVectors.of(docs), saved_centroids(docs.sparkSession, data_dir))
 
 

@@ -84,7 +84,8 @@ def kmeans_convergence_trace(
     outcomes = list(lloyd.rounds(counts, start, iterations))
 
     # One more pass scores the centroids of all rounds side by side, so no labels are ever stored.
-    as_runs = [used.as_run(run) for run, used in enumerate([start, *outcomes[:-1]])]
+    used = enumerate([start, *outcomes[:-1]])
+    as_runs = [centroids.renamed(centroids.heads().assign(run=run)) for run, centroids in used]
     labels = nearest_per_run(counts, VectorSums.added(as_runs)).select("choices")
     changed = F.transform(
         "choices", lambda now, at: now["cluster_id"] != F.get("choices", at - 1)["cluster_id"]

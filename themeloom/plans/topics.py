@@ -2,26 +2,24 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from themeloom.clustering import lloyd
 from themeloom.clustering.bisecting import bisect
-from themeloom.clustering.methods import ITERATIONS, KMEANS_TOLERANCE, OPEN_DRAW, kmeans
+from themeloom.clustering.lineage import consolidated, lineage_events
+from themeloom.clustering.lloyd import TOLERANCE
+from themeloom.clustering.methods import ITERATIONS, OPEN_DRAW, kmeans
 from themeloom.clustering.scoring import labelled, nearest_per_run
 from themeloom.clustering.seeding import Draw, drawn_start
 from themeloom.operators.cleaning import review_documents, without_stop_words
 from themeloom.operators.summaries import heaviest_terms
-from themeloom.runtime import materialize
 from themeloom.sources.corpus import corpus_documents
 from themeloom.sources.models import saved_centroids
 from themeloom.sources.tables import read_table
 from themeloom.vectors.documents import DocumentVectors
 from themeloom.vectors.features import Features, tfidf, unit_length
-from themeloom.vectors.geometry import cosines_between, mean_products
-from themeloom.vectors.sums import KEYS, VectorSums
+from themeloom.vectors.sums import VectorSums
 
 # Jaccard overlaps at which a cluster counts as found again, and as dissolved (Hennig, 2007).
 RECOVERED = 0.75
@@ -47,10 +45,6 @@ def split_largest_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _restarts(draw: Draw, count: int) -> list[Draw]:
-    return [Draw(draw.n_clusters, draw.seed + offset) for offset in range(count)]
-
-
 def cluster_stability(
     spark: SparkSession,
     data_dir: str,
@@ -66,9 +60,9 @@ def cluster_stability(
     `recovery_rate` is the share of refits that find it again; the `verdict` follows from the mean.
     """
     vectors = Features(corpus_documents(spark, data_dir)).unit_tfidf
-    start = drawn_start(vectors, _restarts(draw, n_refits + 1))
+    draws = [Draw(draw.n_clusters, draw.seed + run) for run in range(n_refits + 1)]
     samples = {run: lloyd.Sample(fraction, (draw.seed, run)) for run in range(1, n_refits + 1)}
-    centroids = lloyd.fit(vectors, start, ITERATIONS, KMEANS_TOLERANCE, samples)
+    centroids = lloyd.fit(vectors, drawn_start(vectors, draws), ITERATIONS, TOLERANCE, samples)
 
     labels = nearest_per_run(vectors, centroids).select(F.col("choices.cluster_id").alias("ids"))
     refits = F.posexplode(F.slice("ids", 2, n_refits)).alias("refit", "refit_id")
@@ -101,81 +95,38 @@ def cluster_stability(
 def cluster_lineage(
     spark: SparkSession,
     data_dir: str,
-    draw: Draw = OPEN_DRAW,
-    n_starts: int = 3,
-    min_similarity: float = 0.5,
+    max_topics: int = 32,
+    min_share: float = 0.02,
+    same_topic: float = 0.5,
 ) -> DataFrame:
-    """Fit clusters for each year of reviews, and link them from one year to the next.
-
-    All years share one IDF, so that their centroids are comparable. Each year keeps the best of
-    `n_starts` K-Means runs on unit-length TF-IDF. Clusters of successive years are linked where
-    the cosine of their centroids is at least `min_similarity`.
+    """Find each year's topics, and show which of them persist, split, merge, appear or end.
 
-    There is one row per link, with the `event` 'persist' (one to one), 'split' (one to several),
-    'merge' (several to one) or 'regroup' (several to several). A cluster without a link back gets
-    a row 'appear', and one without a link forward a row 'end', except at the edges of the data.
+    All years share one IDF, so that their centroids are comparable. Each year is cut into
+    `max_topics` clusters on unit-length TF-IDF. Those with a cosine above `same_topic` are joined,
+    those below `min_share` of the year dissolved, and the remaining topics refitted. Topics of
+    successive years are linked above the same cosine; `lineage_events` explains the rows.
     """
     reviews = read_table(spark, data_dir, "reviews").where(F.isnotnull("posted_at"))
-    docs = review_documents(reviews.withColumn("year", F.year("posted_at").cast("string")), "year")
+    year = F.format_string("%04d", F.year("posted_at"))
+    docs = review_documents(reviews.withColumn("year", year), "year")
     features = Features(without_stop_words(docs, read_table(spark, data_dir, "stop_words")))
     weighted = unit_length(tfidf(features.counts, features.frequencies))
     by_year = weighted.regroup(lambda block: block.heads["year"])
-    start = drawn_start(by_year, _restarts(draw, n_starts))
-    centroids = lloyd.fit(by_year, start, ITERATIONS, KMEANS_TOLERANCE)
 
-    links = spark.createDataFrame(_links_between_years(centroids, min_similarity))
-    described = materialize(heaviest_terms(centroids.means(), [*KEYS, "size"])).select(
-        F.col("corpus").cast("int"), "run", "cluster_id", "size", "terms"
+    def settled(start: VectorSums) -> VectorSums:
+        return lloyd.fit(by_year, start, ITERATIONS, TOLERANCE)
+
+    clusters = settled(drawn_start(by_year, [Draw(max_topics, OPEN_DRAW.seed)]))
+    yearly_topics = settled(consolidated(clusters, same_topic, min_share))
+    return lineage_events(yearly_topics, same_topic).select(
+        F.col("from_period").cast("int").alias("from_year"),
+        "from_cluster",
+        F.col("to_period").cast("int").alias("to_year"),
+        "to_cluster",
+        "event",
+        "similarity",
+        "from_size",
+        "to_size",
+        "from_terms",
+        "to_terms",
     )
-    columns = ["year", "run", "cluster", "size", "terms"]
-    for side in ("from", "to"):
-        names = [f"{side}_{name}" for name in columns]
-        links = links.join(described.toDF(*names), names[:3], "left")
-
-    forks = F.count("*").over(Window.partitionBy("from_year", "from_cluster")) > 1
-    joins = F.count("*").over(Window.partitionBy("to_year", "to_cluster")) > 1
-    event = (
-        F.when(F.isnull("from_cluster"), "appear")
-        .when(F.isnull("to_cluster"), "end")
-        .when(forks & joins, "regroup")
-        .when(forks, "split")
-        .when(joins, "merge")
-        .otherwise("persist")
-    )
-    return links.select(
-        *["from_year", "from_cluster", "to_year", "to_cluster", event.alias("event"), "similarity"],
-        *["from_size", "to_size", "from_terms", "to_terms"],
-    )
-
-
-LINK_SCHEMA = pa.schema(
-    [
-        *[("from_year", pa.int32()), ("from_run", pa.int64()), ("from_cluster", pa.int64())],
-        *[("to_year", pa.int32()), ("to_run", pa.int64()), ("to_cluster", pa.int64())],
-        ("similarity", pa.float64()),
-    ]
-)
-
-
-def _links_between_years(centroids: VectorSums, min_similarity: float) -> pa.Table:
-    """Links among the best run of each year; an unlinked cluster faces a null one."""
-    heads = centroids.heads().assign(year=lambda rows: rows["corpus"].astype(int))
-    errors = heads.groupby(["year", "run"], as_index=False)["error"].sum()
-    best = errors.loc[errors.groupby("year")["error"].idxmin(), ["year", "run"]].to_numpy().tolist()
-    cosines = cosines_between(mean_products(centroids))
-    cluster_ids = heads["cluster_id"].to_numpy()
-
-    def rows_of(year: int | None, run: int | None) -> np.ndarray:
-        return np.flatnonzero((heads["year"] == year) & (heads["run"] == run))
-
-    links = []
-    # With a single year there is nothing to link to, so its clusters are listed as appearing.
-    for before, after in zip(best, best[1:]) if len(best) != 1 else [((None, None), best[0])]:
-        old, new = rows_of(*before), rows_of(*after)
-        linked = cosines[np.ix_(old, new)] >= min_similarity
-        for source, target in zip(old[linked.nonzero()[0]], new[linked.nonzero()[1]]):
-            ends = (*before, cluster_ids[source], *after, cluster_ids[target])
-            links.append((*ends, cosines[source, target]))
-        links += [(*before, id_, *after, None, None) for id_ in cluster_ids[old[~linked.any(1)]]]
-        links += [(*before, None, *after, id_, None) for id_ in cluster_ids[new[~linked.any(0)]]]
-    return pa.Table.from_pylist([dict(zip(LINK_SCHEMA.names, link)) for link in links], LINK_SCHEMA)

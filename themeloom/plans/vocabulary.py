@@ -9,7 +9,7 @@ from themeloom.functions.arrays import collect_sorted
 from themeloom.operators.cleaning import review_documents
 from themeloom.operators.joins import lookup
 from themeloom.operators.ranking import numbered, whole_summary
-from themeloom.operators.vocabulary import document_frequencies, term_totals, with_term_ids
+from themeloom.operators.vocabulary import term_totals, with_term_ids
 from themeloom.operators.weighting import inverse_frequencies
 from themeloom.runtime import materialize, output_folder
 from themeloom.sources.corpus import corpus_documents

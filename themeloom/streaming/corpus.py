@@ -21,7 +21,7 @@ from themeloom.streaming.runner import catch_up
 def stream_prepare_corpus(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Clean the reviews of arriving export files into `corpus`; unusable lines go to `quarantine`."""
+    """Clean arriving export files into `corpus`, and put their unusable lines in `quarantine`."""
     out = output_folder(spark, out_dir, "stream_prepare_corpus")
     corpus = VersionedTable(spark, f"{out}/corpus", "line_no bigint, review_id bigint, line string")
     quarantine = VersionedTable(
@@ -70,7 +70,9 @@ def stream_idf(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 
 def _newest_counts(rows: DataFrame) -> DataFrame:
     return rows.groupBy("term").agg(
-        F.max("n").alias("n"), F.max("df").alias("df"), F.min("first_line_id").alias("first_line_id")
+        F.max("n").alias("n"),
+        F.max("df").alias("df"),
+        F.min("first_line_id").alias("first_line_id"),
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from themeloom.functions.distances import TIE
 from themeloom.operators.joins import sized
 from themeloom.vectors.points import Points
-from themeloom.vectors.sums import KEYS, LocalSums, SpreadSums, VectorSums
+from themeloom.vectors.sums import KEY_SCHEMA, KEYS, LocalSums, SpreadSums, VectorSums
 
 
 def mean_products(centroids: VectorSums) -> np.ndarray:
@@ -22,10 +22,9 @@ def mean_products(centroids: VectorSums) -> np.ndarray:
 
 
 def _summed_over_terms(centroids: SpreadSums) -> np.ndarray:
-    """Treat each term as a short vector with one number per centroid, and add the outer products."""
+    """Treat each term as a vector with one number per centroid, and add the outer products."""
     heads = centroids.heads()[KEYS].reset_index(names="slot")
-    schema = "slot int, corpus string, run bigint, cluster_id bigint"
-    slots = centroids.spark.createDataFrame(heads, schema)
+    slots = centroids.spark.createDataFrame(heads, f"slot int, {KEY_SCHEMA}")
     per_term = (
         centroids.cells.join(sized(slots), KEYS)
         .groupBy("term")

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import cached_property, reduce
 
 import numpy as np
@@ -25,13 +25,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from themeloom.operators.joins import fits_broadcast, lookup, row_bytes
+from themeloom.operators.joins import fits_broadcast, lookup, row_bytes, sized
 from themeloom.runtime import broadcast_limit, materialize
 from themeloom.vectors.block import Block
 from themeloom.vectors.hashing import scrambled
 
 WHOLE_CORPUS = ""
 KEYS = ["corpus", "run", "cluster_id"]
+KEY_SCHEMA = "corpus string, run bigint, cluster_id bigint"
 # Beside its vector, a sum counts its documents, their squared distances to the centroid that drew
 # them, and a checksum of their ids, which tells whether two rounds had the same members.
 FIGURES = ["size", "error", "checksum"]
@@ -159,10 +160,6 @@ class VectorSums(ABC):
         # Among cells a sum's figures are stated whole, once or on every row, so they are not added.
         return LocalSums(cells.sparkSession, as_partials(cells).toArrow(), figures_by="max")
 
-    def as_run(self, run: int) -> VectorSums:
-        """The sums of a single run under another run number."""
-        return self.renamed({kept: kept for kept in self.heads()["cluster_id"].tolist()}, run)
-
     @abstractmethod
     def heads(self) -> pd.DataFrame:
         """The keys and figures of all sums, in key order; for models of a chosen size."""
@@ -179,8 +176,11 @@ class VectorSums(ABC):
         """
 
     @abstractmethod
-    def renamed(self, cluster_ids: Mapping[int, int], run: int = 0) -> VectorSums:
-        """Only the clusters in the mapping, under their new ids, as the given run."""
+    def renamed(self, heads: pd.DataFrame) -> VectorSums:
+        """Keep the given rows of `heads()`, under the `run` and `cluster_id` that they now show.
+
+        Sums that come to share a name are added.
+        """
 
 
 class LocalSums(VectorSums):
@@ -225,10 +225,9 @@ class LocalSums(VectorSums):
         cells = F.inline_outer(F.arrays_zip("terms", "totals")).alias("term", "total")
         return _as_means(self.partials().select(*KEYS, "size", cells))
 
-    def renamed(self, cluster_ids: Mapping[int, int], run: int = 0) -> VectorSums:
-        kept = self.block.where("cluster_id", list(cluster_ids))
-        new_ids = np.array([cluster_ids[old] for old in kept.head("cluster_id")], np.int64)
-        kept = kept.with_heads(cluster_id=new_ids, run=np.full(len(kept), run))
+    def renamed(self, heads: pd.DataFrame) -> VectorSums:
+        names = {name: heads[name].to_numpy(np.int64) for name in ("run", "cluster_id")}
+        kept = self.block.take(heads.index.to_numpy(np.int64)).with_heads(**names)
         return LocalSums(self.spark, self._table_of(kept))
 
 
@@ -280,12 +279,12 @@ class SpreadSums(VectorSums):
         filled = lookup(self.cells, sizes, KEYS)
         return _as_means(filled.unionByName(all_zero, allowMissingColumns=True))
 
-    def renamed(self, cluster_ids: Mapping[int, int], run: int = 0) -> VectorSums:
-        new_ids = F.map_from_arrays(F.lit(list(cluster_ids)), F.lit(list(cluster_ids.values())))
-        new_id = F.try_element_at(new_ids.cast("map<bigint, bigint>"), "cluster_id")
-        rows = self.head_rows.unionByName(self.cells, allowMissingColumns=True).fillna(0, "total")
-        rows = rows.withColumns({"cluster_id": new_id, "run": F.lit(run).cast("long")})
-        return SpreadSums(rows.where(F.isnotnull("cluster_id")))
+    def renamed(self, heads: pd.DataFrame) -> VectorSums:
+        names = self.heads()[KEYS].join(heads[["run", "cluster_id"]], how="inner", rsuffix="_new")
+        schema = f"{KEY_SCHEMA}, run_new bigint, cluster_id_new bigint"
+        kept = self.partials().join(sized(self.spark.createDataFrame(names, schema)), KEYS)
+        new_names = {"run": F.col("run_new"), "cluster_id": F.col("cluster_id_new")}
+        return VectorSums.from_partials(kept.withColumns(new_names))
 
 
 def _as_means(cells: DataFrame) -> DataFrame:
