@@ -128,7 +128,7 @@ def scatter(matrix: np.ndarray, labels: np.ndarray | None = None) -> float:
 
 @dataclass
 class KMeans:
-    """A finished run on dense vectors; `history` holds each round's labels and summed error."""
+    """A finished run on dense vectors; `history` holds each iteration's labels and summed error."""
 
     ids: list[int]
     terms: list[str]
@@ -173,7 +173,7 @@ def kmeans(
     iterations: int = 20,
     start: Vectors | None = None,
 ) -> KMeans:
-    """Exactly `iterations` rounds, without any shortcut, and one more assignment."""
+    """All `iterations`, without any shortcut, and one more assignment."""
     if start is None:
         start = {place: vectors[id_] for place, id_ in enumerate(drawn(vectors, k, seed))}
     terms = all_terms(vectors, start)

@@ -14,6 +14,15 @@ from tests.support import TINY_BROADCAST_LIMIT, Tables, setting
 from themeloom.runtime import BROADCAST_LIMIT_KEY, build_session
 
 
+def pytest_addoption(parser: pytest.Parser) -> None:
+    parser.addoption("--exhaustive", action="store_true", help="also run the slower variants")
+
+
+def pytest_runtest_setup(item: pytest.Item) -> None:
+    if item.get_closest_marker("exhaustive") and not item.config.getoption("exhaustive", False):
+        pytest.skip("needs --exhaustive")
+
+
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     settings = {
@@ -50,7 +59,7 @@ def any_model_size(request: pytest.FixtureRequest, spark: SparkSession) -> Itera
         yield
 
 
-@pytest.fixture(params=["sample", "odd"])
+@pytest.fixture(params=[pytest.param("sample", marks=pytest.mark.exhaustive), "odd"])
 def tables(request: pytest.FixtureRequest) -> Tables:
     """Run a test on the sample and on the odd tables."""
     return request.getfixturevalue(request.param)

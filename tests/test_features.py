@@ -6,10 +6,12 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeans
 
 from tests import brute_force
 from tests.made_up import write_tables
 from tests.support import assert_rows
+from themeloom.operators.mllib import with_ml_features
 from themeloom.plans import features, pairs, vocabulary
 
 
@@ -22,6 +24,17 @@ def test_features_of_a_text_corpus_come_with_their_idf(spark, tmp_path):
     assert_rows(spark.read.parquet(f"{tmp_path}/idf"), [("aa", 2, 2, 0.0), ("bb", 2, 1, ln2)])
 
 
+def test_stored_vectors_can_be_clustered_by_mllib(spark, odd):
+    rows = with_ml_features(features.tfidf_log10_vectors(spark, odd.dir))
+    vectors = brute_force.tfidf(odd.line_docs(), math.log10)
+    matrix = brute_force.dense(vectors, brute_force.all_terms(vectors))
+    as_dense = [(row.line_id, row.features.toArray()) for row in rows.collect()]
+    assert_rows(as_dense, zip(vectors, matrix))
+    model = KMeans(k=3, seed=42).fit(rows)
+    sq_dists = brute_force.nearest(matrix, dict(enumerate(model.clusterCenters())))[1]
+    assert model.summary.trainingCost == pytest.approx(sq_dists.sum())
+
+
 def test_terms_that_share_a_bucket_are_one_feature(spark, tables):
     for n_buckets in (7, 65536):
         docs = {

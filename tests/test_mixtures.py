@@ -20,7 +20,7 @@ def usable_vectors(tables):
     }
 
 
-def test_twenty_rounds_match_plain_expectation_maximisation(spark, tables):
+def test_twenty_iterations_match_plain_expectation_maximisation(spark, tables):
     vectors = usable_vectors(tables)
     points = np.array(list(vectors.values()))
     model = [0.2] * 5, [vectors[id_] for id_ in drawn(vectors, 5, 42)], [np.eye(8)] * 5

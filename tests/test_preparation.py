@@ -3,6 +3,7 @@
 import re
 from datetime import date
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -101,6 +102,14 @@ def test_a_new_corpus_replaces_the_earlier_files(spark, sample, odd, tmp_path):
     assert sorted(text_lines(tmp_path / "corpus")) == sorted(expected)
 
 
+def test_a_folder_that_the_library_did_not_write_is_never_replaced(spark, odd, tmp_path):
+    (tmp_path / "corpus").mkdir()
+    (tmp_path / "corpus" / "mine.txt").write_text("keep me")
+    with pytest.raises(FileExistsError):
+        preparation.prepare_corpus(spark, odd.dir, str(tmp_path))
+    assert (tmp_path / "corpus" / "mine.txt").read_text() == "keep me"
+
+
 def test_text_lines_are_numbered_through_all_files_and_splits(spark, tmp_path, any_model_size):
     lines = [f"line {number} é" if number % 7 else "" for number in range(300)]
     (tmp_path / "b.txt").write_text("\n".join(lines[100:]), encoding="utf-8")

@@ -118,6 +118,7 @@ def test_the_mixture_beats_one_gaussian_and_has_settled(spark, tables, tmp_path)
     assert [size for _, size, _, _ in clusters] == sizes[sizes > 0].tolist()
 
 
+@pytest.mark.exhaustive
 @pytest.mark.parametrize("method", "WTKBG")
 @pytest.mark.parametrize("text", ["", "a b\n", "a b\na b\na b\n", " \n  \n", "a\nb\n \n"])
 def test_every_method_copes_with_a_degenerate_corpus(spark, tmp_path, method, text):

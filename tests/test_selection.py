@@ -30,7 +30,7 @@ def test_the_best_seed_is_marked_and_its_centroids_saved(spark, tables, tmp_path
     assert_rows(spark.read.parquet(f"{tmp_path}/centroids"), runs[best].weights())
 
 
-def test_the_trace_describes_all_twenty_rounds(spark, tables):
+def test_the_trace_describes_all_twenty_iterations(spark, tables):
     history = brute_force.kmeans(brute_force.counts(tables.line_docs())).history
     expected = [
         (n + 1, wsse, len(set(labels)), (labels != history[n - 1][0]).sum() if n else None)

@@ -39,13 +39,13 @@ def test_a_run_in_two_legs_equals_an_unbroken_one(spark, all_tables, tmp_path):
     assert_rows(spark.read.parquet(f"{tmp_path}/assignments"), run.members())
 
 
-def test_resuming_skips_saved_rounds_and_ignores_a_half_written_one(
+def test_resuming_skips_saved_iterations_and_ignores_a_half_written_one(
     spark, sample, tmp_path, monkeypatch
 ):
     counts = Features(corpus_documents(spark, sample.dir)).counts
     fit_resumably(spark, counts, FIXED_DRAW, 3, str(tmp_path))
-    # A made-up save of round 4 that broke off before it was marked complete.
-    half_written = next(tmp_path.rglob("round=3")).with_name("round=4")
+    # A made-up save of iteration 4 that broke off before it was marked complete.
+    half_written = next(tmp_path.rglob("iteration=3")).with_name("iteration=4")
     half_written.mkdir()
     (half_written / "part-00000.parquet").write_bytes(b"PAR1")
 
@@ -61,10 +61,10 @@ def test_a_warm_start_stops_when_nothing_moves(spark, tables, tmp_path):
     saved = tables.saved()
     run = brute_force.kmeans(brute_force.counts(tables.line_docs()), start=saved)
     labels = [labels for labels, _ in run.history]
-    n_rounds = next((n + 1 for n in range(1, 20) if (labels[n] == labels[n - 1]).all()), 20)
+    n_run = next((n + 1 for n in range(1, 20) if (labels[n] == labels[n - 1]).all()), 20)
     before = dict(zip(saved, brute_force.dense(saved, run.terms)))
     expected = [
-        (cluster_id, size, error, math.dist(before[cluster_id], run.centres[cluster_id]), n_rounds)
+        (cluster_id, size, error, math.dist(before[cluster_id], run.centres[cluster_id]), n_run)
         for cluster_id, size, error, _ in run.summary()
     ]
     assert_rows(training.kmeans_warm_start(spark, tables.dir, str(tmp_path)), expected)
@@ -85,7 +85,7 @@ def test_a_cluster_of_termless_lines_keeps_its_zero_centroid(spark, tmp_path, an
     assert len(rows) == 3 and (2, []) in rows
 
 
-def test_minibatches_come_close_to_full_rounds(spark, tables):
+def test_minibatches_come_close_to_full_iterations(spark, tables):
     rows = training.minibatch_kmeans(spark, tables.dir).collect()
     vectors = brute_force.unit(brute_force.tfidf(tables.line_docs()))
     centres = {row.cluster_id: {} for row in rows}

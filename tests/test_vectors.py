@@ -12,7 +12,7 @@ from pyspark import TaskContext
 from tests import brute_force
 from tests.made_up import prose
 from tests.support import TINY_BROADCAST_LIMIT, assert_rows, setting
-from themeloom.clustering import lloyd
+from themeloom.clustering import lloyd, scoring
 from themeloom.clustering.bisecting import bisect
 from themeloom.clustering.methods import fit_from_draws
 from themeloom.clustering.scoring import assign
@@ -52,6 +52,15 @@ def test_large_counts_survive_storage():
     assert stored.sq_norms().tolist() == [70_000**2 + 1]
 
 
+def test_many_distances_are_worked_out_in_parts(monkeypatch):
+    heads = pa.record_batch({"size": [1] * 5})
+    block = Block.from_lists(heads, pa.array([["a"], ["b"], ["b", "b"], [], ["a", "c"]]))
+    centroids = block.with_heads(sq_total=block.sq_norms()).take(np.arange(2))
+    monkeypatch.setattr(scoring, "MAX_DISTANCES_AT_ONCE", 1)
+    slots, sq_dists = scoring.nearest(block, centroids)
+    assert (slots.tolist(), sq_dists.tolist()) == ([0, 1, 1, 0, 0], [0, 0, 1, 1, 1])
+
+
 @pytest.fixture(scope="module")
 def docs():
     dice = random.Random(3)

@@ -27,7 +27,7 @@ def consolidated(centroids: VectorSums, min_cosine: float, min_share: float) ->
     """Join each corpus's similar clusters into topics, numbered from the largest.
 
     Topics below `min_share` of their corpus are given up, though never the largest. The next
-    K-Means round hands their documents to the others.
+    K-Means iteration hands their documents to the others.
     """
     products = mean_products(centroids)
     heads = centroids.heads()

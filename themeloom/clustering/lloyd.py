@@ -1,4 +1,4 @@
-"""K-Means rounds: assign every document to its nearest centroid, then average the members.
+"""K-Means iterations: assign every document to its nearest centroid, then average the members.
 
 One pass over the documents serves all corpora and all runs of the given centroids. Members are
 summed where they lie, so a cluster that holds most of the corpus is no heavier than any other.
@@ -20,7 +20,7 @@ from themeloom.vectors.documents import DocumentVectors, StoredVectors
 from themeloom.vectors.hashing import uniform
 from themeloom.vectors.sums import VectorSums, partial_sums
 
-# A fit that may stop early does so once a round lowers the error by less than this share.
+# A fit that may stop early does so once an iteration lowers the error by less than this share.
 TOLERANCE = 1e-4
 
 Step = TypeVar("Step")
@@ -47,7 +47,7 @@ NO_SAMPLES: Samples = {}
 def average(
     vectors: DocumentVectors, centroids: VectorSums, samples: Samples = NO_SAMPLES
 ) -> VectorSums:
-    """One round. Clusters without members vanish; the others keep their ids."""
+    """One iteration. Clusters without members vanish; the others keep their ids."""
 
     def kernel(block: Block, model: Block) -> Iterator[dict]:
         for run_model in model.split("run"):
@@ -64,8 +64,8 @@ def until_settled(
 ) -> Iterator[VectorSums]:
     """The centroids after each `step`, up to the first whose members equal the previous step's.
 
-    Further rounds would repeat that one, so stopping there changes no result. A positive
-    `tolerance` stops sooner: once no model's error falls by more than that share in a round.
+    Further iterations would repeat that one, so stopping there changes no result. A positive
+    `tolerance` stops sooner: once no model's error falls by more than that share in an iteration.
     """
     previous = step(start)
     yield previous
@@ -83,14 +83,14 @@ def _errors(centroids: VectorSums) -> np.ndarray:
     return centroids.heads().groupby(["corpus", "run"])["error"].sum().to_numpy()
 
 
-def rounds(
+def iterate(
     vectors: StoredVectors,
     start: VectorSums,
     iterations: int,
     tolerance: float = 0.0,
     samples: Samples = NO_SAMPLES,
 ) -> Iterator[VectorSums]:
-    """The centroids after each of at most `iterations` rounds; see `until_settled`."""
+    """The centroids after each iteration, at most `iterations` of them; see `until_settled`."""
     with vectors.cached() as kept:
         steps = until_settled(lambda centroids: average(kept, centroids, samples), start, tolerance)
         yield from islice(steps, iterations)
@@ -109,8 +109,8 @@ def fit(
     tolerance: float = 0.0,
     samples: Samples = NO_SAMPLES,
 ) -> VectorSums:
-    """The centroids after `iterations` rounds."""
-    return last(rounds(vectors, start, iterations, tolerance, samples), start)
+    """The centroids after the last iteration of `iterate`."""
+    return last(iterate(vectors, start, iterations, tolerance, samples), start)
 
 
 def absorb(

@@ -16,6 +16,7 @@ from themeloom.clustering.bisecting import bisect
 from themeloom.clustering.mixtures import DiagonalMixture, fit_mixtures, start_candidates
 from themeloom.clustering.scoring import assign
 from themeloom.clustering.seeding import Draw, drawn_start, parallel_start
+from themeloom.functions.arrays import place_among
 from themeloom.operators.summaries import WEIGHT_DECIMALS, summarize
 from themeloom.vectors.documents import StoredVectors
 from themeloom.vectors.features import Features
@@ -95,8 +96,7 @@ def parallel_kmeans(features: Features, draw: Draw, iterations: int) -> Clusteri
 def bisecting_kmeans(features: Features, draw: Draw, iterations: int) -> Clustering:
     """Method B: bisecting K-Means on base-10 TF-IDF; leaves are numbered from left to right."""
     leaves, means = bisect(features.tfidf_log10, draw.n_clusters, iterations, draw.seed)
-    paths = F.lit(means.heads()["corpus"].tolist()).cast("array<string>")
-    leaf_no = F.array_position(paths, F.col("corpus")) - 1
+    leaf_no = place_among(means.heads()["corpus"].tolist(), F.col("corpus"))
     return Clustering(
         assign(leaves, means).withColumn("cluster_id", leaf_no),
         means.means().select(leaf_no.alias("cluster_id"), "term", "weight"),

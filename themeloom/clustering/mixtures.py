@@ -1,6 +1,6 @@
 """Gaussian mixtures, fitted by expectation-maximisation.
 
-A round is one pass over the points, in which each task sums a few statistics per component.
+An iteration is one pass over the points, in which each task sums a few statistics per component.
 Several mixtures share their passes.
 """
 
@@ -74,7 +74,7 @@ class Mixture(ABC):
         )
 
     def refitted(self, statistics: np.ndarray) -> Mixture:
-        """The next round's mixture. A component that no point belongs to stays where it is."""
+        """The next iteration's mixture. A component that no point belongs to stays where it is."""
         weights, moments = statistics[:, 2], statistics[:, 3:]
         means, covariances = self.means.copy(), self.covariances.copy()
         for at in np.flatnonzero(weights > 0):
@@ -177,7 +177,7 @@ def start_candidates(points: Points, draw: Draw) -> np.ndarray:
 def fit_mixtures(
     points: Points, starts: Sequence[Mixture], iterations: int, tolerance: float = -np.inf
 ) -> list[FittedMixture]:
-    """Refit each start `iterations` times, or until a round gains under `tolerance` per point."""
+    """Refit each start `iterations` times, or until a refit gains under `tolerance` per point."""
     fitted = [FittedMixture(start, np.zeros(0, np.int64), -np.inf) for start in starts]
     pending = {place: start for place, start in enumerate(starts) if len(start.shares)}
     with points.cached():

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from themeloom.clustering import lloyd
 from themeloom.clustering.scoring import assign
-from themeloom.clustering.seeding import Draw, draw_rows
-from themeloom.functions.arrays import collect_sorted
+from themeloom.clustering.seeding import Draw, drawn_ids
+from themeloom.functions.arrays import collect_sorted, place_among
 from themeloom.functions.distances import TIE, nearest_of
 from themeloom.operators.joins import lookup
 from themeloom.runtime import materialize
@@ -70,8 +70,10 @@ def cluster_pools(
 
 
 def _drawn_start(rows: DataFrame, draw: Draw) -> VectorSums:
-    drawn = draw_rows(rows.select("doc_id").distinct(), "doc_id", draw)
-    return VectorSums.from_weights(materialize(rows.join(F.broadcast(drawn), "doc_id")))
+    ids = drawn_ids(rows.select("doc_id").distinct(), "doc_id", draw)
+    doc_id = F.col("doc_id")
+    drawn = rows.where(doc_id.isin(ids)).withColumn("cluster_id", place_among(ids, doc_id))
+    return VectorSums.from_weights(materialize(drawn))
 
 
 def _with_norm_rows(rows: DataFrame, key: str) -> DataFrame:

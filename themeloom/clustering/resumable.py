@@ -1,4 +1,4 @@
-"""K-Means that saves every round, so that a stopped run loses at most one of them."""
+"""K-Means that saves every iteration, so that a stopped run loses at most one of them."""
 
 from __future__ import annotations
 
@@ -12,21 +12,22 @@ from themeloom.vectors.sums import VectorSums
 
 
 def fit_resumably(
-    spark: SparkSession, vectors: StoredVectors, draw: Draw, last_round: int, folder: str
+    spark: SparkSession, vectors: StoredVectors, draw: Draw, iterations: int, folder: str
 ) -> VectorSums:
-    """The centroids after `last_round`, continuing from the newest complete save in `folder`.
+    """The centroids after `iterations`, continuing from the newest complete save in `folder`.
 
     Half-written saves are ignored. Each draw has its own saves, but the folder must belong to
     these vectors.
     """
     saves = f"{folder}/seed={draw.seed}/clusters={draw.n_clusters}"
-    done = max((n for n in complete_numbers(spark, saves, "round") if n <= last_round), default=0)
+    complete = complete_numbers(spark, saves, "iteration")
+    done = max((number for number in complete if number <= iterations), default=0)
     if done:
-        start = VectorSums.from_stored(spark.read.parquet(numbered_path(saves, "round", done)))
+        start = VectorSums.from_stored(spark.read.parquet(numbered_path(saves, "iteration", done)))
     else:
         start = drawn_start(vectors, [draw])
 
     centroids = start
-    for round_no, centroids in enumerate(lloyd.rounds(vectors, start, last_round - done), done + 1):
-        write_numbered(centroids.partials(), saves, "round", round_no)
+    for number, centroids in enumerate(lloyd.iterate(vectors, start, iterations - done), done + 1):
+        write_numbered(centroids.partials(), saves, "iteration", number)
     return centroids

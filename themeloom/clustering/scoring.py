@@ -14,6 +14,9 @@ from themeloom.vectors.documents import DocumentVectors
 from themeloom.vectors.packing import list_column
 from themeloom.vectors.sums import VectorSums
 
+# Bounds the memory of a task, however many clusters are asked for.
+MAX_DISTANCES_AT_ONCE = 8_000_000
+
 CANDIDATE = T.StructType(
     [
         T.StructField("run", T.LongType()),
@@ -34,6 +37,10 @@ def sq_distances(block: Block, centroids: Block) -> np.ndarray:
 
 def nearest(block: Block, centroids: Block) -> tuple[np.ndarray, np.ndarray]:
     """Each document's nearest row of `centroids`, the first where several tie, and its distance."""
+    if len(block) > 1 and len(block) * len(centroids) > MAX_DISTANCES_AT_ONCE:
+        halves = np.array_split(np.arange(len(block)), 2)
+        slots, sq_dists = zip(*(nearest(block.take(half), centroids) for half in halves))
+        return np.concatenate(slots), np.concatenate(sq_dists)
     distances = sq_distances(block, centroids)
     slots = np.argmax(distances <= distances.min(axis=0) + TIE, axis=0)
     return slots, distances[slots, np.arange(len(block))]

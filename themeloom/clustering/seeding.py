@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from themeloom.clustering.lloyd import average
 from themeloom.clustering.scoring import nearest
-from themeloom.operators.ranking import top_per_group, whole_summary
+from themeloom.operators.ranking import top_per_group
 from themeloom.vectors.block import Block
 from themeloom.vectors.documents import DocumentVectors, Kernel
 from themeloom.vectors.geometry import mean_products, sq_distances_between
@@ -51,16 +51,15 @@ def random_seed() -> int:
     return secrets.randbits(63)
 
 
-def draw_rows(rows: DataFrame, id_column: str, draw: Draw) -> DataFrame:
-    """The rows with the smallest MD5 of '<seed>:<id>', numbered from 0 as `cluster_id`."""
+def drawn_ids(rows: DataFrame, id_column: str, draw: Draw) -> list[int]:
+    """The ids with the smallest MD5 of '<seed>:<id>', one per cluster, in that order."""
     key = F.md5(F.concat(F.lit(f"{draw.seed}:"), F.col(id_column).cast("string")))
-    first = rows.withColumn("_key", key).orderBy("_key").limit(draw.n_clusters)
-    place = F.row_number().over(whole_summary().orderBy("_key")) - 1
-    return first.select(place.cast("long").alias("cluster_id"), *rows.columns)
+    keyed = rows.select(key.alias("key"), id_column)
+    return [row[id_column] for row in keyed.orderBy("key").limit(draw.n_clusters).collect()]
 
 
 def drawn_start(vectors: DocumentVectors, draws: Sequence[Draw]) -> VectorSums:
-    """Start run `i` of every corpus at the documents that `draw_rows` picks for `draws[i]`."""
+    """Start run `i` of every corpus at the documents that `drawn_ids` picks for `draws[i]`."""
 
     def kernel(block: Block) -> Iterator[dict]:
         orders = {seed: draw_order(block.head("doc_id"), seed) for seed in {d.seed for d in draws}}

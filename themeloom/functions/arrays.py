@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -40,6 +40,11 @@ def occurrences(items: Column) -> Column:
     return let(F.sort_array(items), run_lengths)
 
 
+def place_among(values: Sequence, item: Column) -> Column:
+    """An item's place, from 0, in a short list of constants."""
+    return F.array_position(F.lit(list(values)), item) - 1
+
+
 def collect_sorted(key: str, *others: str) -> Column:
     """Aggregate: a bounded group's rows as structs in `key` order, skipping null keys."""
     return F.sort_array(F.collect_list(F.when(F.col(key).isNotNull(), F.struct(key, *others))))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from themeloom.operators.cleaning import long_texts
 from themeloom.operators.joins import rows_with_ids
 from themeloom.runtime import materialize
 
@@ -45,15 +44,3 @@ def superseding(changes: DataFrame, stored_versions: DataFrame) -> DataFrame:
     previous = stored.select("review_id", F.struct("*").alias("previous"))
     previous_version = F.struct(*[f"previous.{name}" for name in VERSION])
     return newest.join(previous, "review_id", "left").where(F.struct(*VERSION) > previous_version)
-
-
-def unseen_documents(changes: DataFrame, seen: DataFrame, *carried: str) -> DataFrame:
-    """The long enough texts of the changes whose `change_id` is not in `seen`, each once.
-
-    Returns documents (doc_id, carried columns, terms), the id being that of the change.
-    """
-    texts = changes.where(~F.col("is_deleted")).select("change_id", *carried, "text")
-    distinct = materialize(texts.dropDuplicates(["change_id"]))
-    repeats = rows_with_ids(seen.select("change_id"), distinct, "change_id")
-    unseen = distinct.join(repeats, "change_id", "left_anti")
-    return long_texts(unseen).withColumnRenamed("change_id", "doc_id")

@@ -63,24 +63,20 @@ def with_tfidf(counts: DataFrame, idf: DataFrame, same_corpus: bool = True) -> D
     return joined.withColumns({"tf": tf, "weight": tf * F.zeroifnull("idf")})
 
 
-def tfidf_rows(docs: DataFrame) -> DataFrame:
-    """The natural-log TF-IDF of every document and distinct term; rows of weight 0 stay."""
-    return with_tfidf(term_counts(docs), materialize(inverse_frequencies(docs).drop("n_docs")))
+def pooled_counts(docs: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Pool the documents that share a `key`: their terms (key, term, n) and sizes (key, n_docs)."""
+    marked = F.array_append("terms", F.lit(None).cast("string"))
+    return _pooled(docs.select(key, F.explode(marked).alias("term")), key)
 
 
-def pooled_counts(docs: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """Pool the documents that share a `key`, in a single pass.
+def pooled_frequencies(docs: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Like `pooled_counts`, but `n` counts the documents with the term and `tf` sums theirs."""
+    tf = F.sum(F.col("n") / F.col("max_count")).alias("tf")
+    return _pooled(term_counts_with_marker(docs.select(key, "terms")), key, tf)
 
-    Returns the pools' terms (key, term, n, tf, holders), each figure summed over the documents,
-    and the pools' sizes (key, n_docs). A hot pool is spread over the cluster by its terms.
-    """
-    cells = term_counts_with_marker(docs.select(key, "terms"))
-    pooled = materialize(
-        cells.groupBy(key, "term").agg(
-            F.sum("n").alias("n"),
-            F.sum(F.col("n") / F.col("max_count")).alias("tf"),
-            F.count("*").alias("holders"),
-        )
-    )
-    sizes = pooled.where(F.isnull("term")).select(key, F.col("holders").alias("n_docs"))
+
+def _pooled(marked: DataFrame, key: str, *figures: Column) -> tuple[DataFrame, DataFrame]:
+    """One pass gives both tables, and grouping by term as well spreads a hot pool out."""
+    pooled = materialize(marked.groupBy(key, "term").agg(F.count("*").alias("n"), *figures))
+    sizes = pooled.where(F.isnull("term")).select(key, F.col("n").alias("n_docs"))
     return pooled.where(F.isnotnull("term")), materialize(sizes)

@@ -12,10 +12,11 @@ from themeloom.functions.arrays import collect_sorted
 from themeloom.operators.cleaning import review_documents
 from themeloom.operators.joins import lookup
 from themeloom.operators.summaries import cluster_totals, heaviest_terms
-from themeloom.operators.weighting import pooled_counts
-from themeloom.plans.scoring import assign_to_saved
+from themeloom.operators.weighting import pooled_counts, pooled_frequencies
+from themeloom.plans.scoring import label_reviews
 from themeloom.runtime import materialize, output_folder
-from themeloom.sources.tables import read_table
+from themeloom.sources.models import saved_centroids
+from themeloom.sources.tables import read_table, write_lines
 from themeloom.vectors.features import Features
 
 
@@ -26,9 +27,10 @@ def business_report_json(
 
     The records are also written as JSON lines to `business_reports`.
     """
-    docs = review_documents(read_table(spark, data_dir, "reviews"), "business_id")
+    reviews = read_table(spark, data_dir, "reviews")
+    members = label_reviews(reviews, saved_centroids(spark, data_dir), "business_id")
     spread = (
-        cluster_totals(assign_to_saved(docs, data_dir), ["business_id", "cluster_id"])
+        cluster_totals(members, ["business_id", "cluster_id"])
         .withColumnRenamed("cluster_id", "id")
         .groupBy("business_id")
         .agg(F.sum("size").alias("reviews"), collect_sorted("id", "size").alias("clusters"))
@@ -45,7 +47,7 @@ def business_report_json(
         )
     )
     out = output_folder(spark, out_dir, "business_report_json")
-    reports.select("report").write.mode("overwrite").text(f"{out}/business_reports")
+    write_lines(reports.select("report"), f"{out}/business_reports")
     return reports
 
 
@@ -55,9 +57,9 @@ def business_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     Reviews without a business count towards the IDF but form no group.
     """
     docs = review_documents(read_table(spark, data_dir, "reviews"), "business_id")
-    counts, sizes = pooled_counts(docs, "business_id")
+    counts, sizes = pooled_frequencies(docs, "business_id")
     n_docs = sizes.agg(F.sum("n_docs")).collect()[0][0]
-    holders = materialize(counts.groupBy("term").agg(F.sum("holders").alias("df")))
+    holders = materialize(counts.groupBy("term").agg(F.sum("n").alias("df")))
 
     known = lookup(counts.where(F.isnotnull("business_id")), sizes, ["business_id"])
     weight = F.col("tf") * F.ln(F.lit(n_docs) / F.col("df")) / F.col("n_docs")

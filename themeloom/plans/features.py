@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from themeloom.functions.arrays import collect_sorted
 from themeloom.functions.text import hash_bucket
 from themeloom.operators.cleaning import review_documents
-from themeloom.operators.joins import lookup
+from themeloom.operators.joins import lookup, sized
 from themeloom.operators.ranking import top_per_group
 from themeloom.operators.summaries import TOP_TERMS, coarsely
 from themeloom.operators.vocabulary import document_frequencies, term_totals, with_term_ids
-from themeloom.operators.weighting import inverse_frequencies, term_counts, tfidf_rows, with_tfidf
+from themeloom.operators.weighting import inverse_frequencies, term_counts, with_tfidf
 from themeloom.runtime import materialize, output_folder
-from themeloom.sources.corpus import corpus_documents
+from themeloom.sources.corpus import corpus_documents, line_documents
 from themeloom.sources.tables import read_table, write_table
 from themeloom.vectors.features import Features
 from themeloom.vectors.reduction import principal_coordinates, widespread_tfidf
@@ -71,25 +71,34 @@ def tfidf_log10_vectors(
     return write_table(vectors, f"{out}/vectors")
 
 
+def _documents_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corpus partitioned by document: shuffling lines is cheaper than shuffling their terms."""
+    lines = read_table(spark, data_dir, "review_lines")
+    n_tasks = max(lines.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+    return line_documents(lines.repartition(n_tasks, "line_id"))
+
+
 def tfidf_l2(spark: SparkSession, data_dir: str) -> DataFrame:
     """TF-IDF weights scaled so that every line's vector has length 1, unless it is all zero."""
     norm = F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(Window.partitionBy("doc_id")))
-    weights = tfidf_rows(corpus_documents(spark, data_dir)).withColumn("norm", norm)
+    idf = materialize(inverse_frequencies(corpus_documents(spark, data_dir)))
+    counts = term_counts(_documents_by_id(spark, data_dir))
+    weights = with_tfidf(counts, idf).withColumn("norm", norm)
     unit_weight = F.zeroifnull(F.try_divide("weight", "norm")).alias("unit_weight")
     return weights.select(F.col("doc_id").alias("line_id"), "term", "norm", unit_weight)
 
 
 def doc_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's ten heaviest TF-IDF terms, with the place where each first occurs."""
-    docs = corpus_documents(spark, data_dir)
+    idf = materialize(inverse_frequencies(corpus_documents(spark, data_dir)))
     counts = (
-        docs.select("doc_id", F.posexplode("terms").alias("place", "term"))
+        _documents_by_id(spark, data_dir)
+        .select("doc_id", F.posexplode("terms").alias("place", "term"))
         .groupBy("doc_id", "term")
         .agg(F.count("*").alias("n"), F.min("place").alias("first_pos"))
         .withColumn("max_count", F.max("n").over(Window.partitionBy("doc_id")))
     )
-    weights = with_tfidf(counts, materialize(inverse_frequencies(docs)))
-    compared = weights.withColumn("rounded", coarsely(F.col("weight")))
+    compared = with_tfidf(counts, idf).withColumn("rounded", coarsely(F.col("weight")))
     order = [F.desc("rounded"), F.desc("term")]
     return top_per_group(compared, ["doc_id"], order, TOP_TERMS, "term_rank").select(
         F.col("doc_id").alias("line_id"), "term_rank", "term", "weight", "first_pos"
@@ -98,10 +107,11 @@ def doc_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_doc_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """A look at the first line's count vector under the whole corpus's vocabulary."""
-    docs = corpus_documents(spark, data_dir)
-    first = term_counts(docs.orderBy("doc_id").limit(1))
-    vocabulary = with_term_ids(term_totals(docs).select("term"))
-    return vocabulary.join(F.broadcast(first), "term").select("term_id", "term", "n")
+    lines = read_table(spark, data_dir, "review_lines")
+    first_id = lines.agg(F.min("line_id")).collect()[0][0]
+    first = term_counts(line_documents(lines.where(F.col("line_id") == first_id)))
+    vocabulary = with_term_ids(term_totals(corpus_documents(spark, data_dir)).select("term"))
+    return vocabulary.join(sized(first), "term").select("term_id", "term", "n")
 
 
 def frozen_idf_features(
@@ -120,7 +130,7 @@ def hashed_tfidf(spark: SparkSession, data_dir: str, n_buckets: int = 65536) ->
     """TF-IDF over a fixed number of hash buckets, for corpora with too many terms to index."""
     buckets = F.transform("terms", lambda term: hash_bucket(term, n_buckets))
     docs = corpus_documents(spark, data_dir).withColumn("terms", buckets)
-    return tfidf_rows(docs).select(
+    return with_tfidf(term_counts(docs), materialize(inverse_frequencies(docs))).select(
         F.col("doc_id").alias("line_id"), F.col("term").alias("bucket"), "n", "weight"
     )
 

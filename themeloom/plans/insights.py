@@ -5,16 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from themeloom.clustering.scoring import assign
-from themeloom.operators.cleaning import review_documents
 from themeloom.operators.joins import lookup
 from themeloom.operators.ranking import whole_summary
 from themeloom.operators.summaries import cluster_totals
-from themeloom.plans.scoring import assign_to_saved
+from themeloom.plans.scoring import label_reviews
 from themeloom.runtime import materialize
 from themeloom.sources.models import saved_centroids
 from themeloom.sources.tables import read_table
-from themeloom.vectors.documents import DocumentVectors
 
 LOW_RATING = 2
 
@@ -22,9 +19,9 @@ LOW_RATING = 2
 def cluster_rating_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cluster's authors, businesses, star ratings and votes."""
     reviews = read_table(spark, data_dir, "reviews")
-    docs = review_documents(reviews, "user_id", "business_id", "stars", "useful")
-    rating = F.when(F.col("stars").between(1, 5), F.col("stars"))
-    members = assign_to_saved(docs, data_dir).withColumn("rating", rating)
+    rated = reviews.withColumn("rating", F.when(F.col("stars").between(1, 5), F.col("stars")))
+    carried = ["user_id", "business_id", "rating", "useful"]
+    members = label_reviews(rated, saved_centroids(spark, data_dir), *carried)
     return members.groupBy("cluster_id").agg(
         F.count("*").alias("size"),
         F.count_distinct("user_id").alias("n_users"),
@@ -42,11 +39,10 @@ def cluster_category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     `lift` compares a category's share in the cluster with its share of all reviews. Reviews
     without a known category count under a null one.
     """
-    docs = review_documents(read_table(spark, data_dir, "reviews"), "business_id")
+    reviews = read_table(spark, data_dir, "reviews")
+    members = label_reviews(reviews, saved_centroids(spark, data_dir), "business_id")
     # Counting first leaves a business one row per cluster, however many reviews it has.
-    counts = materialize(
-        cluster_totals(assign_to_saved(docs, data_dir), ["business_id", "cluster_id"])
-    )
+    counts = materialize(cluster_totals(members, ["business_id", "cluster_id"]))
     clusters = (
         counts.groupBy("cluster_id")
         .agg(F.sum("size").alias("in_cluster"))
@@ -74,9 +70,9 @@ def cluster_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     month_start = F.trunc(F.col("posted_at").cast("date"), "month")
     reviews = read_table(spark, data_dir, "reviews").where(F.isnotnull("posted_at"))
-    docs = review_documents(reviews.withColumn("month_start", month_start), "month_start")
+    dated = reviews.withColumn("month_start", month_start)
     centroids = saved_centroids(spark, data_dir)
-    members = assign(DocumentVectors.of(docs), centroids)
+    members = label_reviews(dated, centroids, "month_start")
 
     def by_cluster(figure: str) -> Column:
         return F.map_from_entries(F.collect_list(F.struct("cluster_id", figure)))

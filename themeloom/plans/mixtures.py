@@ -21,7 +21,7 @@ USUAL_DRAW = Draw(n_clusters=5, seed=42)
 # What is added to the diagonal of a covariance, so that equal vectors cannot make it singular.
 RIDGE = 1e-3
 SLIGHT_RIDGE = 1e-6
-# A maximum-likelihood fit ends after this many rounds, or once one gains less than this per vector.
+# A maximum-likelihood fit ends after this many iterations, or once one gains less per vector.
 MAX_ITERATIONS = 100
 TOLERANCE = 1e-3
 
@@ -60,7 +60,7 @@ def _components(spark: SparkSession, fits: list[FittedMixture]) -> DataFrame:
 
 
 def gaussian_mixture_em(spark: SparkSession, data_dir: str, draw: Draw = USUAL_DRAW) -> DataFrame:
-    """A repeatable mixture: exactly twenty rounds from unit Gaussians at drawn vectors.
+    """A repeatable mixture: exactly twenty iterations from unit Gaussians at drawn vectors.
 
     `log_likelihood` is the mean over the usable vectors.
     """

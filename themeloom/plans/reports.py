@@ -11,10 +11,10 @@ from themeloom.clustering.methods import ITERATIONS, METHODS, Clustering, cluste
 from themeloom.operators.cleaning import review_documents, without_stop_words
 from themeloom.operators.joins import lookup
 from themeloom.runtime import materialize, output_folder
-from themeloom.sources.corpus import corpus_documents, line_documents, read_lines, write_text_corpus
+from themeloom.sources.corpus import corpus_documents, read_documents
 from themeloom.sources.models import write_centroids
 from themeloom.sources.reports import write_report
-from themeloom.sources.tables import read_table
+from themeloom.sources.tables import read_table, write_lines
 from themeloom.vectors.features import Features
 
 
@@ -47,7 +47,7 @@ def cluster_corpus(
     """
     chosen = method_for(method)
     n_clusters = chosen.usual_draw.n_clusters if n_clusters is None else n_clusters
-    docs = corpus if isinstance(corpus, DataFrame) else line_documents(read_lines(spark, corpus))
+    docs = corpus if isinstance(corpus, DataFrame) else read_documents(spark, corpus)
     clustering = cluster(Features(docs), method, n_clusters, iterations, seed)
     summary = materialize(clustering.summary())
     out = output_folder(spark, out_dir, "cluster_corpus")
@@ -114,5 +114,5 @@ def raw_reviews_to_report(
     out = output_folder(spark, out_dir, "raw_reviews_to_report")
     docs = review_documents(read_table(spark, data_dir, "reviews"))
     docs = materialize(without_stop_words(docs, read_table(spark, data_dir, "stop_words")))
-    write_text_corpus(docs.select(F.concat_ws(" ", "terms").alias("line")), f"{out}/corpus")
+    write_lines(docs.select(F.concat_ws(" ", "terms")), f"{out}/corpus")
     return cluster_corpus(spark, docs, "T", out_dir=out).summary

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from themeloom.clustering.methods import METHODS
 from themeloom.clustering.scoring import all_distances, assign
 from themeloom.functions.distances import nearest_of
+from themeloom.operators.cleaning import long_texts
 from themeloom.operators.summaries import summarize
 from themeloom.runtime import output_folder
 from themeloom.sources.corpus import corpus_documents
 from themeloom.sources.models import saved_centroids
 from themeloom.sources.reports import read_report, write_report
-from themeloom.sources.tables import read_table, write_table
+from themeloom.sources.tables import read_table, spread, write_table
 from themeloom.vectors.documents import DocumentVectors
+from themeloom.vectors.sums import VectorSums
 
 
 def assign_to_saved(docs: DataFrame, data_dir: str) -> DataFrame:
@@ -22,6 +24,16 @@ def assign_to_saved(docs: DataFrame, data_dir: str) -> DataFrame:
     return assign(DocumentVectors.of(docs), saved_centroids(docs.sparkSession, data_dir))
 
 
+def label_reviews(reviews: DataFrame, centroids: VectorSums, *carried: str) -> DataFrame:
+    """The distinct, long enough reviews as (doc_id, carried columns, cluster_id, sq_dist).
+
+    Copies are dropped only after the scoring, so that labels are shuffled instead of texts.
+    """
+    texts = spread(reviews.select(F.col("review_id").alias("doc_id"), *carried, "text"))
+    labels = assign(DocumentVectors.of(long_texts(texts)), centroids)
+    return labels.select("doc_id", *carried, "cluster_id", "sq_dist").dropDuplicates(["doc_id"])
+
+
 def _line_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = DocumentVectors.of(corpus_documents(spark, data_dir))
     distances = all_distances(counts, saved_centroids(spark, data_dir))

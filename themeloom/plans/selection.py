@@ -78,12 +78,12 @@ def kmeans_best_of_seeds(
 def kmeans_convergence_trace(
     spark: SparkSession, data_dir: str, iterations: int = ITERATIONS
 ) -> DataFrame:
-    """Round by round, the error of word-count K-Means and the lines that changed their cluster."""
+    """For each iteration, the error of word-count K-Means and the lines that changed cluster."""
     counts = Features(corpus_documents(spark, data_dir)).counts
     start = drawn_start(counts, [FIXED_DRAW])
-    outcomes = list(lloyd.rounds(counts, start, iterations))
+    outcomes = list(lloyd.iterate(counts, start, iterations))
 
-    # One more pass scores the centroids of all rounds side by side, so no labels are ever stored.
+    # One more pass scores the centroids of all iterations side by side, so no labels are stored.
     used = enumerate([start, *outcomes[:-1]])
     as_runs = [centroids.renamed(centroids.heads().assign(run=run)) for run, centroids in used]
     labels = nearest_per_run(counts, VectorSums.added(as_runs)).select("choices")
@@ -93,7 +93,7 @@ def kmeans_convergence_trace(
     moves = labels.select(F.posexplode(changed).alias("run", "changed")).where("changed")
     moved = dict(moves.groupBy("run").count().collect())
 
-    # Once nothing moves, every further round repeats the last one.
+    # Once nothing moves, every further iteration repeats the last one.
     heads = [outcomes[min(run, len(outcomes) - 1)].heads() for run in range(iterations)]
     trace = {
         "round_no": pa.array(range(1, iterations + 1), pa.int32()),

@@ -10,7 +10,8 @@ from themeloom.clustering import lloyd
 from themeloom.clustering.methods import FIXED_DRAW, ITERATIONS, OPEN_DRAW, fit_from_draws, kmeans
 from themeloom.clustering.resumable import fit_resumably
 from themeloom.clustering.scoring import assign
-from themeloom.clustering.seeding import Draw, draw_rows, drawn_start, random_seed
+from themeloom.clustering.seeding import Draw, drawn_ids, drawn_start, random_seed
+from themeloom.functions.arrays import place_among
 from themeloom.operators.summaries import cluster_totals
 from themeloom.runtime import output_folder
 from themeloom.sources import models
@@ -22,7 +23,12 @@ from themeloom.vectors.features import Features, tfidf
 
 def seed_documents(spark: SparkSession, data_dir: str, draw: Draw = FIXED_DRAW) -> DataFrame:
     """The lines that start K-Means under a seed; a larger draw begins with the smaller one."""
-    return draw_rows(read_table(spark, data_dir, "review_lines"), "line_id", draw)
+    lines = read_table(spark, data_dir, "review_lines")
+    # Drawing reads only the ids, and fetching then skips the files that hold none of them.
+    ids = drawn_ids(lines, "line_id", draw)
+    return lines.where(F.col("line_id").isin(ids)).select(
+        place_among(ids, F.col("line_id")).alias("cluster_id"), "line_id", "line"
+    )
 
 
 def random_start_sample(spark: SparkSession, data_dir: str, seed: int | None = None) -> DataFrame:
@@ -43,14 +49,13 @@ def sparse_kmeans_centroids(
     """
     counts = Features(corpus_documents(spark, data_dir, corpus)).counts
     draw = _random_draw(seed)
-    starts = draw_rows(counts.documents().select("doc_id"), "doc_id", draw).collect()
-    start_ids = F.lit([row.doc_id for row in sorted(starts)]).cast("array<bigint>")
+    start_ids = F.lit(drawn_ids(counts.documents(), "doc_id", draw)).cast("array<bigint>")
     centres = fit_from_draws(counts, draw).means().where(F.isnotnull("term"))
     return centres.select("cluster_id", "term", "weight", start_ids.alias("start_ids"))
 
 
 def lloyd_step(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One K-Means round from the saved centroids: the size and mean of each non-empty cluster."""
+    """One K-Means iteration from the saved centroids: each non-empty cluster's size and mean."""
     counts = DocumentVectors.of(corpus_documents(spark, data_dir))
     means = lloyd.average(counts, models.saved_centroids(spark, data_dir)).means()
     return means.where(F.isnotnull("term")).select("cluster_id", "term", "size", "weight")
@@ -61,13 +66,13 @@ def kmeans_resume(
 ) -> DataFrame:
     """K-Means on word counts in two legs, of which the second knows only what the first saved.
 
-    Every round is saved below `rounds`, and the final labels are stored as `assignments`. A run
+    Every iteration is kept in `saves`, and the final labels are stored as `assignments`. A run
     that broke off anywhere is finished by calling this again with the same `out_dir`.
     """
     out = output_folder(spark, out_dir, "kmeans_resume")
     counts = Features(corpus_documents(spark, data_dir)).counts
-    fit_resumably(spark, counts, FIXED_DRAW, min(pause_after, ITERATIONS), f"{out}/rounds")
-    centroids = fit_resumably(spark, counts, FIXED_DRAW, ITERATIONS, f"{out}/rounds")
+    fit_resumably(spark, counts, FIXED_DRAW, min(pause_after, ITERATIONS), f"{out}/saves")
+    centroids = fit_resumably(spark, counts, FIXED_DRAW, ITERATIONS, f"{out}/saves")
     return write_table(_line_labels(assign(counts, centroids)), f"{out}/assignments")
 
 
@@ -78,7 +83,7 @@ def kmeans_warm_start(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     counts = Features(corpus_documents(spark, data_dir)).counts
     saved = models.saved_centroids(spark, data_dir)
-    n_rounds, final = lloyd.last(enumerate(lloyd.rounds(counts, saved, ITERATIONS), 1), (0, saved))
+    n_run, final = lloyd.last(enumerate(lloyd.iterate(counts, saved, ITERATIONS), 1), (0, saved))
     out = output_folder(spark, out_dir, "kmeans_warm_start")
     refitted = models.write_centroids(final.means(), f"{out}/centroids")
 
@@ -91,7 +96,7 @@ def kmeans_warm_start(spark: SparkSession, data_dir: str, out_dir: str | None =
         .agg(F.sqrt(F.sum(F.col("change") * F.col("change"))).alias("shift"))
     )
     clusters = cluster_totals(assign(counts, final)).join(shifts, "cluster_id")
-    return clusters.withColumn("n_rounds", F.lit(n_rounds))
+    return clusters.withColumn("n_rounds", F.lit(n_run))
 
 
 def kmeans_unit_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -109,6 +109,8 @@ def approx_frequent_terms(
             F.count("*").alias("n_tokens"),
             F.call_function("approx_top_k_accumulate", "term", counters).alias("sketch"),
         )
+        # Spark cannot combine no sketches at all; with a constant key, no input gives no group.
+        .groupBy(F.lit(True))
         .agg(
             F.sum("n_tokens").alias("n_tokens"),
             F.call_function("approx_top_k_combine", "sketch", counters).alias("sketch"),

@@ -90,7 +90,7 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 def map_concurrently(
     spark: SparkSession, run: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
-    """Do independent runs side by side, so that executors do not idle between one run's rounds."""
+    """Do independent runs side by side, so that executors do not idle between iterations."""
     with ThreadPoolExecutor(CONCURRENT_RUNS) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(run), item) for item in items]
         return [future.result() for future in started]

@@ -11,11 +11,6 @@ from themeloom.operators.ranking import numbered
 from themeloom.sources.tables import SCHEMAS, spread, table_path
 
 
-def write_text_corpus(lines: DataFrame, path: str) -> None:
-    """Store the column `line` as a folder of UTF-8 text files without ids or header."""
-    lines.select("line").write.mode("overwrite").text(path)
-
-
 def read_text_corpus(spark: SparkSession, path: str) -> DataFrame:
     """Text files as (line_id, line), numbered from 0 through the files in name order.
 
@@ -46,11 +41,14 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def line_documents(lines: DataFrame) -> DataFrame:
     """Corpus lines as documents (doc_id, terms)."""
-    return spread(lines, "line_id").select(
-        F.col("line_id").alias("doc_id"), line_terms(F.col("line")).alias("terms")
-    )
+    return lines.select(F.col("line_id").alias("doc_id"), line_terms(F.col("line")).alias("terms"))
+
+
+def read_documents(spark: SparkSession, path: str) -> DataFrame:
+    """The documents of the corpus at `path`; see `read_lines`."""
+    return line_documents(spread(read_lines(spark, path), "line_id"))
 
 
 def corpus_documents(spark: SparkSession, data_dir: str, corpus: str | None = None) -> DataFrame:
     """The documents of the corpus at the path `corpus`, by default of the `review_lines` table."""
-    return line_documents(read_lines(spark, corpus or table_path(data_dir, "review_lines")))
+    return read_documents(spark, corpus or table_path(data_dir, "review_lines"))

@@ -24,6 +24,19 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def claim(spark: SparkSession, path: str) -> None:
+    """Reserve a path for output that later runs may replace; refuse if it holds anything else.
+
+    The reservation is an empty hidden file beside the path.
+    """
+    file_system, location = _locate(spark, path)
+    _, mark = _locate(spark, f"{location.getParent().toString()}/.{location.getName()}.themeloom")
+    if not file_system.exists(mark):
+        if file_system.exists(location):
+            raise FileExistsError(f"{path} is not this library's output and will not be replaced")
+        file_system.createNewFile(mark)
+
+
 def write_numbered(frame: DataFrame, folder: str, kind: str, number: int) -> None:
     """Write `<folder>/<kind>=<number>`, which counts as complete only once all of it is there."""
     writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")

@@ -1,9 +1,11 @@
-"""The input tables, their declared schemas, and plain Parquet output."""
+"""The input tables, their declared schemas, and plain Parquet and text output."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from themeloom.sources.files import claim
+
 SCHEMAS = {
     "reviews": (
         "review_id bigint, user_id bigint, business_id bigint, stars int, "
@@ -49,11 +51,18 @@ def stream_table(
 
 def write_table(frame: DataFrame, path: str) -> DataFrame:
     """Store a frame as the Parquet table at `path` and continue from the stored copy."""
+    claim(frame.sparkSession, path)
     frame.write.mode("overwrite").parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Deal a small table out to all cores by a unique key; a large one is left as it is read."""
+def write_lines(lines: DataFrame, path: str) -> None:
+    """Store a frame of one text column as a folder of UTF-8 files without a header."""
+    claim(lines.sparkSession, path)
+    lines.write.mode("overwrite").text(path)
+
+
+def spread(scan: DataFrame, *unique_key: str) -> DataFrame:
+    """Deal a small table out to all cores, by a key if given; a large one stays as it is read."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores, *unique_key) if scan.rdd.getNumPartitions() <= cores else scan

@@ -16,6 +16,11 @@ DELTAS_PER_SNAPSHOT = 16
 Fold = Callable[[DataFrame], DataFrame]
 
 
+def concatenated(rows: DataFrame) -> DataFrame:
+    """The fold of a table whose rows all stay, so that snapshots just gather its small files."""
+    return rows
+
+
 def summed_by(*keys: str) -> Fold:
     """The fold of a table whose other columns are figures that add up."""
 
@@ -30,9 +35,9 @@ class VersionedTable:
     """Folders `delta=<n>` with the rows that version n adds, and `snapshot=<n>` with all rows.
 
     `fold` turns the rows of several versions into the current ones, for instance by adding counts
-    or by keeping each key's newest row; without it, the table just accumulates. A half-written
+    or by keeping each key's newest row; without it, no snapshots are made. A half-written
     version is invisible and writing a complete one again does nothing, which is what makes
-    replayed batches harmless. Nothing is ever deleted.
+    replayed batches harmless. Rows are cut and cast to `schema`. No complete version is deleted.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, fold: Fold | None = None):

@@ -6,16 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from themeloom.functions.text import line_terms
-from themeloom.operators.changes import unseen_documents
 from themeloom.operators.cleaning import long_texts, stop_terms
 from themeloom.operators.exports import checked_lines
 from themeloom.operators.vocabulary import term_totals
 from themeloom.operators.weighting import pooled_counts, term_counts_with_marker
-from themeloom.runtime import cached, materialize, output_folder
+from themeloom.runtime import cached, output_folder
 from themeloom.sources.corpus import corpus_documents
 from themeloom.sources.tables import read_table, spread, stream_table
-from themeloom.sources.versioned import VersionedTable, summed_by
-from themeloom.streaming.runner import catch_up
+from themeloom.sources.versioned import VersionedTable, concatenated, summed_by
+from themeloom.streaming.runner import catch_up, catch_up_on_texts
 
 
 def stream_prepare_corpus(
@@ -88,8 +87,9 @@ def stream_vocabulary_drift(
     vocabulary = VersionedTable(spark, f"{out}/training_vocabulary", "term string")
     vocabulary.initialize(term_totals(corpus_documents(spark, data_dir)).select("term"))
     stops = stop_terms(read_table(spark, data_dir, "stop_words"))
-    seen = VersionedTable(spark, f"{out}/seen_changes", "change_id bigint")
-    unknown_terms = VersionedTable(spark, f"{out}/unknown_terms", "week_start date, term string")
+    unknown_terms = VersionedTable(
+        spark, f"{out}/unknown_terms", "week_start date, term string", concatenated
+    )
     weekly = VersionedTable(
         spark,
         f"{out}/weekly",
@@ -97,12 +97,8 @@ def stream_vocabulary_drift(
         summed_by("week_start"),
     )
 
-    def apply(changes: DataFrame, version: int) -> None:
-        dated = changes.withColumn("week_start", F.trunc(F.col("changed_at").cast("date"), "week"))
-        docs = materialize(unseen_documents(dated, seen.unfolded(before=version), "week_start"))
-        seen.append(version, docs.select(F.col("doc_id").alias("change_id")))
+    def apply(docs: DataFrame, version: int) -> None:
         counts, weeks = pooled_counts(docs, "week_start")
-
         words = counts.join(stops, "term", "left_anti")
         unknown = words.join(vocabulary.read(), "term", "left_anti")
         keys = ["week_start", "term"]
@@ -119,5 +115,6 @@ def stream_vocabulary_drift(
             increments = increments.unionByName(part, allowMissingColumns=True)
         weekly.publish(version, increments.fillna(0))
 
-    catch_up(stream_table(spark, data_dir, "review_updates"), apply, out)
+    week = {"week_start": F.trunc(F.col("changed_at").cast("date"), "week")}
+    catch_up_on_texts(stream_table(spark, data_dir, "review_updates"), week, apply, out)
     return weekly.read()

@@ -9,13 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from themeloom.clustering.lloyd import average
-from themeloom.operators.changes import unseen_documents
 from themeloom.runtime import output_folder
 from themeloom.sources.files import complete_numbers, numbered_path, write_numbered
 from themeloom.sources.models import saved_centroids
 from themeloom.sources.tables import stream_table
-from themeloom.sources.versioned import VersionedTable
-from themeloom.streaming.runner import catch_up
+from themeloom.streaming.runner import catch_up_on_texts
 from themeloom.vectors.documents import DocumentVectors
 from themeloom.vectors.sums import VectorSums
 
@@ -66,7 +64,6 @@ def stream_kmeans(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """
     out = output_folder(spark, out_dir, "stream_kmeans")
     folder = f"{out}/model"
-    learned = VersionedTable(spark, f"{out}/learned_changes", "change_id bigint")
     saved_versions = complete_numbers(spark, folder, "version")
     if saved_versions:
         model = MonthlyModel.load(spark, folder, saved_versions[-1])
@@ -74,18 +71,17 @@ def stream_kmeans(spark: SparkSession, data_dir: str, out_dir: str | None = None
         start = saved_centroids(spark, data_dir)
         model = MonthlyModel(None, start, start)
 
-    def apply(changes: DataFrame, version: int) -> None:
+    def apply(docs: DataFrame, version: int) -> None:
         nonlocal model
         if version in saved_versions:
             return
-        dated = changes.withColumn("month", F.trunc(F.col("received_at").cast("date"), "month"))
-        docs = unseen_documents(dated, learned.unfolded(before=version), "month")
         with DocumentVectors.of(docs).store().cached() as counts:
-            learned.append(version, counts.documents().withColumnRenamed("doc_id", "change_id"))
             for (month,) in sorted(counts.documents().select("month").distinct().collect()):
                 model = model.learn(month, counts.where("month", [month]))
         model.save(folder, version)
 
-    catch_up(stream_table(spark, data_dir, "review_updates", files_per_batch=None), apply, out)
+    changes = stream_table(spark, data_dir, "review_updates", files_per_batch=None)
+    arrival = {"month": F.trunc(F.col("received_at").cast("date"), "month")}
+    catch_up_on_texts(changes, arrival, apply, out)
     centres = model.current.means().where(F.isnotnull("term"))
     return centres.select("cluster_id", "term", "weight", (F.col("size") - 1).alias("n_docs"))

@@ -12,14 +12,14 @@ from themeloom.operators.changes import (
     as_originals,
     newest_versions,
     superseding,
-    unseen_documents,
 )
-from themeloom.operators.cleaning import document_terms, review_documents
+from themeloom.operators.cleaning import document_terms
+from themeloom.plans.scoring import label_reviews
 from themeloom.runtime import output_folder
 from themeloom.sources.models import saved_centroids
 from themeloom.sources.tables import read_table, stream_table
 from themeloom.sources.versioned import VersionedTable, summed_by
-from themeloom.streaming.runner import catch_up
+from themeloom.streaming.runner import catch_up, catch_up_on_texts
 from themeloom.vectors.documents import DocumentVectors
 
 LATE_AFTER = "INTERVAL 24 HOURS"
@@ -37,12 +37,12 @@ def stream_cluster_assignment(
     labels = VersionedTable(spark, f"{out}/labels", schema)
     centroids = saved_centroids(spark, data_dir)
 
-    def apply(changes: DataFrame, version: int) -> None:
-        docs = unseen_documents(changes, labels.unfolded(before=version), "review_id")
+    def apply(docs: DataFrame, version: int) -> None:
         members = assign(DocumentVectors.of(docs), centroids)
         labels.append(version, members.withColumnRenamed("doc_id", "change_id"))
 
-    catch_up(stream_table(spark, data_dir, "review_updates"), apply, out)
+    changes = stream_table(spark, data_dir, "review_updates")
+    catch_up_on_texts(changes, {"review_id": F.col("review_id")}, apply, out)
     return labels.read()
 
 
@@ -54,22 +54,17 @@ def stream_cluster_daily_stats(
     There is no watermark: however late a text arrives, it corrects its own day.
     """
     out = output_folder(spark, out_dir, "stream_cluster_daily_stats")
-    figures = "changed_on date, cluster_id bigint, size bigint, error double, n_late bigint"
-    counted = VersionedTable(spark, f"{out}/counted_changes", f"change_id bigint, {figures}")
-    daily = VersionedTable(spark, f"{out}/daily", figures, summed_by("changed_on", "cluster_id"))
+    schema = "changed_on date, cluster_id bigint, size bigint, error double, n_late bigint"
+    daily = VersionedTable(spark, f"{out}/daily", schema, summed_by("changed_on", "cluster_id"))
     centroids = saved_centroids(spark, data_dir)
 
-    def apply(changes: DataFrame, version: int) -> None:
-        is_late = F.col("received_at") > F.col("changed_at") + F.expr(LATE_AFTER)
-        timing = {"changed_on": F.col("changed_at").cast("date"), "n_late": is_late.cast("long")}
-        seen = counted.unfolded(before=version)
-        docs = unseen_documents(changes.withColumns(timing), seen, *timing)
-        shares = assign(DocumentVectors.of(docs), centroids).withColumns(
-            {"change_id": F.col("doc_id"), "size": F.lit(1), "error": F.col("sq_dist")}
-        )
-        daily.publish(version, counted.append(version, shares))
+    def apply(docs: DataFrame, version: int) -> None:
+        members = assign(DocumentVectors.of(docs), centroids)
+        daily.publish(version, members.withColumns({"size": F.lit(1), "error": F.col("sq_dist")}))
 
-    catch_up(stream_table(spark, data_dir, "review_updates"), apply, out)
+    is_late = F.col("received_at") > F.col("changed_at") + F.expr(LATE_AFTER)
+    timing = {"changed_on": F.col("changed_at").cast("date"), "n_late": is_late.cast("long")}
+    catch_up_on_texts(stream_table(spark, data_dir, "review_updates"), timing, apply, out)
     return daily.read()
 
 
@@ -94,8 +89,7 @@ def stream_live_cluster_sizes(
     label = F.struct("cluster_id", "sq_dist")
 
     if not totals.versions():
-        docs = review_documents(read_table(spark, data_dir, "reviews"))
-        members = assign(DocumentVectors.of(docs), centroids).withColumns(
+        members = label_reviews(read_table(spark, data_dir, "reviews"), centroids).withColumns(
             {"review_id": F.col("doc_id"), "label": label, "label_before": F.lit(None)}
         )
         memberships.initialize(as_originals(members))

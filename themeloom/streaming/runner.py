@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from themeloom.operators.cleaning import long_texts
+from themeloom.operators.joins import rows_with_ids
+from themeloom.runtime import materialize
+from themeloom.sources.versioned import VersionedTable, concatenated
 
-def catch_up(
-    stream: DataFrame, apply: Callable[[DataFrame, int], None], out: str, mode: str = "append"
-) -> None:
+BatchHandler = Callable[[DataFrame, int], None]
+
+
+def catch_up(stream: DataFrame, apply: BatchHandler, out: str, mode: str = "append") -> None:
     """Hand each batch that is waiting to `apply`, with its version counted from 1, and return.
 
     Spark logs a batch's files before it runs, and after a stop offers the same batch under the
@@ -26,3 +32,27 @@ def catch_up(
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def catch_up_on_texts(
+    changes: DataFrame, carried: Mapping[str, Column], apply: BatchHandler, out: str
+) -> None:
+    """Like `catch_up`, for the long enough texts of a change feed, each of them exactly once.
+
+    `apply` gets documents (doc_id, the `carried` columns, terms), the id being the change's. A copy
+    may arrive any time later, so no watermark could bound the ids to remember. They are kept as the
+    table `seen_changes`, of which a batch reads only its own range. Unlike a streaming
+    `dropDuplicates`, this also collapses a flood of copies before the shuffle.
+    """
+    spark = changes.sparkSession
+    seen = VersionedTable(spark, f"{out}/seen_changes", "change_id bigint", concatenated)
+
+    def apply_to_unseen(texts: DataFrame, version: int) -> None:
+        distinct = materialize(texts.dropDuplicates(["change_id"]))
+        repeats = rows_with_ids(seen.unfolded(before=version), distinct, "change_id")
+        unseen = distinct.join(repeats, "change_id", "left_anti")
+        seen.append(version, unseen)
+        apply(long_texts(unseen).withColumnRenamed("change_id", "doc_id"), version)
+
+    texts = changes.where(~F.col("is_deleted")).withColumns(dict(carried))
+    catch_up(texts.select("change_id", *carried, "text"), apply_to_unseen, out)

@@ -100,7 +100,7 @@ class DocumentVectors:
     ) -> pa.Table | None:
         """All the `rows`, if few tasks make them and each keeps to its share of the limit.
 
-        On a small corpus this saves the shuffle that would otherwise take most of a round.
+        On a small corpus this saves the shuffle that would otherwise take most of an iteration.
         """
         if not self._worth_collecting or isinstance(beside, SpreadSums):
             return None

@@ -1,7 +1,7 @@
 """Sums of document vectors, which is how centroids and document frequencies are kept.
 
 A centroid is the sum of its members together with their number; a corpus's document frequencies
-are the sum of its presence vectors. Sums add up across tasks, rounds and stream batches alike.
+are the sum of its presence vectors. Sums add up across tasks, iterations and stream batches alike.
 
 Each sum is named by (corpus, run, cluster_id). Corpora are disjoint sets of documents with models
 of their own, such as cities; runs are independent models of the same documents, such as seeds.
@@ -34,7 +34,7 @@ WHOLE_CORPUS = ""
 KEYS = ["corpus", "run", "cluster_id"]
 KEY_SCHEMA = "corpus string, run bigint, cluster_id bigint"
 # Beside its vector, a sum counts its documents, their squared distances to the centroid that drew
-# them, and a checksum of their ids, which tells whether two rounds had the same members.
+# them, and a checksum of their ids, which tells whether two iterations had the same members.
 FIGURES = ["size", "error", "checksum"]
 # Few enough bits per document for the checksum of a trillion documents to fit 64 bits.
 CHECKSUM_BITS = 22
