@@ -1,6 +1,9 @@
 """Streams give the same result however their input is cut, and wherever they are stopped."""
 
 import itertools
+import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 import numpy as np
@@ -13,6 +16,7 @@ from tests.made_up import COLUMNS
 from tests.support import Tables, assert_rows
 from themeloom.sources import files, versioned
 from themeloom.streaming import corpus, corpus_sql, learning, monitoring, monitoring_sql
+from themeloom.streaming.runner import Pace
 
 
 def cleaned_export(tables):
@@ -74,7 +78,10 @@ def arriving(source, folder, job, n_files):
     if job is learning.stream_kmeans:
         order = np.argsort(table["received_at"].to_numpy())
     for number, rows in enumerate(np.array_split(order, n_files)):
-        pq.write_table(table.take(rows), folder / f"{name}.parquet" / f"{number}.parquet")
+        hidden = folder / f"{name}.parquet" / "_arriving"
+        pq.write_table(table.take(rows), hidden)
+        os.utime(hidden, (time.time() + number,) * 2)
+        hidden.rename(hidden.with_name(f"{number}.parquet"))
         yield Tables(folder)
 
 
@@ -90,6 +97,39 @@ def test_the_result_is_current_after_every_arrival(spark, odd, tmp_path, job):
     assert_rows(job(spark, so_far.dir, f"{tmp_path}/out"), STREAMS[job][1](odd))
 
 
+@pytest.mark.exhaustive
+@every_stream
+def test_one_run_may_take_many_batches(spark, odd, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(versioned, "DELTAS_PER_SNAPSHOT", 2)
+    *_, everything = arriving(odd, tmp_path / "in", job, n_files=5)
+    result = job(spark, everything.dir, f"{tmp_path}/out", Pace(files_per_batch=1))
+    assert (tmp_path / "out" / "progress" / "commits" / "4").exists()
+    assert_rows(result, STREAMS[job][1](odd))
+
+
+def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, odd, tmp_path):
+    job = monitoring.stream_cluster_assignment
+    arrivals = arriving(odd, tmp_path / "in", job, n_files=2)
+
+    def wait_for_batch(batch_id):
+        deadline = time.monotonic() + 120
+        while not (tmp_path / "out" / "progress" / "commits" / str(batch_id)).exists():
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.1)
+
+    with ThreadPoolExecutor(1) as pool:
+        pace = Pace(interval="1 second")
+        running = pool.submit(job, spark, next(arrivals).dir, f"{tmp_path}/out", pace)
+        try:
+            wait_for_batch(0)
+            next(arrivals)
+            wait_for_batch(1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_rows(running.result(), STREAMS[job][1](odd))
+
+
 @every_stream
 def test_a_crash_after_any_write_loses_and_repeats_nothing(spark, odd, tmp_path, monkeypatch, job):
     def write_then_crash(*arguments):

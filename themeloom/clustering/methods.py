@@ -141,7 +141,7 @@ class Method:
 
     algorithm: str
     usual_draw: Draw
-    run: Callable[[Features, Draw, int], Clustering]
+    cluster: Callable[[Features, Draw, int], Clustering]
 
 
 METHODS = {
@@ -153,19 +153,35 @@ METHODS = {
 }
 
 
-def method_for(letter: str) -> Method:
-    """The method with this letter."""
-    if letter not in METHODS:
-        raise ValueError(f"unknown method {letter!r}; choose one of {', '.join(METHODS)}")
-    return METHODS[letter]
+@dataclass(frozen=True)
+class Run:
+    """The checked arguments of one clustering run."""
 
+    letter: str
+    draw: Draw
+    iterations: int
 
-def cluster(
-    features: Features, method: str, n_clusters: int, iterations: int, seed: int | None = None
-) -> Clustering:
-    """Cluster a corpus by the method with this letter, by default under its usual seed."""
-    chosen = method_for(method)
-    if n_clusters < 1 or iterations < 1:
-        raise ValueError("the numbers of clusters and iterations must be at least 1")
-    draw = Draw(n_clusters, chosen.usual_draw.seed if seed is None else seed)
-    return chosen.run(features, draw, iterations)
+    @staticmethod
+    def of(
+        method: str,
+        n_clusters: int | None = None,
+        iterations: int = ITERATIONS,
+        seed: int | None = None,
+    ) -> Run:
+        """Check the arguments, and fill in the method's usual cluster count and seed."""
+        if method not in METHODS:
+            raise ValueError(f"unknown method {method!r}; choose one of {', '.join(METHODS)}")
+        usual = METHODS[method].usual_draw
+        n_clusters = usual.n_clusters if n_clusters is None else n_clusters
+        if n_clusters < 1 or iterations < 1:
+            raise ValueError("the numbers of clusters and iterations must be at least 1")
+        return Run(method, Draw(n_clusters, usual.seed if seed is None else seed), iterations)
+
+    @property
+    def algorithm(self) -> str:
+        """The method's name in reports."""
+        return METHODS[self.letter].algorithm
+
+    def cluster(self, features: Features) -> Clustering:
+        """Do the run on a corpus."""
+        return METHODS[self.letter].cluster(features, self.draw, self.iterations)

@@ -6,8 +6,6 @@ is needed about the distances to its members.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -20,20 +18,17 @@ from themeloom.operators.ranking import whole_summary
 from themeloom.runtime import materialize
 from themeloom.vectors.block import Block
 from themeloom.vectors.documents import DocumentVectors
+from themeloom.vectors.features import cluster_sums
 from themeloom.vectors.geometry import mean_products, sq_distances_between
-from themeloom.vectors.sums import VectorSums, partial_sums
+from themeloom.vectors.sums import VectorSums
 
 
 class Partition:
     """Documents divided among their nearest centroids, and the means of those groups."""
 
     def __init__(self, vectors: DocumentVectors, centroids: VectorSums):
-        def kernel(block: Block) -> Iterator[dict]:
-            # Measured from the origin, a group's error is its members' summed squared lengths.
-            yield partial_sums(block, block.head("cluster_id"), errors=block.sq_norms())
-
         self._members = labelled(vectors, centroids, "cluster_id").store()
-        self._means = self._members.sums(kernel)
+        self._means = cluster_sums(self._members)
 
     def own_distances(self) -> DataFrame:
         """(doc_id, cluster_id, sq_dist), the distance being to the mean of the document's group."""

@@ -40,6 +40,11 @@ def occurrences(items: Column) -> Column:
     return let(F.sort_array(items), run_lengths)
 
 
+def array_sum(numbers: Column) -> Column:
+    """The sum of an array of numbers, as a double."""
+    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
+
+
 def place_among(values: Sequence, item: Column) -> Column:
     """An item's place, from 0, in a short list of constants."""
     return F.array_position(F.lit(list(values)), item) - 1

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from itertools import combinations
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from themeloom.functions.arrays import collect_sorted, occurrences
+from themeloom.functions.arrays import array_sum, collect_sorted, occurrences
 from themeloom.functions.distances import TIE
 from themeloom.operators.joins import lookup
-from themeloom.operators.ranking import top_per_group, whole_summary
+from themeloom.operators.ranking import top_per_group
 from themeloom.operators.summaries import TOP_TERMS, coarsely
 from themeloom.runtime import materialize
 
@@ -61,31 +63,62 @@ def with_main_term(members: DataFrame, centres: DataFrame) -> DataFrame:
     )
 
 
-def distinctive_terms(members: DataFrame) -> DataFrame:
-    """Each cluster's ten terms with the largest `gap`, given its members' distinct terms, `held`.
+def distinctive_terms(holders: DataFrame, n_docs: int) -> DataFrame:
+    """Each cluster's ten terms with the largest `gap`, from rows (cluster_id, size, term, df_in).
 
     The gap is the share of the cluster's documents that hold a term (`df_in` of them) minus the
     share of all other documents that do (`df_out`).
     """
-    # Every document also holds the null term, whose count is therefore the cluster's size.
-    held = F.array_append("held", F.lit(None).cast("string"))
-    counts = materialize(
-        members.select("cluster_id", F.explode(held).alias("term"))
-        .groupBy("cluster_id", "term")
-        .agg(F.count("*").alias("df_in"))
+    df_in, size = F.col("df_in"), F.col("size")
+    gaps = (
+        holders.withColumn("df_out", F.sum(df_in).over(Window.partitionBy("term")) - df_in)
+        .withColumn("gap", df_in / size - F.zeroifnull(F.try_divide("df_out", n_docs - size)))
+        .withColumn("rounded", coarsely(F.col("gap")))
     )
-    df_in = F.col("df_in")
-    sizes = counts.where(F.isnull("term")).select(
-        "cluster_id",
-        df_in.alias("size"),
-        (F.sum(df_in).over(whole_summary()) - df_in).alias("others"),
+    top = top_per_group(gaps, ["cluster_id"], [F.desc("rounded"), "term"], TOP_TERMS, "term_rank")
+    return top.select("cluster_id", "term_rank", "term", "df_in", "df_out", "gap")
+
+
+def term_coherence(described: DataFrame, docs: DataFrame) -> DataFrame:
+    """Score the few `terms` of each cluster by how often the documents hold them together.
+
+    `coherence` is the mean normalised pointwise mutual information (Bouma, 2009) of two of them:
+    1 if they only occur together, 0 if by chance, -1 if never, and null for a single term.
+    `n_docs` counts the documents that hold any. Which of a cluster's terms a document holds is
+    noted as one bit each, so documents are counted by pattern and never expanded into pairs.
+    """
+    described = materialize(described.select("cluster_id", "terms"))
+    bits = (
+        described.select("cluster_id", F.posexplode("terms").alias("place", "term"))
+        .withColumn("bit", F.expr("shiftleft(1, place)"))
+        .groupBy("term")
+        .agg(F.collect_list(F.struct("cluster_id", "bit")).alias("bits"))
     )
-    terms = counts.where(F.isnotnull("term")).withColumn(
-        "df_out", F.sum(df_in).over(Window.partitionBy("term")) - df_in
+    patterns = (
+        lookup(docs.select("doc_id", F.explode("terms").alias("term")), bits, ["term"])
+        .select("doc_id", F.inline("bits"))
+        .groupBy("doc_id", "cluster_id")
+        .agg(F.bit_or("bit").alias("pattern"))
+        .groupBy("cluster_id", "pattern")
+        .agg(F.count("*").alias("n"))
+        .groupBy("cluster_id")
+        .agg(F.sum("n").alias("n_docs"), F.collect_list(F.struct("pattern", "n")).alias("patterns"))
     )
-    gap = df_in / F.col("size") - F.zeroifnull(F.try_divide("df_out", "others"))
-    gaps = lookup(terms, sizes, ["cluster_id"]).withColumns(
-        {"gap": gap, "rounded": coarsely(gap)}
+    all_docs = max(docs.count(), 1)
+
+    def share_holding(mask: Column) -> Column:
+        holding = F.filter("patterns", lambda seen: seen["pattern"].bitwiseAND(mask) == mask)
+        return F.zeroifnull(array_sum(holding["n"])) / all_docs
+
+    def information(two: Column) -> Column:
+        both = share_holding(two[0] + two[1])
+        by_chance = share_holding(two[0]) * share_holding(two[1])
+        in_between = F.ln(by_chance) / F.ln(both) - 1
+        return F.when(both == 0, -1.0).when(both == 1, 1.0).otherwise(in_between)
+
+    twos = F.lit([[1 << one, 1 << other] for one, other in combinations(range(TOP_TERMS), 2)])
+    own_twos = F.filter(twos, lambda two: two[1] < 2 ** F.size("terms"))
+    mean = F.try_divide(array_sum(F.transform(own_twos, information)), F.size(own_twos))
+    return described.join(patterns, "cluster_id", "left").select(
+        "cluster_id", "terms", F.zeroifnull("n_docs").alias("n_docs"), mean.alias("coherence")
     )
-    top = top_per_group(gaps, ["cluster_id"], [F.desc("rounded"), "term"], TOP_TERMS, "term_rank")
-    return top.select("cluster_id", "term_rank", "term", "df_in", "df_out", "gap")

@@ -9,7 +9,7 @@ from themeloom.clustering.methods import FIXED_DRAW, ITERATIONS, fit_from_draws
 from themeloom.clustering.pooled import MAX_TERMS_IN_ROW, cluster_pools, pooled_unit_tfidf
 from themeloom.clustering.scoring import assign
 from themeloom.functions.arrays import collect_sorted
-from themeloom.operators.cleaning import review_documents
+from themeloom.operators.cleaning import distinct_reviews, long_texts, review_documents
 from themeloom.operators.joins import lookup
 from themeloom.operators.summaries import cluster_totals, heaviest_terms
 from themeloom.operators.weighting import pooled_counts, pooled_frequencies
@@ -90,7 +90,9 @@ def kmeans_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     reviews = read_table(spark, data_dir, "reviews").select("review_id", "business_id", "text")
     located = lookup(reviews, cities, ["business_id"]).where(F.isnotnull("corpus"))
-    vectors = Features(review_documents(located, "corpus")).tfidf_ln
+    # Ranges bring a small city's reviews together, and cut a large city into many pieces.
+    by_city = distinct_reviews(located, "corpus").repartitionByRange("corpus", "review_id")
+    vectors = Features(long_texts(by_city).withColumnRenamed("review_id", "doc_id")).tfidf_ln
     centroids = fit_from_draws(vectors, FIXED_DRAW)
 
     keys = ["corpus", "cluster_id"]

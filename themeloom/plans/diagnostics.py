@@ -6,19 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from themeloom.clustering.quality import Partition
+from themeloom.clustering.scoring import labelled
 from themeloom.functions.text import line_terms
 from themeloom.operators.joins import sized
-from themeloom.operators.profiles import distinctive_terms, outliers, with_main_term
+from themeloom.operators.profiles import distinctive_terms, outliers, term_coherence, with_main_term
 from themeloom.operators.ranking import top_per_group, whole_summary
+from themeloom.operators.sketches import sketch_by
+from themeloom.operators.summaries import heaviest_terms
 from themeloom.plans.scoring import assign_to_saved
 from themeloom.runtime import materialize
 from themeloom.sources.corpus import corpus_documents
 from themeloom.sources.models import saved_centroids
 from themeloom.sources.tables import read_table
 from themeloom.vectors.documents import DocumentVectors
+from themeloom.vectors.features import cluster_sums, presence
 
-# A quantile's rank is off by at most the cluster's size divided by this.
-QUANTILE_ACCURACY = 2000
+# With a KLL sketch of this size, a quantile's rank is off by less than 0.1% of the cluster.
+QUANTILE_SKETCH_SIZE = 4000
 
 
 def _saved_partition(spark: SparkSession, data_dir: str) -> Partition:
@@ -66,16 +70,26 @@ def cluster_outliers(spark: SparkSession, data_dir: str, deviations: float = 3.0
 
 def cluster_distinctive_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten terms that most set each cluster apart from the rest of the corpus."""
-    docs = corpus_documents(spark, data_dir).withColumn("held", F.array_distinct("terms"))
-    return distinctive_terms(assign_to_saved(docs, data_dir))
+    counts = DocumentVectors.of(corpus_documents(spark, data_dir))
+    sums = cluster_sums(presence(labelled(counts, saved_centroids(spark, data_dir), "cluster_id")))
+    holders = sums.means().dropna().withColumn("df_in", F.col("total").cast("long"))
+    return distinctive_terms(holders, n_docs=int(sums.heads()["size"].sum()))
 
 
 def approx_distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cluster's radius, as quantiles of its members' squared distances from a small sketch."""
     members = assign_to_saved(corpus_documents(spark, data_dir), data_dir)
-    percents = (50, 90, 99)
-    quantiles = F.percentile_approx("sq_dist", [p / 100 for p in percents], QUANTILE_ACCURACY)
-    return members.groupBy("cluster_id").agg(
-        F.count("*").alias("size"),
-        *[quantiles[place].alias(f"p{percent}") for place, percent in enumerate(percents)],
-    )
+    sketch = F.kll_sketch_agg_double("sq_dist", QUANTILE_SKETCH_SIZE)
+    quantiles = [
+        F.kll_sketch_get_quantile_double("sketch", F.lit(percent / 100)).alias(f"p{percent}")
+        for percent in (50, 90, 99)
+    ]
+    clusters = sketch_by(members, "cluster_id", sketch, F.kll_merge_agg_double)
+    return clusters.select("cluster_id", F.col("n").alias("size"), *quantiles)
+
+
+def cluster_term_coherence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the ten terms that describe each saved centroid really occur in the same lines."""
+    centres = read_table(spark, data_dir, "saved_centroids")
+    described = heaviest_terms(centres, ["cluster_id"], decimals=None)
+    return term_coherence(described, corpus_documents(spark, data_dir))

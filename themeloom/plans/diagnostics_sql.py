@@ -56,3 +56,30 @@ DISTINCTIVE_TERMS = statement(
     FROM gaps QUALIFY term_rank <= 10
     """,
 )
+
+TERM_COHERENCE = statement(
+    LINE_DOCS,
+    MEMBERS,
+    """
+    holders AS (
+        SELECT cluster_id, term, coalesce(list(doc_id) FILTER (n > 0), []) AS ids,
+               (SELECT greatest(count(*), 1) FROM docs) AS n_docs
+        FROM (SELECT cluster_id, unnest(top_terms) AS term FROM centroids)
+             LEFT JOIN counts USING (term)
+        GROUP BY cluster_id, term
+    )""",
+    """
+    shares AS (
+        SELECT cluster_id, len(list_intersect(one.ids, other.ids)) / one.n_docs AS together,
+               len(one.ids) / one.n_docs * len(other.ids) / one.n_docs AS by_chance,
+               CASE together WHEN 0 THEN -1 WHEN 1 THEN 1
+                             ELSE ln(together / by_chance) / -ln(together) END AS information
+        FROM holders AS one JOIN holders AS other USING (cluster_id) WHERE one.term < other.term
+    )""",
+    """
+    SELECT cluster_id, top_terms AS terms, list_unique(flatten(list(ids)))::BIGINT AS n_docs,
+           (SELECT avg(information) FROM shares WHERE cluster_id = centroids.cluster_id)
+               AS coherence
+    FROM centroids JOIN holders USING (cluster_id) GROUP BY cluster_id, top_terms
+    """,
+)

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from themeloom.clustering.methods import ITERATIONS, METHODS, Clustering, cluster, method_for
+from themeloom.clustering.methods import ITERATIONS, METHODS, Clustering, Run
 from themeloom.operators.cleaning import review_documents, without_stop_words
 from themeloom.operators.joins import lookup
 from themeloom.runtime import materialize, output_folder
@@ -45,14 +45,13 @@ def cluster_corpus(
         n_clusters: by default 5 for W and T, and 8 for the other methods.
         seed: by default 20181031 for W and T, and 42 for the other methods.
     """
-    chosen = method_for(method)
-    n_clusters = chosen.usual_draw.n_clusters if n_clusters is None else n_clusters
+    run = Run.of(method, n_clusters, iterations, seed)
     docs = corpus if isinstance(corpus, DataFrame) else read_documents(spark, corpus)
-    clustering = cluster(Features(docs), method, n_clusters, iterations, seed)
+    clustering = run.cluster(Features(docs))
     summary = materialize(clustering.summary())
     out = output_folder(spark, out_dir, "cluster_corpus")
-    path = f"{out}/clusters_{method}_{n_clusters}_{iterations}.json"
-    write_report(summary, chosen.algorithm, path)
+    path = f"{out}/clusters_{method}_{run.draw.n_clusters}_{iterations}.json"
+    write_report(summary, run.algorithm, path)
     return Report(clustering, summary, path)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from themeloom.clustering.methods import METHODS, cluster
+from themeloom.clustering.methods import Run
 from themeloom.operators.joins import lookup
 from themeloom.runtime import map_concurrently, output_folder
 from themeloom.sources.corpus import corpus_documents
@@ -62,16 +62,16 @@ def cluster_run_requests(
     valid = requests.where(F.col("status") == "done")
     features = Features(corpus_documents(spark, data_dir))
 
-    def run(arguments: Row) -> tuple:
-        method = arguments.method_code
-        report = nested_report(cluster(features, *arguments).summary(), METHODS[method].algorithm)
+    def serve(arguments: Row) -> tuple:
+        run = Run.of(*arguments)
+        report = nested_report(run.cluster(features).summary(), run.algorithm)
         asking = valid.where(F.struct(*ARGUMENTS) == F.struct(*map(F.lit, arguments)))
         for (request_id,) in asking.select("request_id").toLocalIterator():
-            write_text_file(spark, f"{out}/request_{request_id}_{method}.json", report.json)
+            write_text_file(spark, f"{out}/request_{request_id}_{run.letter}.json", report.json)
         n_docs = sum(entry["size"] for entry in report.clusters)
         return (*arguments, report.algorithm, n_docs, len(report.clusters), report.WSSE)
 
-    runs = map_concurrently(spark, run, valid.select(*ARGUMENTS).distinct().toLocalIterator())
+    runs = map_concurrently(spark, serve, valid.select(*ARGUMENTS).distinct().toLocalIterator())
     return lookup(requests, spark.createDataFrame(runs, OUTCOME_SCHEMA), ARGUMENTS).select(
         "request_id", "status", "algorithm", "n_docs", "n_found", "wsse"
     )

@@ -9,6 +9,7 @@ from themeloom.functions.arrays import collect_sorted
 from themeloom.operators.cleaning import review_documents
 from themeloom.operators.joins import lookup
 from themeloom.operators.ranking import numbered, whole_summary
+from themeloom.operators.sketches import sketch_by
 from themeloom.operators.vocabulary import term_totals, with_term_ids
 from themeloom.operators.weighting import inverse_frequencies
 from themeloom.runtime import materialize, output_folder
@@ -19,8 +20,6 @@ from themeloom.sources.tables import read_table, write_table
 VOCABULARY_SKETCH_BITS = 15
 # With this many counters, a frequent-items sketch is off by at most 0.02% of all tokens.
 FREQUENT_TERM_COUNTERS = 20_000
-# Sketches are merged in this many groups first, so that no task merges those of all others.
-SKETCH_MERGE_GROUPS = 256
 
 
 def term_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -77,20 +76,12 @@ def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
     tokens = review_documents(reviews, "posted_at").select(
         F.year("posted_at").alias("posted_year"), F.posexplode("terms").alias("place", "term")
     )
-    years = (
-        _in_merge_groups(tokens)
-        .groupBy("posted_year", "merge_group")
-        .agg(
-            F.count_if(F.col("place") == 0).alias("n_docs"),
-            F.hll_sketch_agg("term", VOCABULARY_SKETCH_BITS).alias("sketch"),
-        )
-        .groupBy("posted_year")
-        .agg(F.sum("n_docs").alias("n_docs"), F.hll_union_agg("sketch").alias("sketch"))
-    )
+    sketch = F.hll_sketch_agg("term", VOCABULARY_SKETCH_BITS)
+    years = sketch_by(tokens, "posted_year", sketch, F.hll_union_agg, counted=F.col("place") == 0)
     so_far = F.hll_union_agg("sketch").over(whole_summary().orderBy("posted_year"))
     return years.select(
         "posted_year",
-        "n_docs",
+        F.col("n").alias("n_docs"),
         F.hll_sketch_estimate("sketch").alias("n_terms"),
         F.hll_sketch_estimate(so_far).alias("n_terms_so_far"),
     )
@@ -101,26 +92,16 @@ def approx_frequent_terms(
 ) -> DataFrame:
     """Stop-word candidates: the words estimated to make up at least `min_share` of the reviews."""
     docs = review_documents(read_table(spark, data_dir, "reviews"))
+    # Spark cannot combine no sketches at all; under a constant key, no input gives no group.
+    tokens = docs.select(F.lit(True).alias("all"), F.explode("terms").alias("term"))
     counters = F.lit(FREQUENT_TERM_COUNTERS)
-    merged = (
-        _in_merge_groups(docs.select(F.explode("terms").alias("term")))
-        .groupBy("merge_group")
-        .agg(
-            F.count("*").alias("n_tokens"),
-            F.call_function("approx_top_k_accumulate", "term", counters).alias("sketch"),
-        )
-        # Spark cannot combine no sketches at all; with a constant key, no input gives no group.
-        .groupBy(F.lit(True))
-        .agg(
-            F.sum("n_tokens").alias("n_tokens"),
-            F.call_function("approx_top_k_combine", "sketch", counters).alias("sketch"),
-        )
+    merged = sketch_by(
+        tokens,
+        "all",
+        F.call_function("approx_top_k_accumulate", "term", counters),
+        lambda sketch: F.call_function("approx_top_k_combine", sketch, counters),
     )
     most_possible = F.lit(min(int(2 / min_share), FREQUENT_TERM_COUNTERS))
-    estimates = F.call_function("approx_top_k_estimate", "sketch", most_possible)
-    frequent = merged.select(F.inline(estimates).alias("term", "n_estimate"), "n_tokens")
+    estimates = F.inline(F.call_function("approx_top_k_estimate", "sketch", most_possible))
+    frequent = merged.select(estimates.alias("term", "n_estimate"), F.col("n").alias("n_tokens"))
     return frequent.where(F.col("n_estimate") >= F.col("n_tokens") * min_share)
-
-
-def _in_merge_groups(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("merge_group", F.spark_partition_id() % SKETCH_MERGE_GROUPS)

@@ -40,8 +40,13 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """The most bytes that a table or model may hold and still be collected or broadcast."""
-    return int(spark.conf.get(BROADCAST_LIMIT_KEY, str(DEFAULT_BROADCAST_LIMIT)))
+    """The most bytes that a table or model may hold and still be collected or broadcast.
+
+    It stays well below the largest result that the application accepts.
+    """
+    limit = int(spark.conf.get(BROADCAST_LIMIT_KEY, str(DEFAULT_BROADCAST_LIMIT)))
+    max_result = spark._jsc.sc().conf().getSizeAsBytes("spark.driver.maxResultSize", "1g")
+    return min(limit, max_result // 4) if max_result else limit
 
 
 def shared_folder(spark: SparkSession) -> str:

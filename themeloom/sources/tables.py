@@ -25,8 +25,6 @@ SCHEMAS = {
     "run_requests": "request_id bigint, method_code string, n_clusters string, n_iterations string",
 }
 
-FILES_PER_BATCH = 1000
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where an input table lies: a Parquet file, or a folder of them."""
@@ -39,7 +37,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = FILES_PER_BATCH
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """An input table as a stream of its files, oldest first; None takes all that are waiting."""
     reader = spark.readStream.schema(SCHEMAS[name])
@@ -62,7 +60,11 @@ def write_lines(lines: DataFrame, path: str) -> None:
     lines.write.mode("overwrite").text(path)
 
 
-def spread(scan: DataFrame, *unique_key: str) -> DataFrame:
-    """Deal a small table out to all cores, by a key if given; a large one stays as it is read."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *unique_key) if scan.rdd.getNumPartitions() <= cores else scan
+def spread(rows: DataFrame, *unique_key: str, scan: DataFrame | None = None) -> DataFrame:
+    """Deal a small table out to all cores, by a key if given; a large one stays as it is read.
+
+    The size of a stream is judged by a batch `scan` of the same files.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    is_small = (rows if scan is None else scan).rdd.getNumPartitions() <= cores
+    return rows.repartition(cores, *unique_key) if is_small else rows

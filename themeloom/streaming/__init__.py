@@ -1,5 +1,6 @@
 """Streaming jobs.
 
 Each job works through the input files that it has not seen yet and then returns its current
-table. Called again with the same `out_dir`, it resumes where it stopped.
+table. Called again with the same `out_dir`, it resumes where it stopped. A `Pace` with an
+interval keeps it running instead.
 """

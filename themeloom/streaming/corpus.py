@@ -5,20 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from themeloom.functions.text import line_terms
 from themeloom.operators.cleaning import long_texts, stop_terms
 from themeloom.operators.exports import checked_lines
 from themeloom.operators.vocabulary import term_totals
 from themeloom.operators.weighting import pooled_counts, term_counts_with_marker
 from themeloom.runtime import cached, output_folder
-from themeloom.sources.corpus import corpus_documents
+from themeloom.sources.corpus import corpus_documents, line_documents
 from themeloom.sources.tables import read_table, spread, stream_table
 from themeloom.sources.versioned import VersionedTable, concatenated, summed_by
-from themeloom.streaming.runner import catch_up, catch_up_on_texts
+from themeloom.streaming.runner import Pace, follow, follow_texts
 
 
 def stream_prepare_corpus(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Clean arriving export files into `corpus`, and put their unusable lines in `quarantine`."""
     out = output_folder(spark, out_dir, "stream_prepare_corpus")
@@ -27,19 +26,22 @@ def stream_prepare_corpus(
         spark, f"{out}/quarantine", "line_no bigint, status string, json_line string"
     )
 
-    def apply(export: DataFrame, version: int) -> None:
+    def apply(lines: DataFrame, version: int) -> None:
         usable = F.col("status") == "ok"
         line = F.concat_ws(" ", "terms").alias("line")
-        with cached(checked_lines(spread(export, "line_no"))) as checked:
+        with cached(checked_lines(spread(lines, "line_no"))) as checked:
             good, bad = long_texts(checked.where(usable)), checked.where(~usable)
             corpus.append(version, good.select("line_no", "review_id", line))
             quarantine.append(version, bad.select("line_no", "status", "json_line"))
 
-    catch_up(stream_table(spark, data_dir, "review_dump"), apply, out)
+    export = stream_table(spark, data_dir, "review_dump", pace.files_per_batch)
+    follow(export, apply, out, pace)
     return corpus.read()
 
 
-def stream_idf(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_idf(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Keep `term_counts` current as corpus lines arrive, and return them with their IDF.
 
     Spark's state store holds the running counts, and each batch writes only the terms that it
@@ -49,10 +51,11 @@ def stream_idf(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     schema = "term string, n bigint, df bigint, first_line_id bigint"
     table = VersionedTable(spark, f"{out}/term_counts", schema, _newest_counts)
 
-    lines = stream_table(spark, data_dir, "review_lines")
-    docs = lines.select("line_id", line_terms(F.col("line")).alias("terms"))
-    running = term_counts_with_marker(docs).groupBy("term").agg(
-        F.sum("n").alias("n"), F.count("*").alias("df"), F.min("line_id").alias("first_line_id")
+    lines = stream_table(spark, data_dir, "review_lines", pace.files_per_batch)
+    lines = spread(lines, "line_id", scan=read_table(spark, data_dir, "review_lines"))
+    by_term = term_counts_with_marker(line_documents(lines)).groupBy("term")
+    running = by_term.agg(
+        F.sum("n").alias("n"), F.count("*").alias("df"), F.min("doc_id").alias("first_line_id")
     )
 
     def apply(touched: DataFrame, version: int) -> None:
@@ -61,7 +64,7 @@ def stream_idf(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
             touched.write.format("noop").mode("append").save()
         table.append(version, touched)
 
-    catch_up(running, apply, out, mode="update")
+    follow(running, apply, out, pace, mode="update")
     counts = table.read()
     n_docs = counts.where(F.isnull("term")).agg(F.max("df")).collect()[0][0]
     return counts.where(F.isnotnull("term")).withColumn("idf", F.ln(F.lit(n_docs) / F.col("df")))
@@ -76,7 +79,7 @@ def _newest_counts(rows: DataFrame) -> DataFrame:
 
 
 def stream_vocabulary_drift(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep a `weekly` table of how many arriving words the training corpus has never seen.
 
@@ -116,5 +119,6 @@ def stream_vocabulary_drift(
         weekly.publish(version, increments.fillna(0))
 
     week = {"week_start": F.trunc(F.col("changed_at").cast("date"), "week")}
-    catch_up_on_texts(stream_table(spark, data_dir, "review_updates"), week, apply, out)
+    changes = stream_table(spark, data_dir, "review_updates", pace.files_per_batch)
+    follow_texts(changes, week, apply, out, pace)
     return weekly.read()

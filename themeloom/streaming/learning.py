@@ -13,7 +13,7 @@ from themeloom.runtime import output_folder
 from themeloom.sources.files import complete_numbers, numbered_path, write_numbered
 from themeloom.sources.models import saved_centroids
 from themeloom.sources.tables import stream_table
-from themeloom.streaming.runner import catch_up_on_texts
+from themeloom.streaming.runner import Pace, follow_texts
 from themeloom.vectors.documents import DocumentVectors
 from themeloom.vectors.sums import VectorSums
 
@@ -56,11 +56,16 @@ class MonthlyModel:
         )
 
 
-def stream_kmeans(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_kmeans(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    pace: Pace = Pace(files_per_batch=None),
+) -> DataFrame:
     """Move the saved centroids to the mean of all reviews they ever drew, without revisiting any.
 
-    A saved centroid counts as one document. The `model` is saved after every batch. A batch takes
-    all files that are waiting, so only separate runs need their files in `received_at` order.
+    A saved centroid counts as one document. The `model` is saved after every batch. Batches must
+    come in `received_at` order; by default one takes all files that are waiting, in any order.
     """
     out = output_folder(spark, out_dir, "stream_kmeans")
     folder = f"{out}/model"
@@ -80,8 +85,8 @@ def stream_kmeans(spark: SparkSession, data_dir: str, out_dir: str | None = None
                 model = model.learn(month, counts.where("month", [month]))
         model.save(folder, version)
 
-    changes = stream_table(spark, data_dir, "review_updates", files_per_batch=None)
+    changes = stream_table(spark, data_dir, "review_updates", pace.files_per_batch)
     arrival = {"month": F.trunc(F.col("received_at").cast("date"), "month")}
-    catch_up_on_texts(changes, arrival, apply, out)
+    follow_texts(changes, arrival, apply, out, pace)
     centres = model.current.means().where(F.isnotnull("term"))
     return centres.select("cluster_id", "term", "weight", (F.col("size") - 1).alias("n_docs"))

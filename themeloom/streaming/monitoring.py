@@ -19,7 +19,7 @@ from themeloom.runtime import output_folder
 from themeloom.sources.models import saved_centroids
 from themeloom.sources.tables import read_table, stream_table
 from themeloom.sources.versioned import VersionedTable, summed_by
-from themeloom.streaming.runner import catch_up, catch_up_on_texts
+from themeloom.streaming.runner import Pace, follow, follow_texts
 from themeloom.vectors.documents import DocumentVectors
 
 LATE_AFTER = "INTERVAL 24 HOURS"
@@ -29,7 +29,7 @@ EXACT_ERROR = "decimal(38, 14)"
 
 
 def stream_cluster_assignment(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Append the nearest saved centroid of each arriving review text to `labels`, exactly once."""
     out = output_folder(spark, out_dir, "stream_cluster_assignment")
@@ -41,13 +41,13 @@ def stream_cluster_assignment(
         members = assign(DocumentVectors.of(docs), centroids)
         labels.append(version, members.withColumnRenamed("doc_id", "change_id"))
 
-    changes = stream_table(spark, data_dir, "review_updates")
-    catch_up_on_texts(changes, {"review_id": F.col("review_id")}, apply, out)
+    changes = stream_table(spark, data_dir, "review_updates", pace.files_per_batch)
+    follow_texts(changes, {"review_id": F.col("review_id")}, apply, out, pace)
     return labels.read()
 
 
 def stream_cluster_daily_stats(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep a `daily` table of cluster sizes and errors by the day when each text was written.
 
@@ -64,12 +64,13 @@ def stream_cluster_daily_stats(
 
     is_late = F.col("received_at") > F.col("changed_at") + F.expr(LATE_AFTER)
     timing = {"changed_on": F.col("changed_at").cast("date"), "n_late": is_late.cast("long")}
-    catch_up_on_texts(stream_table(spark, data_dir, "review_updates"), timing, apply, out)
+    changes = stream_table(spark, data_dir, "review_updates", pace.files_per_batch)
+    follow_texts(changes, timing, apply, out, pace)
     return daily.read()
 
 
 def stream_live_cluster_sizes(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep the saved clusters' `totals` true to the current text of every review.
 
@@ -98,8 +99,8 @@ def stream_live_cluster_sizes(
         )
         totals.publish(0, all_clusters.unionByName(_movements(memberships.read())))
 
-    def apply(changes: DataFrame, version: int) -> None:
-        effective = superseding(changes, memberships.unfolded(before=version)).select(
+    def apply(batch: DataFrame, version: int) -> None:
+        effective = superseding(batch, memberships.unfolded(before=version)).select(
             F.col("review_id").alias("doc_id"),
             *VERSION,
             F.col("previous.label").alias("label_before"),
@@ -111,7 +112,8 @@ def stream_live_cluster_sizes(
         )
         totals.publish(version, _movements(memberships.append(version, relabelled)))
 
-    catch_up(stream_table(spark, data_dir, "review_updates"), apply, out)
+    changes = stream_table(spark, data_dir, "review_updates", pace.files_per_batch)
+    follow(changes, apply, out, pace)
     return totals.read().withColumn("error", F.col("error").cast("double"))
 
 

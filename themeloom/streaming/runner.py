@@ -1,8 +1,9 @@
-"""Running a stream over the files that have arrived."""
+"""Running a stream over arriving files."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,17 +16,34 @@ from themeloom.sources.versioned import VersionedTable, concatenated
 BatchHandler = Callable[[DataFrame, int], None]
 
 
-def catch_up(stream: DataFrame, apply: BatchHandler, out: str, mode: str = "append") -> None:
-    """Hand each batch that is waiting to `apply`, with its version counted from 1, and return.
+@dataclass(frozen=True)
+class Pace:
+    """How a stream takes in its files.
+
+    Attributes:
+        files_per_batch: the most files in one batch; None for all that are waiting.
+        interval: None to return once the waiting files are done; or a time such as '5 minutes',
+            to look for new ones that often until the query is stopped.
+    """
+
+    files_per_batch: int | None = 1000
+    interval: str | None = None
+
+
+def follow(
+    stream: DataFrame, apply: BatchHandler, out: str, pace: Pace, mode: str = "append"
+) -> None:
+    """Hand each batch to `apply`, with its version counted from 1.
 
     Spark logs a batch's files before it runs, and after a stop offers the same batch under the
     same version again. Writing to a `VersionedTable` makes that repetition harmless.
     """
+    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     query = (
         stream.writeStream.foreachBatch(lambda batch, batch_id: apply(batch, batch_id + 1))
         .outputMode(mode)
         .option("checkpointLocation", f"{out}/progress")
-        .trigger(availableNow=True)
+        .trigger(**trigger)
         .start()
     )
     try:
@@ -34,10 +52,10 @@ def catch_up(stream: DataFrame, apply: BatchHandler, out: str, mode: str = "appe
         query.stop()
 
 
-def catch_up_on_texts(
-    changes: DataFrame, carried: Mapping[str, Column], apply: BatchHandler, out: str
+def follow_texts(
+    changes: DataFrame, carried: Mapping[str, Column], apply: BatchHandler, out: str, pace: Pace
 ) -> None:
-    """Like `catch_up`, for the long enough texts of a change feed, each of them exactly once.
+    """Like `follow`, for the long enough texts of a change feed, each of them exactly once.
 
     `apply` gets documents (doc_id, the `carried` columns, terms), the id being the change's. A copy
     may arrive any time later, so no watermark could bound the ids to remember. They are kept as the
@@ -55,4 +73,4 @@ def catch_up_on_texts(
         apply(long_texts(unseen).withColumnRenamed("change_id", "doc_id"), version)
 
     texts = changes.where(~F.col("is_deleted")).withColumns(dict(carried))
-    catch_up(texts.select("change_id", *carried, "text"), apply_to_unseen, out)
+    follow(texts.select("change_id", *carried, "text"), apply_to_unseen, out, pace)

@@ -27,10 +27,23 @@ def corpus_sums(vectors: DocumentVectors) -> VectorSums:
     return vectors.sums(kernel)
 
 
+def cluster_sums(members: DocumentVectors) -> VectorSums:
+    """The sum of the vectors that carry each `cluster_id`; `error` sums their squared lengths."""
+
+    def kernel(block: Block) -> Iterator[dict]:
+        yield partial_sums(block, block.head("cluster_id"), errors=block.sq_norms())
+
+    return members.sums(kernel)
+
+
+def presence(counts: DocumentVectors) -> DocumentVectors:
+    """A 1 for every term that a document holds."""
+    return counts.map(lambda block: replace(block, amounts=np.ones_like(block.amounts)))
+
+
 def document_frequencies(counts: DocumentVectors) -> VectorSums:
     """Per corpus, the number of documents (`size`) and of those that hold each term."""
-    held = counts.map(lambda block: replace(block, amounts=np.ones_like(block.amounts)))
-    return corpus_sums(held)
+    return corpus_sums(presence(counts))
 
 
 def tfidf(
@@ -65,10 +78,10 @@ def _built_once(build: Callable[[Features], Built]) -> property:
 
     @wraps(build)
     def get(features: Features) -> Built:
-        with features.lock:
-            if build not in features.built:
-                features.built[build] = build(features)
-            return features.built[build]
+        with features._lock:
+            if build not in features._built:
+                features._built[build] = build(features)
+            return features._built[build]
 
     return property(get)
 
@@ -78,8 +91,8 @@ class Features:
 
     def __init__(self, docs: DataFrame | DocumentVectors):
         self._counts = DocumentVectors.of(docs) if isinstance(docs, DataFrame) else docs
-        self.lock = RLock()
-        self.built: dict[Callable, object] = {}
+        self._lock = RLock()
+        self._built: dict[Callable, object] = {}
 
     @_built_once
     def counts(self) -> StoredVectors:

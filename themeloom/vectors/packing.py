@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import io
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -33,6 +34,9 @@ def map_batches(
     arrow_schema = to_arrow_schema(schema)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A worker collects garbage after every task; this spares it rescanning its libraries.
+        if not gc.get_freeze_count():
+            gc.freeze()
         written = 0
         for columns in compute(batches):
             batch = pa.RecordBatch.from_pydict(columns, arrow_schema)
