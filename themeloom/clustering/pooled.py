@@ -24,28 +24,14 @@ from themeloom.vectors.sums import CHECKSUM_BITS, WHOLE_CORPUS, VectorSums, as_p
 MAX_TERMS_IN_ROW = 500_000
 
 
-def pooled_unit_tfidf(counts: DataFrame, n_pools: int) -> DataFrame:
-    """Weight the term counts (doc_id, term, n) of pools by unit-length TF-IDF.
-
-    Returns (doc_id, term, weight, n_terms), the last being the pool's distinct terms. Scaling to
-    length 1 cancels the division by a pool's highest count, so that step is left out.
-    """
-    holders = materialize(counts.groupBy("term").agg(F.count("*").alias("df")))
-    weighted = lookup(counts, holders, ["term"], demand="df").select(
-        "doc_id", "term", (F.col("n") * F.ln(n_pools / F.col("df"))).alias("weight")
-    )
-    pools = weighted.groupBy("doc_id").agg(
-        F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"), F.count("*").alias("n_terms")
-    )
-    unit_weight = F.zeroifnull(F.try_divide("weight", "norm"))
-    scaled = lookup(weighted, materialize(pools), ["doc_id"], demand="n_terms")
-    return materialize(scaled.select("doc_id", "term", unit_weight.alias("weight"), "n_terms"))
-
-
 def cluster_pools(
-    rows: DataFrame, draw: Draw, iterations: int, max_terms_in_row: int = MAX_TERMS_IN_ROW
+    counts: DataFrame, n_pools: int, draw: Draw, iterations: int, max_terms_in_row: int
 ) -> DataFrame:
-    """K-Means on the rows of `pooled_unit_tfidf`; returns (doc_id, cluster_id, sq_dist)."""
+    """K-Means on the unit-length TF-IDF of term counts (doc_id, term, n).
+
+    Returns (doc_id, cluster_id, sq_dist), one row per pool.
+    """
+    rows, pools = _unit_tfidf(counts, n_pools)
     is_wide = F.col("n_terms") > max_terms_in_row
     cells = F.collect_list(F.struct("term", "weight"))
     gathered = (
@@ -54,23 +40,39 @@ def cluster_pools(
         .agg(cells["term"].alias("terms"), cells["weight"].alias("weights"))
     )
     narrow = DocumentVectors.of(gathered).store()
-    wide = None if rows.where(is_wide).isEmpty() else _with_norm_rows(rows.where(is_wide), "doc_id")
+    any_wide = not pools.where(is_wide).isEmpty()
+    wide = _with_norm_rows(rows.where(is_wide), "doc_id") if any_wide else None
 
-    start = _drawn_start(rows, draw)
+    start = _as_centroids(rows, drawn_ids(pools, "doc_id", draw))
     with narrow.cached() as kept:
 
         def step(centroids: VectorSums) -> VectorSums:
             sums = lloyd.average(kept, centroids)
-            return sums if wide is None else VectorSums.added([sums, _wide_sums(wide, centroids)])
+            return VectorSums.added([sums, _wide_sums(wide, centroids)]) if any_wide else sums
 
         final = lloyd.last(islice(lloyd.until_settled(step, start), iterations), start)
 
     assigned = assign(narrow, final).select("doc_id", "cluster_id", "sq_dist")
-    return assigned if wide is None else assigned.unionByName(_assign_wide(wide, final))
+    return assigned.unionByName(_assign_wide(wide, final)) if any_wide else assigned
+
+
+def _unit_tfidf(counts: DataFrame, n_pools: int) -> tuple[DataFrame, DataFrame]:
+    """The weights (doc_id, term, weight, n_terms) and the pools (doc_id, norm, n_terms).
+
+    Scaling to length 1 cancels the division by a pool's highest count, so that step is left out.
+    """
+    holders = materialize(counts.groupBy("term").agg(F.count("*").alias("df")))
+    weighted = lookup(counts, holders, ["term"], demand="df").select(
+        "doc_id", "term", (F.col("n") * F.ln(n_pools / F.col("df"))).alias("weight")
+    )
+    norm = F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm")
+    pools = materialize(weighted.groupBy("doc_id").agg(norm, F.count("*").alias("n_terms")))
+    unit_weight = F.zeroifnull(F.try_divide("weight", "norm")).alias("weight")
+    scaled = lookup(weighted, pools, ["doc_id"], demand="n_terms")
+    return scaled.select("doc_id", "term", unit_weight, "n_terms"), pools
 
 
-def _drawn_start(rows: DataFrame, draw: Draw) -> VectorSums:
-    ids = drawn_ids(rows.select("doc_id").distinct(), "doc_id", draw)
+def _as_centroids(rows: DataFrame, ids: list[int]) -> VectorSums:
     doc_id = F.col("doc_id")
     drawn = rows.where(doc_id.isin(ids)).withColumn("cluster_id", place_among(ids, doc_id))
     return VectorSums.from_weights(materialize(drawn))

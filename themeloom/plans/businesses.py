@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from themeloom.clustering.methods import FIXED_DRAW, ITERATIONS, fit_from_draws
-from themeloom.clustering.pooled import MAX_TERMS_IN_ROW, cluster_pools, pooled_unit_tfidf
+from themeloom.clustering.pooled import MAX_TERMS_IN_ROW, cluster_pools
 from themeloom.clustering.scoring import assign
 from themeloom.functions.arrays import collect_sorted
 from themeloom.operators.cleaning import distinct_reviews, long_texts, review_documents
@@ -76,8 +76,8 @@ def business_clusters(
     """
     reviews = read_table(spark, data_dir, "reviews").where(F.isnotnull("business_id"))
     counts, sizes = pooled_counts(review_documents(reviews, "business_id"), "business_id")
-    weights = pooled_unit_tfidf(counts.withColumnRenamed("business_id", "doc_id"), sizes.count())
-    labels = cluster_pools(weights, FIXED_DRAW, ITERATIONS, max_terms_in_row)
+    pools = counts.withColumnRenamed("business_id", "doc_id")
+    labels = cluster_pools(pools, sizes.count(), FIXED_DRAW, ITERATIONS, max_terms_in_row)
     return sizes.withColumnRenamed("n_docs", "n_reviews").join(
         labels.withColumnRenamed("doc_id", "business_id"), "business_id"
     )
