@@ -15,7 +15,7 @@ from themeloom.operators.vocabulary import document_frequencies, term_totals, wi
 from themeloom.operators.weighting import inverse_frequencies, term_counts, with_tfidf
 from themeloom.runtime import materialize, output_folder
 from themeloom.sources.corpus import corpus_documents, line_documents
-from themeloom.sources.tables import read_table, write_table
+from themeloom.sources.tables import read_table, task_count, write_table
 from themeloom.vectors.features import Features
 from themeloom.vectors.reduction import principal_coordinates, widespread_tfidf
 
@@ -74,8 +74,7 @@ def tfidf_log10_vectors(
 def _documents_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus partitioned by document: shuffling lines is cheaper than shuffling their terms."""
     lines = read_table(spark, data_dir, "review_lines")
-    n_tasks = max(lines.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
-    return line_documents(lines.repartition(n_tasks, "line_id"))
+    return line_documents(lines.repartition(task_count(lines), "line_id"))
 
 
 def tfidf_l2(spark: SparkSession, data_dir: str) -> DataFrame:

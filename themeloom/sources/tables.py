@@ -25,6 +25,8 @@ SCHEMAS = {
     "run_requests": "request_id bigint, method_code string, n_clusters string, n_iterations string",
 }
 
+TASKS_PER_SMALL_SPLIT = 8
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where an input table lies: a Parquet file, or a folder of them."""
@@ -60,11 +62,19 @@ def write_lines(lines: DataFrame, path: str) -> None:
     lines.write.mode("overwrite").text(path)
 
 
+def task_count(scan: DataFrame) -> int:
+    """How many tasks should share a table: its splits, or more of them while cores are idle."""
+    splits = max(scan.rdd.getNumPartitions(), 1)
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return max(splits, min(splits * TASKS_PER_SMALL_SPLIT, cores))
+
+
 def spread(rows: DataFrame, *unique_key: str, scan: DataFrame | None = None) -> DataFrame:
-    """Deal a small table out to all cores, by a key if given; a large one stays as it is read.
+    """Deal a small table out evenly, by a key if given; a large one stays as it is read.
 
-    The size of a stream is judged by a batch `scan` of the same files.
+    A small table often has fewer row groups than splits, and text is costly to process for its
+    size. A stream is judged by a batch `scan` of the same files.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_small = (rows if scan is None else scan).rdd.getNumPartitions() <= cores
-    return rows.repartition(cores, *unique_key) if is_small else rows
+    tasks = task_count(rows if scan is None else scan)
+    is_small = tasks <= rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(tasks, *unique_key) if is_small else rows
