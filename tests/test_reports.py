@@ -41,6 +41,14 @@ def test_reports_match_dense_kmeans(spark, tables, tmp_path, job, weigh, method,
     assert_rows([written], [(algorithm, run.wsse, run.summary())])
 
 
+def test_a_report_job_takes_another_corpus_and_numbers(spark, tmp_path):
+    (tmp_path / "corpus.txt").write_text("a a b\nb\n")
+    options = {"corpus": f"{tmp_path}/corpus.txt", "n_clusters": 1, "iterations": 2}
+    result = reports.kmeans_wordcount_report(spark, "", str(tmp_path), **options)
+    assert_rows(result, [(0, 2, 2.0, ["a", "b"], 2.0, "K-means")])
+    assert (tmp_path / "clusters_W_1_2.json").exists()
+
+
 def test_the_whole_chain_from_raw_reviews(spark, tables, tmp_path):
     stops = {word for row in tables.rows("stop_words") for word in brute_force.words(row["word"])}
     docs = {

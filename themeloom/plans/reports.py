@@ -1,7 +1,12 @@
-"""From a corpus to a JSON report of its clusters, by each of the five methods."""
+"""From a corpus to a JSON report of its clusters, by each of the five methods.
+
+The job of each method clusters the `review_lines` table in that method's usual way. Its `options`
+may set `corpus`, `n_clusters`, `iterations` and `seed` as for `cluster_corpus`.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +16,10 @@ from themeloom.clustering.methods import ITERATIONS, METHODS, Clustering, Run
 from themeloom.operators.cleaning import review_documents, without_stop_words
 from themeloom.operators.joins import lookup
 from themeloom.runtime import materialize, output_folder
-from themeloom.sources.corpus import corpus_documents, read_documents
+from themeloom.sources.corpus import read_documents
 from themeloom.sources.models import write_centroids
 from themeloom.sources.reports import write_report
-from themeloom.sources.tables import read_table, write_lines
+from themeloom.sources.tables import read_table, table_path, write_lines
 from themeloom.vectors.features import Features
 
 
@@ -55,27 +60,34 @@ def cluster_corpus(
     return Report(clustering, summary, path)
 
 
+def _report(
+    spark: SparkSession, data_dir: str, method: str, out_dir: str | None, options: Mapping
+) -> Report:
+    arguments = {"corpus": table_path(data_dir, "review_lines"), **options}
+    return cluster_corpus(spark, method=method, out_dir=out_dir, **arguments)
+
+
 def kmeans_wordcount_report(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, **options
 ) -> DataFrame:
     """Method W, K-Means on word counts: each cluster's size, error and heaviest terms."""
-    report = cluster_corpus(spark, corpus_documents(spark, data_dir), "W", out_dir=out_dir)
+    report = _report(spark, data_dir, "W", out_dir, options)
     return report.summary.withColumn("algorithm", F.lit(METHODS["W"].algorithm))
 
 
 def kmeans_tfidf_report(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, **options
 ) -> DataFrame:
     """Method T, K-Means on TF-IDF: each cluster's size, error and heaviest terms."""
-    report = cluster_corpus(spark, corpus_documents(spark, data_dir), "T", out_dir=out_dir)
+    report = _report(spark, data_dir, "T", out_dir, options)
     return report.summary.withColumn("algorithm", F.lit(METHODS["T"].algorithm))
 
 
 def kmeans_parallel_report(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, **options
 ) -> DataFrame:
     """Method K, K-Means from a k-means|| start: the centres, term by term, with their figures."""
-    report = cluster_corpus(spark, corpus_documents(spark, data_dir), "K", out_dir=out_dir)
+    report = _report(spark, data_dir, "K", out_dir, options)
     is_top = F.coalesce(F.array_contains("terms", F.col("term")), F.lit(False))
     centres = lookup(report.clustering.centres, report.summary, ["cluster_id"])
     return centres.where(F.isnotnull("size")).select(
@@ -84,11 +96,11 @@ def kmeans_parallel_report(
 
 
 def bisecting_kmeans_report(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, **options
 ) -> DataFrame:
     """Method B, bisecting K-Means: each line's cluster. The leaves' `centres` are stored too."""
     out = output_folder(spark, out_dir, "bisecting_kmeans_report")
-    report = cluster_corpus(spark, corpus_documents(spark, data_dir), "B", out_dir=out)
+    report = _report(spark, data_dir, "B", out, options)
     write_centroids(report.clustering.centres, f"{out}/centres")
     members = lookup(report.clustering.assignments, report.summary, ["cluster_id"], demand="size")
     return members.select(
@@ -97,10 +109,10 @@ def bisecting_kmeans_report(
 
 
 def gaussian_mixture_report(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, **options
 ) -> DataFrame:
     """Method G, a Gaussian mixture: each component's parameters on the most widespread terms."""
-    report = cluster_corpus(spark, corpus_documents(spark, data_dir), "G", out_dir=out_dir)
+    report = _report(spark, data_dir, "G", out_dir, options)
     return report.clustering.centres.withColumnRenamed("weight", "mean").select(
         "cluster_id", "term", "share", "mean", "variance", "size", "log_likelihood"
     )

@@ -62,7 +62,7 @@ def stream_idf(
         if version in table.versions():
             # The state store advances only if the batch is computed, stored already or not.
             touched.write.format("noop").mode("append").save()
-        table.append(version, touched)
+        table.append(version, touched.coalesce(spark.sparkContext.defaultParallelism))
 
     follow(running, apply, out, pace, mode="update")
     counts = table.read()
