@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from themeloom.clustering import lloyd
 from themeloom.clustering.bisecting import bisect
 from themeloom.clustering.lineage import consolidated, lineage_events
-from themeloom.clustering.lloyd import TOLERANCE
 from themeloom.clustering.methods import ITERATIONS, OPEN_DRAW, kmeans
 from themeloom.clustering.scoring import labelled, nearest_per_run
 from themeloom.clustering.seeding import Draw, drawn_start
@@ -62,7 +61,8 @@ def cluster_stability(
     vectors = Features(corpus_documents(spark, data_dir)).unit_tfidf
     draws = [Draw(draw.n_clusters, draw.seed + run) for run in range(n_refits + 1)]
     samples = {run: lloyd.Sample(fraction, (draw.seed, run)) for run in range(1, n_refits + 1)}
-    centroids = lloyd.fit(vectors, drawn_start(vectors, draws), ITERATIONS, TOLERANCE, samples)
+    start = drawn_start(vectors, draws)
+    centroids = lloyd.fit(vectors, start, ITERATIONS, lloyd.TOLERANCE, samples)
 
     labels = nearest_per_run(vectors, centroids).select(F.col("choices.cluster_id").alias("ids"))
     refits = F.posexplode(F.slice("ids", 2, n_refits)).alias("refit", "refit_id")
@@ -114,7 +114,7 @@ def cluster_lineage(
     by_year = weighted.regroup(lambda block: block.heads["year"])
 
     def settled(start: VectorSums) -> VectorSums:
-        return lloyd.fit(by_year, start, ITERATIONS, TOLERANCE)
+        return lloyd.fit(by_year, start, ITERATIONS, lloyd.TOLERANCE)
 
     clusters = settled(drawn_start(by_year, [Draw(max_topics, OPEN_DRAW.seed)]))
     yearly_topics = settled(consolidated(clusters, same_topic, min_share))

@@ -100,7 +100,7 @@ class VectorSums(ABC):
     """Named sums of sparse vectors, wherever their size allows them to be.
 
     Attributes:
-        membership: equal for two results exactly when every sum has the same documents.
+        membership: a fingerprint of which documents each sum has.
     """
 
     spark: SparkSession
@@ -187,33 +187,14 @@ class LocalSums(VectorSums):
     """Sums within the broadcast limit, held as one block."""
 
     def __init__(self, spark: SparkSession, partials: pa.Table, figures_by: str = "sum"):
-        order = pc.sort_indices(partials, [(key, "ascending") for key in KEYS])
-        groups = (
-            partials.select(KEYS + FIGURES)
-            .take(order)
-            .group_by(KEYS, use_threads=False)
-            .aggregate([*((name, figures_by) for name in FIGURES), ([], "count_all")])
-            .rename_columns([*KEYS, *FIGURES, "n_partials"])
-            .sort_by([(key, "ascending") for key in KEYS])
-        )
-        heads = pa.record_batch({name: groups[name].combine_chunks() for name in KEYS + FIGURES})
-        rows = np.empty(len(partials), np.int64)
-        rows[order.to_numpy()] = np.repeat(np.arange(len(heads)), groups["n_partials"].to_numpy())
-        lists = (partials[name].combine_chunks() for name in ("terms", "totals"))
-        block = Block.from_lists(heads, *lists, rows)
-
+        block = _added_by_key(partials, figures_by)
         self.spark = spark
         self.block = block.with_heads(sq_total=block.sq_norms())
-        self.membership = heads.select([*KEYS, "size", "checksum"]).to_pydict()
+        self.membership = block.heads.select([*KEYS, "size", "checksum"]).to_pydict()
 
     def table(self) -> pa.Table:
         """The sums as an Arrow table of `PARTIAL_SCHEMA`."""
-        return self._table_of(self.block)
-
-    @staticmethod
-    def _table_of(block: Block) -> pa.Table:
-        heads = block.heads.select(KEYS + FIGURES)
-        return pa.table([*heads.columns, *block.lists()], names=PARTIAL_SCHEMA.names)
+        return _as_table(self.block)
 
     def heads(self) -> pd.DataFrame:
         return self.block.heads.select(KEYS + FIGURES).to_pandas()
@@ -228,7 +209,7 @@ class LocalSums(VectorSums):
     def renamed(self, heads: pd.DataFrame) -> VectorSums:
         names = {name: heads[name].to_numpy(np.int64) for name in ("run", "cluster_id")}
         kept = self.block.take(heads.index.to_numpy(np.int64)).with_heads(**names)
-        return LocalSums(self.spark, self._table_of(kept))
+        return LocalSums(self.spark, _as_table(kept))
 
 
 class SpreadSums(VectorSums):
@@ -287,6 +268,29 @@ class SpreadSums(VectorSums):
         return VectorSums.from_partials(kept.withColumns(new_names))
 
 
+def _added_by_key(partials: pa.Table, figures_by: str) -> Block:
+    """One row per key, in key order, with the vectors added and the figures aggregated."""
+    by_key = [(key, "ascending") for key in KEYS]
+    groups = (
+        partials.group_by(KEYS, use_threads=False)
+        .aggregate([*((name, figures_by) for name in FIGURES), ([], "count_all")])
+        .rename_columns([*KEYS, *FIGURES, "n_partials"])
+        .sort_by(by_key)
+    )
+    heads = pa.record_batch({name: groups[name].combine_chunks() for name in KEYS + FIGURES})
+    # Taken in key order, the partial sums fill the rows one after the other.
+    rows = np.empty(len(partials), np.int64)
+    in_key_order = pc.sort_indices(partials, by_key).to_numpy()
+    rows[in_key_order] = np.repeat(np.arange(len(heads)), groups["n_partials"].to_numpy())
+    terms, totals = (partials[name].combine_chunks() for name in ("terms", "totals"))
+    return Block.from_lists(heads, terms, totals, rows)
+
+
+def _as_table(sums: Block) -> pa.Table:
+    heads = sums.heads.select(KEYS + FIGURES)
+    return pa.table([*heads.columns, *sums.lists()], names=PARTIAL_SCHEMA.names)
+
+
 def _as_means(cells: DataFrame) -> DataFrame:
     total = F.zeroifnull("total")
     weight = total / F.col("size")
