@@ -28,7 +28,7 @@ BLOCKS_PER_TASK = 4
 NODES_PER_BLOCK = 1 << 24
 ANCHOR_SHINGLES = 3
 
-TEXTS = "block long, text_key binary, text string, first_id long, n_copies long"
+TEXTS = "text_key binary, text string, first_id long, n_copies long"
 COUNTS = "block long, bucket long, entries binary, counts binary"
 SETS = (
     "text_key binary, first_id long, n_copies long, node long, n_shingles long, "
@@ -54,38 +54,37 @@ def shingle_sets(docs: DataFrame, n_bytes: int, width: int, threshold: Fraction)
     keyed = docs.select(
         text_key("text").alias("text_key"),
         whole_text("text").alias("text"),
-        F.col("doc_id").cast("long").alias("first_id"),
-        F.lit(1).cast("long").alias("n_copies"),
-    ).withColumn("block", F.pmod(F.xxhash64("text_key"), F.lit(n_blocks)))
-
-    def grouped(rows: DataFrame, key: str):
-        return rows.repartition(n_tasks, key).groupBy(key)
-
-    blocks = grouped(keyed.mapInArrow(_without_copies, TEXTS), "block")
-    reports = blocks.applyInArrow(lambda texts: census.report(texts), COUNTS)
-    replies = grouped(reports, "bucket").applyInArrow(_add_up, COUNTS)
-    answered = blocks.cogroup(grouped(replies, "block"))
-    return answered.applyInArrow(lambda texts, totals: census.sets(texts, totals), SETS)
-
-
-def _distinct_texts(texts: pa.Table) -> pa.Table:
-    """One row per text, in the order of the fingerprints."""
-    settle_worker()
-    found = (
-        texts.append_column("row", pa.array(np.arange(len(texts))))
-        .group_by("text_key", use_threads=False)
-        .aggregate([("row", "min"), ("first_id", "min"), ("n_copies", "sum")])
-        .sort_by("text_key")
+        F.col("doc_id").cast("long"),
     )
-    kept = texts.select(["block", "text_key", "text"]).take(found["row_min"])
-    return kept.append_column("first_id", found["first_id_min"]).append_column(
-        "n_copies", found["n_copies_sum"]
+    blocks = (
+        keyed.mapInArrow(_without_copies, TEXTS)
+        .withColumn("block", F.pmod(F.xxhash64("text_key"), F.lit(n_blocks)))
+        .repartition(n_tasks, "block")
+        .groupBy("block", "text_key")
+        .agg(
+            F.first("text").alias("text"),
+            F.min("first_id").alias("first_id"),
+            F.sum("n_copies").alias("n_copies"),
+        )
+        .groupBy("block")
     )
+    reports = blocks.applyInArrow(lambda texts: census.report(texts), COUNTS)
+    replies = reports.repartition(n_tasks, "bucket").groupBy("bucket").applyInArrow(_add_up, COUNTS)
+    answered = blocks.cogroup(replies.repartition(n_tasks, "block").groupBy("block"))
+    return answered.applyInArrow(lambda texts, totals: census.sets(texts, totals), SETS)
 
 
 def _without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch's distinct texts, so that a flood of copies does not reach the shuffle."""
+    settle_worker()
     for batch in batches:
-        yield from _distinct_texts(pa.table(batch)).to_batches()
+        found = (
+            pa.table(batch.append_column("row", pa.array(np.arange(len(batch)))))
+            .group_by("text_key", use_threads=False)
+            .aggregate([("row", "min"), ("doc_id", "min"), ([], "count_all")])
+            .rename_columns(["text_key", "row", "first_id", "n_copies"])
+        )
+        yield from found.set_column(1, "text", batch["text"].take(found["row"])).to_batches()
 
 
 def _add_up(reports: pa.Table) -> pa.Table:
@@ -115,12 +114,13 @@ class _Census:
 
     def _shingled(self, texts: pa.Table) -> tuple[Ragged, np.ndarray]:
         """The sets, and for each of their shingles a bucket and a 32-bit entry in one number."""
+        settle_worker()
         sets = shingles(spaced_words(texts["text"]), self.width).distinct()
         return sets, (sets.values % np.uint64(self.n_buckets << 32)).view(np.int64)
 
     def report(self, texts: pa.Table) -> pa.Table:
         """For each bucket, in how many of the block's texts each of its entries occurs."""
-        slots, counts = np.unique(self._shingled(_distinct_texts(texts))[1], return_counts=True)
+        slots, counts = np.unique(self._shingled(texts)[1], return_counts=True)
         firsts = np.flatnonzero(np.diff(slots >> 32, prepend=-1))
         entries = Ragged(slots.astype(np.uint32), np.append(firsts, len(slots)))
         return pa.table(
@@ -134,7 +134,7 @@ class _Census:
 
     def sets(self, texts: pa.Table, replies: pa.Table) -> pa.Table:
         """The block's rows of the result."""
-        texts, replies = _distinct_texts(texts), replies.sort_by("bucket")
+        texts, replies = texts.sort_by("text_key"), replies.sort_by("bucket")
         sets, slots = self._shingled(texts)
         entries = Ragged.from_bytes(replies["entries"], np.uint32)
         repeated = entries.per_value(replies["bucket"].to_numpy()) << 32 | entries.values
