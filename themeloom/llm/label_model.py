@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 
 from themeloom.llm.ragged import Ragged
 
-# A labeler's assumed accuracy counts like this many observed votes.
-PRIOR_VOTES = 50
-# Labelers that always agree are not independent witnesses, so none is trusted beyond this.
-ACCURACY_RANGE = (0.51, 0.98)
+# The assumed model counts like so many candidates, plus a share of the observed ones. Without that
+# anchor, the two classes could drift off to mean any other division of a large corpus.
+PRIOR_CANDIDATES = 50
+PRIOR_SHARE = 0.25
 MAX_ITERATIONS = 300
 TOLERANCE = 1e-7
 
@@ -19,28 +21,43 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(log_odds / 2)
 
 
-def posterior(votes: np.ndarray, accuracies: np.ndarray) -> np.ndarray:
-    """The probability of yes for each row of votes: 1 for yes, -1 for no, 0 for an abstention."""
-    return sigmoid(votes @ np.log(accuracies / (1 - accuracies)))
+@dataclass(frozen=True)
+class LabelModel:
+    """The reliability of labelers that either cast their one vote or abstain (Dawid and Skene).
 
+    Attributes:
+        share: how many of all candidates are true.
+        on_true, on_false: how often each labeler votes on a true and on a false candidate.
+    """
 
-def estimate_accuracies(votes: np.ndarray, counts: np.ndarray, assumed: np.ndarray) -> np.ndarray:
-    """How often each labeler is right when it votes, by expectation-maximisation.
+    share: float
+    on_true: np.ndarray
+    on_false: np.ndarray
 
-    `votes` holds the distinct rows of votes and `counts` how often each occurred. A lone vote
-    says nothing about its labeler, who keeps the `assumed` accuracy if it never meets another.
-    """
-    counts = counts * (np.abs(votes).sum(axis=1) > 1)
-    n_votes = counts @ np.abs(votes) + PRIOR_VOTES
-    accuracies = assumed
-    for _ in range(MAX_ITERATIONS):
-        yes = posterior(votes, accuracies)
-        n_right = (counts * yes) @ (votes > 0) + (counts * (1 - yes)) @ (votes < 0)
-        previous = accuracies
-        accuracies = ((n_right + PRIOR_VOTES * assumed) / n_votes).clip(*ACCURACY_RANGE)
-        if np.abs(accuracies - previous).max() < TOLERANCE:
-            break
-    return accuracies
+    def posterior(self, voted: np.ndarray) -> np.ndarray:
+        """The probability of being true, for rows with a 1 for each labeler that voted."""
+        by_vote = np.log(self.on_true / self.on_false)
+        by_silence = np.log((1 - self.on_true) / (1 - self.on_false))
+        prior = np.log(self.share / (1 - self.share))
+        return sigmoid(prior + voted @ by_vote + (1 - voted) @ by_silence)
+
+    def refitted(
+        self, voted: np.ndarray, counts: np.ndarray, prior_share: float = PRIOR_SHARE
+    ) -> LabelModel:
+        """Expectation-maximisation from this model, on distinct rows of votes and their counts."""
+        imagined = (PRIOR_CANDIDATES + prior_share * counts.sum()) / 2
+        model = self
+        for _ in range(MAX_ITERATIONS):
+            true = counts * model.posterior(voted)
+            false = counts - true
+            previous, model = model, LabelModel(
+                (true.sum() + 2 * imagined * self.share) / (counts.sum() + 2 * imagined),
+                (true @ voted + imagined * self.on_true) / (true.sum() + imagined),
+                (false @ voted + imagined * self.on_false) / (false.sum() + imagined),
+            )
+            if np.abs(model.on_true - previous.on_true).max() < TOLERANCE:
+                break
+        return model
 
 
 def fit_logistic(

@@ -222,17 +222,20 @@ class Mention:
     after: tuple[str, ...]
 
     def votes(self) -> list[int]:
-        """Each labeler's vote: 1 for personal data, -1 against, 0 for no opinion."""
-        return [labeler.vote if labeler.applies(self) else 0 for labeler in LABELERS]
+        """For each labeler, 1 if it casts its vote and 0 if it abstains."""
+        return [int(bool(labeler.applies(self))) for labeler in LABELERS]
 
 
 @dataclass(frozen=True)
 class Labeler:
-    """A rule that casts its one vote where it applies, and how often it is assumed to be right."""
+    """A rule, and how often it is assumed to apply to personal data and to other candidates.
+
+    It votes for personal data if the first rate is the higher one, and otherwise against.
+    """
 
     name: str
-    vote: int
-    assumed_accuracy: float
+    on_personal: float
+    on_other: float
     applies: Callable[[Mention], object]
 
 
@@ -242,12 +245,11 @@ def _names_a_place(mention: Mention) -> bool:
 
 
 LABELERS = [
-    Labeler("strict_pattern", 1, 0.85, lambda found: found.kind.well_formed(found.value)),
-    Labeler("loose_pattern", -1, 0.7, lambda found: not found.kind.well_formed(found.value)),
-    Labeler("personal_gazetteer", 1, 0.8, lambda found: found.kind.listed(found.value)),
-    Labeler("place_gazetteer", -1, 0.9, _names_a_place),
-    Labeler("personal_context", 1, 0.9, lambda found: found.kind.cues.intersection(found.before)),
-    Labeler("impersonal_context", -1, 0.97, lambda found: IMPERSONAL_CUES & {*found.before[-2:]}),
+    Labeler("strict_pattern", 0.6, 0.1, lambda it: it.kind.well_formed(it.value)),
+    Labeler("personal_gazetteer", 0.3, 0.02, lambda it: it.kind.listed(it.value)),
+    Labeler("place_gazetteer", 0.005, 0.1, _names_a_place),
+    Labeler("personal_context", 0.35, 0.02, lambda it: it.kind.cues.intersection(it.before)),
+    Labeler("impersonal_context", 0.005, 0.2, lambda it: IMPERSONAL_CUES & {*it.before[-2:]}),
 ]
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from themeloom.llm.frames import batch_function, lot, whole_text
-from themeloom.llm.label_model import estimate_accuracies, fit_logistic, posterior, sigmoid
+from themeloom.llm.label_model import LabelModel, fit_logistic, sigmoid
 from themeloom.llm.personal_candidates import KINDS, LABELERS, WORD, Mention, candidates
 from themeloom.llm.ragged import Ragged
 from themeloom.operators.ranking import top_per_group
@@ -53,9 +53,9 @@ def features(mention: Mention) -> list[int]:
 
 @dataclass(frozen=True)
 class SpanClassifier:
-    """The estimated accuracy of each labeler, and the feature weights learned from their votes."""
+    """The estimated reliability of the `LABELERS`, and the feature weights that they taught."""
 
-    accuracies: dict[str, float]
+    reliability: LabelModel
     weights: np.ndarray
 
     def spans(self, found: list[tuple[int, int, Mention]], threshold: float) -> list[dict]:
@@ -83,8 +83,8 @@ class SpanClassifier:
 def fit_span_classifier(docs: DataFrame, rows_per_ballot: int = 500) -> SpanClassifier:
     """Learn from the `text` of `docs`, without labels.
 
-    The labelers' accuracies come from the votes on all candidates. The classifier is fitted on at
-    most `rows_per_ballot` distinct candidates for each kind and combination of votes, of which
+    The labelers' reliability comes from the votes on all candidates. The classifier is fitted on
+    at most `rows_per_ballot` distinct candidates for each kind and combination of votes, of which
     there are a few hundred at most; so rare combinations are all seen.
     """
 
@@ -98,16 +98,15 @@ def fit_span_classifier(docs: DataFrame, rows_per_ballot: int = 500) -> SpanClas
     distinct = materialize(ballots.groupBy("kind", "votes", "features").count())
 
     tally = distinct.groupBy("votes").agg(F.sum("count").alias("n")).toArrow()
-    assumed = np.array([labeler.assumed_accuracy for labeler in LABELERS])
-    accuracies = estimate_accuracies(_votes(tally), tally["n"].to_numpy(), assumed)
+    assumed = LabelModel(0.5, *np.array([(it.on_personal, it.on_other) for it in LABELERS]).T)
+    reliability = assumed.refitted(_votes(tally), tally["n"].to_numpy())
 
     drawn = top_per_group(distinct, ["kind", "votes"], [lot("features")], rows_per_ballot, "rank")
     sample = drawn.select("votes", "features", lot("votes", "features").alias("lot"))
     sample = sample.toArrow().sort_by("lot")
-    targets = posterior(_votes(sample), accuracies)
+    targets = reliability.posterior(_votes(sample))
     weights = fit_logistic(Ragged.from_lists(sample["features"]), targets, N_FEATURES)
-    names = [labeler.name for labeler in LABELERS]
-    return SpanClassifier(dict(zip(names, accuracies.tolist())), weights)
+    return SpanClassifier(reliability, weights)
 
 
 def find_personal_data(
