@@ -156,7 +156,7 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's credentials as start:end, and a digest of its text with those masked."""
     forest = fit_secret_forest(starter_findings(spark))
-    return scan_secrets(read_documents(spark, data_dir), forest, path="source").select(
+    return scan_secrets(read_table(spark, data_dir, "documents"), forest, path="source").select(
         "doc_id",
         F.col("secrets.n_candidates").cast("long").alias("n_candidates"),
         F.size("secrets.findings").cast("long").alias("n_secrets"),

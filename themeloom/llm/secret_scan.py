@@ -76,10 +76,14 @@ def scan_secrets(
     gaps = F.when(F.size("value") > 0, F.split("text", CANDIDATE)).otherwise(F.array("text"))
     before, after = (F.slice("gaps", first, F.size("value")) for first in (1, 2))
     rows = rows.withColumn("gaps", gaps).withColumns({"before": before, "after": after})
-    features = F.transform(
-        F.arrays_zip("value", "before", "after"),
-        lambda it: finding_features(it["value"], it["before"], it["after"], F.col("path")),
-    )
+
+    def features_of(it: Column) -> Column:
+        # What names a secret may be a candidate itself.
+        context = F.concat(it["previous"], it["before"])
+        return finding_features(it["value"], context, it["after"], F.col("path"))
+
+    previous = F.slice(F.array_prepend("value", ""), 1, F.size("value")).alias("previous")
+    features = F.transform(F.arrays_zip(previous, "before", "value", "after"), features_of)
     strides = F.zip_with("before", "value", lambda gap, value: F.length(gap) + F.length(value))
     rows = rows.withColumn("features", features).withColumns(
         {"probability": forest.probabilities("features"), "end": _running_sums(strides)}
