@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from themeloom.llm.ragged import portions
-from themeloom.operators.joins import lookup, sized
+from themeloom.operators.joins import lookup
 from themeloom.runtime import materialize
 
 # What a row counts for besides its contents, so that many empty rows fill a portion too.
@@ -92,4 +92,4 @@ def labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
         .where(F.col("label") == F.col("highest"))
         .drop("highest")
     )
-    return rows.join(sized(materialize(agreed)), "doc_id")
+    return lookup(rows, materialize(agreed), ["doc_id"]).where(F.col("label").isNotNull())
