@@ -24,6 +24,8 @@ SHORT_PIECE_BYTES = 48
 CACHED_PIECES = 150_000
 CACHED_BYTES = 8 << 20
 
+TOKENS = "ids array<int>, offsets array<int>"
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -192,7 +194,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, output: str = "tokens") -> D
     source. Strings that look like special tokens are ordinary text. A null or empty text has no
     tokens.
     """
-    tokens = batch_function(Encoder(vocabulary).encode, "ids array<int>, offsets array<int>")
+    tokens = batch_function(Encoder(vocabulary).encode, TOKENS)
     return docs.withColumn(output, tokens(whole_text("text")))
 
 
@@ -206,3 +208,18 @@ def decode(
     """
     spelled = batch_function(vocabulary.decode, "bytes binary")
     return rows.withColumn(output, spelled(F.col(ids))["bytes"])
+
+
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary, output: str = "tokens") -> DataFrame:
+    """Like `encode`, with the decoded ids as a further field `bytes`.
+
+    This takes one Python worker per task, where `decode` after `encode` would take two.
+    """
+    encoder = Encoder(vocabulary)
+
+    def there_and_back(texts: pa.Array) -> dict:
+        tokens = encoder.encode(texts)
+        return {**tokens, **vocabulary.decode(tokens["ids"])}
+
+    both = batch_function(there_and_back, f"{TOKENS}, bytes binary")
+    return docs.withColumn(output, both(whole_text("text")))

@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator, Mapping
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -19,6 +19,8 @@ from themeloom.runtime import materialize
 # What a row counts for besides its contents, so that many empty rows fill a portion too.
 ROW_OVERHEAD = 64
 SAMPLE_RESOLUTION = 1 << 52
+BATCH_BYTES_KEY = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
 
 
 def whole_text(text: Column | str) -> Column:
@@ -31,6 +33,15 @@ def text_key(text: Column | str) -> Column:
     return F.substring(F.unhex(F.sha2(whole_text(text), 256)), 1, 16)
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python a few megabytes at a time, unless a size was chosen.
+
+    Its own default is 64 MB, and each task holds several copies of a batch outside the heap.
+    """
+    if spark.conf.get(BATCH_BYTES_KEY, None) is None:
+        spark.conf.set(BATCH_BYTES_KEY, BATCH_BYTES)
+
+
 def settle_worker() -> None:
     """Spare a worker rescanning its libraries when it collects garbage after each task."""
     if not gc.get_freeze_count():
@@ -44,6 +55,7 @@ def batch_function(
 
     `compute` takes a portion of a column and returns the fields of `schema` by name.
     """
+    prefer_small_batches(SparkSession.active())
     result_type = T.StructType.fromDDL(schema)
     fields = to_arrow_schema(result_type)
 

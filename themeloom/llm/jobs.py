@@ -97,14 +97,13 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
     """Each document's number of tokens, and digests of their ids and of the decoded bytes."""
-    vocabulary = bpe.Vocabulary.load(rank_file)
-    decoded = bpe.decode(bpe.encode(read_documents(spark, data_dir), vocabulary), vocabulary)
+    decoded = bpe.encode_and_decode(read_documents(spark, data_dir), bpe.Vocabulary.load(rank_file))
     ids = F.col("tokens.ids")
     return decoded.select(
         "doc_id",
         F.size(ids).cast("long").alias("n_tokens"),
         _sha256(F.array_join(ids.cast("array<string>"), ",")).alias("ids_sha256"),
-        _sha256(F.col("decoded")).alias("decoded_sha256"),
+        _sha256(F.col("tokens.bytes")).alias("decoded_sha256"),
     )
 
 

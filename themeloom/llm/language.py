@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from themeloom.llm.frames import batch_function, settle_worker, whole_text
+from themeloom.llm.frames import batch_function, prefer_small_batches, settle_worker, whole_text
 from themeloom.llm.ragged import Ragged, portions
 from themeloom.llm.words import LETTER, LOW_BYTES, byte_classes, eight_bytes
 from themeloom.operators.joins import lookup
@@ -101,6 +101,7 @@ def fit_language_filters(
     Repeated rows count as often as they occur. The table shrinks to fit the broadcast limit.
     """
     spark = docs.sparkSession
+    prefer_small_batches(spark)
     known = docs.where(F.col("lang").isNotNull()).select("lang", whole_text("text").alias("text"))
     partial = known.mapInArrow(_gram_counts, "lang string, gram long, n long")
     counts = materialize(partial.groupBy("lang", "gram").agg(F.sum("n").alias("n")))

@@ -16,7 +16,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from themeloom.llm.frames import batch_function, labelled, lot, settle_worker, whole_text
+from themeloom.llm.frames import (
+    batch_function,
+    labelled,
+    lot,
+    prefer_small_batches,
+    settle_worker,
+    whole_text,
+)
 from themeloom.llm.label_model import sigmoid
 from themeloom.llm.ragged import Ragged, portions
 from themeloom.llm.words import GOLDEN, SYMBOL, Runs, byte_classes
@@ -119,6 +126,7 @@ def fit_quality_model(
     sample of at most `max_rows` distinct ones, which hold about `max_bytes` of text at most.
     Null and contradicting labels are left out. Without any label, every text scores one half.
     """
+    prefer_small_batches(docs.sparkSession)
     rows = labelled(docs.select("doc_id", whole_text("text").alias("text")), labels)
     counts = rows.drop("doc_id").mapInArrow(_class_counts, "feature long, bad long, good long")
     ratios = _log_count_ratios(counts.groupBy("feature").sum("bad", "good").toArrow())

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from themeloom.llm.frames import settle_worker, text_key, whole_text
+from themeloom.llm.frames import prefer_small_batches, settle_worker, text_key, whole_text
 from themeloom.llm.ragged import Ragged, places_in
 from themeloom.llm.words import shingles, spaced_words
 
@@ -46,6 +46,7 @@ def shingle_sets(docs: DataFrame, n_bytes: int, width: int, threshold: Fraction)
     - `rarest`: so many of the rarest of those that any two linked texts have one in common.
     - `anchor`: the lowest of them, on which similar texts mostly agree.
     """
+    prefer_small_batches(docs.sparkSession)
     n_blocks = max(1, math.ceil(n_bytes / BLOCK_BYTES))
     cores = docs.sparkSession.sparkContext.defaultParallelism
     n_tasks = max(n_blocks // BLOCKS_PER_TASK, min(2 * n_blocks - 1, cores))
