@@ -54,14 +54,13 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, and whether they decode to its text. A null text has no tokens."""
-    vocabulary = bpe.Vocabulary.load()
-    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).select(
+    return bpe.encode_and_decode(docs, bpe.Vocabulary.load()).select(
         "doc_id",
         "lang",
         "source",
         F.col("tokens.ids").alias("token_ids"),
         F.size("tokens.ids").cast("long").alias("n_tokens"),
-        (F.col("decoded") == whole_text("text").cast("binary")).alias("round_trips"),
+        (F.col("tokens.bytes") == whole_text("text").cast("binary")).alias("round_trips"),
     )
 
 
