@@ -25,6 +25,7 @@ COLUMNS = {
         "funny": SMALL,
         "cool": SMALL,
     },
+    "review_archive": {"review_id": ID, "posted_at": TIME, "text": TEXT},
     "review_lines": {"line_id": ID, "line": TEXT},
     "review_dump": {"line_no": ID, "json_line": TEXT},
     "review_updates": {

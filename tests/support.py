@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -122,3 +123,23 @@ def setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
         yield
     finally:
         spark.conf.unset(key)
+
+
+@contextmanager
+def counted_jobs(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, after the `with` block, holds the Spark jobs that ran in it."""
+    context, group, jobs = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs += context.statusTracker().getJobIdsForGroup(group)
+
+
+def result_bytes(spark: SparkSession, jobs: Iterable[int]) -> int:
+    """How much the tasks of some jobs sent back."""
+    tracker, store = spark.sparkContext.statusTracker(), spark._jsc.sc().statusStore()
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    return sum(store.lastStageAttempt(stage).resultSize() for stage in stages)

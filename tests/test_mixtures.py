@@ -5,10 +5,12 @@ from itertools import groupby
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.brute_force import drawn, mixture_estimate, mixture_memberships
-from tests.support import assert_rows
+from tests.support import assert_rows, counted_jobs, result_bytes
 from themeloom.plans import mixtures
+from themeloom.vectors.points import Points
 
 
 def usable_vectors(tables):
@@ -69,3 +71,13 @@ def test_the_lowest_information_criterion_is_chosen(spark, tables):
         assert sum(shares) == pytest.approx(1)
         refitted = mixture_memberships(points, *mixture_estimate(points, probabilities, 0.001))[1]
         assert refitted - per_vector < 0.01
+
+
+def test_a_draw_from_many_tasks_fetches_only_the_winners(spark):
+    features = F.transform(F.sequence(F.lit(0), F.lit(199)), lambda at: F.sqrt(at) + F.col("id"))
+    rows = spark.range(0, 16_000, 1, 80).select("id", features).toDF("doc_id", "features")
+    points = Points.of(rows, 200)
+    with counted_jobs(spark) as jobs:
+        winners = points.draw(128, seed=42)
+    assert winners[:, 0].tolist() == drawn(range(16_000), 128, 42)
+    assert result_bytes(spark, jobs) < 80 * winners.nbytes / 10

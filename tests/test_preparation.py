@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests import brute_force
+from tests.made_up import write_tables
 from tests.support import assert_rows, setting, text_lines
 from themeloom.functions.arrays import occurrences
 from themeloom.functions.text import clean_words, line_terms
@@ -117,3 +118,10 @@ def test_text_lines_are_numbered_through_all_files_and_splits(spark, tmp_path, a
     (tmp_path / "empty.txt").touch()
     with setting(spark, "spark.sql.files.maxPartitionBytes", 256):
         assert_rows(read_text_corpus(spark, str(tmp_path)), enumerate(lines))
+
+
+@pytest.mark.parametrize("n_lines", [1, 40])
+def test_a_leading_byte_order_mark_survives_the_text_files(spark, tmp_path, n_lines):
+    made = write_tables(tmp_path, {"review_lines": [(n, "\ufeffa a") for n in range(n_lines)]})
+    figures = (n_lines, 2 * n_lines, 2, 2 * n_lines, 2 * (n_lines == 1), 2)
+    assert_rows(preparation.corpus_file_stats(spark, made.dir), [figures])

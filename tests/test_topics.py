@@ -84,3 +84,28 @@ def test_lineage_finds_planted_events(spark, tmp_path, any_model_size):
         ("e", "merge", "de"),
         ("f", "end", ""),
     ]
+
+
+def planted_reviews(sizes_by_year):
+    """Made-up reviews: so many per topic and year, each topic with ten words of its own."""
+    dice, reviews = random.Random(3), []
+    for year, sizes in sizes_by_year.items():
+        for topic in np.repeat(np.arange(len(sizes)), sizes):
+            text = " ".join(f"t{topic}w{dice.randrange(10)}" for _ in range(100))
+            posted_at = datetime(year, 6, 1)
+            reviews.append({"review_id": len(reviews), "posted_at": posted_at, "text": text})
+    return reviews
+
+
+def test_a_small_topic_persists_while_the_others_grow(spark, tmp_path):
+    reviews = planted_reviews({2020: [8, 30, 30, 30], 2021: [8, 150, 150, 150]})
+    lineage = topics.cluster_lineage(spark, write_tables(tmp_path, {"reviews": reviews}).dir)
+    links = lineage.where("to_year = 2021").select("event", "from_size", "to_size")
+    assert_rows(links, [("persist", 8, 8), *[("persist", 30, 150)] * 3])
+
+
+def test_a_year_may_have_more_topics_than_its_first_cut(spark, tmp_path):
+    archive = planted_reviews({2015: [6] * 40, 2016: [9] * 3})
+    lineage = topics.archive_lineage(spark, write_tables(tmp_path, {"review_archive": archive}).dir)
+    events = lineage.groupBy("event", "from_size", "to_size").count()
+    assert_rows(events, [("start", None, 6, 40), ("persist", 6, 9, 3), ("end", 6, None, 37)])

@@ -2,12 +2,14 @@
 
 import math
 
+import numpy as np
 import pytest
 
 from tests import brute_force
 from tests.made_up import write_tables
 from tests.support import assert_rows
 from themeloom.clustering import lloyd
+from themeloom.clustering.bisecting import bisect
 from themeloom.clustering.methods import FIXED_DRAW
 from themeloom.clustering.resumable import fit_resumably
 from themeloom.plans import training
@@ -107,3 +109,43 @@ def test_a_loaded_model_labels_old_and_new_documents(spark, tables, tmp_path):
     matrix = brute_force.dense(brute_force.tfidf(new, math.log10, training=docs), run.terms)
     expected = zip(new, *brute_force.nearest(matrix, run.centres))
     assert_rows(labels.select("doc_id", "cluster_id", "sq_dist"), expected)
+
+
+def test_a_changed_corpus_does_not_resume_from_the_old_saves(spark, tmp_path):
+    for name, words in {"old": "a a a a a a", "new": "a b c d e f"}.items():
+        made = write_tables(tmp_path / name, {"review_lines": list(enumerate(words.split()))})
+        run = brute_force.kmeans(brute_force.counts(made.line_docs()))
+        assert_rows(training.kmeans_resume(spark, made.dir, f"{tmp_path}/out"), run.members())
+
+
+def test_a_loaded_tree_labels_old_and_new_documents(spark, tables, tmp_path):
+    rows = training.bisecting_predictions(spark, tables.dir, str(tmp_path)).collect()
+    vectors = Features(corpus_documents(spark, tables.dir)).tfidf_log10
+    fitted = bisect(vectors, 8, 20, 42).leaves.documents().select("doc_id", "corpus")
+    assert_rows(fitted, [(row.doc_id, row.path) for row in rows if row.source == "train"])
+
+    centres = {}
+    for path, is_mean, term, weight in spark.read.parquet(f"{tmp_path}/model/tree").collect():
+        centres.setdefault((path, is_mean), {}).update({term: weight} if term is not None else {})
+    docs = tables.line_docs()
+    terms = brute_force.all_terms(brute_force.counts(docs))
+    centres = dict(zip(centres, brute_force.dense(centres, terms)))
+    leaves, expected = sorted(path for path, is_mean in centres if is_mean), []
+    reviews = {row["review_id"]: row["terms"] for row in tables.long_reviews()}
+    for source, texts in {"train": docs, "new": reviews}.items():
+        matrix = brute_force.dense(brute_force.tfidf(texts, math.log10, training=docs), terms)
+        for doc_id, point in zip(texts, matrix):
+            path = ""
+            while path not in leaves:
+                children = {side: centres[f"{path}{side}", False] for side in (0, 1)}
+                path += str(brute_force.nearest(point[None], children)[0][0])
+            sq_dist = np.square(point - centres[path, True]).sum()
+            expected.append((source, doc_id, path, leaves.index(path), sq_dist))
+    assert len(leaves) == 8
+    assert_rows(rows, expected)
+
+
+def test_a_tree_without_splits_has_one_leaf(spark, tmp_path, any_model_size):
+    rows = {"review_lines": [(1, "a"), (2, "a")], "reviews": [{"review_id": 1, "text": "b " * 60}]}
+    labels = training.bisecting_predictions(spark, write_tables(tmp_path, rows).dir)
+    assert_rows(labels, [(*doc, "", 0, 0.0) for doc in [("train", 1), ("train", 2), ("new", 1)]])

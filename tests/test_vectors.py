@@ -7,16 +7,16 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 
 from tests import brute_force
 from tests.made_up import prose
-from tests.support import TINY_BROADCAST_LIMIT, assert_rows, setting
-from themeloom.clustering import lloyd, scoring
+from tests.support import TINY_BROADCAST_LIMIT, assert_rows, counted_jobs, physical_plan, setting
+from themeloom.clustering import lloyd, scoring, seeding
 from themeloom.clustering.bisecting import bisect
 from themeloom.clustering.methods import fit_from_draws
 from themeloom.clustering.scoring import assign
-from themeloom.clustering.seeding import Draw, parallel_start
+from themeloom.clustering.seeding import Draw, drawn_start, parallel_start
 from themeloom.runtime import BROADCAST_LIMIT_KEY
 from themeloom.vectors import packing
 from themeloom.vectors.block import Block
@@ -90,7 +90,7 @@ def test_results_do_not_depend_on_partitions_blocks_or_broadcasts(spark, docs, m
         vectors = Features(frame).counts
         start = parallel_start(vectors, Draw(3, 42))
         assert isinstance(start, kind)
-        leaves, _ = bisect(vectors, n_leaves=2, iterations=2, seed=42)
+        leaves = bisect(vectors, n_leaves=2, iterations=2, seed=42).leaves
         return start.means().collect(), leaves.documents().collect()
 
     usual = outcome(1, LocalSums)
@@ -121,3 +121,48 @@ def test_failed_tasks_and_lost_caches_change_nothing(spark, docs, monkeypatch):
     members = assign(vectors, fit_from_draws(vectors, Draw(3, 1), iterations=3))
     run = brute_force.kmeans(brute_force.counts(docs), k=3, seed=1, iterations=3)
     assert_rows(members.select("doc_id", "cluster_id", "sq_dist"), run.members())
+
+
+def test_many_tasks_draw_and_iterate_like_few(spark, docs):
+    frame = spark.createDataFrame(list(docs.items()), DOC_SCHEMA).repartition(65)
+    vectors = Features(frame).counts
+    centroids = fit_from_draws(vectors, Draw(3, 1), iterations=1)
+    run = brute_force.kmeans(brute_force.counts(docs), k=3, seed=1, iterations=1)
+    assert_rows(centroids.means().select("cluster_id", "term", "weight"), run.weights())
+
+
+def test_an_iteration_beyond_the_limit_takes_few_jobs_and_frees_its_broadcast(
+    spark, docs, monkeypatch
+):
+    freed, destroy = [], Broadcast.destroy
+    monkeypatch.setattr(Broadcast, "destroy", lambda sent: freed.append(sent) or destroy(sent))
+    wide = {id_: [*terms, *(f"own{id_}.{n}" for n in range(3))] for id_, terms in docs.items()}
+    vectors = Features(spark.createDataFrame(list(wide.items()), DOC_SCHEMA)).counts
+    with setting(spark, BROADCAST_LIMIT_KEY, 8000), vectors.cached() as kept:
+        centroids = lloyd.average(kept, lloyd.average(kept, drawn_start(kept, [Draw(3, 1)])))
+        freed.clear()
+        with counted_jobs(spark) as jobs:
+            centroids = lloyd.average(kept, centroids)
+            assert centroids.membership
+    assert isinstance(centroids, SpreadSums) and len(jobs) <= 9 and len(freed) == 1
+    run = brute_force.kmeans(brute_force.counts(wide), k=3, seed=1, iterations=3)
+    assert_rows(centroids.means().select("cluster_id", "term", "weight"), run.weights())
+
+
+def test_the_parallel_start_is_one_algorithm_for_any_number_of_clusters(spark, monkeypatch):
+    compared, spread_out = [], seeding.spread_out
+    monkeypatch.setattr(
+        seeding, "spread_out", lambda *given: compared.append(len(given[1])) or spread_out(*given)
+    )
+    rows = [(n, [f"a{n % 60}", f"b{n // 60}"]) for n in range(2400)] + [(-1, ["far"] * 99)]
+    start = parallel_start(Features(spark.createDataFrame(rows, DOC_SCHEMA)).counts, Draw(520, 42))
+    assert compared == [2081] and len(start.heads()) == 520
+    assert start.means().where("term = 'far' AND weight = 99").count() == 1
+
+
+def test_a_minibatch_step_reads_only_its_own_share(spark, docs):
+    vectors = Features(spark.createDataFrame(list(docs.items()), DOC_SCHEMA)).counts
+    parts = vectors.store_parts([lloyd.Sample(share, 1).of for share in (0.1, 0.0, 1.0)])
+    tenth, nothing, everything = (part.documents() for part in parts)
+    assert 3 <= tenth.count() <= 18 and (nothing.count(), everything.count()) == (0, 90)
+    assert "PartitionFilters: [isnotnull(part" in physical_plan(tenth)

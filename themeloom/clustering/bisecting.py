@@ -6,46 +6,131 @@ of one level are therefore split in the same passes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from themeloom.clustering import lloyd
 from themeloom.clustering.scoring import nearest, sq_distances
 from themeloom.clustering.seeding import distant_documents
 from themeloom.vectors.block import Block
-from themeloom.vectors.documents import StoredVectors
+from themeloom.vectors.documents import DocumentVectors, StoredVectors
 from themeloom.vectors.features import corpus_sums
 from themeloom.vectors.sums import VectorSums, partial_sums
 
+LEAF_FIELDS = [
+    T.StructField("path", T.StringType()),
+    T.StructField("cluster_id", T.LongType()),
+    T.StructField("sq_dist", T.DoubleType()),
+]
 
-def bisect(
-    vectors: StoredVectors, n_leaves: int, iterations: int, seed: int
-) -> tuple[StoredVectors, VectorSums]:
-    """Grow the tree of a single corpus; return the vectors grouped by leaf, and the leaves' means.
+
+@dataclass(frozen=True)
+class Bisection:
+    """A grown tree.
+
+    Attributes:
+        leaves: the documents, each in the corpus that is named by its path.
+        means: the mean of each leaf.
+        splits: for each level, the two centres by which each of its nodes was split.
+    """
+
+    leaves: StoredVectors
+    means: VectorSums
+    splits: list[VectorSums]
+
+    def centres(self) -> DataFrame:
+        """The whole tree as (path, is_mean, term, weight), which is what `descend` follows.
+
+        Every node but the root has the centre that draws documents to it; a leaf also has its mean.
+        """
+        rows = self.means.means().select("corpus", F.lit(True), "term", "weight")
+        child = F.concat("corpus", F.col("cluster_id").cast("string"))
+        for level in self.splits:
+            rows = rows.union(level.means().select(child, F.lit(False), "term", "weight"))
+        return rows.toDF("path", "is_mean", "term", "weight")
+
+
+def bisect(vectors: StoredVectors, n_leaves: int, iterations: int, seed: int) -> Bisection:
+    """Grow the tree of a single corpus. Only the documents of split leaves are stored anew.
 
     Larger leaves are split first where not all may be. Fewer than `n_leaves` remain only if no
     leaf holds two different vectors.
     """
-    leaves, means = vectors, corpus_sums(vectors)
+    means, splits = corpus_sums(vectors), []
+    homes = dict.fromkeys(means.heads()["corpus"], vectors)
     tried: set[str] = set()
     while True:
         heads = means.heads()
         splittable = heads[(heads["size"] > 1) & ~heads["corpus"].isin(tried)]
         paths = splittable.nlargest(n_leaves - len(heads), "size")["corpus"].tolist()
         if not paths:
-            return leaves, means
+            return Bisection(_gathered(homes, homes) if splits else vectors, means, splits)
         tried.update(paths)
-        chosen = leaves.of_corpora(paths)
+        chosen = _gathered(homes, paths)
         halves = lloyd.fit(chosen, _first_cut(chosen, means, seed), iterations - 1, lloyd.TOLERANCE)
-        leaves = leaves.regroup(_nearer_child, beside=halves)
-        means = corpus_sums(leaves)
-        # A leaf whose documents all went the same way cannot be split under its new name either.
-        found = set(means.heads()["corpus"])
-        for children in ({f"{path}0", f"{path}1"} for path in paths):
-            if not children <= found:
-                tried.update(children)
+        moved = chosen.regroup(_nearer_child, beside=halves)
+        new_means = corpus_sums(moved)
+
+        # A leaf whose documents all went the same way stays as it was.
+        found = set(new_means.heads()["corpus"])
+        parents = {path for path in paths if {f"{path}0", f"{path}1"} <= found}
+        children = {f"{path}{side}": moved for path in parents for side in "01"}
+        unsplit = {path: home for path, home in homes.items() if path not in parents}
+        homes = unsplit | children
+        means = VectorSums.added([_only(means, unsplit), _only(new_means, children)])
+        splits.append(_only(halves, parents))
+
+
+def descend(vectors: DocumentVectors, centres: DataFrame) -> DataFrame:
+    """Take each document from the root of stored `centres` to the nearer child, down to a leaf.
+
+    Returns the carried columns, `path`, the leaf's number from the left as `cluster_id`, and
+    `sq_dist` to its mean. A tie goes to child 0. A tree of no documents labels none.
+    """
+    centres = centres.withColumn("cluster_id", F.xxhash64("path", "is_mean"))
+    nodes = centres.select("path", "is_mean", "cluster_id").distinct().collect()
+    rows = {node[:2]: row for row, node in enumerate(sorted(nodes, key=lambda node: node[2]))}
+    leaves = {path: at for at, path in enumerate(sorted(path for path, is_mean in rows if is_mean))}
+
+    def kernel(block: Block, model: Block) -> Iterator[dict]:
+        pending = [("", block)] if leaves else []
+        while pending:
+            path, docs = pending.pop()
+            if path in leaves:
+                yield {
+                    **docs.head_columns(),
+                    "path": [path] * len(docs),
+                    "cluster_id": np.full(len(docs), leaves[path]),
+                    "sq_dist": sq_distances(docs, model.take([rows[path, True]]))[0],
+                }
+                continue
+            sides = nearest(docs, model.take([rows[path + side, False] for side in "01"]))[0]
+            for side in np.unique(sides):
+                pending.append((f"{path}{side}", docs.take(np.flatnonzero(sides == side))))
+
+    schema = T.StructType([*vectors.head_schema, *LEAF_FIELDS])
+    return vectors.rows(kernel, schema, beside=VectorSums.from_weights(centres))
+
+
+def _gathered(homes: Mapping[str, StoredVectors], paths: Iterable[str]) -> StoredVectors:
+    """Some leaves, each from the stored vectors that hold it."""
+    wanted = defaultdict(list)
+    for path in sorted(paths):
+        wanted[homes[path]].append(path)
+    return StoredVectors.together([home.of_corpora(own) for home, own in wanted.items()])
+
+
+def _only(sums: VectorSums, paths: Iterable[str]) -> VectorSums:
+    heads = sums.heads()
+    is_wanted = heads["corpus"].isin(list(paths))
+    return sums if is_wanted.all() else sums.renamed(heads[is_wanted])
 
 
 def _first_cut(leaves: StoredVectors, means: VectorSums, seed: int) -> VectorSums:

@@ -12,8 +12,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from themeloom.clustering import lloyd
+from themeloom.clustering.seeding import Draw, scattered_documents
 from themeloom.operators.summaries import heaviest_terms
 from themeloom.runtime import materialize
+from themeloom.vectors.documents import StoredVectors
 from themeloom.vectors.geometry import cosines_between, mean_products
 from themeloom.vectors.sums import VectorSums
 
@@ -23,32 +26,63 @@ LINK_SCHEMA = (
 )
 
 
-def consolidated(centroids: VectorSums, min_cosine: float, min_share: float) -> VectorSums:
+def find_topics(
+    vectors: StoredVectors, draw: Draw, iterations: int, min_cosine: float
+) -> VectorSums:
+    """The topics of each corpus of unit-length vectors, however many and however small they are.
+
+    A corpus is first cut into the clusters of `draw`. As long as more than half of its clusters
+    turn out to be topics of their own, it is cut again into twice as many.
+    """
+    found, crowded, count = [], vectors, draw.n_clusters
+    while True:
+        # Half of the start lies far from the rest, so that small topics get a cluster too.
+        start = scattered_documents(crowded, Draw(-(-count // 2), draw.seed), -(-count // 4))
+        topics = consolidated(lloyd.fit(crowded, start, iterations, lloyd.TOLERANCE), min_cosine)
+        heads = topics.heads()
+        is_crowded = 2 * heads.groupby("corpus")["size"].transform("size") > count
+        found.append(topics.renamed(heads[~is_crowded]))
+        if not is_crowded.any():
+            return lloyd.fit(vectors, VectorSums.added(found), iterations, lloyd.TOLERANCE)
+        crowded, count = vectors.of_corpora(heads["corpus"][is_crowded].unique()), 2 * count
+
+
+def consolidated(centroids: VectorSums, min_cosine: float) -> VectorSums:
     """Join each corpus's similar clusters into topics, numbered from the largest.
 
-    Topics below `min_share` of their corpus are given up, though never the largest. The next
-    K-Means iteration hands their documents to the others.
+    A document that stands alone is no topic, unless its corpus has no other kind. The next K-Means
+    iteration hands it to the nearest one.
     """
     products = mean_products(centroids)
     heads = centroids.heads()
     for _, own in heads.groupby("corpus"):
         groups = _similar_groups(products[np.ix_(own.index, own.index)], own["size"], min_cosine)
         sizes = own["size"].groupby(groups).sum().sort_values(ascending=False, kind="stable")
-        kept = sizes.index[sizes >= min(min_share * sizes.sum(), sizes.max())]
+        kept = sizes.index[sizes >= min(2, sizes.max())]
         heads.loc[own.index, "cluster_id"] = kept.get_indexer(groups)
     return centroids.renamed(heads[heads["cluster_id"] >= 0])
 
 
 def _similar_groups(products: np.ndarray, sizes: pd.Series, min_cosine: float) -> np.ndarray:
-    """Keep joining the two groups whose means are most alike; return each cluster's group."""
-    groups = np.arange(len(sizes))
+    """Keep joining the two groups whose means are most alike; return each cluster's group.
+
+    A mean of few documents owes much of its length to their chance words. Its length is therefore
+    taken from the products of different members only, or small clusters would resemble nothing.
+    """
+    sizes = sizes.to_numpy(np.float64, copy=True)
+    products, groups = products * np.outer(sizes, sizes), np.arange(len(sizes))
     while True:
-        members = np.equal.outer(np.arange(len(sizes)), groups) * sizes.to_numpy(np.float64)
-        cosines = np.triu(cosines_between(members @ products @ members.T), 1)
+        own = np.diag(products)
+        among_members = np.maximum((own - sizes) * sizes / np.maximum(sizes - 1, 1), 0)
+        corrected = products + np.diag(np.where(sizes > 1, among_members - own, 0))
+        cosines = np.triu(cosines_between(corrected.clip(0)), 1)
         one, other = np.unravel_index(cosines.argmax(), cosines.shape)
         if cosines[one, other] <= min_cosine:
             return groups
         groups[groups == other] = one
+        for figures in (sizes, products, products.T):
+            figures[one] += figures[other]
+            figures[other] = 0
 
 
 def lineage_events(topics: VectorSums, min_cosine: float) -> DataFrame:

@@ -113,19 +113,19 @@ def fit(
     return last(iterate(vectors, start, iterations, tolerance, samples), start)
 
 
-def absorb(
-    vectors: DocumentVectors, centroids: VectorSums, samples: Samples = NO_SAMPLES
-) -> VectorSums:
+def absorb(vectors: DocumentVectors, centroids: VectorSums) -> VectorSums:
     """Online K-Means: each centroid becomes the mean of all it has drawn, now and earlier."""
-    return VectorSums.added([centroids, average(vectors, centroids, samples)])
+    return VectorSums.added([centroids, average(vectors, centroids)])
 
 
 def fit_minibatch(
     vectors: StoredVectors, start: VectorSums, steps: int, fraction: float, seed: int
 ) -> VectorSums:
-    """Mini-batch K-Means (Sculley, 2010): each step absorbs a fresh random share of documents."""
+    """Mini-batch K-Means (Sculley, 2010): each step absorbs a fresh random share of documents.
+
+    One pass stores all shares, so that a step reads only its own.
+    """
     centroids = start
-    with vectors.cached() as kept:
-        for step in range(steps):
-            centroids = absorb(kept, centroids, {0: Sample(fraction, (seed, step))})
+    for batch in vectors.store_parts([Sample(fraction, (seed, step)).of for step in range(steps)]):
+        centroids = absorb(batch, centroids)
     return centroids

@@ -95,11 +95,11 @@ def parallel_kmeans(features: Features, draw: Draw, iterations: int) -> Clusteri
 
 def bisecting_kmeans(features: Features, draw: Draw, iterations: int) -> Clustering:
     """Method B: bisecting K-Means on base-10 TF-IDF; leaves are numbered from left to right."""
-    leaves, means = bisect(features.tfidf_log10, draw.n_clusters, iterations, draw.seed)
-    leaf_no = place_among(means.heads()["corpus"].tolist(), F.col("corpus"))
+    tree = bisect(features.tfidf_log10, draw.n_clusters, iterations, draw.seed)
+    leaf_no = place_among(tree.means.heads()["corpus"].tolist(), F.col("corpus"))
     return Clustering(
-        assign(leaves, means).withColumn("cluster_id", leaf_no),
-        means.means().select(leaf_no.alias("cluster_id"), "term", "weight"),
+        assign(tree.leaves, tree.means).withColumn("cluster_id", leaf_no),
+        tree.means.means().select(leaf_no.alias("cluster_id"), "term", "weight"),
     )
 
 

@@ -43,7 +43,8 @@ class Mixture(ABC):
         if len(candidates) == 0:
             return cls.around(candidates, floor, floor)
         distances = sq_distances_between(candidates @ candidates.T)
-        picked = np.resize(spread_out(distances, np.ones(len(candidates)), draw), draw.n_clusters)
+        picked = spread_out(lambda tried: distances[tried], np.ones(len(candidates)), draw)
+        picked = np.resize(picked, draw.n_clusters)
         variance = distances[picked].min(axis=0).mean() / max(candidates.shape[1], 1)
         return cls.around(candidates[picked], variance, floor)
 

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from themeloom.clustering import lloyd
 from themeloom.clustering.scoring import assign
-from themeloom.clustering.seeding import Draw, drawn_ids
+from themeloom.clustering.seeding import Draw
 from themeloom.functions.arrays import collect_sorted, place_among
 from themeloom.functions.distances import TIE, nearest_of
-from themeloom.operators.joins import lookup
+from themeloom.operators.joins import fits_broadcast, lookup
+from themeloom.operators.ranking import drawn_ids
 from themeloom.runtime import materialize
 from themeloom.vectors.documents import DocumentVectors
 from themeloom.vectors.sums import CHECKSUM_BITS, WHOLE_CORPUS, VectorSums, as_partials
@@ -43,7 +44,7 @@ def cluster_pools(
     any_wide = not pools.where(is_wide).isEmpty()
     wide = _with_norm_rows(rows.where(is_wide), "doc_id") if any_wide else None
 
-    start = _as_centroids(rows, drawn_ids(pools, "doc_id", draw))
+    start = _as_centroids(rows, drawn_ids(pools, "doc_id", draw.n_clusters, draw.seed))
     with narrow.cached() as kept:
 
         def step(centroids: VectorSums) -> VectorSums:
@@ -65,6 +66,8 @@ def _unit_tfidf(counts: DataFrame, n_pools: int) -> tuple[DataFrame, DataFrame]:
     weighted = lookup(counts, holders, ["term"], demand="df").select(
         "doc_id", "term", (F.col("n") * F.ln(n_pools / F.col("df"))).alias("weight")
     )
+    if not fits_broadcast(holders):
+        weighted = materialize(weighted)
     norm = F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm")
     pools = materialize(weighted.groupBy("doc_id").agg(norm, F.count("*").alias("n_terms")))
     unit_weight = F.zeroifnull(F.try_divide("weight", "norm")).alias("weight")

@@ -16,10 +16,10 @@ def fit_resumably(
 ) -> VectorSums:
     """The centroids after `iterations`, continuing from the newest complete save in `folder`.
 
-    Half-written saves are ignored. Each draw has its own saves, but the folder must belong to
-    these vectors.
+    Half-written saves are ignored. Saves are filed under the draw and a fingerprint of the
+    vectors, so a run on a changed corpus starts afresh.
     """
-    saves = f"{folder}/seed={draw.seed}/clusters={draw.n_clusters}"
+    saves = f"{folder}/corpus={vectors.fingerprint()}/seed={draw.seed}/clusters={draw.n_clusters}"
     complete = complete_numbers(spark, saves, "iteration")
     done = max((number for number in complete if number <= iterations), default=0)
     if done:

@@ -1,13 +1,13 @@
 """Starting centroids for K-Means.
 
-Draws follow from a seed and the document ids, never from the partitioning. Each block nominates
-its own best candidates, and only those are ranked against each other.
+Draws follow from a seed and the document ids, never from the partitioning. Documents compete as
+bare ids, and only the winners' vectors are fetched.
 """
 
 from __future__ import annotations
 
 import secrets
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,25 +17,20 @@ from pyspark.sql import types as T
 
 from themeloom.clustering.lloyd import average
 from themeloom.clustering.scoring import nearest
-from themeloom.operators.ranking import top_per_group
+from themeloom.operators.ranking import draw_key, leaders
 from themeloom.vectors.block import Block
-from themeloom.vectors.documents import DocumentVectors, Kernel
-from themeloom.vectors.geometry import mean_products, sq_distances_between
-from themeloom.vectors.hashing import draw_order, uniform
+from themeloom.vectors.documents import StoredVectors
+from themeloom.vectors.geometry import sq_distances_from
+from themeloom.vectors.hashing import uniform
 from themeloom.vectors.sums import PARTIAL_SCHEMA, LocalSums, VectorSums, partial_sums
 
+PRIORITY = T.StructField("priority", T.DoubleType())
 NOMINEE_SCHEMA = T.StructType(
-    [
-        *PARTIAL_SCHEMA,
-        T.StructField("priority", T.DoubleType()),
-        T.StructField("wanted", T.LongType()),
-    ]
-)
+    [PARTIAL_SCHEMA["corpus"], T.StructField("doc_id", T.LongType()), PARTIAL_SCHEMA["error"]]
+).add(PRIORITY)
 # k-means|| draws OVERSAMPLING times the cluster count in each of its passes.
 OVERSAMPLING = 2
 OVERSAMPLING_PASSES = 2
-# The distances between this many candidates take 32 MB.
-MAX_COMPARED_CANDIDATES = 2000
 
 
 @dataclass(frozen=True)
@@ -51,26 +46,20 @@ def random_seed() -> int:
     return secrets.randbits(63)
 
 
-def drawn_ids(rows: DataFrame, id_column: str, draw: Draw) -> list[int]:
-    """The ids with the smallest MD5 of '<seed>:<id>', one per cluster, in that order."""
-    key = F.md5(F.concat(F.lit(f"{draw.seed}:"), F.col(id_column).cast("string")))
-    keyed = rows.select(key.alias("key"), id_column)
-    return [row[id_column] for row in keyed.orderBy("key").limit(draw.n_clusters).collect()]
-
-
-def drawn_start(vectors: DocumentVectors, draws: Sequence[Draw]) -> VectorSums:
+def drawn_start(vectors: StoredVectors, draws: Sequence[Draw]) -> VectorSums:
     """Start run `i` of every corpus at the documents that `drawn_ids` picks for `draws[i]`."""
-
-    def kernel(block: Block) -> Iterator[dict]:
-        orders = {seed: draw_order(block.head("doc_id"), seed) for seed in {d.seed for d in draws}}
-        for run, draw in enumerate(draws):
-            yield _nominees(block, orders[draw.seed], draw.n_clusters, run)
-
-    return _elect(vectors, kernel, max(draw.n_clusters for draw in draws))
+    seeds, counts = [str(draw.seed) for draw in draws], [draw.n_clusters for draw in draws]
+    entries = vectors.documents().select(
+        "corpus", "doc_id", F.posexplode(F.lit(seeds)).alias("run", "seed")
+    )
+    keyed = entries.withColumn("key", draw_key("doc_id", F.col("seed")))
+    ranked = leaders(keyed, ["corpus", "run"], ["key"], max(counts), "place")
+    winners = ranked.where(F.col("place") <= F.get(F.lit(counts), "run"))
+    return _as_centroids(vectors, winners.withColumn("error", F.lit(0.0)), first_id=0)
 
 
 def distant_documents(
-    vectors: DocumentVectors, centroids: VectorSums, count: int, seed: int, first_id: int
+    vectors: StoredVectors, centroids: VectorSums, count: int, seed: int, first_id: int
 ) -> VectorSums:
     """Draw documents per corpus with chances in proportion to their squared distance.
 
@@ -78,83 +67,87 @@ def distant_documents(
     lie on a centroid are never drawn.
     """
 
-    def kernel(block: Block, model: Block) -> Iterator[dict]:
+    def nominees(block: Block, model: Block) -> Block:
         distances = nearest(block, model)[1]
         # The earliest of exponential clocks with these rates are a weighted sample.
         clocks = -np.log(uniform(block.head("doc_id"), seed, first_id, block.corpus))
         with np.errstate(divide="ignore"):
             priorities = clocks / distances
-        yield _nominees(block, priorities, count, errors=distances)
+        rows = np.argsort(priorities)[: min(count, np.count_nonzero(distances))]
+        return block.with_heads(error=distances, priority=priorities).take(rows)
+
+    def with_vectors(block: Block, model: Block) -> Iterator[dict]:
+        best = nominees(block, model)
+        sums = partial_sums(best, np.arange(len(best)), errors=best.head("error"))
+        yield {**sums, "priority": best.head("priority")}
 
-    return _elect(vectors, kernel, count, centroids, first_id)
+    # The nominees of a small corpus are few enough to come with their vectors, which saves a pass.
+    schema = T.StructType([*PARTIAL_SCHEMA, PRIORITY])
+    few = vectors.collect_if_small(with_vectors, schema, centroids)
+    if few is not None:
+        ballots = few.select(["corpus", "priority"]).to_pandas().groupby("corpus")["priority"]
+        places = ballots.rank(method="first").to_numpy(np.int64)
+        few = few.drop_columns("cluster_id").append_column("cluster_id", [places + first_id - 1])
+        return LocalSums(vectors.spark, few.filter(places <= count))
 
+    ids = vectors.rows(lambda *both: [nominees(*both).head_columns()], NOMINEE_SCHEMA, centroids)
+    winners = leaders(ids, ["corpus"], ["priority"], count, "place")
+    return _as_centroids(vectors, winners.withColumn("run", F.lit(0)), first_id)
+
+
+def scattered_documents(vectors: StoredVectors, first: Draw, count: int) -> VectorSums:
+    """The documents of a `first` draw, and in each of a few passes `count` that lie far off."""
+    drawn = drawn_start(vectors, [first])
+    for done in range(OVERSAMPLING_PASSES):
+        more = distant_documents(vectors, drawn, count, first.seed, first.n_clusters + done * count)
+        drawn = VectorSums.added([drawn, more])
+    return drawn
 
-def parallel_start(vectors: DocumentVectors, draw: Draw) -> VectorSums:
+
+def parallel_start(vectors: StoredVectors, draw: Draw) -> VectorSums:
     """The k-means|| start (Bahmani et al., 2012) for a single corpus.
 
     A few passes oversample distant documents. Each candidate then moves to the mean of the
     documents nearest to it, and k-means++, weighted by their number, picks among those means.
     """
-    count = OVERSAMPLING * draw.n_clusters
-    candidates = drawn_start(vectors, [Draw(1, draw.seed)])
-    for done in range(OVERSAMPLING_PASSES):
-        more = distant_documents(vectors, candidates, count, draw.seed, first_id=1 + done * count)
-        candidates = VectorSums.added([candidates, more])
-    candidates = average(vectors, candidates)
-
+    scattered = scattered_documents(vectors, Draw(1, draw.seed), OVERSAMPLING * draw.n_clusters)
+    candidates = average(vectors, scattered)
     heads = candidates.heads()
     sizes = heads["size"].to_numpy()
-    if len(heads) <= draw.n_clusters or len(heads) > MAX_COMPARED_CANDIDATES:
-        # Either all are needed, or they are too many to compare in pairs: take the largest.
-        picked = np.argsort(-sizes, kind="stable")[: draw.n_clusters]
+    if len(heads) <= draw.n_clusters:
+        picked = np.argsort(-sizes, kind="stable")
     else:
-        picked = spread_out(sq_distances_between(mean_products(candidates)), sizes, draw)
+        picked = spread_out(sq_distances_from(candidates), sizes, draw)
     return candidates.renamed(heads.iloc[picked].assign(cluster_id=range(len(picked))))
 
 
-def spread_out(sq_distances: np.ndarray, weights: np.ndarray, draw: Draw) -> list[int]:
-    """Greedy k-means++ over a few weighted points: the places of those it picks."""
+def spread_out(
+    sq_distances: Callable[[np.ndarray], np.ndarray], weights: np.ndarray, draw: Draw
+) -> list[int]:
+    """Greedy k-means++ over weighted points: the places of those it picks.
+
+    `sq_distances` gives the squared distances from a few tried points to all.
+    """
     random = np.random.default_rng(abs(draw.seed))
     trials = 2 + int(np.log(draw.n_clusters))
     picked = [int(random.choice(len(weights), p=weights / weights.sum()))]
-    closest = sq_distances[picked[0]]
+    (closest,) = sq_distances(np.array(picked))
     while len(picked) < draw.n_clusters and (cost := weights * closest).sum() > 0:
         tried = random.choice(len(weights), trials, p=cost / cost.sum())
-        outcomes = np.minimum(closest, sq_distances[tried])
+        outcomes = np.minimum(closest, sq_distances(tried))
         best = np.argmin(outcomes @ weights)
         picked.append(int(tried[best]))
         closest = outcomes[best]
     return picked
 
 
-def _nominees(
-    block: Block, priorities: np.ndarray, count: int, run: int = 0, errors: np.ndarray | None = None
-) -> dict:
-    """The block's `count` documents of lowest finite priority, each as a sum of its own."""
-    rows = np.argsort(priorities)[:count]
-    rows = rows[np.isfinite(priorities[rows])]
-    errors = None if errors is None else errors[rows]
-    sums = partial_sums(block.take(rows), np.arange(len(rows)), run, errors)
-    return {**sums, "priority": priorities[rows], "wanted": np.full(len(rows), count)}
-
+def _as_centroids(vectors: StoredVectors, winners: DataFrame, first_id: int) -> VectorSums:
+    """The vectors of (corpus, doc_id, run, place, error), numbered from `first_id` by place."""
 
-def _elect(
-    vectors: DocumentVectors,
-    nominate: Kernel,
-    most: int,
-    beside: VectorSums | None = None,
-    first_id: int = 0,
-) -> VectorSums:
-    """Number each model's nominees by priority, and keep as many as it wanted, at `most`."""
-    model = ["corpus", "run"]
-    few = vectors.collect_if_small(nominate, NOMINEE_SCHEMA, beside)
-    if few is not None:
-        ballots = few.select([*model, "priority"]).to_pandas().groupby(model)["priority"]
-        places = ballots.rank(method="first").to_numpy(np.int64)
-        few = few.drop_columns("cluster_id").append_column("cluster_id", [places + first_id - 1])
-        return LocalSums(vectors.spark, few.filter(places <= few["wanted"].to_numpy()))
+    def kernel(block: Block) -> Iterator[dict]:
+        for own in block.split("run"):
+            yield partial_sums(own, own.head("cluster_id"), own.head("run")[0], own.head("error"))
 
-    nominees = vectors.rows(nominate, NOMINEE_SCHEMA, beside)
-    place = F.col("place").cast("long")
-    elected = top_per_group(nominees, model, ["priority"], most, "place").where("place <= wanted")
-    return VectorSums.from_partials(elected.withColumn("cluster_id", place + first_id - 1))
+    cluster_id = (F.col("place").cast("long") + first_id - 1).alias("cluster_id")
+    choices = winners.select("corpus", "doc_id", "run", cluster_id, "error")
+    return vectors.picked(choices).sums(kernel)

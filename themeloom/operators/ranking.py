@@ -8,11 +8,14 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from themeloom.operators.joins import lookup
 from themeloom.runtime import materialize
 
 GROUP_LIMIT_KEY = "spark.sql.optimizer.windowGroupLimitThreshold"
 # monotonically_increasing_id() counts the rows of a partition in its lower 33 bits.
 ROWS_PER_PARTITION = 1 << 33
+# The rows that all tasks put forward for one group first meet in this many heats.
+HEATS = 256
 
 
 def top_per_group(
@@ -33,6 +36,43 @@ def top_per_group(
     return trimmed(frame, *keys).drop("_task")
 
 
+def leaders(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str
+) -> DataFrame:
+    """Like `top_per_group`, for a few groups that span any number of tasks, and any `count`.
+
+    A small count is settled in two rounds, so that no task sees rows of all others. A large one is
+    ranked by ranges, so that no task holds a whole group's leaders.
+    """
+    if count <= int(frame.sparkSession.conf.get(GROUP_LIMIT_KEY)):
+        entered = frame.withColumn("_heat", F.spark_partition_id() % HEATS)
+        finalists = top_per_group(entered, [*keys, "_heat"], order, count, rank)
+        return top_per_group(finalists.drop("_heat"), keys, order, count, rank)
+    return ranked_in_groups(frame, keys, order, rank).where(F.col(rank) <= count)
+
+
+def ranked_in_groups(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], rank: str
+) -> DataFrame:
+    """Number each group's rows from 1. Unlike a window, this spreads a group over many tasks."""
+    ranked = numbered(frame, [*keys, *order], rank).withColumn("_group", F.struct(F.lit(0), *keys))
+    firsts = materialize(ranked.groupBy("_group").agg(F.min(rank).alias("_first")))
+    placed = lookup(ranked, firsts, ["_group"]).withColumn(rank, F.col(rank) - F.col("_first") + 1)
+    return placed.drop("_group", "_first")
+
+
+def draw_key(id_column: str, seed: Column) -> Column:
+    """What a seeded draw sorts by: the MD5 of '<seed>:<id>'."""
+    return F.md5(F.concat_ws(":", seed, id_column))
+
+
+def drawn_ids(rows: DataFrame, id_column: str, count: int, seed: int) -> list[int]:
+    """The `count` ids with the smallest `draw_key`, in that order."""
+    keyed = rows.select(id_column, draw_key(id_column, F.lit(str(seed))).alias("key"))
+    drawn = leaders(keyed, [], ["key"], count, "place").select("place", id_column)
+    return [id_ for _, id_ in sorted(drawn.collect())]
+
+
 def numbered(
     frame: DataFrame, order: Sequence[Column | str], name: str, running: str | None = None
 ) -> DataFrame:

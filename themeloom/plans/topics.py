@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from themeloom.clustering import lloyd
 from themeloom.clustering.bisecting import bisect
-from themeloom.clustering.lineage import consolidated, lineage_events
+from themeloom.clustering.lineage import find_topics, lineage_events
 from themeloom.clustering.methods import ITERATIONS, OPEN_DRAW, kmeans
 from themeloom.clustering.scoring import labelled, nearest_per_run
 from themeloom.clustering.seeding import Draw, drawn_start
@@ -18,17 +18,18 @@ from themeloom.sources.models import saved_centroids
 from themeloom.sources.tables import read_table
 from themeloom.vectors.documents import DocumentVectors
 from themeloom.vectors.features import Features, tfidf, unit_length
-from themeloom.vectors.sums import VectorSums
 
 # Jaccard overlaps at which a cluster counts as found again, and as dissolved (Hennig, 2007).
 RECOVERED = 0.75
 DISSOLVED = 0.5
+# How finely a year is cut at first in search of its topics.
+FIRST_CUT = Draw(32, OPEN_DRAW.seed)
 
 
 def bisecting_tree(spark: SparkSession, data_dir: str, draw: Draw = OPEN_DRAW) -> DataFrame:
     """Each line's `path` of 0 and 1 through a topic hierarchy built on unit-length TF-IDF."""
     vectors = Features(corpus_documents(spark, data_dir)).unit_tfidf
-    leaves, _ = bisect(vectors, draw.n_clusters, ITERATIONS, draw.seed)
+    leaves = bisect(vectors, draw.n_clusters, ITERATIONS, draw.seed).leaves
     return leaves.documents().select("doc_id", "corpus").toDF("line_id", "path")
 
 
@@ -92,32 +93,31 @@ def cluster_stability(
     return scores.join(terms.select("cluster_id", "terms"), "cluster_id")
 
 
-def cluster_lineage(
-    spark: SparkSession,
-    data_dir: str,
-    max_topics: int = 32,
-    min_share: float = 0.02,
-    same_topic: float = 0.5,
-) -> DataFrame:
-    """Find each year's topics, and show which of them persist, split, merge, appear or end.
+def cluster_lineage(spark: SparkSession, data_dir: str, same_topic: float = 0.5) -> DataFrame:
+    """Find each year's topics, and show which of them persist, split, merge, appear or end."""
+    reviews, stop_words = (read_table(spark, data_dir, name) for name in ("reviews", "stop_words"))
+    return yearly_lineage(reviews, stop_words, same_topic)
+
+
+def archive_lineage(spark: SparkSession, data_dir: str, same_topic: float = 0.5) -> DataFrame:
+    """The same history of topics for the earlier years in `review_archive`."""
+    archive = read_table(spark, data_dir, "review_archive")
+    return yearly_lineage(archive, read_table(spark, data_dir, "stop_words"), same_topic)
 
-    All years share one IDF, so that their centroids are comparable. Each year is cut into
-    `max_topics` clusters on unit-length TF-IDF. Those with a cosine above `same_topic` are joined,
-    those below `min_share` of the year dissolved, and the remaining topics refitted. Topics of
-    successive years are linked above the same cosine; `lineage_events` explains the rows.
+
+def yearly_lineage(reviews: DataFrame, stop_words: DataFrame, same_topic: float) -> DataFrame:
+    """The `lineage_events` of reviews (review_id, posted_at, text), from one year to the next.
+
+    All years share one IDF, so that their centroids are comparable. Within a year, clusters with a
+    cosine above `same_topic` are one topic; between years, topics with such a cosine are linked.
     """
-    reviews = read_table(spark, data_dir, "reviews").where(F.isnotnull("posted_at"))
+    dated = reviews.where(F.isnotnull("posted_at"))
     year = F.format_string("%04d", F.year("posted_at"))
-    docs = review_documents(reviews.withColumn("year", year), "year")
-    features = Features(without_stop_words(docs, read_table(spark, data_dir, "stop_words")))
+    docs = review_documents(dated.withColumn("year", year), "year")
+    features = Features(without_stop_words(docs, stop_words))
     weighted = unit_length(tfidf(features.counts, features.frequencies))
     by_year = weighted.regroup(lambda block: block.heads["year"])
-
-    def settled(start: VectorSums) -> VectorSums:
-        return lloyd.fit(by_year, start, ITERATIONS, lloyd.TOLERANCE)
-
-    clusters = settled(drawn_start(by_year, [Draw(max_topics, OPEN_DRAW.seed)]))
-    yearly_topics = settled(consolidated(clusters, same_topic, min_share))
+    yearly_topics = find_topics(by_year, FIRST_CUT, ITERATIONS, same_topic)
     return lineage_events(yearly_topics, same_topic).select(
         F.col("from_period").cast("int").alias("from_year"),
         "from_cluster",

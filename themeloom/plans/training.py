@@ -7,11 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from themeloom.clustering import lloyd
+from themeloom.clustering.bisecting import bisect, descend
 from themeloom.clustering.methods import FIXED_DRAW, ITERATIONS, OPEN_DRAW, fit_from_draws, kmeans
 from themeloom.clustering.resumable import fit_resumably
 from themeloom.clustering.scoring import assign
-from themeloom.clustering.seeding import Draw, drawn_ids, drawn_start, random_seed
+from themeloom.clustering.seeding import Draw, drawn_start, random_seed
 from themeloom.functions.arrays import place_among
+from themeloom.operators.cleaning import review_documents
+from themeloom.operators.ranking import drawn_ids
 from themeloom.operators.summaries import cluster_totals
 from themeloom.runtime import output_folder
 from themeloom.sources import models
@@ -25,7 +28,7 @@ def seed_documents(spark: SparkSession, data_dir: str, draw: Draw = FIXED_DRAW)
     """The lines that start K-Means under a seed; a larger draw begins with the smaller one."""
     lines = read_table(spark, data_dir, "review_lines")
     # Drawing reads only the ids, and fetching then skips the files that hold none of them.
-    ids = drawn_ids(lines, "line_id", draw)
+    ids = drawn_ids(lines, "line_id", draw.n_clusters, draw.seed)
     return lines.where(F.col("line_id").isin(ids)).select(
         place_among(ids, F.col("line_id")).alias("cluster_id"), "line_id", "line"
     )
@@ -49,7 +52,8 @@ def sparse_kmeans_centroids(
     """
     counts = Features(corpus_documents(spark, data_dir, corpus)).counts
     draw = _random_draw(seed)
-    start_ids = F.lit(drawn_ids(counts.documents(), "doc_id", draw)).cast("array<bigint>")
+    drawn = drawn_ids(counts.documents(), "doc_id", draw.n_clusters, draw.seed)
+    start_ids = F.lit(drawn).cast("array<bigint>")
     centres = fit_from_draws(counts, draw).means().where(F.isnotnull("term"))
     return centres.select("cluster_id", "term", "weight", start_ids.alias("start_ids"))
 
@@ -129,5 +133,33 @@ def predict(spark: SparkSession, counts: DocumentVectors, model_folder: str) ->
     return assign(tfidf(counts, frequencies, np.log10), centroids)
 
 
+def bisecting_predictions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, draw: Draw = OPEN_DRAW
+) -> DataFrame:
+    """Store method B's tree as `model`, and label the corpus and the raw reviews from that copy.
+
+    `source` is 'train' for a line of the corpus and 'new' for a review, which plays no part in
+    the fit.
+    """
+    features = Features(corpus_documents(spark, data_dir))
+    folder = f"{output_folder(spark, out_dir, 'bisecting_predictions')}/model"
+    tree = bisect(features.tfidf_log10, draw.n_clusters, ITERATIONS, draw.seed)
+    models.write_tree_model(tree.centres(), features.frequencies, folder)
+
+    def labels(source: str, counts: DocumentVectors) -> DataFrame:
+        return predict_by_tree(spark, counts, folder).select(
+            F.lit(source).alias("source"), "doc_id", "path", "cluster_id", "sq_dist"
+        )
+
+    reviews = DocumentVectors.of(review_documents(read_table(spark, data_dir, "reviews")))
+    return labels("train", features.counts).union(labels("new", reviews))
+
+
+def predict_by_tree(spark: SparkSession, counts: DocumentVectors, model_folder: str) -> DataFrame:
+    """Label the term counts of any documents with a model that `bisecting_predictions` stored."""
+    centres, frequencies = models.read_tree_model(spark, model_folder)
+    return descend(tfidf(counts, frequencies, np.log10), centres)
+
+
 def _line_labels(assignments: DataFrame) -> DataFrame:
     return assignments.select(F.col("doc_id").alias("line_id"), "cluster_id", "sq_dist")

@@ -15,12 +15,15 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_KEY = "spark.checkpoint.dir"
+OUTPUT_FOLDER_KEY = "spark.themeloom.outputDir"
 BROADCAST_LIMIT_KEY = "spark.themeloom.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Iterations run the same plans again and again; the usual 100 entries do not hold them all.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 CONCURRENT_RUNS = 4
@@ -61,9 +64,15 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder below the shared one."""
+    return f"{shared_folder(spark).rstrip('/')}/themeloom/{purpose}-{uuid.uuid4().hex}"
+
+
 def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
-    """Where a job writes: `out_dir` if given, else a new folder below the shared one."""
-    folder = out_dir or f"{shared_folder(spark).rstrip('/')}/themeloom/{job}-{uuid.uuid4().hex}"
+    """Where a job writes: `out_dir`, else its own folder below the configured one, else scratch."""
+    root = spark.conf.get(OUTPUT_FOLDER_KEY, None)
+    folder = out_dir or (f"{root.rstrip('/')}/{job}" if root else scratch_folder(spark, job))
     log.info("%s writes to %s", job, folder)
     return str(folder).rstrip("/")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder of exactly this name."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
     """Write one UTF-8 file under exactly this name."""
     file_system, location = _locate(spark, path)
@@ -37,10 +44,12 @@ def claim(spark: SparkSession, path: str) -> None:
         file_system.createNewFile(mark)
 
 
-def write_numbered(frame: DataFrame, folder: str, kind: str, number: int) -> None:
+def write_numbered(
+    frame: DataFrame, folder: str, kind: str, number: int, options: Mapping | None = None
+) -> None:
     """Write `<folder>/<kind>=<number>`, which counts as complete only once all of it is there."""
     writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.mode("overwrite").parquet(numbered_path(folder, kind, number))
+    writer.options(**(options or {})).mode("overwrite").parquet(numbered_path(folder, kind, number))
 
 
 def numbered_path(folder: str, kind: str, number: int) -> str:
@@ -48,6 +57,11 @@ def numbered_path(folder: str, kind: str, number: int) -> str:
     return f"{folder}/{kind}={number}"
 
 
+def is_complete(spark: SparkSession, folder: str, kind: str, number: int) -> bool:
+    """Whether one numbered table is completely written. This lists no folder."""
+    return exists(spark, f"{numbered_path(folder, kind, number)}/{COMPLETION_MARK}")
+
+
 def complete_numbers(spark: SparkSession, folder: str, kind: str) -> list[int]:
     """The numbers of the completely written tables of one kind, ascending."""
     literal = re.sub(r"([\\{}\[\]*?])", r"\\\1", folder)

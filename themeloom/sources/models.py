@@ -9,6 +9,7 @@ from themeloom.sources.tables import SCHEMAS, read_table, write_table
 from themeloom.vectors.sums import VectorSums
 
 VOCABULARY_SCHEMA = "term string, n_docs bigint, df bigint, idf_ln double, idf_log10 double"
+TREE_SCHEMA = "path string, is_mean boolean, term string, weight double"
 
 
 def saved_centroids(spark: SparkSession, data_dir: str) -> VectorSums:
@@ -27,6 +28,27 @@ def write_centroids(means: DataFrame, path: str) -> DataFrame:
 def write_tfidf_model(centroids: VectorSums, frequencies: VectorSums, folder: str) -> None:
     """Store centres together with the vocabulary and IDF that they were fitted under."""
     write_centroids(centroids.means(), f"{folder}/centres")
+    _write_vocabulary(frequencies, folder)
+
+
+def read_tfidf_model(spark: SparkSession, folder: str) -> tuple[VectorSums, VectorSums]:
+    """The centroids and document frequencies that `write_tfidf_model` stored."""
+    centres = spark.read.schema(SCHEMAS["saved_centroids"]).parquet(f"{folder}/centres")
+    return VectorSums.from_weights(centres), _read_vocabulary(spark, folder)
+
+
+def write_tree_model(centres: DataFrame, frequencies: VectorSums, folder: str) -> None:
+    """Store all centres of a bisecting tree, with the vocabulary and IDF of its fit."""
+    write_table(centres, f"{folder}/tree")
+    _write_vocabulary(frequencies, folder)
+
+
+def read_tree_model(spark: SparkSession, folder: str) -> tuple[DataFrame, VectorSums]:
+    """The centres and document frequencies that `write_tree_model` stored."""
+    return spark.read.schema(TREE_SCHEMA).parquet(f"{folder}/tree"), _read_vocabulary(spark, folder)
+
+
+def _write_vocabulary(frequencies: VectorSums, folder: str) -> None:
     rarity = F.col("size") / F.col("total")
     vocabulary = frequencies.means().where(F.isnotnull("term")).select(
         "term",
@@ -38,9 +60,7 @@ def write_tfidf_model(centroids: VectorSums, frequencies: VectorSums, folder: st
     write_table(vocabulary, f"{folder}/vocabulary")
 
 
-def read_tfidf_model(spark: SparkSession, folder: str) -> tuple[VectorSums, VectorSums]:
-    """The centroids and document frequencies that `write_tfidf_model` stored."""
-    centres = spark.read.schema(SCHEMAS["saved_centroids"]).parquet(f"{folder}/centres")
+def _read_vocabulary(spark: SparkSession, folder: str) -> VectorSums:
     vocabulary = spark.read.schema(VOCABULARY_SCHEMA).parquet(f"{folder}/vocabulary")
     totals = vocabulary.select(
         F.lit(0).cast("long").alias("cluster_id"),
@@ -48,4 +68,4 @@ def read_tfidf_model(spark: SparkSession, folder: str) -> tuple[VectorSums, Vect
         "term",
         F.col("df").cast("double").alias("total"),
     )
-    return VectorSums.from_weights(centres), VectorSums.from_totals(totals)
+    return VectorSums.from_totals(totals)

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from themeloom.sources.files import claim
+from themeloom.operators.ranking import ROWS_PER_PARTITION
+from themeloom.sources.files import claim, exists
 
 SCHEMAS = {
     "reviews": (
         "review_id bigint, user_id bigint, business_id bigint, stars int, "
         "posted_at timestamp_ntz, text string, useful int, funny int, cool int"
     ),
+    "review_archive": "review_id bigint, posted_at timestamp_ntz, text string",
     "review_lines": "line_id bigint, line string",
     "review_dump": "line_no bigint, json_line string",
     "review_updates": (
@@ -26,6 +29,7 @@ SCHEMAS = {
 }
 
 TASKS_PER_SMALL_SPLIT = 8
+BYTE_ORDER_MARK = "\ufeff"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -42,6 +46,8 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """An input table as a stream of its files, oldest first; None takes all that are waiting."""
+    if not exists(spark, table_path(data_dir, name)):
+        raise FileNotFoundError(f"there is no table {table_path(data_dir, name)}")
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -57,9 +63,17 @@ def write_table(frame: DataFrame, path: str) -> DataFrame:
 
 
 def write_lines(lines: DataFrame, path: str) -> None:
-    """Store a frame of one text column as a folder of UTF-8 files without a header."""
+    """Store a frame of one text column as a folder of UTF-8 files without a header.
+
+    Readers drop a byte order mark at the start of a file. So a file whose first line begins with
+    that character gets a mark of its own in front.
+    """
     claim(lines.sparkSession, path)
-    lines.write.mode("overwrite").text(path)
+    line = lines[0]
+    opens_file = F.monotonically_increasing_id() % ROWS_PER_PARTITION == 0
+    mark = F.when(opens_file & line.startswith(BYTE_ORDER_MARK), BYTE_ORDER_MARK)
+    writer = lines.select(F.concat_ws("", mark, line)).write.option("maxRecordsPerFile", 0)
+    writer.mode("overwrite").text(path)
 
 
 def task_count(scan: DataFrame) -> int:
@@ -69,12 +83,16 @@ def task_count(scan: DataFrame) -> int:
     return max(splits, min(splits * TASKS_PER_SMALL_SPLIT, cores))
 
 
+def is_small(scan: DataFrame) -> bool:
+    """Whether a table has no more splits than there are cores."""
+    return scan.rdd.getNumPartitions() <= scan.sparkSession.sparkContext.defaultParallelism
+
+
 def spread(rows: DataFrame, *unique_key: str, scan: DataFrame | None = None) -> DataFrame:
     """Deal a small table out evenly, by a key if given; a large one stays as it is read.
 
     A small table often has fewer row groups than splits, and text is costly to process for its
     size. A stream is judged by a batch `scan` of the same files.
     """
-    tasks = task_count(rows if scan is None else scan)
-    is_small = tasks <= rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(tasks, *unique_key) if is_small else rows
+    scan = rows if scan is None else scan
+    return rows.repartition(task_count(scan), *unique_key) if is_small(scan) else rows

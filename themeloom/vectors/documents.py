@@ -15,19 +15,21 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
-from functools import cached_property, partial
+from functools import cached_property, partial, reduce
 from itertools import starmap
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from themeloom.operators.joins import lookup
-from themeloom.runtime import broadcast_limit, cached, materialize
+from themeloom.operators.joins import fits_broadcast, lookup
+from themeloom.runtime import broadcast_limit, cached, materialize, scratch_folder
 from themeloom.vectors import packing
 from themeloom.vectors.block import Block
+from themeloom.vectors.hashing import scrambled
 from themeloom.vectors.points import Points
 from themeloom.vectors.sums import (
     FIGURES,
@@ -85,9 +87,13 @@ class DocumentVectors:
         schema: T.StructType,
         beside: VectorSums | None = None,
         quota: float = math.inf,
+        lifetime: ExitStack | None = None,
     ) -> DataFrame:
-        """The rows that `kernel` yields for all blocks; for `quota`, see `map_batches`."""
-        frame, arguments = self._paired_with(beside)
+        """The rows that `kernel` yields for all blocks; for `quota`, see `map_batches`.
+
+        The sums that are broadcast for them are released when a given `lifetime` ends.
+        """
+        frame, arguments = self._paired_with(beside, lifetime)
 
         def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[Mapping]:
             for block_and_sums in arguments(batches):
@@ -105,7 +111,8 @@ class DocumentVectors:
         if not self._worth_collecting or isinstance(beside, SpreadSums):
             return None
         quota = broadcast_limit(self.spark) / self._n_tasks
-        table = self.rows(kernel, schema, beside, quota).toArrow()
+        with ExitStack() as lifetime:
+            table = self.rows(kernel, schema, beside, quota, lifetime).toArrow()
         self._worth_collecting = table["corpus"].null_count == 0
         return table if self._worth_collecting else None
 
@@ -114,7 +121,22 @@ class DocumentVectors:
         few = self.collect_if_small(kernel, PARTIAL_SCHEMA, beside)
         if few is not None:
             return LocalSums(self.spark, few)
-        return VectorSums.from_partials(self.rows(kernel, PARTIAL_SCHEMA, beside))
+        with ExitStack() as lifetime:
+            partials = self.rows(kernel, PARTIAL_SCHEMA, beside, lifetime=lifetime)
+            return VectorSums.from_partials(partials)
+
+    def fingerprint(self) -> str:
+        """A digest of all ids, terms and values, however the documents are spread over blocks."""
+
+        def kernel(block: Block) -> Iterator[dict]:
+            docs = scrambled(~block.head("doc_id"))
+            terms = pd.util.hash_array(block.terms.to_numpy(zero_copy_only=False), categorize=False)
+            places = scrambled(block.per_cell(docs) + terms[block.columns])
+            marks = np.concatenate([docs, scrambled(places + block.values().view(np.uint64))])
+            yield {"mark": [np.bitwise_xor.reduce(marks.view(np.int64))]}
+
+        marks = self.rows(kernel, T.StructType().add("mark", T.LongType()))
+        return marks.agg(F.hex(F.zeroifnull(F.bit_xor("mark")))).collect()[0][0]
 
     def with_columns(
         self,
@@ -161,7 +183,24 @@ class DocumentVectors:
     def store(self) -> StoredVectors:
         """Compute the blocks once into the shared folder, for the passes that follow."""
         blocks = self._stored_blocks()
-        return StoredVectors(blocks, self.head_schema, max(blocks.rdd.getNumPartitions(), 1))
+        return StoredVectors(blocks, self.head_schema, _task_count(blocks))
+
+    def store_parts(self, parts: Sequence[Callable[[Block], Block]]) -> list[StoredVectors]:
+        """Store several selections of the documents in one pass, each in files of its own."""
+
+        def kernel(block: Block) -> Iterator[dict]:
+            for number, select in enumerate(parts):
+                yield from ({**row, "part": [number]} for row in packing.encode(select(block)))
+
+        schema = packing.block_schema(self.head_schema).add("part", T.IntegerType())
+        blocks = self.rows(kernel, schema).withColumn("block_id", F.monotonically_increasing_id())
+        folder = scratch_folder(self.spark, "parts")
+        # Blocks are large rows, so the writer must look at its size after each one.
+        writer = blocks.write.option("parquet.page.size.row.check.min", 1)
+        writer.partitionBy("part").parquet(folder)
+        stored = self.spark.read.schema(blocks.schema).parquet(folder)
+        each = [stored.where(F.col("part") == number).drop("part") for number in range(len(parts))]
+        return [StoredVectors(own, self.head_schema, _task_count(own)) for own in each]
 
     def dense(self, terms: Sequence[str]) -> Points:
         """The vectors reduced to a short list of terms, one coordinate for each."""
@@ -172,28 +211,39 @@ class DocumentVectors:
             for block in packing.decode(batches):
                 yield block.head("doc_id"), block.over(axes).dense()
 
-        return Points(reduced, read, len(axes))
+        return Points(reduced, F.col("heads.doc_id"), read, len(axes))
 
     def _stored_blocks(self) -> DataFrame:
         blocks = self.rows(packing.encode, packing.block_schema(self.head_schema))
         return materialize(blocks.withColumn("block_id", F.monotonically_increasing_id()))
 
-    def _paired_with(self, sums: VectorSums | None) -> tuple[DataFrame, Callable]:
+    def _paired_with(
+        self, sums: VectorSums | None, lifetime: ExitStack | None = None
+    ) -> tuple[DataFrame, Callable]:
         """A frame, and how to read a kernel's arguments from its batches."""
         read = self._read
         if sums is None:
             return self._frame, lambda batches: zip(read(batches))
         if isinstance(sums, LocalSums):
-            whole = _broadcast(sums)
+            whole = _broadcast(self.spark, sums.block, lifetime)
             return self._frame, lambda batches: ((block, whole(block)) for block in read(batches))
         heavy, light = sums.heavy_and_light
-        joined = self.store().joined_with(sums.head_rows, light)
-        return joined, partial(packing.decode_with_sums, further_cells=_broadcast(heavy))
+        joined = self.store().joined_with(light, sums.head_rows if sums.few_heads is None else None)
+        further_cells = _broadcast(self.spark, heavy, lifetime)
+        return joined, partial(packing.decode_with_sums, further_cells=further_cells)
 
 
-def _broadcast(sums: LocalSums) -> Callable[[Block], Block]:
+def _task_count(blocks: DataFrame) -> int:
+    return max(blocks.rdd.getNumPartitions(), 1)
+
+
+def _broadcast(
+    spark: SparkSession, sums: Block, lifetime: ExitStack | None
+) -> Callable[[Block], Block]:
     """Send sums to the executors, where the result picks out those for a block of documents."""
-    shared = sums.spark.sparkContext.broadcast(vars(sums.block))
+    shared = spark.sparkContext.broadcast(vars(sums))
+    if lifetime is not None:
+        lifetime.callback(shared.destroy)
 
     def beside(block: Block) -> Block:
         return Block(**shared.value).where("corpus", [block.corpus]).trimmed().over(block.terms)
@@ -226,6 +276,34 @@ class StoredVectors(DocumentVectors):
         blocks = self._frame.where(F.col("corpus").isin(list(corpora)))
         return StoredVectors(blocks, self.head_schema, self._n_tasks)
 
+    @staticmethod
+    def together(parts: Sequence[StoredVectors]) -> StoredVectors:
+        """The documents of all parts, read where they lie."""
+        frames = [
+            part._frame.withColumn("block_id", F.col("block_id") * len(parts) + place)
+            for place, part in enumerate(parts)
+        ]
+        n_tasks = sum(part._n_tasks for part in parts)
+        return StoredVectors(reduce(DataFrame.union, frames), parts[0].head_schema, n_tasks)
+
+    def picked(self, choices: DataFrame) -> DocumentVectors:
+        """A document for each row of `choices` (corpus, doc_id, ...), carrying that row's columns.
+
+        Blocks without a chosen document are not unpacked.
+        """
+        choices = materialize(choices)
+        strategy = "broadcast" if fits_broadcast(choices) else "merge"
+        listed = self._frame.select(
+            "block_id", "corpus", F.posexplode("heads.doc_id").alias("row", "doc_id")
+        )
+        per_block = (
+            listed.join(choices.hint(strategy), ["corpus", "doc_id"])
+            .groupBy("block_id")
+            .agg(F.collect_list(F.struct("row", *choices.columns)).alias("choices"))
+        )
+        holders = self._frame.join(per_block.hint(strategy), "block_id")
+        return DocumentVectors(holders, packing.decode_chosen, choices.schema, self._n_tasks)
+
     @contextmanager
     def cached(self) -> Iterator[StoredVectors]:
         """The same vectors, kept on the executors for the length of a `with` block."""
@@ -250,8 +328,8 @@ class StoredVectors(DocumentVectors):
                 self._caches.enter_context(cached(frame))
         return by_id, by_term
 
-    def joined_with(self, head_rows: DataFrame, cells: DataFrame) -> DataFrame:
-        """Each block beside the heads of its corpus's `SpreadSums` and the cells of its terms."""
+    def joined_with(self, cells: DataFrame, head_rows: DataFrame | None) -> DataFrame:
+        """Each block beside the cells of its terms and, if given, the heads of its corpus."""
         by_id, by_term = self._join_layout
         per_term = cells.groupBy("corpus", "term").agg(
             F.collect_list(F.struct("run", "cluster_id", "total")).alias("totals")
@@ -262,9 +340,11 @@ class StoredVectors(DocumentVectors):
             .groupBy("block_id")
             .agg(F.collect_list(F.struct("column", "totals")).alias("sum_cells"))
         )
+        with_cells = by_id.join(per_block.hint("merge"), "block_id", "left")
+        if head_rows is None:
+            return with_cells
         per_corpus = head_rows.groupBy("corpus").agg(
             F.sort_array(F.collect_list(F.struct(*KEYS, *FIGURES, "sq_total"))).alias("sum_heads")
         )
         heads = lookup(by_id.select("block_id", "corpus"), per_corpus, ["corpus"]).drop("corpus")
-        with_heads = by_id.join(heads.hint("merge"), "block_id")
-        return with_heads.join(per_block.hint("merge"), "block_id", "left")
+        return with_cells.join(heads.hint("merge"), "block_id")

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from themeloom.functions.distances import TIE
@@ -21,12 +25,50 @@ def mean_products(centroids: VectorSums) -> np.ndarray:
     return products / np.outer(sizes, sizes)
 
 
+def sq_distances_from(centroids: VectorSums) -> Callable[[np.ndarray], np.ndarray]:
+    """A function from a few places in `heads()` to their squared distances to all centroids."""
+    heads = centroids.heads()
+    sizes = heads["size"].to_numpy(np.float64)
+    sq_norms = heads["sq_total"].to_numpy() / (sizes * sizes)
+    cells = None if isinstance(centroids, LocalSums) else _cells_by_slot(centroids)
+
+    def sq_distances(places: np.ndarray) -> np.ndarray:
+        if cells is None:
+            products = centroids.block.dots(centroids.block.take(places))
+        else:
+            products = _joined_on_terms(cells, places, len(heads))
+        products /= np.outer(sizes[places], sizes)
+        distances = np.add.outer(sq_norms[places], sq_norms) - 2 * products
+        distances[np.arange(len(places)), places] = 0.0
+        return np.where(distances < TIE, 0.0, distances)
+
+    return sq_distances
+
+
+def _cells_by_slot(centroids: SpreadSums) -> DataFrame:
+    """(slot, term, total), the slot being a sum's place in `heads()`."""
+    heads = centroids.heads()[KEYS].reset_index(names="slot")
+    slots = centroids.spark.createDataFrame(pa.Table.from_pandas(heads), f"slot int, {KEY_SCHEMA}")
+    return centroids.cells.join(sized(slots), KEYS).select("slot", "term", "total")
+
+
+def _joined_on_terms(cells: DataFrame, places: np.ndarray, n_slots: int) -> np.ndarray:
+    """The dot products of the sums in a few slots with all sums."""
+    asked, rows = np.unique(places, return_inverse=True)
+    few = cells.where(F.col("slot").isin(asked.tolist())).toDF("asked", "term", "factor")
+    product = F.sum(F.col("total") * F.col("factor"))
+    found = cells.join(few.hint("merge"), "term").groupBy("asked", "slot").agg(product).toArrow()
+    left, right, values = (column.to_numpy() for column in found.columns)
+    products = np.zeros((len(asked), n_slots))
+    products[np.searchsorted(asked, left), right] = values
+    return products[rows]
+
+
 def _summed_over_terms(centroids: SpreadSums) -> np.ndarray:
     """Treat each term as a vector with one number per centroid, and add the outer products."""
-    heads = centroids.heads()[KEYS].reset_index(names="slot")
-    slots = centroids.spark.createDataFrame(heads, f"slot int, {KEY_SCHEMA}")
+    heads = centroids.heads()
     per_term = (
-        centroids.cells.join(sized(slots), KEYS)
+        _cells_by_slot(centroids)
         .groupBy("term")
         .agg(F.map_from_entries(F.collect_list(F.struct("slot", "total"))).alias("totals"))
     )

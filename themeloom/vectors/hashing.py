@@ -30,8 +30,3 @@ def uniform(ids: np.ndarray, *salt: object) -> np.ndarray:
     """One number strictly between 0 and 1 per id; every `salt` gives independent numbers."""
     key = np.frombuffer(digest(*salt), "<u8")[0]
     return ((scrambled(scrambled(ids) ^ key) >> np.uint64(12)) + 0.5) / 2.0**52
-
-
-def draw_order(ids: np.ndarray, seed: int) -> np.ndarray:
-    """Numbers that sort the ids like the MD5 hex digests of '<seed>:<id>'."""
-    return np.array([float(int.from_bytes(digest(seed, id_), "big")) for id_ in ids.tolist()])

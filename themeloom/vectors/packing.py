@@ -6,6 +6,7 @@ import gc
 import io
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -114,6 +115,15 @@ def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
     return (_stored_block(batch, row) for batch in batches for row in range(len(batch)))
 
 
+def decode_chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+    """Of each stored block, the rows that its `choices` name, with those as their heads."""
+    for batch in batches:
+        for row in range(len(batch)):
+            choices = pa.RecordBatch.from_struct_array(_items(batch, "choices", row))
+            chosen = _stored_block(batch, row).take(choices["row"].to_numpy())
+            yield replace(chosen, heads=choices.drop_columns("row"))
+
+
 def decode_with_sums(
     batches: Iterator[pa.RecordBatch], further_cells: Callable[[Block], Block]
 ) -> Iterator[tuple[Block, Block]]:
@@ -137,7 +147,9 @@ def _stored_block(batch: pa.RecordBatch, row: int) -> Block:
 
 
 def _joined_sums(batch: pa.RecordBatch, row: int, further: Block) -> Block:
-    heads = pa.RecordBatch.from_struct_array(_items(batch, "sum_heads", row))
+    heads = further.heads
+    if "sum_heads" in batch.column_names:
+        heads = pa.RecordBatch.from_struct_array(_items(batch, "sum_heads", row))
     head_runs, head_ids = heads["run"].to_numpy(), heads["cluster_id"].to_numpy()
     known_ids, id_ranks = np.unique(head_ids, return_inverse=True)
 

@@ -8,12 +8,12 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from themeloom.operators.ranking import drawn_ids
 from themeloom.runtime import broadcast_limit, cached, materialize
-from themeloom.vectors.hashing import draw_order
 from themeloom.vectors.packing import list_column, map_batches
 
 PointReader = Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[np.ndarray, np.ndarray]]]
@@ -23,8 +23,10 @@ NUMBERS = T.ArrayType(T.DoubleType())
 class Points:
     """Vectors of one `width`, which a task sees as pairs of ids and a matrix with a row per id."""
 
-    def __init__(self, stored: DataFrame, read: PointReader, width: int):
+    def __init__(self, stored: DataFrame, ids: Column, read: PointReader, width: int):
+        """`ids` lists the points that one row of `stored` holds."""
         self._frame = stored
+        self._ids = ids
         self._read = read
         self.width = width
 
@@ -37,7 +39,8 @@ class Points:
                 numbers = batch["features"].flatten().to_numpy()
                 yield batch["doc_id"].to_numpy(), numbers.reshape(len(batch), width)
 
-        return Points(materialize(rows.select("doc_id", "features")), read, width)
+        stored = materialize(rows.select("doc_id", "features"))
+        return Points(stored, F.array("doc_id"), read, width)
 
     @contextmanager
     def cached(self) -> Iterator[Points]:
@@ -81,15 +84,16 @@ class Points:
         )
 
     def draw(self, count: int, seed: int) -> np.ndarray:
-        """The `count` points with the smallest MD5 of '<seed>:<id>', in that order."""
-        read = self._read
+        """The points of the `drawn_ids`, in that order. Only these few leave the executors."""
+        all_ids = self._frame.select(F.explode(self._ids).alias("doc_id"))
+        read, drawn = self._read, drawn_ids(all_ids, "doc_id", count, seed)
 
-        def nominate(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             for ids, matrix in read(batches):
-                order = draw_order(ids, seed)
-                rows = np.argsort(order)[:count]
-                yield {"order": order[rows], "point": list_column(matrix[rows].ravel(), len(rows))}
+                rows = np.flatnonzero(np.isin(ids, drawn))
+                yield {"doc_id": ids[rows], "point": list_column(matrix[rows].ravel(), len(rows))}
 
-        schema = T.StructType().add("order", T.DoubleType()).add("point", NUMBERS)
-        drawn = map_batches(self._frame, nominate, schema).orderBy("order").limit(count).collect()
-        return np.array([row.point for row in drawn]).reshape(len(drawn), self.width)
+        holders = self._frame.where(F.exists(self._ids, lambda id_: id_.isin(drawn)))
+        schema = T.StructType().add("doc_id", T.LongType()).add("point", NUMBERS)
+        points = dict(map_batches(holders, fetch, schema).collect())
+        return np.array([points[id_] for id_ in drawn]).reshape(len(drawn), self.width)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from themeloom.operators.ranking import leaders
 from themeloom.vectors.block import Block
 from themeloom.vectors.documents import DocumentVectors
 from themeloom.vectors.features import Features, tfidf
@@ -22,7 +23,8 @@ MAX_BANDS = 16
 def widespread_tfidf(features: Features, n_terms: int) -> tuple[list[str], Points]:
     """The terms held by most documents (ties: code point order), and base-10 TF-IDF on them."""
     held = features.frequencies.means().where(F.isnotnull("term"))
-    terms = [row.term for row in held.orderBy(F.desc("total"), "term").limit(n_terms).collect()]
+    widest = leaders(held, [], [F.desc("total"), "term"], n_terms, "place")
+    terms = [term for _, term in sorted(widest.select("place", "term").collect())]
     return terms, tfidf(features.counts, features.frequencies, np.log10).dense(terms)
 
 

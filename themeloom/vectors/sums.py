@@ -21,7 +21,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,6 +40,7 @@ FIGURES = ["size", "error", "checksum"]
 CHECKSUM_BITS = 22
 # How finely cells are graded by weight when only the heaviest can be broadcast.
 GRADES_PER_DOUBLING = 4
+PROFILE_ROW_BYTES = 100
 
 PARTIAL_SCHEMA = T.StructType(
     [
@@ -155,14 +156,15 @@ class VectorSums(ABC):
 
     @staticmethod
     def _from_cells(cells: DataFrame) -> VectorSums:
-        if not fits_broadcast(cells):
-            return SpreadSums(cells)
+        spread = SpreadSums(cells)
+        if spread.bytes_by_grade.sum() > broadcast_limit(cells.sparkSession):
+            return spread
         # Among cells a sum's figures are stated whole, once or on every row, so they are not added.
         return LocalSums(cells.sparkSession, as_partials(cells).toArrow(), figures_by="max")
 
     @abstractmethod
     def heads(self) -> pd.DataFrame:
-        """The keys and figures of all sums, in key order; for models of a chosen size."""
+        """The keys, figures and `sq_total` of all sums in key order; for models of chosen size."""
 
     @abstractmethod
     def partials(self) -> DataFrame:
@@ -197,7 +199,7 @@ class LocalSums(VectorSums):
         return _as_table(self.block)
 
     def heads(self) -> pd.DataFrame:
-        return self.block.heads.select(KEYS + FIGURES).to_pandas()
+        return self.block.heads.to_pandas()
 
     def partials(self) -> DataFrame:
         return self.spark.createDataFrame(self.table(), PARTIAL_SCHEMA)
@@ -213,43 +215,74 @@ class LocalSums(VectorSums):
 
 
 class SpreadSums(VectorSums):
-    """Sums beyond the broadcast limit, held as tables in the shared folder.
+    """Sums beyond the broadcast limit, held as a table in the shared folder.
+
+    One aggregation profiles the cells by sum and by grade of weight. Unless the sums are so many
+    that even this profile exceeds the limit, it yields their size, heads and membership at once.
 
     Attributes:
         cells: (corpus, run, cluster_id, term, total).
-        head_rows: the keys, the figures and `sq_total`, the squared length of each sum.
+        bytes_by_grade: the size of the table, for each grade of weight.
+        few_heads: the `heads()`, if they are few enough to be broadcast; else None.
     """
 
     def __init__(self, cells: DataFrame):
         self.spark = cells.sparkSession
         self.cells = cells.where(F.isnotnull("term")).select(*KEYS, "term", "total")
-        self.head_rows = materialize(
-            cells.groupBy(*KEYS).agg(
-                *[F.max(name).alias(name) for name in FIGURES],
-                F.sum(F.col("total") * F.col("total")).alias("sq_total"),
-            )
+        self._profile = cells.groupBy(*KEYS, _grade().alias("grade")).agg(
+            *[F.max(name).alias(name) for name in FIGURES],
+            F.sum(F.col("total") * F.col("total")).alias("sq_total"),
+            F.sum(row_bytes(cells)).alias("n_bytes"),
         )
-        fingerprint = F.bit_xor(F.xxhash64(*KEYS, "size", "checksum"))
-        self.membership = self.head_rows.agg(fingerprint).collect()[0][0]
+        most_rows = min(broadcast_limit(self.spark) // PROFILE_ROW_BYTES, 2**30)
+        profile = self._profile.limit(most_rows + 1).toArrow().to_pandas()
+        self.few_heads = None
+        if len(profile) <= most_rows:
+            combined = {**dict.fromkeys(FIGURES, "max"), "sq_total": "sum"}
+            heads = profile.groupby(KEYS, as_index=False).agg(combined)
+            self.few_heads = heads.astype({"size": np.int64, "checksum": np.int64})
+        else:
+            by_grade = self._profile.groupBy("grade").agg(F.sum("n_bytes").alias("n_bytes"))
+            profile = by_grade.toArrow().to_pandas()
+        self.bytes_by_grade = profile.groupby("grade", dropna=False)["n_bytes"].sum()
+
+    @cached_property
+    def head_rows(self) -> DataFrame:
+        """The keys, the figures and `sq_total`, the squared length of each sum."""
+        figures = [F.max(name).alias(name) for name in FIGURES]
+        sq_total = F.sum("sq_total").alias("sq_total")
+        return materialize(self._profile.groupBy(*KEYS).agg(*figures, sq_total))
+
+    @cached_property
+    def membership(self) -> object:
+        telling = [*KEYS, "size", "checksum"]
+        if self.few_heads is not None:
+            return self.few_heads[telling].to_dict("list")
+        return self.head_rows.agg(F.bit_xor(F.xxhash64(*telling))).collect()[0][0]
 
     @cached_property
-    def heavy_and_light(self) -> tuple[LocalSums, DataFrame]:
-        """The heaviest cells, as many as fit the broadcast limit, and the table of the others."""
-        grade = F.floor(F.log2("total") * GRADES_PER_DOUBLING)
-        by_grade = self.cells.groupBy(grade).agg(F.sum(row_bytes(self.cells))).dropna().collect()
-        room, lowest_heavy = broadcast_limit(self.spark), math.inf
-        for next_grade, size in sorted(by_grade, reverse=True):
-            room -= size
-            if room >= 0:
-                lowest_heavy = next_grade
-        is_heavy = F.coalesce(grade >= lowest_heavy, F.lit(False))
+    def heavy_and_light(self) -> tuple[Block, DataFrame]:
+        """The heaviest cells, as many as fit the broadcast limit, and the table of the others.
+
+        If there are `few_heads`, they are the heads of the heavy cells' block.
+        """
+        from_top = self.bytes_by_grade.sort_index(ascending=False).cumsum()
+        fitting = from_top.index[from_top <= broadcast_limit(self.spark)].dropna()
+        is_heavy = F.coalesce(_grade() >= float(min(fitting, default=math.inf)), F.lit(False))
         no_figures = {name: F.lit(0).cast(PARTIAL_SCHEMA[name].dataType) for name in FIGURES}
-        heavy = as_partials(self.cells.where(is_heavy).withColumns(no_figures))
-        return LocalSums(self.spark, heavy.toArrow()), self.cells.where(~is_heavy)
+        partials = as_partials(self.cells.where(is_heavy).withColumns(no_figures)).toArrow()
+        if self.few_heads is None:
+            return _added_by_key(partials, "sum"), self.cells.where(~is_heavy)
+        heads = pa.RecordBatch.from_pandas(self.few_heads, preserve_index=False)
+        names = pd.MultiIndex.from_frame(partials.select(KEYS).to_pandas())
+        rows = pd.MultiIndex.from_frame(self.few_heads[KEYS]).get_indexer(names)
+        terms, totals = (partials[name].combine_chunks() for name in ("terms", "totals"))
+        return Block.from_lists(heads, terms, totals, rows), self.cells.where(~is_heavy)
 
     def heads(self) -> pd.DataFrame:
-        heads = self.head_rows.select(*KEYS, *FIGURES).toArrow().to_pandas()
-        return heads.sort_values(KEYS, ignore_index=True)
+        if self.few_heads is not None:
+            return self.few_heads.copy()
+        return self.head_rows.toArrow().to_pandas().sort_values(KEYS, ignore_index=True)
 
     def partials(self) -> DataFrame:
         return as_partials(self.head_rows.unionByName(self.cells, allowMissingColumns=True))
@@ -268,6 +301,10 @@ class SpreadSums(VectorSums):
         return VectorSums.from_partials(kept.withColumns(new_names))
 
 
+def _grade() -> Column:
+    return F.floor(F.log2("total") * GRADES_PER_DOUBLING)
+
+
 def _added_by_key(partials: pa.Table, figures_by: str) -> Block:
     """One row per key, in key order, with the vectors added and the figures aggregated."""
     by_key = [(key, "ascending") for key in KEYS]
