@@ -58,7 +58,7 @@ def test_a_refresh_that_broke_off_is_completed(odd, reviews, batches, tmp_path,
 
 
 def test_a_versioned_table_counts_each_version_once(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(versioned, "DELTAS_PER_SNAPSHOT", 2)
+    monkeypatch.setattr(versioned, "MERGE_FACTOR", 2)
     table = VersionedTable(spark, str(tmp_path), "key string, n bigint", summed_by("key"))
     # A made-up version that broke off before it was marked complete.
     (tmp_path / "delta=9").mkdir()

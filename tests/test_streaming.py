@@ -67,7 +67,7 @@ STREAMS = {
 every_stream = pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
 
 
-def arriving(source, folder, job, n_files):
+def arriving(source, folder, job, n_files, shuffled=False):
     """Copy the tables, and yield them each time one more file of the job's input has arrived."""
     name = STREAMS[job][0]
     (folder / f"{name}.parquet").mkdir(parents=True)
@@ -75,7 +75,7 @@ def arriving(source, folder, job, n_files):
         pq.write_table(source.table(other), folder / f"{other}.parquet")
     table = source.table(name)
     order = np.random.default_rng(5).permutation(len(table))
-    if job is learning.stream_kmeans:
+    if job is learning.stream_kmeans and not shuffled:
         order = np.argsort(table["received_at"].to_numpy())
     for number, rows in enumerate(np.array_split(order, n_files)):
         hidden = folder / f"{name}.parquet" / "_arriving"
@@ -100,7 +100,7 @@ def test_the_result_is_current_after_every_arrival(spark, odd, tmp_path, job):
 @pytest.mark.exhaustive
 @every_stream
 def test_one_run_may_take_many_batches(spark, odd, tmp_path, monkeypatch, job):
-    monkeypatch.setattr(versioned, "DELTAS_PER_SNAPSHOT", 2)
+    monkeypatch.setattr(versioned, "MERGE_FACTOR", 2)
     *_, everything = arriving(odd, tmp_path / "in", job, n_files=5)
     result = job(spark, everything.dir, f"{tmp_path}/out", Pace(files_per_batch=1))
     assert (tmp_path / "out" / "progress" / "commits" / "4").exists()
@@ -157,3 +157,15 @@ def test_unusable_export_lines_are_quarantined(spark, odd, tmp_path):
         if (status := brute_force.export_record(row["json_line"])[0]) != "ok"
     ]
     assert_rows(spark.read.parquet(f"{tmp_path}/quarantine").drop("delta"), expected)
+
+
+def test_learning_refuses_rows_of_a_closed_month(spark, odd, tmp_path):
+    job = learning.stream_kmeans
+    *_, overlapping = arriving(odd, tmp_path / "in", job, n_files=2, shuffled=True)
+    with pytest.raises(StreamingQueryException, match="came after those of"):
+        job(spark, overlapping.dir, f"{tmp_path}/out", Pace(files_per_batch=1))
+
+
+def test_a_missing_input_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="review_dump"):
+        corpus.stream_prepare_corpus(spark, str(tmp_path))

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from themeloom.operators.joins import rows_with_ids
 from themeloom.runtime import materialize
 
 # Versions of a review are ordered by these columns. Both are null for the original review, which
@@ -37,10 +38,13 @@ def newest_texts(changes: DataFrame) -> DataFrame:
     return newest_versions(changes.select("review_id", *VERSION, text))
 
 
-def superseding(changes: DataFrame, stored_versions: DataFrame) -> DataFrame:
-    """The `newest_texts` that are newer than what is stored, with the stored row as `previous`."""
+def superseding(changes: DataFrame, stored_for: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The `newest_texts` that are newer than what is stored, with the stored row as `previous`.
+
+    `stored_for` fetches the stored versions of the reviews in a frame.
+    """
     newest = materialize(newest_texts(changes))
-    stored = newest_versions(rows_with_ids(stored_versions, newest, "review_id"))
+    stored = newest_versions(stored_for(newest))
     previous = stored.select("review_id", F.struct("*").alias("previous"))
     previous_version = F.struct(*[f"previous.{name}" for name in VERSION])
     return newest.join(previous, "review_id", "left").where(F.struct(*VERSION) > previous_version)

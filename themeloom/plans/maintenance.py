@@ -104,6 +104,7 @@ class StoredFrequencies:
             f"{folder}/journal",
             f"{VERSION_SCHEMA}, held array<string>, held_before array<string>",
             newest_versions,
+            key="review_id",
         )
         self._frequencies = VersionedTable(
             spark,
@@ -119,9 +120,10 @@ class StoredFrequencies:
 
     def refresh(self, changes: DataFrame) -> None:
         """Apply the changes that are newer than any applied before; only their reviews are read."""
-        effective = materialize(superseding(changes, self._journal.unfolded()))
+        effective = materialize(superseding(changes, self._journal.matching))
         first_changes = effective.where(F.isnull("previous"))
-        originals = distinct_reviews(rows_with_ids(self._reviews, first_changes, "review_id"))
+        touched = rows_with_ids(self._reviews, first_changes, "review_id")
+        originals = touched.select("review_id", "text").dropDuplicates(["review_id"])
         entries = effective.join(
             originals.select("review_id", _held_terms().alias("held_at_first")), "review_id", "left"
         ).select(

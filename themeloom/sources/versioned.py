@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from themeloom.sources.files import complete_numbers, numbered_path, write_numbered
+from themeloom.operators.joins import sized
+from themeloom.sources.files import complete_numbers, is_complete, numbered_path, write_numbered
 
-DELTAS_PER_SNAPSHOT = 16
+MERGE_FACTOR = 16
+N_BUCKETS = 1 << 16
+# With more of the buckets wanted than this, it is cheaper to read all than to list them.
+MOST_LISTED_BUCKETS = N_BUCKETS // 4
+SMALL_ROW_GROUPS = {"parquet.block.size": 4 << 20}
 
 Fold = Callable[[DataFrame], DataFrame]
 
@@ -35,75 +39,137 @@ class VersionedTable:
     """Folders `delta=<n>` with the rows that version n adds, and `snapshot=<n>` with all rows.
 
     `fold` turns the rows of several versions into the current ones, for instance by adding counts
-    or by keeping each key's newest row; without it, no snapshots are made. A half-written
-    version is invisible and writing a complete one again does nothing, which is what makes
-    replayed batches harmless. Rows are cut and cast to `schema`. No complete version is deleted.
+    or by keeping each key's newest row. With it, every 16th version also folds the last 16 deltas
+    into `merged=<n>`, every 256th the last 256, and so on. So readers open few folders, and a row
+    is rewritten once each time the history grows sixteenfold.
+
+    A half-written version is invisible and writing a complete one again does nothing, which is
+    what makes replayed batches harmless. Rows are cut and cast to `schema`. No complete version is
+    deleted. With a `key`, rows are stored by its hash bucket, for `matching` to skip the others.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, fold: Fold | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        fold: Fold | None = None,
+        key: str | None = None,
+    ):
         self._spark = spark
         self._folder = folder
         self._schema = StructType.fromDDL(schema)
         self._fold = fold
+        self._key = key
 
     def versions(self) -> list[int]:
-        """The complete versions, ascending."""
+        """The complete versions, ascending. This lists the whole folder."""
         return sorted({*self._numbers("delta"), *self._numbers("snapshot")})
 
+    def has(self, version: int, kind: str = "delta") -> bool:
+        """Whether one version is completely written."""
+        return is_complete(self._spark, self._folder, kind, version)
+
     def delta(self, version: int) -> DataFrame:
         """The rows that one version appended."""
-        return self._scan([numbered_path(self._folder, "delta", version)])
+        return self._scan([("delta", version)])
+
+    def unfolded(self, before: int | None = None) -> DataFrame:
+        """The rows of the newest snapshot and of the versions after it, as they are stored."""
+        return self._scan(self._live(before))
+
+    def matching(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """The `unfolded` rows whose key occurs in the stored frame `wanted`.
 
-    def unfolded(self, before: float = math.inf) -> DataFrame:
-        """The rows of the newest snapshot and of the deltas after it, as they are stored."""
-        snapshots, deltas = self._live_paths(before)
-        return self._scan(snapshots + deltas)
+        The wanted buckets reach the scan, which skips every row group that holds none of them.
+        """
+        keys = wanted.select(self._key)
+        buckets = [bucket for (bucket,) in keys.select(self._bucket()).distinct().collect()]
+        listed = buckets if len(buckets) <= MOST_LISTED_BUCKETS else None
+        return self._scan(self._live(before), listed).join(sized(keys), self._key, "left_semi")
 
     def read(self) -> DataFrame:
         """The current rows."""
-        snapshots, deltas = self._live_paths(math.inf)
-        rows = self._scan(snapshots + deltas)
-        return self._fold(rows) if deltas and self._fold else rows
+        live = self._live(None)
+        is_folded = all(kind == "snapshot" for kind, _ in live)
+        return self._scan(live) if is_folded or not self._fold else self._fold(self._scan(live))
 
     def append(self, version: int, rows: DataFrame) -> DataFrame:
         """Add rows at a cost that does not grow with the table, and return them as stored."""
-        if version not in self._numbers("delta"):
-            write_numbered(self._conformed(rows), self._folder, "delta", version)
-            if self._fold and len(self._live_paths(math.inf)[1]) >= DELTAS_PER_SNAPSHOT:
-                self.compact()
+        if not self.has(version):
+            self._write(rows, "delta", version)
+        if self._fold and _span(version) > 1 and not self.has(version, "merged"):
+            recent = [
+                (kind, number)
+                for kind, number in self._live(version + 1)
+                if kind != "snapshot" and number > version - _span(version)
+            ]
+            self._write(self._fold(self._scan(recent)), "merged", version)
         return self.delta(version)
 
     def publish(self, version: int, rows: DataFrame) -> None:
         """Add rows by writing a whole new snapshot; for small tables that others read directly."""
-        if version not in self._numbers("snapshot"):
+        if not self.has(version, "snapshot"):
             merged = self._fold(self.unfolded(before=version).unionByName(self._conformed(rows)))
-            write_numbered(merged, self._folder, "snapshot", version)
+            self._write(merged, "snapshot", version)
 
     def initialize(self, rows: DataFrame) -> None:
         """Make the rows version 0, unless the table already has a version."""
         if not self.versions():
-            write_numbered(self._conformed(rows), self._folder, "snapshot", 0)
+            self._write(rows, "snapshot", 0)
 
     def compact(self) -> None:
-        """Fold the pending deltas into a snapshot of the newest version."""
-        if self._live_paths(math.inf)[1]:
-            write_numbered(self.read(), self._folder, "snapshot", self.versions()[-1])
+        """Fold everything into a snapshot of the newest version."""
+        for newest in self.versions()[-1:]:
+            if not self.has(newest, "snapshot"):
+                self._write(self.read(), "snapshot", newest)
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return rows.select(*[F.col(field.name).cast(field.dataType) for field in self._schema])
 
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(self._key), F.lit(N_BUCKETS))
+
+    def _write(self, rows: DataFrame, kind: str, version: int) -> None:
+        rows, options = self._conformed(rows), {}
+        if self._key:
+            rows = rows.withColumn("bucket", self._bucket()).repartition("bucket")
+            rows, options = rows.sortWithinPartitions("bucket"), SMALL_ROW_GROUPS
+        write_numbered(rows, self._folder, kind, version, options)
+
     def _numbers(self, kind: str) -> list[int]:
         return complete_numbers(self._spark, self._folder, kind)
 
-    def _live_paths(self, before: float) -> tuple[list[str], list[str]]:
-        snapshots = [n for n in self._numbers("snapshot") if n < before][-1:]
-        deltas = [n for n in self._numbers("delta") if max(snapshots, default=-1) < n < before]
-        return (
-            [numbered_path(self._folder, "snapshot", n) for n in snapshots],
-            [numbered_path(self._folder, "delta", n) for n in deltas],
-        )
-
-    def _scan(self, paths: list[str]) -> DataFrame:
-        if not paths:
+    def _live(self, before: int | None) -> list[tuple[str, int]]:
+        """The kinds and numbers of the folders that hold the versions below `before`, or all."""
+        version = max(self.versions(), default=-1) if before is None else before - 1
+        if self.has(version, "snapshot"):
+            return [("snapshot", version)]
+        base = max((number for number in self._numbers("snapshot") if number < version), default=-1)
+        live = [("snapshot", base)] if base >= 0 else []
+        while version > base:
+            if _span(version) > 1 and self.has(version, "merged"):
+                live.append(("merged", version))
+                version -= _span(version)
+            else:
+                live += [("delta", version)] if self.has(version) else []
+                version -= 1
+        return live
+
+    def _scan(self, folders: list[tuple[str, int]], buckets: list[int] | None = None) -> DataFrame:
+        if not folders or buckets == []:
             return self._spark.createDataFrame([], self._schema).limit(0)
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        paths = [numbered_path(self._folder, *folder) for folder in folders]
+        if buckets is None:
+            return self._spark.read.schema(self._schema).parquet(*paths)
+        reader = self._spark.read.schema(StructType(list(self._schema)).add("bucket", "integer"))
+        is_wanted = f"bucket IN ({', '.join(map(str, buckets))})"
+        return reader.parquet(*paths).where(is_wanted).drop("bucket")
+
+
+def _span(version: int) -> int:
+    """How many versions are merged at this one: the highest power of the factor that divides it."""
+    span = 1
+    while version and version % (span * MERGE_FACTOR) == 0:
+        span *= MERGE_FACTOR
+    return span

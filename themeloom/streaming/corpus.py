@@ -9,7 +9,7 @@ from themeloom.operators.cleaning import long_texts, stop_terms
 from themeloom.operators.exports import checked_lines
 from themeloom.operators.vocabulary import term_totals
 from themeloom.operators.weighting import pooled_counts, term_counts_with_marker
-from themeloom.runtime import cached, output_folder
+from themeloom.runtime import cached, materialize, output_folder
 from themeloom.sources.corpus import corpus_documents, line_documents
 from themeloom.sources.tables import read_table, spread, stream_table
 from themeloom.sources.versioned import VersionedTable, concatenated, summed_by
@@ -59,7 +59,7 @@ def stream_idf(
     )
 
     def apply(touched: DataFrame, version: int) -> None:
-        if version in table.versions():
+        if table.has(version):
             # The state store advances only if the batch is computed, stored already or not.
             touched.write.format("noop").mode("append").save()
         table.append(version, touched.coalesce(spark.sparkContext.defaultParallelism))
@@ -87,7 +87,7 @@ def stream_vocabulary_drift(
     one only once.
     """
     out = output_folder(spark, out_dir, "stream_vocabulary_drift")
-    vocabulary = VersionedTable(spark, f"{out}/training_vocabulary", "term string")
+    vocabulary = VersionedTable(spark, f"{out}/training_vocabulary", "term string", key="term")
     vocabulary.initialize(term_totals(corpus_documents(spark, data_dir)).select("term"))
     stops = stop_terms(read_table(spark, data_dir, "stop_words"))
     unknown_terms = VersionedTable(
@@ -103,7 +103,8 @@ def stream_vocabulary_drift(
     def apply(docs: DataFrame, version: int) -> None:
         counts, weeks = pooled_counts(docs, "week_start")
         words = counts.join(stops, "term", "left_anti")
-        unknown = words.join(vocabulary.read(), "term", "left_anti")
+        known = vocabulary.matching(counts).hint("merge")
+        unknown = materialize(words.join(known, "term", "left_anti"))
         keys = ["week_start", "term"]
         earliest = weeks.agg(F.min("week_start")).collect()[0][0]
         listed = unknown_terms.unfolded(before=version).where(F.col("week_start") >= earliest)

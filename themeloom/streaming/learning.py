@@ -31,7 +31,12 @@ class MonthlyModel:
     current: VectorSums
 
     def learn(self, month: date, counts: DocumentVectors) -> MonthlyModel:
-        """Take in documents of one month. Stragglers of a closed month count as the open one's."""
+        """Take in documents of the open month or a later one."""
+        if self.month is not None and month < self.month:
+            raise ValueError(
+                f"rows received in {month:%Y-%m} came after those of {self.month:%Y-%m}; "
+                "learn anew in another folder, from files in order or from all in one batch"
+            )
         model = self
         if self.month is None or month > self.month:
             model = MonthlyModel(month, self.current, self.current)
@@ -65,7 +70,8 @@ def stream_kmeans(
     """Move the saved centroids to the mean of all reviews they ever drew, without revisiting any.
 
     A saved centroid counts as one document. The `model` is saved after every batch. Batches must
-    come in `received_at` order; by default one takes all files that are waiting, in any order.
+    come in the order of their months, or the job fails rather than learn something else. By default
+    one batch takes all files that are waiting, in any order.
     """
     out = output_folder(spark, out_dir, "stream_kmeans")
     folder = f"{out}/model"

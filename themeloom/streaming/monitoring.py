@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,7 +77,8 @@ def stream_live_cluster_sizes(
     """Keep the saved clusters' `totals` true to the current text of every review.
 
     `memberships` holds each review's current label. A change that takes effect adds its new label
-    to the totals and takes the previous one back, so a batch scores only its own texts.
+    to the totals and takes the previous one back, so a batch scores only its own texts and reads
+    only the buckets of its own reviews.
     """
     out = output_folder(spark, out_dir, "stream_live_cluster_sizes")
     memberships = VersionedTable(
@@ -83,6 +86,7 @@ def stream_live_cluster_sizes(
         f"{out}/memberships",
         f"{VERSION_SCHEMA}, label {LABEL}, label_before {LABEL}",
         newest_versions,
+        key="review_id",
     )
     schema = f"cluster_id bigint, size bigint, error {EXACT_ERROR}"
     totals = VersionedTable(spark, f"{out}/totals", schema, summed_by("cluster_id"))
@@ -100,7 +104,7 @@ def stream_live_cluster_sizes(
         totals.publish(0, all_clusters.unionByName(_movements(memberships.read())))
 
     def apply(batch: DataFrame, version: int) -> None:
-        effective = superseding(batch, memberships.unfolded(before=version)).select(
+        effective = superseding(batch, partial(memberships.matching, before=version)).select(
             F.col("review_id").alias("doc_id"),
             *VERSION,
             F.col("previous.label").alias("label_before"),
