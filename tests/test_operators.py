@@ -6,11 +6,19 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, physical_plan, setting
+from tests.support import assert_matches_sql, assert_rows, physical_plan, setting
 from themeloom import runtime
 from themeloom.operators.joins import lookup, measure, rows_with_ids, salted_lookup
-from themeloom.operators.ranking import numbered, top_per_group
-from themeloom.plans import features, insights, preparation
+from themeloom.operators.ranking import leaders, numbered, top_per_group
+from themeloom.plans import (
+    businesses,
+    features,
+    insights,
+    pairs,
+    preparation,
+    preparation_sql,
+    vocabulary,
+)
 
 N_FACTS = 6000
 
@@ -78,6 +86,14 @@ def test_groups_are_trimmed_before_they_meet(spark, count):
     assert_rows(top, [(n, n % 2, n // 2 + 1) for n in range(2 * count)])
 
 
+@pytest.mark.parametrize("count", [3, 1200, 2**31 - 1])
+def test_leaders_are_ranked_in_heats_or_by_ranges(spark, count):
+    rows = spark.range(N_FACTS).withColumn("odd", F.nullif(F.col("id") % 2, F.lit(0)))
+    top = leaders(rows, ["odd"], ["id"], count, "place").select("id", "place")
+    assert ("_heat" in physical_plan(top)) == ("Window" in physical_plan(top)) == (count == 3)
+    assert_rows(top, [(n, n // 2 + 1) for n in range(min(2 * count, N_FACTS))])
+
+
 def test_numbering_continues_across_partitions(spark, fixed_partitions):
     result = numbered(spark.range(1000).repartition(3), [F.desc("id")], "place", running="id")
     assert "SinglePartition" not in physical_plan(result)
@@ -96,6 +112,44 @@ def test_weighting_a_large_corpus_shuffles_no_documents(spark, sample):
         assert " Exchange " not in physical_plan(features.tfidf_features(spark, sample.dir))
 
 
+@pytest.mark.parametrize("job", [features.tfidf_l2, features.doc_top_terms])
+def test_weights_are_shuffled_by_document_once(spark, odd, any_model_size, job):
+    plan = physical_plan(job(spark, odd.dir))
+    assert len(re.findall(r"Exchange hashpartitioning\((?:doc|line)_id", plan)) == 1
+
+
+@pytest.mark.parametrize("job", [features.frozen_idf_features, businesses.business_top_terms])
+def test_large_lookups_do_not_repeat_earlier_work(spark, odd, any_model_size, job):
+    plan = physical_plan(job(spark, odd.dir))
+    assert plan.count("regexp_replace(") <= 1 and plan.count("Scan ") <= 5
+
+
+def test_only_repeated_reviews_of_a_large_table_are_shuffled(spark, sample):
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "64k"):
+        cleaned = preparation.stopword_filtered_reviews(spark, sample.dir)
+        before, shuffled = physical_plan(cleaned).split("Exchange hashpartitioning")
+        assert "LeftAnti" in before and "LeftSemi" in shuffled
+        assert_matches_sql(cleaned, sample, preparation_sql.CORPUS_WITHOUT_STOP_WORDS)
+
+
+def test_the_vocabulary_is_sketched_without_sorting_texts(spark, sample):
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "64k"):
+        plan = physical_plan(vocabulary.approx_vocabulary_size(spark, sample.dir))
+    assert not re.search(r"first\(text|RoundRobin", plan)
+
+
+def test_lines_that_no_pair_names_are_dropped_before_any_shuffle(spark, sample):
+    plan = physical_plan(pairs.pair_sq_distances(spark, sample.dir))
+    assert re.search(r"LeftSemi.*\n.*Filter.*\n.*FileScan parquet \[line_id", plan)
+    assert plan.count("Sort [pair_id") == 1
+
+
+def test_outputs_go_to_the_configured_folder(spark, tmp_path):
+    with setting(spark, runtime.OUTPUT_FOLDER_KEY, tmp_path):
+        assert runtime.output_folder(spark, None, "job") == f"{tmp_path}/job"
+        assert runtime.output_folder(spark, "elsewhere/", "job") == "elsewhere"
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -40,6 +40,19 @@ def occurrences(items: Column) -> Column:
     return let(F.sort_array(items), run_lengths)
 
 
+def first_places(items: Column) -> Column:
+    """Where each distinct item of an array first occurs, from 0, in the order of `occurrences`."""
+
+    def of_run_starts(ordered: Column) -> Column:
+        def starts_run(entry: Column, at: Column) -> Column:
+            return (at == 0) | ~entry["item"].eqNullSafe(F.get(ordered, at - 1)["item"])
+
+        return F.filter(ordered, starts_run)["place"]
+
+    placed = F.transform(items, lambda item, at: F.struct(item.alias("item"), at.alias("place")))
+    return let(F.sort_array(placed), of_run_starts)
+
+
 def array_sum(numbers: Column) -> Column:
     """The sum of an array of numbers, as a double."""
     return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from themeloom.functions.arrays import collect_sorted, let
 from themeloom.functions.text import clean_words
-from themeloom.operators.joins import lookup, measure
+from themeloom.operators.joins import fits_broadcast, lookup, measure
 from themeloom.runtime import broadcast_limit, materialize
+from themeloom.sources.tables import is_small
 
 # A review of this many words or fewer says too little to be clustered.
 SHORT_REVIEW_WORDS = 50
@@ -29,11 +30,21 @@ def long_texts(rows: DataFrame) -> DataFrame:
 
 
 def distinct_reviews(reviews: DataFrame, *carried: str) -> DataFrame:
-    """Each review once, with its text and the `carried` columns.
+    """Each review of a stored table once, with its text and the `carried` columns.
 
-    Copies collapse inside each task before the shuffle, so any number of them is harmless.
+    The repeated ids are found from the id column, and while they fit a broadcast, only their texts
+    are shuffled. A small table is shuffled whole, which also deals it out over the cores. Copies
+    collapse inside each task first, so any number of them is harmless.
     """
-    return reviews.select("review_id", *carried, "text").dropDuplicates(["review_id"])
+    rows = reviews.select("review_id", *carried, "text")
+    if is_small(rows):
+        return rows.dropDuplicates(["review_id"])
+    repeated = materialize(rows.groupBy("review_id").count().where("count > 1").drop("count"))
+    if not fits_broadcast(repeated):
+        return rows.dropDuplicates(["review_id"])
+    copies = rows.join(F.broadcast(repeated), "review_id", "left_semi")
+    single = rows.join(F.broadcast(repeated), "review_id", "left_anti")
+    return single.union(copies.dropDuplicates(["review_id"]))
 
 
 def review_documents(reviews: DataFrame, *carried: str) -> DataFrame:

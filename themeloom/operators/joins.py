@@ -62,7 +62,8 @@ def lookup(
 
     A table within the broadcast limit is broadcast. Of a larger one, each row whose share of the
     facts is at least its share of the limit is broadcast; those rows fit by construction. Only
-    the facts of the remaining, rare keys are shuffled.
+    the facts of the remaining, rare keys are shuffled. That reads the facts twice or more, so pass
+    costly ones, such as those of another lookup, through `stored_for_lookup`.
 
     `demand` names a column of `table` that is proportional to the facts per key, such as a
     document frequency. Without it, the facts are counted.
@@ -86,6 +87,11 @@ def lookup(
     return tried.where(settled).drop("_demand").unionByName(rest)
 
 
+def stored_for_lookup(costly: DataFrame, table: DataFrame) -> DataFrame:
+    """A costly source of facts, stored if a `lookup` in `table` will read it more than once."""
+    return costly if fits_broadcast(table) else materialize(costly)
+
+
 def salted_lookup(
     facts: DataFrame,
     table: DataFrame,

@@ -11,21 +11,16 @@ MERGE_GROUPS = 256
 
 
 def sketch_by(
-    rows: DataFrame,
-    key: str,
-    sketch: Column,
-    merge: Callable[[Column], Column],
-    counted: Column | None = None,
+    rows: DataFrame, key: str, sketch: Column, merge: Callable[[Column], Column]
 ) -> DataFrame:
-    """Per `key`: its `sketch`, and `n`, the exact number of its rows, or of the `counted` ones.
+    """Per `key`: its `sketch`, and `n`, the exact number of its rows.
 
     The tasks' sketches are merged in two levels, so that no task has to merge those of all others.
     """
-    count = F.count("*") if counted is None else F.count_if(counted)
     return (
         rows.withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
         .groupBy(key, "merge_group")
-        .agg(count.alias("n"), sketch.alias("sketch"))
+        .agg(F.count("*").alias("n"), sketch.alias("sketch"))
         .groupBy(key)
         .agg(F.sum("n").alias("n"), merge(F.col("sketch")).alias("sketch"))
     )

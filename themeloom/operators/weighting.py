@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from themeloom.functions.arrays import occurrences
+from themeloom.functions.arrays import first_places, occurrences
 from themeloom.operators.joins import lookup
 from themeloom.operators.vocabulary import document_frequencies
 from themeloom.runtime import materialize
@@ -34,6 +34,14 @@ def term_counts(docs: DataFrame, keep_empty: bool = False) -> DataFrame:
     return _counted(docs).select(*carried, "max_count", unnest("counts"))
 
 
+def term_counts_with_places(docs: DataFrame) -> DataFrame:
+    """The `term_counts`, with the place `first_pos`, from 0, where each term first occurs."""
+    carried = [name for name in docs.columns if name != "terms"]
+    counted = _counted(docs.withColumn("first_pos", first_places(F.col("terms"))))
+    entries = counted.select(*carried, "max_count", F.inline(F.arrays_zip("counts", "first_pos")))
+    return entries.select(*carried, "max_count", "counts.*", "first_pos")
+
+
 def term_counts_with_marker(docs: DataFrame) -> DataFrame:
     """The `term_counts`, plus one row with a null term and a count of 0 for every document.
 

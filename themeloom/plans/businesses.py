@@ -10,7 +10,7 @@ from themeloom.clustering.pooled import MAX_TERMS_IN_ROW, cluster_pools
 from themeloom.clustering.scoring import assign
 from themeloom.functions.arrays import collect_sorted
 from themeloom.operators.cleaning import distinct_reviews, long_texts, review_documents
-from themeloom.operators.joins import lookup
+from themeloom.operators.joins import lookup, stored_for_lookup
 from themeloom.operators.summaries import cluster_totals, heaviest_terms
 from themeloom.operators.weighting import pooled_counts, pooled_frequencies
 from themeloom.plans.scoring import label_reviews
@@ -61,7 +61,8 @@ def business_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     n_docs = sizes.agg(F.sum("n_docs")).collect()[0][0]
     holders = materialize(counts.groupBy("term").agg(F.sum("n").alias("df")))
 
-    known = lookup(counts.where(F.isnotnull("business_id")), sizes, ["business_id"])
+    named = counts.where(F.isnotnull("business_id"))
+    known = stored_for_lookup(lookup(named, sizes, ["business_id"], demand="n_docs"), holders)
     weight = F.col("tf") * F.ln(F.lit(n_docs) / F.col("df")) / F.col("n_docs")
     centres = lookup(known, holders, ["term"], demand="df").withColumn("weight", weight)
     return heaviest_terms(centres, ["business_id", "n_docs"])
@@ -88,10 +89,11 @@ def kmeans_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
     cities = read_table(spark, data_dir, "businesses").select(
         "business_id", F.col("city").alias("corpus")
     )
-    reviews = read_table(spark, data_dir, "reviews").select("review_id", "business_id", "text")
+    reviews = read_table(spark, data_dir, "reviews")
+    reviews = stored_for_lookup(distinct_reviews(reviews, "business_id"), cities)
     located = lookup(reviews, cities, ["business_id"]).where(F.isnotnull("corpus"))
     # Ranges bring a small city's reviews together, and cut a large city into many pieces.
-    by_city = distinct_reviews(located, "corpus").repartitionByRange("corpus", "review_id")
+    by_city = located.drop("business_id").repartitionByRange("corpus", "review_id")
     vectors = Features(long_texts(by_city).withColumnRenamed("review_id", "doc_id")).tfidf_ln
     centroids = fit_from_draws(vectors, FIXED_DRAW)
 

@@ -8,11 +8,16 @@ from pyspark.sql import functions as F
 from themeloom.functions.arrays import collect_sorted
 from themeloom.functions.text import hash_bucket
 from themeloom.operators.cleaning import review_documents
-from themeloom.operators.joins import lookup, sized
+from themeloom.operators.joins import fits_broadcast, lookup, sized, stored_for_lookup
 from themeloom.operators.ranking import top_per_group
 from themeloom.operators.summaries import TOP_TERMS, coarsely
 from themeloom.operators.vocabulary import document_frequencies, term_totals, with_term_ids
-from themeloom.operators.weighting import inverse_frequencies, term_counts, with_tfidf
+from themeloom.operators.weighting import (
+    inverse_frequencies,
+    term_counts,
+    term_counts_with_places,
+    with_tfidf,
+)
 from themeloom.runtime import materialize, output_folder
 from themeloom.sources.corpus import corpus_documents, line_documents
 from themeloom.sources.tables import read_table, task_count, write_table
@@ -71,32 +76,31 @@ def tfidf_log10_vectors(
     return write_table(vectors, f"{out}/vectors")
 
 
-def _documents_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corpus partitioned by document: shuffling lines is cheaper than shuffling their terms."""
+def _documents_and_idf(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The corpus and its IDF, arranged so that grouping the weights by document takes one shuffle.
+
+    Shuffling lines is cheaper than shuffling their terms, but it lasts only through a broadcast.
+    """
+    idf = materialize(inverse_frequencies(corpus_documents(spark, data_dir)))
     lines = read_table(spark, data_dir, "review_lines")
-    return line_documents(lines.repartition(task_count(lines), "line_id"))
+    if fits_broadcast(idf):
+        lines = lines.repartition(task_count(lines), "line_id")
+    return line_documents(lines), idf
 
 
 def tfidf_l2(spark: SparkSession, data_dir: str) -> DataFrame:
     """TF-IDF weights scaled so that every line's vector has length 1, unless it is all zero."""
     norm = F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(Window.partitionBy("doc_id")))
-    idf = materialize(inverse_frequencies(corpus_documents(spark, data_dir)))
-    counts = term_counts(_documents_by_id(spark, data_dir))
-    weights = with_tfidf(counts, idf).withColumn("norm", norm)
+    docs, idf = _documents_and_idf(spark, data_dir)
+    weights = with_tfidf(term_counts(docs), idf).withColumn("norm", norm)
     unit_weight = F.zeroifnull(F.try_divide("weight", "norm")).alias("unit_weight")
     return weights.select(F.col("doc_id").alias("line_id"), "term", "norm", unit_weight)
 
 
 def doc_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's ten heaviest TF-IDF terms, with the place where each first occurs."""
-    idf = materialize(inverse_frequencies(corpus_documents(spark, data_dir)))
-    counts = (
-        _documents_by_id(spark, data_dir)
-        .select("doc_id", F.posexplode("terms").alias("place", "term"))
-        .groupBy("doc_id", "term")
-        .agg(F.count("*").alias("n"), F.min("place").alias("first_pos"))
-        .withColumn("max_count", F.max("n").over(Window.partitionBy("doc_id")))
-    )
+    docs, idf = _documents_and_idf(spark, data_dir)
+    counts = term_counts_with_places(docs)
     compared = with_tfidf(counts, idf).withColumn("rounded", coarsely(F.col("weight")))
     order = [F.desc("rounded"), F.desc("term")]
     return top_per_group(compared, ["doc_id"], order, TOP_TERMS, "term_rank").select(
@@ -119,8 +123,8 @@ def frozen_idf_features(
     """Store the corpus's `idf`, and weight the raw reviews by it; unknown words weigh 0."""
     out = output_folder(spark, out_dir, "frozen_idf_features")
     idf = write_table(inverse_frequencies(corpus_documents(spark, data_dir)), f"{out}/idf")
-    counts = term_counts(review_documents(read_table(spark, data_dir, "reviews")))
-    return with_tfidf(counts, idf, same_corpus=False).select(
+    docs = stored_for_lookup(review_documents(read_table(spark, data_dir, "reviews")), idf)
+    return with_tfidf(term_counts(docs), idf, same_corpus=False).select(
         F.col("doc_id").alias("review_id"), "term", F.isnotnull("idf").alias("known"), "weight"
     )
 

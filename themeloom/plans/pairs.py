@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from themeloom.functions.arrays import occurrences
 from themeloom.functions.distances import dense_sq_distance, sparse_sq_distance
-from themeloom.operators.joins import salted_lookup
-from themeloom.runtime import output_folder
-from themeloom.sources.corpus import corpus_documents
-from themeloom.sources.tables import read_table, write_table
+from themeloom.operators.joins import fits_broadcast, rows_with_ids, salted_lookup
+from themeloom.runtime import materialize, output_folder
+from themeloom.sources.corpus import corpus_documents, line_documents
+from themeloom.sources.tables import read_table, spread, write_table
 from themeloom.vectors.features import Features, tfidf
 from themeloom.vectors.reduction import random_projection
 
@@ -20,11 +20,13 @@ def pair_sq_distances(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Both are null if either id is null or unknown.
     """
+    pairs, lines = (read_table(spark, data_dir, name) for name in ("line_pairs", "review_lines"))
+    docs = line_documents(spread(_requested(lines, pairs), "line_id", scan=lines))
     counts = F.map_from_entries(occurrences(F.col("terms")))
-    vectors = corpus_documents(spark, data_dir).select("doc_id", counts.alias("vector"))
+    vectors = docs.select("doc_id", counts.alias("vector"))
     left, right = F.col("left"), F.col("right")
     shared = F.array_intersect(F.map_keys(left), F.map_keys(right))
-    return _with_both_vectors(read_table(spark, data_dir, "line_pairs"), vectors).select(
+    return _with_both_vectors(pairs, vectors).select(
         "pair_id",
         sparse_sq_distance(left, right).alias("sq_dist"),
         F.array_size(shared).cast("long").alias("n_shared"),
@@ -44,18 +46,26 @@ def projected_pair_distances(
     stored = write_table(reduced.toDF("line_id", "reduced"), f"{out}/reduced_vectors")
 
     pairs = read_table(spark, data_dir, "line_pairs")
-    known = _with_both_vectors(pairs, stored.toDF("doc_id", "vector")).dropna()
+    known = _with_both_vectors(pairs, _requested(stored, pairs).toDF("doc_id", "vector")).dropna()
     distance = F.sqrt(dense_sq_distance(F.col("left"), F.col("right")))
     return known.select("pair_id", distance.alias("distance"))
 
 
+def _requested(lines: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Drop the lines that no pair names where they are read, while the ids fit a broadcast."""
+    named = F.explode(F.array("left_id", "right_id")).alias("line_id")
+    ids = materialize(pairs.select(named).distinct())
+    return rows_with_ids(lines, ids, "line_id") if fits_broadcast(ids) else lines
+
+
 def _with_both_vectors(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
     """(pair_id, left, right) from vectors (doc_id, vector), which are read only once."""
     sides = pairs.select(
         "pair_id", F.posexplode(F.array("left_id", "right_id")).alias("side", "doc_id")
     )
     found = salted_lookup(sides, vectors, "doc_id", spread_by="pair_id")
-    return found.groupBy("pair_id").agg(
+    # A pair's sides rarely share a task, so combining them before the shuffle only adds a sort.
+    return found.repartition("pair_id").groupBy("pair_id").agg(
         F.first(F.when(F.col("side") == 0, F.col("vector")), ignorenulls=True).alias("left"),
         F.first(F.when(F.col("side") == 1, F.col("vector")), ignorenulls=True).alias("right"),
     )

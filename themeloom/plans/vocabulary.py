@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from themeloom.functions.arrays import collect_sorted
-from themeloom.operators.cleaning import review_documents
+from themeloom.operators.cleaning import long_texts, review_documents
 from themeloom.operators.joins import lookup
 from themeloom.operators.ranking import numbered, whole_summary
 from themeloom.operators.sketches import sketch_by
@@ -14,7 +14,7 @@ from themeloom.operators.vocabulary import term_totals, with_term_ids
 from themeloom.operators.weighting import inverse_frequencies
 from themeloom.runtime import materialize, output_folder
 from themeloom.sources.corpus import corpus_documents
-from themeloom.sources.tables import read_table, write_table
+from themeloom.sources.tables import read_table, spread, write_table
 
 # 2**15 registers give a standard error of about 0.6%.
 VOCABULARY_SKETCH_BITS = 15
@@ -71,17 +71,20 @@ def idf_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
 
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distinct words of each year's reviews, and of all years up to it."""
-    reviews = read_table(spark, data_dir, "reviews").where(F.isnotnull("posted_at"))
-    tokens = review_documents(reviews, "posted_at").select(
-        F.year("posted_at").alias("posted_year"), F.posexplode("terms").alias("place", "term")
-    )
+    """Estimate the distinct words of each year's reviews, and of all years up to it.
+
+    A sketch ignores copies, so the texts stay where they are read; only ids are shuffled.
+    """
+    reviews = spread(read_table(spark, data_dir, "reviews").where(F.isnotnull("posted_at")))
+    docs = long_texts(reviews.withColumn("posted_year", F.year("posted_at")))
+    sizes = docs.groupBy("posted_year").agg(F.count_distinct("review_id").alias("n_docs"))
+    tokens = docs.select("posted_year", F.explode("terms").alias("term"))
     sketch = F.hll_sketch_agg("term", VOCABULARY_SKETCH_BITS)
-    years = sketch_by(tokens, "posted_year", sketch, F.hll_union_agg, counted=F.col("place") == 0)
+    years = sketch_by(tokens, "posted_year", sketch, F.hll_union_agg).join(sizes, "posted_year")
     so_far = F.hll_union_agg("sketch").over(whole_summary().orderBy("posted_year"))
     return years.select(
         "posted_year",
-        F.col("n").alias("n_docs"),
+        "n_docs",
         F.hll_sketch_estimate("sketch").alias("n_terms"),
         F.hll_sketch_estimate(so_far).alias("n_terms_so_far"),
     )
