@@ -13,6 +13,8 @@ from tests.made_up import odd_rows, write_tables
 from tests.support import TINY_BROADCAST_LIMIT, Tables, setting
 from themeloom.runtime import BROADCAST_LIMIT_KEY, build_session
 
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 def pytest_addoption(parser: pytest.Parser) -> None:
     parser.addoption("--exhaustive", action="store_true", help="also run the slower variants")
@@ -29,6 +31,8 @@ def spark() -> Iterator[SparkSession]:
         # Four cores, and a second attempt for a failed task.
         "spark.master": "local[4, 2]",
         "spark.driver.memory": "4g",
+        # Tiny jobs gain nothing from the optimising compiler or a concurrent collector.
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
         # Times are stored without a zone, so no result may depend on this one.
@@ -46,6 +50,15 @@ def sample() -> Tables:
     return Tables(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def dirty() -> Tables:
+    """A small copy of the realistic tables with nulls and repeated rows, where there is one."""
+    folder = Path(os.environ["TEST_DATA_DIR"]) / "odd"
+    if not folder.is_dir():
+        pytest.skip(f"needs the tables in {folder}")
+    return Tables(folder)
+
+
 @pytest.fixture(scope="session")
 def odd(tmp_path_factory: pytest.TempPathFactory) -> Tables:
     """Tiny made-up tables that are full of nulls, copies, ties and empty texts."""
@@ -59,9 +72,9 @@ def any_model_size(request: pytest.FixtureRequest, spark: SparkSession) -> Itera
         yield
 
 
-@pytest.fixture(params=[pytest.param("sample", marks=pytest.mark.exhaustive), "odd"])
+@pytest.fixture(params=[pytest.param("sample", marks=pytest.mark.exhaustive), "dirty", "odd"])
 def tables(request: pytest.FixtureRequest) -> Tables:
-    """Run a test on the sample and on the odd tables."""
+    """Run a test on the sample, on its dirty copy and on the odd tables."""
     return request.getfixturevalue(request.param)
 
 
@@ -70,7 +83,7 @@ def tables(request: pytest.FixtureRequest) -> Tables:
     ids=["sample", "odd", "odd-joined"],
 )
 def all_tables(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[Tables]:
-    """Like `tables`, and once more as if nothing fitted a broadcast."""
+    """Run a test on the sample, on the odd tables, and as if nothing fitted a broadcast."""
     name, limit = request.param
     with setting(spark, BROADCAST_LIMIT_KEY, limit):
         yield request.getfixturevalue(name)

@@ -57,6 +57,19 @@ def test_quantiles_are_members_distances_of_nearly_the_right_rank(spark, tables)
             assert any(abs(place - share * size) <= slack for place in places)
 
 
+def test_quantiles_keep_their_bound_when_the_sketch_overflows(spark, tmp_path):
+    n_lines = 10 * diagnostics.QUANTILE_SKETCH_SIZE
+    repeats = np.random.default_rng(1).integers(1, 30, (n_lines, 3))
+    lines = [(n, "a " * a + "b " * b + "c " * c) for n, (a, b, c) in enumerate(repeats)]
+    made = write_tables(tmp_path, {"review_lines": lines, "saved_centroids": [(0, "z", 1.0)]})
+    ordered = sorted((repeats**2).sum(axis=1) + 1)
+    ((_, size, *quantiles),) = diagnostics.approx_distance_quantiles(spark, made.dir).collect()
+    assert size == n_lines
+    for share, value in zip((0.5, 0.9, 0.99), quantiles):
+        assert bisect_left(ordered, value) / size - 0.005 <= share
+        assert bisect_right(ordered, value) / size + 0.005 >= share
+
+
 def test_a_single_cluster_has_no_rival(spark, tmp_path):
     rows = {"review_lines": [(1, "a"), (2, "b b")], "saved_centroids": [(7, "a", 1.0)]}
     tiny = write_tables(tmp_path, rows)
