@@ -2,7 +2,7 @@
 
 import random
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +10,7 @@ import pytest
 
 from tests.llm.made_up import CLASHING, ODD_TEXTS, documents, edited, frame, prose, with_clashes
 from tests.support import TINY_BROADCAST_LIMIT, assert_matches_sql, assert_rows, setting
-from themeloom.llm import jobs, jobs_sql, shingle_sets, signature_tree
+from themeloom.llm import jaccard, jobs, jobs_sql, shingle_sets, signature_tree
 from themeloom.llm.components import connected_components
 from themeloom.llm.jaccard import drop_near_duplicates, jaccard_join
 from themeloom.llm.ragged import Ragged
@@ -105,6 +105,20 @@ def test_many_blocks_trees_and_sittings_give_the_brute_force_result(spark, monke
         assert_rows(found, brute_force(rows, 4, Fraction(85, 100)))
 
 
+def test_twins_take_one_leaf_whether_or_not_they_link(spark, monkeypatch):
+    dice, n_leaves, stars = random.Random(5), [], jaccard._stars
+    monkeypatch.setattr(
+        jaccard, "_stars", lambda sets, *more: n_leaves.append(sets.count()) or stars(sets, *more)
+    )
+    close, hub, apart = (prose(dice, 44) for _ in range(3))
+    unique = (f"id{number}" for number in count())
+    texts = [hub, *(f"{close} {next(unique)}" for _ in range(300))]
+    texts += [" ".join([base, *islice(unique, 8)]) for base in (hub, apart) for _ in range(20)]
+    rows = list(enumerate([*texts, texts[-1]]))
+    assert_rows(jaccard_join(frame(spark, rows, SCHEMA)), brute_force(rows, 5, Fraction(4, 5)))
+    assert n_leaves == [4]
+
+
 def test_one_row_of_each_group_stays_and_a_tie_with_the_threshold_links(spark):
     words = prose(random.Random(4), 40).split()
     tie, longer = " ".join(words[:12]), " ".join(words[:14])

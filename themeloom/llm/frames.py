@@ -28,9 +28,14 @@ def whole_text(text: Column | str) -> Column:
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
+def fingerprint(value: Column) -> Column:
+    """128 bits that stand for a string or binary value."""
+    return F.substring(F.unhex(F.sha2(value, 256)), 1, 16)
+
+
 def text_key(text: Column | str) -> Column:
-    """A 128-bit fingerprint that equal texts share. It is never null."""
-    return F.substring(F.unhex(F.sha2(whole_text(text), 256)), 1, 16)
+    """The fingerprint that equal texts share. It is never null."""
+    return fingerprint(whole_text(text))
 
 
 def prefer_small_batches(spark: SparkSession) -> None:

@@ -5,6 +5,9 @@ distinct texts are sorted to bring similar ones together, and cut into trees tha
 text also visits each earlier tree with which it shares one of its rarest shingles. A task walks
 one tree against itself and against a tree of its visitors, so each possible link is examined
 once. It returns a count and one edge per linked text, never the pairs.
+
+Twins are texts of equal size that differ only in shingles which no other text has, like a template
+filled with unique values. They link with the same texts, so one leaf stands for any number of them.
 """
 
 from __future__ import annotations
@@ -18,10 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from themeloom.llm.components import connected_components, united
-from themeloom.llm.frames import ROW_OVERHEAD, beside, settle_worker, text_key
+from themeloom.llm.frames import ROW_OVERHEAD, beside, fingerprint, settle_worker, text_key
 from themeloom.llm.ragged import Ragged
 from themeloom.llm.shingle_sets import shingle_sets
-from themeloom.llm.signature_tree import SignedSets
+from themeloom.llm.signature_tree import SignedSets, reaches
 from themeloom.operators.joins import lookup, salted_lookup
 from themeloom.operators.ranking import numbered
 from themeloom.runtime import materialize
@@ -87,33 +90,56 @@ def _classes(
         raise ValueError("width must be positive, and threshold above 0 and at most 1")
     exact = Fraction(threshold).limit_denominator(1_000_000)
     n_bytes = rows.agg(F.sum("n_bytes")).first()[0] or 0
-    sets = materialize(shingle_sets(docs, n_bytes, width, exact))
-    stars = materialize(_stars(sets.where(F.length("shared") > 0), exact, tree_shingles))
-
-    linked = materialize(
-        stars.groupBy("node", "first_id")
-        .agg(F.sum("n_links").alias("n_links"))
-        .join(connected_components(stars).hint("merge"), "node", "left")
-        .withColumn("root", F.coalesce("root", "node"))
-    )
-    ids = linked.groupBy("root").agg(F.min("first_id").alias("lowest_id"), F.count("*").alias("n"))
-    linked = lookup(linked.drop("first_id"), materialize(ids), ["root"], "n")
-    return sets.join(linked.hint("merge"), "node", "left").select(
+    contents = F.concat(F.col("n_shingles").cast("string").cast("binary"), F.lit(b":"), "shared")
+    profile = F.when(F.length("shared") > 0, fingerprint(contents))
+    sets = materialize(shingle_sets(docs, n_bytes, width, exact).withColumn("profile", profile))
+
+    linked = materialize(_linked_twins(sets.where(F.isnotnull("profile")), exact, tree_shingles))
+    texts = sets.select("text_key", "n_copies", "n_shingles", "node", "first_id", "profile")
+    n_alike = F.when(F.col("link_each_other"), F.col("n_rows")).otherwise(F.col("n_copies"))
+    return lookup(texts, linked, ["profile"], "n_rows").select(
         "text_key",
         "n_copies",
         "n_shingles",
         F.coalesce("root", "node").alias("root"),
         F.coalesce("lowest_id", "first_id").alias("component_id"),
-        (F.zeroifnull("n_links") + F.col("n_copies") - 1).alias("n_links"),
+        (F.zeroifnull("n_links") + n_alike - 1).alias("n_links"),
     )
 
 
+def _linked_twins(sets: DataFrame, threshold: Fraction, tree_shingles: int) -> DataFrame:
+    """(profile, n_rows, link_each_other, n_links, root, lowest_id) of the twins that have links.
+
+    `n_links` counts the rows beyond the twins themselves that each of them links with.
+    """
+    overlap, size = F.min(F.length("shared") / 8).cast("long"), F.min("n_shingles")
+    twins = materialize(
+        sets.groupBy("profile").agg(
+            F.min("node").alias("node"),
+            F.min("first_id").alias("first_id"),
+            F.sum("n_copies").alias("n_rows"),
+            reaches(overlap, 2 * size, threshold).alias("link_each_other"),
+        )
+    )
+    delegates = sets.join(twins.select("node", "n_rows").hint("merge"), "node")
+    stars = materialize(_stars(delegates, threshold, tree_shingles))
+    counts = stars.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+    linked = materialize(
+        twins.join(counts.hint("merge"), "node", "left")
+        .where(F.col("link_each_other") | F.isnotnull("n_links"))
+        .join(connected_components(stars).hint("merge"), "node", "left")
+        .withColumn("root", F.coalesce("root", "node"))
+    )
+    ids = linked.groupBy("root").agg(F.min("first_id").alias("lowest_id"), F.count("*").alias("n"))
+    return lookup(linked, materialize(ids), ["root"], "n").drop("node", "first_id", "n")
+
+
 def _stars(sets: DataFrame, threshold: Fraction, tree_shingles: int) -> DataFrame:
-    """For each text and task that finds links of it: their count, and the lowest node reached."""
-    details = sets.select("node", "first_id", "n_copies", "n_shingles", "shared")
+    """For each node and task that finds links of it: their count, and the lowest node reached."""
+    details = sets.select("node", "n_rows", "n_shingles", "shared")
     meetings = _seating(sets, tree_shingles).join(details.hint("merge"), "node")
     return meetings.groupBy("host", "sitting").applyInArrow(
-        lambda guests: _link(guests, threshold), "node long, first_id long, root long, n_links long"
+        lambda guests: _link(guests, threshold), "node long, root long, n_links long"
     )
 
 
@@ -155,7 +181,7 @@ def _link(guests: pa.Table, threshold: Fraction) -> pa.Table:
     settle_worker()
     guests = guests.sort_by("node")
     tokens = Ragged.from_bytes(guests["shared"], np.int64)
-    sizes, copies = guests["n_shingles"].to_numpy(), guests["n_copies"].to_numpy()
+    sizes, copies = guests["n_shingles"].to_numpy(), guests["n_rows"].to_numpy()
 
     # Texts with the same lowest shingle stay together, and such families are ordered by size.
     family = np.unique(tokens.values[tokens.firsts], return_inverse=True)[1]
@@ -173,5 +199,5 @@ def _link(guests: pa.Table, threshold: Fraction) -> pa.Table:
         np.add.at(n_links, left, copies[right])
         np.add.at(n_links, right, copies[left])
 
-    stars = guests.select(["node", "first_id"]).append_column("root", guests["node"].take(roots))
-    return stars.append_column("n_links", pa.array(n_links)).filter(n_links > 0)
+    stars = {"node": guests["node"], "root": guests["node"].take(roots), "n_links": n_links}
+    return pa.table(stars).filter(n_links > 0)
