@@ -65,10 +65,10 @@ def test_hostile_null_tied_and_repeated_turns_read_back(spark, any_model_size):
 
 def test_a_huge_conversation_is_cut_into_parts_and_digested_whole(spark):
     rows = [(None, 7 * n - 50, ("user", "assistant")[n % 3 > 0], f"t{n}") for n in range(3000)]
-    rows += [(None, None, "user", "last"), (2, 10**15, "user", "a"), (2, 0, "user", "b")]
+    rows += [(None, None, "user", "last")] * 600 + [(2, 10**15, "user", "a"), (2, 0, "user", "b")]
     turns = frame(spark, rows, SCHEMA)
     sizes = format_conversations(turns).select(F.size(parse_turns(F.col("formatted")))).collect()
-    assert sorted(size for (size,) in sizes) == [1, 2, *[500] * 6]
+    assert sorted(size for (size,) in sizes) == [2, 16, *[512] * 7]
     assert_rows(jobs.conversation_digests(turns).drop("formatted_chars"), digests(rows))
 
 

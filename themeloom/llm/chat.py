@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from themeloom.llm.frames import whole_text
 from themeloom.operators.joins import lookup
+from themeloom.operators.ranking import ranked_in_groups
 from themeloom.runtime import materialize
 
 TURN, TEXT, MORE, END = "<|turn|>", "<|text|>", "<|more|>", "<|end|>\n"
@@ -47,23 +48,23 @@ def format_conversations(
 
     `loss_spans` marks each text of `loss_role`, in code points with the end excluded. A
     conversation is one row, with part 0. One of more than `turns_per_part` rows `is_cut` instead,
-    into as many equal ranges of its turn numbers as it needs, which separate tasks format.
+    into parts of that many consecutive turns, so that no task gathers all of it.
 
     Turns are ordered by number, nulls last, and ties by role and text. Repeated rows are repeated
     turns. A null role or text is empty, and rows with a null id form one conversation. Other
     columns are ignored, and no rows give no rows.
     """
-    rows = turns.select(
-        F.struct("conv_id").alias("conversation"),
-        F.col("turn").cast("long"),
+    in_order = F.struct(
+        F.isnull("turn").alias("is_last"),
+        "turn",
         whole_text("role").alias("role"),
         whole_text("text").alias("text"),
     )
-    in_order = F.struct(F.isnull("turn").alias("is_last"), "turn", "role", "text")
+    rows = turns.select(F.struct("conv_id").alias("conversation"), in_order.alias("turn"))
     parts = (
         _with_parts(rows, turns_per_part)
         .groupBy("conversation.conv_id", "part", "is_cut")
-        .agg(_laid_out(F.sort_array(F.collect_list(in_order)), loss_role).alias("layout"))
+        .agg(_laid_out(F.sort_array(F.collect_list("turn")), loss_role).alias("layout"))
     )
     formatted = F.concat(F.array_join("layout.pieces", ""), F.lit(END)).alias("formatted")
     return parts.select("conv_id", "part", "is_cut", formatted, "layout.loss_spans")
@@ -92,17 +93,16 @@ def loss_text(formatted: Column, loss_spans: Column) -> Column:
 
 
 def _with_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
-    """Add `part` and `is_cut`, from a count that reads only ids and turn numbers."""
-    n_parts = F.ceil(F.count("*") / turns_per_part).alias("n_parts")
-    number = F.col("turn").cast("double")
-    extents = rows.groupBy("conversation").agg(
-        n_parts, F.min(number).alias("first"), (F.max(number) - F.min(number) + 1).alias("range")
-    )
-    long = materialize(extents.where(F.col("n_parts") > 1))
-    part = F.floor((number - F.col("first")) / F.col("range") * F.col("n_parts"))
-    return lookup(rows, long, ["conversation"], "n_parts").withColumns(
-        {"part": F.coalesce(part, "n_parts", F.lit(0)), "is_cut": F.col("n_parts").isNotNull()}
-    )
+    """Add `part` and `is_cut`. Counting reads only ids, and only long conversations are ranked."""
+    whole = {"part": F.lit(0).cast("long"), "is_cut": F.lit(False)}
+    long = materialize(rows.groupBy("conversation").count().where(F.col("count") > turns_per_part))
+    if long.count() == 0:
+        return rows.withColumns(whole)
+    counted = lookup(rows, long, ["conversation"], "count")
+    ranked = ranked_in_groups(counted.dropna(subset="count"), ["conversation"], ["turn"], "place")
+    cut = {"part": F.floor((F.col("place") - 1) / turns_per_part), "is_cut": F.lit(True)}
+    short = counted.where(F.isnull("count"))
+    return short.withColumns(whole).unionByName(ranked.withColumns(cut).drop("place"))
 
 
 def _laid_out(turns: Column, loss_role: str) -> Column:
