@@ -2,7 +2,7 @@
 
 They share these conventions:
 
-- Texts are read whole. A null text is an empty one, and broken UTF-8 is read as U+FFFD.
+- Texts are read whole, however long. A null text is an empty one; broken UTF-8 reads as U+FFFD.
 - An operator that annotates rows keeps every row, repeated ones too, and adds one struct column.
   An existing column of that name is replaced; all others pass through, whatever their names.
 - Samples follow from hashes of the rows, so retries and other partitionings give the same result.

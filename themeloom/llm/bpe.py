@@ -193,6 +193,9 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, output: str = "tokens") -> D
     Token `i` begins at byte `offsets[i]` of the text, so any range of tokens can be traced to its
     source. Strings that look like special tokens are ordinary text. A null or empty text has no
     tokens.
+
+    Repeated rows each get their result, and an empty table stays empty. A column that is already
+    called `output` is replaced; all others pass through.
     """
     tokens = batch_function(Encoder(vocabulary).encode, TOKENS)
     return docs.withColumn(output, tokens(whole_text("text")))

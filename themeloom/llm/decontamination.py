@@ -173,6 +173,9 @@ def flag_contamination(
 
     It names the most fully contained item, of equals the lowest. A clean row, as each is under an
     empty benchmark, has no item and a containment of 0.
+
+    Repeated rows each get their result, and an empty table stays empty. A column that is already
+    called `output` is replaced; all others pass through.
     """
     best = F.min(F.struct((-F.col("containment")).alias("lack"), "item_id")).alias("best")
     matches = contained_items(docs, benchmark, width, threshold)

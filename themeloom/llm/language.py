@@ -145,6 +145,9 @@ def identify_language(
     The score, from 0 to 1, is the share of the text's n-grams that the language has. A tie goes
     to the language with the most training text. A null text, a text without a letter, and every
     text when no language was learned, is `und` with a score of 0.
+
+    Repeated rows each get their result, and an empty table stays empty. A column that is already
+    called `output` is replaced; all others pass through.
     """
     predict = batch_function(filters.predict, "lang string, score double")
     return docs.withColumn(output, predict(whole_text("text")))

@@ -120,6 +120,9 @@ def find_personal_data(
     overlap. Others need a probability above `threshold`; of two that overlap, the longer stays,
     then the likelier. `redacted` is the text with `[KIND]` in place of each span. A null text is
     an empty one, without spans.
+
+    Repeated rows each get their result, and an empty table stays empty. A column that is already
+    called `output` is replaced; all others pass through.
     """
 
     def findings(texts: pa.Array) -> dict:

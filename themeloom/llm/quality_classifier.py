@@ -149,6 +149,9 @@ def score_quality(docs: DataFrame, model: QualityModel, output: str = "quality")
 
     The score lies between 0 and 1, and `predicted` is 1 from one half on, the tie included.
     Null and empty texts are scored by the bias.
+
+    Repeated rows each get their result, and an empty table stays empty. A column that is already
+    called `output` is replaced; all others pass through.
     """
     score = batch_function(model.score, "score double, predicted int")
     return docs.withColumn(output, score(whole_text("text")))

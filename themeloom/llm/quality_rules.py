@@ -143,6 +143,9 @@ def apply_quality_rules(
 
     A row is kept if it passes the fixed limits and scores below the threshold; a tie goes. Null
     and empty texts fail the limits.
+
+    Repeated rows each get their result, and an empty table stays empty. A column that is already
+    called `output` is replaced; all others pass through.
     """
     statistics = F.col("statistics")
     score = _anomaly(anomalies.forest, _point(statistics, anomalies.ratios)).alias("anomaly_score")

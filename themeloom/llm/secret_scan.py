@@ -67,6 +67,9 @@ def scan_secrets(
     probability), in code points with the end excluded; a tie with `threshold` counts. `redacted`
     has `[SECRET]` in place of each. A null text has no findings and stays null, and a null path
     is an empty one.
+
+    Repeated rows each get their result, and an empty table stays empty. A column that is already
+    called `output` is replaced; all others pass through.
     """
     origin = (F.col(path) if path else F.lit("")).alias("path")
     rows = docs.select(F.struct("*").alias("row"), whole_text("text").alias("text"), origin)

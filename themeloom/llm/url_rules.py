@@ -97,6 +97,9 @@ def judge_urls(
     priority wins; on a tie `block` beats `allow`, then the later name wins. If none fits, the rule
     is null and the verdict `default`. A null or malformed URL has an empty host and path. Repeated
     rules count once, and those with a null verdict, host or pattern not at all.
+
+    Repeated rows each get their result, and an empty table stays empty. A column that is already
+    called `output` is replaced; all others pass through.
     """
     places = materialize(pages.groupBy(location("url").alias("place")).count())
     subject = F.concat("place.host", "place.path")
