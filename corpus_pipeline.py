@@ -1,11 +1,16 @@
 """From raw documents to token ids: the stages that prepare a corpus for training.
 
 Each stage takes (spark, docs, sf_dir), where `sf_dir` is the folder of input tables, and works on
-all rows that the stage before it kept. All but the last return the columns that they were given.
+all rows that the stage before it kept. All but the last return the columns that they were given,
+whatever their names. Texts are read whole, however long, and an empty table stays empty.
+
+    python corpus_pipeline.py TABLES --out FOLDER
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +22,7 @@ from themeloom.llm.language import keep_known_languages
 from themeloom.llm.secret_examples import starter_findings
 from themeloom.llm.secret_scan import fit_secret_forest, scan_secrets
 from themeloom.llm.tables import read_documents, read_table
-from themeloom.runtime import output_folder
+from themeloom.runtime import build_session, output_folder
 from themeloom.sources.tables import write_table
 
 
@@ -77,10 +82,23 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     """Take the table `documents` through all stages, and return the last one's result.
 
     Each stage is written as Parquet below `out_dir`, by default a new shared folder, and the next
-    reads it from there. An empty table stays empty throughout.
+    reads it from there.
     """
     folder = output_folder(spark, out_dir, "corpus_pipeline")
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
         docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on the folders that the command line names."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--out", required=True, help="the folder for each stage's table")
+    args = parser.parse_args()
+    run(build_session("themeloom corpus pipeline"), args.tables, args.out)
+
+
+if __name__ == "__main__":
+    main()
