@@ -29,6 +29,7 @@ SCHEMAS = {
 }
 
 TASKS_PER_SMALL_SPLIT = 8
+MOST_SMALL_SPLITS = 64
 BYTE_ORDER_MARK = "\ufeff"
 
 
@@ -84,8 +85,9 @@ def task_count(scan: DataFrame) -> int:
 
 
 def is_small(scan: DataFrame) -> bool:
-    """Whether a table has no more splits than there are cores."""
-    return scan.rdd.getNumPartitions() <= scan.sparkSession.sparkContext.defaultParallelism
+    """Whether a table has few splits, and no more than there are cores."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.rdd.getNumPartitions() <= min(cores, MOST_SMALL_SPLITS)
 
 
 def spread(rows: DataFrame, *unique_key: str, scan: DataFrame | None = None) -> DataFrame:
