@@ -84,8 +84,8 @@ class SignedSets:
         ranks = tokens.with_values(rank_of[codes]).where(counts[codes] > 1)
         is_rare = ranks.values >= OWN_BITS
 
-        bits = np.zeros((len(ranks), OWN_BITS + SHARED_BITS), bool)
         places = np.where(is_rare, OWN_BITS + ranks.values % SHARED_BITS, ranks.values)
+        bits = np.zeros((len(ranks), (places.max(initial=0) // 64 + 1) * 64), bool)
         bits[ranks.owners(), places] = True
         bitmaps = np.packbits(bits, axis=1).view(np.uint64)
 
