@@ -230,7 +230,7 @@ class SpreadSums(VectorSums):
         self.spark = cells.sparkSession
         self.cells = cells.where(F.isnotnull("term")).select(*KEYS, "term", "total")
         self._profile = cells.groupBy(*KEYS, _grade().alias("grade")).agg(
-            *[F.max(name).alias(name) for name in FIGURES],
+            *[F.max(F.zeroifnull(name)).alias(name) for name in FIGURES],
             F.sum(F.col("total") * F.col("total")).alias("sq_total"),
             F.sum(row_bytes(cells)).alias("n_bytes"),
         )
@@ -239,8 +239,7 @@ class SpreadSums(VectorSums):
         self.few_heads = None
         if len(profile) <= most_rows:
             combined = {**dict.fromkeys(FIGURES, "max"), "sq_total": "sum"}
-            heads = profile.groupby(KEYS, as_index=False).agg(combined)
-            self.few_heads = heads.astype({"size": np.int64, "checksum": np.int64})
+            self.few_heads = profile.groupby(KEYS, as_index=False).agg(combined)
         else:
             by_grade = self._profile.groupBy("grade").agg(F.sum("n_bytes").alias("n_bytes"))
             profile = by_grade.toArrow().to_pandas()
