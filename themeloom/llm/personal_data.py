@@ -20,7 +20,7 @@ from themeloom.llm.frames import batch_function, lot, whole_text
 from themeloom.llm.label_model import LabelModel, fit_logistic, sigmoid
 from themeloom.llm.personal_candidates import KINDS, LABELERS, WORD, Mention, candidates
 from themeloom.llm.ragged import Ragged
-from themeloom.operators.ranking import top_per_group
+from themeloom.operators.joins import lookup
 from themeloom.runtime import materialize
 
 N_FEATURES = 1 << 18
@@ -84,8 +84,8 @@ def fit_span_classifier(docs: DataFrame, rows_per_ballot: int = 500) -> SpanClas
     """Learn from the `text` of `docs`, without labels.
 
     The labelers' reliability comes from the votes on all candidates. The classifier is fitted on
-    at most `rows_per_ballot` distinct candidates for each kind and combination of votes, of which
-    there are a few hundred at most; so rare combinations are all seen.
+    a sample of about `rows_per_ballot` distinct candidates for each kind and combination of votes.
+    There are a few hundred such at most, and the rare ones are seen in full.
     """
 
     def ballots_of(texts: pa.Array) -> dict:
@@ -97,13 +97,18 @@ def fit_span_classifier(docs: DataFrame, rows_per_ballot: int = 500) -> SpanClas
     ballots = docs.select(voted).select(F.inline("ballots"))
     distinct = materialize(ballots.groupBy("kind", "votes", "features").count())
 
-    tally = distinct.groupBy("votes").agg(F.sum("count").alias("n")).toArrow()
+    sizes = [F.sum("count").alias("n"), F.count("*").alias("n_distinct")]
+    strata = materialize(distinct.groupBy("kind", "votes").agg(*sizes))
+    tally = strata.toArrow()
     assumed = LabelModel(0.5, *np.array([(it.on_personal, it.on_other) for it in LABELERS]).T)
     reliability = assumed.refitted(_votes(tally), tally["n"].to_numpy())
 
-    drawn = top_per_group(distinct, ["kind", "votes"], [lot("features")], rows_per_ballot, "rank")
-    sample = drawn.select("votes", "features", lot("votes", "features").alias("lot"))
-    sample = sample.toArrow().sort_by("lot")
+    drawn = (
+        lookup(distinct, strata, ["kind", "votes"], "n_distinct")
+        .withColumn("lot", lot("votes", "features"))
+        .where(F.col("lot") < rows_per_ballot / F.col("n_distinct"))
+    )
+    sample = drawn.select("lot", "votes", "features").toArrow().sort_by("lot")
     targets = reliability.posterior(_votes(sample))
     weights = fit_logistic(Ragged.from_lists(sample["features"]), targets, N_FEATURES)
     return SpanClassifier(reliability, weights)
