@@ -105,6 +105,20 @@ def test_many_blocks_trees_and_sittings_give_the_brute_force_result(spark, monke
         assert_rows(found, brute_force(rows, 4, Fraction(85, 100)))
 
 
+def test_a_flood_of_copies_leaves_a_task_as_one_row(monkeypatch):
+    def batch(number):
+        texts = ["flood", f"own {number}", "flood"]
+        ids = [3 * number + place for place in range(3)]
+        names = ["text_key", "text", "first_id", "n_copies"]
+        return pa.record_batch([texts, texts, ids, [1] * 3], names=names)
+
+    monkeypatch.setattr(shingle_sets, "PORTION_SIZE", 100)
+    monkeypatch.setattr(shingle_sets, "settle_worker", lambda: None)
+    merged = pa.Table.from_batches(shingle_sets._without_copies(map(batch, range(9))))
+    expected = [("flood", 0, 18), *((f"own {number}", 3 * number + 1, 1) for number in range(9))]
+    assert_rows(merged.drop_columns("text_key").to_pylist(), expected)
+
+
 def test_twins_take_one_leaf_whether_or_not_they_link(spark, monkeypatch):
     dice, n_leaves, stars = random.Random(5), [], jaccard._stars
     monkeypatch.setattr(

@@ -52,7 +52,7 @@ def jaccard_join(
     rows = _fingerprinted(docs)
     classes = _classes(docs, rows, width, threshold, tree_shingles)
     is_empty = F.col("n_shingles") == 0
-    return salted_lookup(rows, classes, "text_key", "doc_id").select(
+    return salted_lookup(rows, classes, "text_key", spread_by="row_no").select(
         "doc_id",
         "n_shingles",
         F.when(is_empty, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
@@ -77,9 +77,14 @@ def drop_near_duplicates(
 
 
 def _fingerprinted(docs: DataFrame) -> DataFrame:
-    n_bytes = F.zeroifnull(F.octet_length("text")) + ROW_OVERHEAD
-    key = text_key("text").alias("text_key")
-    return materialize(docs.select("doc_id", key, n_bytes.alias("n_bytes")))
+    return materialize(
+        docs.select(
+            "doc_id",
+            text_key("text").alias("text_key"),
+            (F.zeroifnull(F.octet_length("text")) + ROW_OVERHEAD).alias("n_bytes"),
+            F.monotonically_increasing_id().alias("row_no"),
+        )
+    )
 
 
 def _classes(

@@ -16,11 +16,18 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from themeloom.llm.frames import prefer_small_batches, settle_worker, text_key, whole_text
-from themeloom.llm.ragged import Ragged, places_in
+from themeloom.llm.frames import (
+    ROW_OVERHEAD,
+    prefer_small_batches,
+    settle_worker,
+    text_key,
+    whole_text,
+)
+from themeloom.llm.ragged import PORTION_SIZE, Ragged, places_in
 from themeloom.llm.words import shingles, spaced_words
 
 BLOCK_BYTES = 4 << 20
@@ -55,7 +62,8 @@ def shingle_sets(docs: DataFrame, n_bytes: int, width: int, threshold: Fraction)
     keyed = docs.select(
         text_key("text").alias("text_key"),
         whole_text("text").alias("text"),
-        F.col("doc_id").cast("long"),
+        F.col("doc_id").cast("long").alias("first_id"),
+        F.lit(1).cast("long").alias("n_copies"),
     )
     blocks = (
         keyed.mapInArrow(_without_copies, TEXTS)
@@ -76,16 +84,27 @@ def shingle_sets(docs: DataFrame, n_bytes: int, width: int, threshold: Fraction)
 
 
 def _without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each batch's distinct texts, so that a flood of copies does not reach the shuffle."""
+    """Merge a task's equal texts, so that a flood of copies reaches the shuffle as one row.
+
+    After each batch, a portion of the most copied texts is held back to meet the next one.
+    """
     settle_worker()
+    held: list[pa.RecordBatch] = []
     for batch in batches:
+        texts = pa.Table.from_batches([*held, batch])
         found = (
-            pa.table(batch.append_column("row", pa.array(np.arange(len(batch)))))
+            texts.append_column("row", pa.array(np.arange(len(texts))))
             .group_by("text_key", use_threads=False)
-            .aggregate([("row", "min"), ("doc_id", "min"), ([], "count_all")])
-            .rename_columns(["text_key", "row", "first_id", "n_copies"])
+            .aggregate([("row", "min"), ("first_id", "min"), ("n_copies", "sum")])
+            .sort_by([("n_copies_sum", "descending")])
         )
-        yield from found.set_column(1, "text", batch["text"].take(found["row"])).to_batches()
+        keys, rows, *figures = found.columns
+        merged = pa.table([keys, texts["text"].take(rows), *figures], schema=batch.schema)
+        sizes = pc.binary_length(merged["text"]).to_numpy() + ROW_OVERHEAD
+        n_held = np.searchsorted(np.cumsum(sizes), PORTION_SIZE) + 1
+        held = merged[:n_held].to_batches()
+        yield from filter(len, merged[n_held:].to_batches())
+    yield from held
 
 
 def _add_up(reports: pa.Table) -> pa.Table:
