@@ -55,6 +55,8 @@ def _one_of_each(random: Random) -> Iterator[dict]:
 
     base62 = string.ascii_letters + string.digits
     digests = [text("0123456789abcdef", *sizes) for sizes in ((12, 24), (24, 64))]
+    # Now and then a random value happens to have few letters and many doubled characters.
+    digests.append(text(text("0123456789abcdef", 5, 8), 12, 40))
     digests.append(str(uuid.UUID(int=random.getrandbits(128))))
     generated = [*digests, text(base62, 10, 48), text(base62 + "+/", 16, 64)]
     shouted = [value.upper() + text("!#$%&*", 0, 3) for value in generated]
