@@ -79,7 +79,11 @@ def tables(request: pytest.FixtureRequest) -> Tables:
 
 
 @pytest.fixture(
-    params=[("sample", None), ("odd", None), ("odd", TINY_BROADCAST_LIMIT)],
+    params=[
+        pytest.param(("sample", None), marks=pytest.mark.exhaustive),
+        ("odd", None),
+        ("odd", TINY_BROADCAST_LIMIT),
+    ],
     ids=["sample", "odd", "odd-joined"],
 )
 def all_tables(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[Tables]:
