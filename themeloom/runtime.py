@@ -18,6 +18,8 @@ SHARED_FOLDER_KEY = "spark.checkpoint.dir"
 OUTPUT_FOLDER_KEY = "spark.themeloom.outputDir"
 BROADCAST_LIMIT_KEY = "spark.themeloom.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+# The bytes that Spark assumes for a table of which it knows nothing.
+UNKNOWN_SIZE = 2**63 - 1
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -82,7 +84,20 @@ def materialize(frame: DataFrame) -> DataFrame:
     context = frame.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(frame.sparkSession))
-    return frame.checkpoint()
+    return _with_bounded_estimate(frame.checkpoint())
+
+
+def _with_bounded_estimate(stored: DataFrame) -> DataFrame:
+    """A checkpoint without the size estimate of its plan, if that has lost all meaning.
+
+    Spark estimates a join as the product of its sides, and a checkpoint inherits that. In a loop
+    the digits multiply in each round, until planning does nothing but arithmetic on them.
+    """
+    spark, plan = stored.sparkSession, stored._jdf.queryExecution().analyzed()
+    if plan.stats().sizeInBytes() <= UNKNOWN_SIZE:
+        return stored
+    same_rows = spark._jsparkSession.internalCreateDataFrame(plan.rdd(), plan.schema(), False)
+    return DataFrame(same_rows, spark)
 
 
 @contextmanager
