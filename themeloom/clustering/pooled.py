@@ -6,7 +6,7 @@ for one row are never gathered: they stay one row per term, and meet the centroi
 
 from __future__ import annotations
 
-from itertools import islice
+from itertools import chain, islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,7 +42,7 @@ def cluster_pools(
     )
     narrow = DocumentVectors.of(gathered).store()
     any_wide = not pools.where(is_wide).isEmpty()
-    wide = _with_norm_rows(rows.where(is_wide), "doc_id") if any_wide else None
+    wide = _with_norm_rows(rows.where(is_wide)) if any_wide else None
 
     start = _as_centroids(rows, drawn_ids(pools, "doc_id", draw.n_clusters, draw.seed))
     with narrow.cached() as kept:
@@ -81,20 +81,34 @@ def _as_centroids(rows: DataFrame, ids: list[int]) -> VectorSums:
     return VectorSums.from_weights(materialize(drawn))
 
 
-def _with_norm_rows(rows: DataFrame, key: str) -> DataFrame:
-    """Vectors as rows, plus one row each with a null term and the squared length as its weight."""
-    cells = rows.where(F.isnotnull("term")).select(key, "term", "weight")
-    norms = rows.groupBy(key).agg(F.sum(F.col("weight") ** 2).alias("weight"))
+def _with_norm_rows(rows: DataFrame) -> DataFrame:
+    """Pools as rows, plus one row each with a null term and the squared length as its weight."""
+    cells = rows.select("doc_id", "term", "weight")
+    norms = rows.groupBy("doc_id").agg(F.sum(F.col("weight") ** 2).alias("weight"))
     return materialize(cells.unionByName(norms, allowMissingColumns=True))
 
 
 def _assign_wide(wide: DataFrame, centroids: VectorSums) -> DataFrame:
-    """Sum |x|² + |c|² from the matching norm rows and -2 x·c from the matching terms."""
-    centres = _with_norm_rows(centroids.means(), "cluster_id").toDF("cluster_id", "axis", "centre")
-    weight, centre = F.col("weight"), F.col("centre")
-    sq_dist = F.sum(F.when(F.isnull("term"), weight + centre).otherwise(-2 * weight * centre))
+    """Sum -2 x·c from the matching terms, and |x|² + |c|² from each pool's norm row.
+
+    The centroids' lengths, one number each, are constants of the plan, so no join key is common
+    to all pools.
+    """
+    means, weight = materialize(centroids.means()), F.col("weight")
+    centres = means.select("cluster_id", "term", weight.alias("centre")).hint("merge")
+    products = wide.join(centres, "term").select(
+        "doc_id", "cluster_id", (-2 * weight * F.col("centre")).alias("part")
+    )
+    lengths = means.groupBy("cluster_id").agg(F.sum(weight**2)).collect()
+    by_cluster = F.create_map(*map(F.lit, chain(*lengths))).cast("map<bigint, double>")
+    norms = (
+        wide.where(F.isnull("term"))
+        .select("doc_id", "weight", F.explode(by_cluster).alias("cluster_id", "length"))
+        .select("doc_id", "cluster_id", (weight + F.col("length")).alias("part"))
+    )
+    sq_dist = F.sum("part")
     return (
-        wide.join(centres.hint("merge"), F.col("term").eqNullSafe(F.col("axis")))
+        products.union(norms)
         .groupBy("doc_id", "cluster_id")
         .agg(F.when(sq_dist < TIE, 0.0).otherwise(sq_dist).alias("sq_dist"))
         .groupBy("doc_id")
