@@ -14,6 +14,7 @@ from themeloom.llm import jaccard, jobs, jobs_sql, shingle_sets, signature_tree
 from themeloom.llm.components import connected_components
 from themeloom.llm.jaccard import drop_near_duplicates, jaccard_join
 from themeloom.llm.ragged import Ragged
+from themeloom.llm.signature_forest import SignatureForest
 from themeloom.llm.signature_tree import SignedSets
 from themeloom.runtime import BROADCAST_LIMIT_KEY
 
@@ -120,10 +121,13 @@ def test_a_flood_of_copies_leaves_a_task_as_one_row(monkeypatch):
 
 
 def test_twins_take_one_leaf_whether_or_not_they_link(spark, monkeypatch):
-    dice, n_leaves, stars = random.Random(5), [], jaccard._stars
-    monkeypatch.setattr(
-        jaccard, "_stars", lambda sets, *more: n_leaves.append(sets.count()) or stars(sets, *more)
-    )
+    dice, n_leaves = random.Random(5), []
+
+    def planted(sets, *more):
+        n_leaves.append(sets.count())
+        return SignatureForest(sets, *more)
+
+    monkeypatch.setattr(jaccard, "SignatureForest", planted)
     close, hub, apart = (prose(dice, 44) for _ in range(3))
     unique = (f"id{number}" for number in count())
     texts = [hub, *(f"{close} {next(unique)}" for _ in range(300))]
@@ -144,8 +148,45 @@ def test_one_row_of_each_group_stays_and_a_tie_with_the_threshold_links(spark):
     assert_rows(kept.select("doc_id"), [(3,), (6,), (7,), (8,), (9,), (None,)])
 
 
+@pytest.fixture
+def seats_by_round(monkeypatch):
+    """How many sets each round of tree walks sends to its tasks."""
+    counts, walked = [], SignatureForest._walked
+
+    def counting(forest, seats, contents):
+        counts.append(seats.count())
+        return walked(forest, seats, contents)
+
+    monkeypatch.setattr(SignatureForest, "_walked", counting)
+    return counts
+
+
+def test_a_family_over_many_trees_is_dropped_without_meeting_in_pairs(spark, seats_by_round):
+    dice = random.Random(6)
+    words = prose(dice, 200).split()
+    gaps = (dice.sample(range(200), 2) for _ in range(1500))
+    texts = [" ".join("_" if at in gap else word for at, word in enumerate(words)) for gap in gaps]
+    kept = drop_near_duplicates(documents(spark, texts), tree_shingles=20_000)
+    assert_rows(kept.select("doc_id"), [(0,)])
+    assert sum(seats_by_round) < 5 * len(texts)
+
+
+@pytest.mark.parametrize("limit", [None, TINY_BROADCAST_LIMIT], ids=["broadcast", "joined"])
+def test_sparse_links_within_a_family_are_all_found_in_two_rounds(spark, seats_by_round, limit):
+    dice = random.Random(7)
+    stock = [f"word{number}" for number in range(22)]
+    rows = [(number, " ".join(dice.sample(stock, dice.randint(15, 17)))) for number in range(300)]
+    classes = list(brute_force(rows, 1, Fraction(4, 5)))
+    firsts = [(doc_id,) for doc_id, _, lowest, _ in classes if doc_id == lowest]
+    with setting(spark, BROADCAST_LIMIT_KEY, limit):
+        kept = drop_near_duplicates(frame(spark, rows, SCHEMA), width=1, tree_shingles=4000)
+        assert_rows(kept.select("doc_id"), firsts)
+    assert len(seats_by_round) == 2 and 20 < len(firsts) < 250
+
+
 def test_no_rows_give_no_rows(spark):
     assert jaccard_join(documents(spark, [])).collect() == []
+    assert drop_near_duplicates(documents(spark, [])).collect() == []
 
 
 def test_a_threshold_of_zero_is_refused(spark):

@@ -1,10 +1,6 @@
 """An exact Jaccard self-join on word shingles, by signature trees.
 
-One tree over a whole corpus would prune nothing, as its upper bitmaps would be all ones. So the
-distinct texts are sorted to bring similar ones together, and cut into trees that fit a task. A
-text also visits each earlier tree with which it shares one of its rarest shingles. A task walks
-one tree against itself and against a tree of its visitors, so each possible link is examined
-once. It returns a count and one edge per linked text, never the pairs.
+`shingle_sets` merges exact copies, and a `SignatureForest` links the distinct texts.
 
 Twins are texts of equal size that differ only in shingles which no other text has, like a template
 filled with unique values. They link with the same texts, so one leaf stands for any number of them.
@@ -13,26 +9,17 @@ filled with unique values. They link with the same texts, so one leaf stands for
 from __future__ import annotations
 
 from fractions import Fraction
-from itertools import chain
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from themeloom.llm.components import connected_components, united
-from themeloom.llm.frames import ROW_OVERHEAD, beside, fingerprint, settle_worker, text_key
-from themeloom.llm.ragged import Ragged
+from themeloom.llm.frames import ROW_OVERHEAD, beside, fingerprint, text_key
 from themeloom.llm.shingle_sets import shingle_sets
-from themeloom.llm.signature_tree import SignedSets, reaches
+from themeloom.llm.signature_forest import TREE_SHINGLES, SignatureForest
+from themeloom.llm.signature_tree import reaches
 from themeloom.operators.joins import lookup, salted_lookup
-from themeloom.operators.ranking import numbered
 from themeloom.runtime import materialize
 
-TREE_SHINGLES = 400_000
-# What a text weighs besides its shingles, so that a tree of short texts has a bounded count too.
-LEAF_WEIGHT = 200
-
 
 def jaccard_join(
     docs: DataFrame, width: int = 5, threshold: float = 0.8, tree_shingles: int = TREE_SHINGLES
@@ -50,7 +37,7 @@ def jaccard_join(
     and no rows give no rows.
     """
     rows = _fingerprinted(docs)
-    classes = _classes(docs, rows, width, threshold, tree_shingles)
+    classes = _classes(docs, rows, width, threshold, tree_shingles, count_links=True)
     is_empty = F.col("n_shingles") == 0
     return salted_lookup(rows, classes, "text_key", spread_by="row_no").select(
         "doc_id",
@@ -65,9 +52,11 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Of each component of `jaccard_join`, the one row with the lowest id, with all its columns.
 
-    Of rows that tie, as repeated ones do, one stays. Rows without words all stay.
+    Of rows that tie, as repeated ones do, one stays. Rows without words all stay. Links are not
+    counted here, so a large family of near copies costs as much as it has texts, not pairs.
     """
-    classes = _classes(docs, _fingerprinted(docs), width, threshold, tree_shingles)
+    rows = _fingerprinted(docs)
+    classes = _classes(docs, rows, width, threshold, tree_shingles, count_links=False)
     grouped = classes.where((F.col("n_links") > 0) & (F.col("n_shingles") > 0))
     groups = materialize(grouped.select("text_key", "n_copies", "root", "component_id"))
     marked = beside(docs, text_key("text"), groups, "n_copies")
@@ -88,9 +77,17 @@ def _fingerprinted(docs: DataFrame) -> DataFrame:
 
 
 def _classes(
-    docs: DataFrame, rows: DataFrame, width: int, threshold: float, tree_shingles: int
+    docs: DataFrame,
+    rows: DataFrame,
+    width: int,
+    threshold: float,
+    tree_shingles: int,
+    count_links: bool,
 ) -> DataFrame:
-    """(text_key, n_copies, n_shingles, root, component_id, n_links) for each distinct text."""
+    """(text_key, n_copies, n_shingles, root, component_id, n_links) for each distinct text.
+
+    Without `count_links`, `n_links` is a lower bound that is 0 only for a text without links.
+    """
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("width must be positive, and threshold above 0 and at most 1")
     exact = Fraction(threshold).limit_denominator(1_000_000)
@@ -99,7 +96,8 @@ def _classes(
     profile = F.when(F.length("shared") > 0, fingerprint(contents))
     sets = materialize(shingle_sets(docs, n_bytes, width, exact).withColumn("profile", profile))
 
-    linked = materialize(_linked_twins(sets.where(F.isnotnull("profile")), exact, tree_shingles))
+    linkable = sets.where(F.isnotnull("profile"))
+    linked = materialize(_linked_twins(linkable, exact, tree_shingles, count_links))
     texts = sets.select("text_key", "n_copies", "n_shingles", "node", "first_id", "profile")
     n_alike = F.when(F.col("link_each_other"), F.col("n_rows")).otherwise(F.col("n_copies"))
     return lookup(texts, linked, ["profile"], "n_rows").select(
@@ -112,7 +110,9 @@ def _classes(
     )
 
 
-def _linked_twins(sets: DataFrame, threshold: Fraction, tree_shingles: int) -> DataFrame:
+def _linked_twins(
+    sets: DataFrame, threshold: Fraction, tree_shingles: int, count_links: bool
+) -> DataFrame:
     """(profile, n_rows, link_each_other, n_links, root, lowest_id) of the twins that have links.
 
     `n_links` counts the rows beyond the twins themselves that each of them links with.
@@ -127,82 +127,15 @@ def _linked_twins(sets: DataFrame, threshold: Fraction, tree_shingles: int) -> D
         )
     )
     delegates = sets.join(twins.select("node", "n_rows").hint("merge"), "node")
-    stars = materialize(_stars(delegates, threshold, tree_shingles))
-    counts = stars.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+    forest = SignatureForest(delegates, threshold, tree_shingles)
+    if count_links:
+        links = forest.counted_links()
+    else:
+        links = forest.components().withColumn("n_links", F.lit(1))
     linked = materialize(
-        twins.join(counts.hint("merge"), "node", "left")
+        twins.join(links.hint("merge"), "node", "left")
         .where(F.col("link_each_other") | F.isnotnull("n_links"))
-        .join(connected_components(stars).hint("merge"), "node", "left")
         .withColumn("root", F.coalesce("root", "node"))
     )
     ids = linked.groupBy("root").agg(F.min("first_id").alias("lowest_id"), F.count("*").alias("n"))
     return lookup(linked, materialize(ids), ["root"], "n").drop("node", "first_id", "n")
-
-
-def _stars(sets: DataFrame, threshold: Fraction, tree_shingles: int) -> DataFrame:
-    """For each node and task that finds links of it: their count, and the lowest node reached."""
-    details = sets.select("node", "n_rows", "n_shingles", "shared")
-    meetings = _seating(sets, tree_shingles).join(details.hint("merge"), "node")
-    return meetings.groupBy("host", "sitting").applyInArrow(
-        lambda guests: _link(guests, threshold), "node long, root long, n_links long"
-    )
-
-
-def _seating(sets: DataFrame, tree_shingles: int) -> DataFrame:
-    """(node, place, host, sitting, is_resident): which texts meet in which task.
-
-    A tree with more visitors than fit a task receives them in several sittings.
-    """
-    weight = (F.length("shared") / 8 + LEAF_WEIGHT).cast("long").alias("weight")
-    ordered = numbered(
-        sets.select("node", "anchor", "rarest", weight), ["anchor", "node"], "place", "weight"
-    )
-    tree = F.floor(F.col("running_weight") / tree_shingles).alias("tree")
-    placed = materialize(ordered.select("node", "place", "weight", "rarest", tree))
-
-    # Trees are matched before texts are, so that no join key has more rows than there are trees.
-    probes = placed.select("node", "place", "weight", "tree", F.explode("rarest").alias("shingle"))
-    holders = probes.select("shingle", "tree").distinct()
-    routes = holders.join(holders.toDF("shingle", "host").hint("merge"), "shingle")
-    routes = routes.where(F.col("host") < F.col("tree")).hint("merge")
-    visits = probes.join(routes, ["shingle", "tree"]).select("node", "place", "weight", "host")
-    visits = materialize(visits.distinct())
-
-    n_sittings = F.ceil(F.sum("weight") / tree_shingles).alias("n_sittings")
-    hosts = materialize(visits.groupBy("host").agg(n_sittings))
-    visitors = lookup(visits.drop("weight"), hosts, ["host"], "n_sittings").withColumns(
-        {"sitting": F.pmod(F.xxhash64("node"), F.col("n_sittings")), "is_resident": F.lit(False)}
-    )
-    homes = placed.select("node", "place", F.col("tree").alias("host"))
-    every_sitting = F.sequence(F.lit(0), F.coalesce("n_sittings", F.lit(1)) - 1)
-    residents = lookup(homes, hosts, ["host"], "n_sittings").select(
-        "*", F.explode(every_sitting).alias("sitting"), F.lit(True).alias("is_resident")
-    )
-    return residents.unionByName(visitors).drop("n_sittings")
-
-
-def _link(guests: pa.Table, threshold: Fraction) -> pa.Table:
-    """Join a tree with its visitors, and in its first sitting with itself."""
-    settle_worker()
-    guests = guests.sort_by("node")
-    tokens = Ragged.from_bytes(guests["shared"], np.int64)
-    sizes, copies = guests["n_shingles"].to_numpy(), guests["n_rows"].to_numpy()
-
-    # Texts with the same lowest shingle stay together, and such families are ordered by size.
-    family = np.unique(tokens.values[tokens.firsts], return_inverse=True)[1]
-    family_size = np.bincount(family, sizes) / np.bincount(family)
-    order = np.lexsort((guests["place"].to_numpy(), family_size[family]))
-    is_resident = guests["is_resident"].to_numpy()[order]
-
-    sets = SignedSets(tokens, sizes)
-    links = sets.links(threshold, order[~is_resident], order[is_resident])
-    if guests["sitting"][0].as_py() == 0:
-        links = chain(links, sets.links(threshold, order[is_resident]))
-    roots, n_links = np.arange(len(guests)), np.zeros(len(guests), np.int64)
-    for left, right in links:
-        roots = united(roots, left, right)
-        np.add.at(n_links, left, copies[right])
-        np.add.at(n_links, right, copies[left])
-
-    stars = {"node": guests["node"], "root": guests["node"].take(roots), "n_links": n_links}
-    return pa.table(stars).filter(n_links > 0)
