@@ -11,17 +11,24 @@ from pyspark import Broadcast, TaskContext
 
 from tests import brute_force
 from tests.made_up import prose
-from tests.support import TINY_BROADCAST_LIMIT, assert_rows, counted_jobs, physical_plan, setting
+from tests.support import (
+    TINY_BROADCAST_LIMIT,
+    assert_rows,
+    counted_jobs,
+    physical_plan,
+    result_bytes,
+    setting,
+)
 from themeloom.clustering import lloyd, scoring, seeding
 from themeloom.clustering.bisecting import bisect
 from themeloom.clustering.methods import fit_from_draws
 from themeloom.clustering.scoring import assign
 from themeloom.clustering.seeding import Draw, drawn_start, parallel_start
 from themeloom.runtime import BROADCAST_LIMIT_KEY
-from themeloom.vectors import packing
+from themeloom.vectors import packing, shards
 from themeloom.vectors.block import Block
 from themeloom.vectors.features import Features
-from themeloom.vectors.sums import LocalSums, SpreadSums
+from themeloom.vectors.sums import LocalSums, SpreadSums, partial_sums
 
 TERMS = ["", "a", "b", "é", "😀"]
 DOC_SCHEMA = "doc_id bigint, terms array<string>"
@@ -166,3 +173,43 @@ def test_a_minibatch_step_reads_only_its_own_share(spark, docs):
     tenth, nothing, everything = (part.documents() for part in parts)
     assert 3 <= tenth.count() <= 18 and (nothing.count(), everything.count()) == (0, 90)
     assert "PartitionFilters: [isnotnull(part" in physical_plan(tenth)
+
+
+def wide_documents(spark, n_docs, n_tasks):
+    """Made-up documents over 3,000 terms, so that every task meets most of the vocabulary."""
+    dice = random.Random(5)
+    docs = {id_: [f"w{dice.randrange(3000)}" for _ in range(300)] for id_ in range(n_docs)}
+    frame = spark.createDataFrame(list(docs.items()), DOC_SCHEMA).repartition(n_tasks)
+    return docs, Features(frame)
+
+
+def test_iterations_keep_wide_centroids_on_the_executors(spark):
+    docs, features = wide_documents(spark, n_docs=400, n_tasks=4)
+    start = drawn_start(features.counts, [Draw(3, seed) for seed in range(4)])
+    with setting(spark, BROADCAST_LIMIT_KEY, 4_000_000), counted_jobs(spark) as jobs:
+        centroids = lloyd.fit(features.counts, start, iterations=2)
+    assert result_bytes(spark, jobs) < 500_000
+    run = brute_force.kmeans(brute_force.counts(docs), k=3, seed=1, iterations=2)
+    means = centroids.means().where("run = 1")
+    assert_rows(means.select("cluster_id", "term", "weight"), run.weights())
+
+
+def test_shards_add_up_and_answer_like_one_block(monkeypatch):
+    monkeypatch.setattr(shards, "WAITING_BYTES", 1)
+    monkeypatch.setattr(shards, "COMBINED_CELLS", 6)
+    heads = pa.record_batch({"doc_id": range(6), "corpus": [""] * 6})
+    lists = [TERMS, ["a", "a"], [], ["é", ""], TERMS[1:], ["b"]]
+    block, labels = Block.from_lists(heads, pa.array(lists)), np.array([4, 1, 9, 4, 1, 4])
+    partials = [pa.record_batch(partial_sums(block.take([at]), labels[[at]])) for at in range(6)]
+    totals = list(shards.combined(partials))
+    assert 1 < len(totals) < 6
+
+    asked = pa.array(["", "a", "unknown", "😀"])
+    pieces = zip(*(shards.cut(total, 7) for total in totals))
+    answers = [
+        shards.answer(shards.added_blocks(own), shards.request(pa.array([""]), asked, places))
+        for own, places in zip(pieces, shards.places_by_shard(asked, 7))
+    ]
+    sums = shards.assembled(answers, asked)
+    assert (sums.head("cluster_id").tolist(), sums.head("size").tolist()) == ([1, 4, 9], [2, 3, 1])
+    assert sums.dense().tolist() == [[0, 3, 0, 1], [2, 1, 0, 1], [0, 0, 0, 0]]

@@ -73,9 +73,10 @@ def bisect(vectors: StoredVectors, n_leaves: int, iterations: int, seed: int) ->
         if not paths:
             return Bisection(_gathered(homes, homes) if splits else vectors, means, splits)
         tried.update(paths)
-        chosen = _gathered(homes, paths)
-        halves = lloyd.fit(chosen, _first_cut(chosen, means, seed), iterations - 1, lloyd.TOLERANCE)
-        moved = chosen.regroup(_nearer_child, beside=halves)
+        with _gathered(homes, paths).cached() as chosen:
+            start = _first_cut(chosen, means, seed)
+            halves = lloyd.fit(chosen, start, iterations - 1, lloyd.TOLERANCE)
+            moved = chosen.regroup(_nearer_child, beside=halves)
         new_means = corpus_sums(moved)
 
         # A leaf whose documents all went the same way stays as it was.

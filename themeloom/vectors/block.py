@@ -198,6 +198,10 @@ class Block:
             term_factors=factors,
         )
 
+    def beside(self, docs: Block) -> Block:
+        """The rows that belong to the corpus of a block of documents, over that block's terms."""
+        return self.where("corpus", [docs.corpus]).trimmed().over(docs.terms)
+
     def lists(self) -> tuple[pa.ListArray, pa.ListArray]:
         """Each row's terms and each row's values."""
         offsets = pa.array(self.offsets, pa.int32())

@@ -4,10 +4,8 @@ Documents are packed where they are read, each block with a dictionary of its ow
 global term index is needed and no token is ever shuffled: a pass over the corpus brings a model
 to the blocks and takes partial sums back.
 
-A model within the broadcast limit is broadcast. Of a larger one, only as many of the heaviest
-weights as fit the limit are, since nearly every block needs those. The others are joined to the
-dictionaries, so that a block receives just the weights of its own rare terms. A term is listed
-once per block, which keeps any term from skewing that join.
+A small model is broadcast, and small partial sums are collected. Larger ones never reach the
+driver: they are added in `shards`, and travel from there to `bundles` of blocks.
 """
 
 from __future__ import annotations
@@ -24,21 +22,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from themeloom.operators.joins import fits_broadcast, lookup
-from themeloom.runtime import broadcast_limit, cached, materialize, scratch_folder
-from themeloom.vectors import packing
+from themeloom.operators.joins import fits_broadcast
+from themeloom.runtime import cached, materialize, pass_limit, scratch_folder
+from themeloom.vectors import bundles, packing
 from themeloom.vectors.block import Block
 from themeloom.vectors.hashing import scrambled
 from themeloom.vectors.points import Points
 from themeloom.vectors.sums import (
-    FIGURES,
-    KEYS,
     PARTIAL_SCHEMA,
+    PIECE_SCHEMA,
     WHOLE_CORPUS,
     LocalSums,
     SpreadSums,
     VectorSums,
+    pieces_of,
 )
 
 BlockReader = Callable[[Iterator[pa.RecordBatch]], Iterator[Block]]
@@ -48,6 +47,8 @@ Kernel = Callable[..., Iterable[Mapping]]
 
 # The results of more tasks than this are always combined by a shuffle.
 MAX_TASKS_TO_COLLECT = 64
+# Sums get a shard for each core, or for every so many tasks of their corpus if that is more.
+TASKS_PER_SHARD = 8
 
 
 class DocumentVectors:
@@ -55,12 +56,12 @@ class DocumentVectors:
 
     def __init__(
         self,
-        frame: DataFrame,
+        frame: DataFrame | packing.PairedGroups,
         read: BlockReader,
         head_schema: T.StructType,
         n_tasks: float = math.inf,
     ):
-        self.spark = frame.sparkSession
+        self.spark = (frame if isinstance(frame, DataFrame) else frame.left).sparkSession
         self.head_schema = head_schema
         self._frame = frame
         self._read = read
@@ -93,24 +94,18 @@ class DocumentVectors:
 
         The sums that are broadcast for them are released when a given `lifetime` ends.
         """
-        frame, arguments = self._paired_with(beside, lifetime)
-
-        def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[Mapping]:
-            for block_and_sums in arguments(batches):
-                yield from kernel(*block_and_sums)
-
-        return packing.map_batches(frame, compute, schema, quota)
+        return packing.map_batches(*self._outputs(kernel, beside, lifetime), schema, quota)
 
     def collect_if_small(
         self, kernel: Kernel, schema: T.StructType, beside: VectorSums | None = None
     ) -> pa.Table | None:
-        """All the `rows`, if few tasks make them and each keeps to its share of the limit.
+        """All the `rows`, if few tasks make them and each keeps to its share of `pass_limit`.
 
         On a small corpus this saves the shuffle that would otherwise take most of an iteration.
         """
         if not self._worth_collecting or isinstance(beside, SpreadSums):
             return None
-        quota = broadcast_limit(self.spark) / self._n_tasks
+        quota = pass_limit(self.spark) / self._n_tasks
         with ExitStack() as lifetime:
             table = self.rows(kernel, schema, beside, quota, lifetime).toArrow()
         self._worth_collecting = table["corpus"].null_count == 0
@@ -121,9 +116,18 @@ class DocumentVectors:
         few = self.collect_if_small(kernel, PARTIAL_SCHEMA, beside)
         if few is not None:
             return LocalSums(self.spark, few)
+        n_shards = self.spark.sparkContext.defaultParallelism
+        if math.isfinite(self._n_tasks):
+            n_shards = max(n_shards, math.ceil(self._n_tasks / TASKS_PER_SHARD))
+        schema = to_arrow_schema(PARTIAL_SCHEMA)
         with ExitStack() as lifetime:
-            partials = self.rows(kernel, PARTIAL_SCHEMA, beside, lifetime=lifetime)
-            return VectorSums.from_partials(partials)
+            frame, outputs = self._outputs(kernel, beside, lifetime)
+
+            def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+                partials = (pa.RecordBatch.from_pydict(own, schema) for own in outputs(batches))
+                return pieces_of(partials, n_shards)
+
+            return VectorSums.from_pieces(packing.map_batches(frame, cut, PIECE_SCHEMA), n_shards)
 
     def fingerprint(self) -> str:
         """A digest of all ids, terms and values, however the documents are spread over blocks."""
@@ -217,9 +221,21 @@ class DocumentVectors:
         blocks = self.rows(packing.encode, packing.block_schema(self.head_schema))
         return materialize(blocks.withColumn("block_id", F.monotonically_increasing_id()))
 
+    def _outputs(
+        self, kernel: Kernel, beside: VectorSums | None, lifetime: ExitStack | None
+    ) -> tuple[DataFrame | packing.PairedGroups, Callable]:
+        """A frame, and how to get all that `kernel` yields from its batches."""
+        frame, arguments = self._paired_with(beside, lifetime)
+
+        def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[Mapping]:
+            for block_and_sums in arguments(batches):
+                yield from kernel(*block_and_sums)
+
+        return frame, compute
+
     def _paired_with(
         self, sums: VectorSums | None, lifetime: ExitStack | None = None
-    ) -> tuple[DataFrame, Callable]:
+    ) -> tuple[DataFrame | packing.PairedGroups, Callable]:
         """A frame, and how to read a kernel's arguments from its batches."""
         read = self._read
         if sums is None:
@@ -227,10 +243,8 @@ class DocumentVectors:
         if isinstance(sums, LocalSums):
             whole = _broadcast(self.spark, sums.block, lifetime)
             return self._frame, lambda batches: ((block, whole(block)) for block in read(batches))
-        heavy, light = sums.heavy_and_light
-        joined = self.store().joined_with(light, sums.head_rows if sums.few_heads is None else None)
-        further_cells = _broadcast(self.spark, heavy, lifetime)
-        return joined, partial(packing.decode_with_sums, further_cells=further_cells)
+        heads_of = _broadcast(self.spark, sums.bare_heads(), lifetime)
+        return self.store().bundled.beside(sums), partial(bundles.decode, heads_of=heads_of)
 
 
 def _task_count(blocks: DataFrame) -> int:
@@ -246,7 +260,7 @@ def _broadcast(
         lifetime.callback(shared.destroy)
 
     def beside(block: Block) -> Block:
-        return Block(**shared.value).where("corpus", [block.corpus]).trimmed().over(block.terms)
+        return Block(**shared.value).beside(block)
 
     return beside
 
@@ -307,44 +321,14 @@ class StoredVectors(DocumentVectors):
     @contextmanager
     def cached(self) -> Iterator[StoredVectors]:
         """The same vectors, kept on the executors for the length of a `with` block."""
+        if self._caches is not None:
+            yield self
+            return
         with ExitStack() as caches:
             blocks = caches.enter_context(cached(self._frame))
             yield StoredVectors(blocks, self.head_schema, self._n_tasks, caches)
 
     @cached_property
-    def _join_layout(self) -> tuple[DataFrame, DataFrame]:
-        """The blocks sorted by id and their dictionaries sorted by term.
-
-        While they are cached, a pass shuffles only the model, and neither of these.
-        """
-        by_id = self._frame.repartition(self._n_tasks, "block_id").sortWithinPartitions("block_id")
-        by_term = (
-            self._frame.select("block_id", "corpus", F.posexplode("terms").alias("column", "term"))
-            .repartition("corpus", "term")
-            .sortWithinPartitions("corpus", "term")
-        )
-        if self._caches is not None:
-            for frame in (by_id, by_term):
-                self._caches.enter_context(cached(frame))
-        return by_id, by_term
-
-    def joined_with(self, cells: DataFrame, head_rows: DataFrame | None) -> DataFrame:
-        """Each block beside the cells of its terms and, if given, the heads of its corpus."""
-        by_id, by_term = self._join_layout
-        per_term = cells.groupBy("corpus", "term").agg(
-            F.collect_list(F.struct("run", "cluster_id", "total")).alias("totals")
-        )
-        per_block = (
-            by_term.join(per_term.hint("merge"), ["corpus", "term"])
-            .repartition(self._n_tasks, "block_id")
-            .groupBy("block_id")
-            .agg(F.collect_list(F.struct("column", "totals")).alias("sum_cells"))
-        )
-        with_cells = by_id.join(per_block.hint("merge"), "block_id", "left")
-        if head_rows is None:
-            return with_cells
-        per_corpus = head_rows.groupBy("corpus").agg(
-            F.sort_array(F.collect_list(F.struct(*KEYS, *FIGURES, "sq_total"))).alias("sum_heads")
-        )
-        heads = lookup(by_id.select("block_id", "corpus"), per_corpus, ["corpus"]).drop("corpus")
-        return with_cells.join(heads.hint("merge"), "block_id")
+    def bundled(self) -> bundles.Bundles:
+        """The blocks as they are laid out to meet sums that are not broadcast."""
+        return bundles.Bundles(self._frame, self._caches)

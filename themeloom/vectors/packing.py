@@ -6,7 +6,7 @@ import gc
 import io
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +22,23 @@ BLOCK_TOKENS = 3_000_000
 STORED_ARRAYS = ["offsets", "columns", "amounts", "row_divisors", "term_factors"]
 
 
+@dataclass(frozen=True, eq=False)
+class PairedGroups:
+    """Two frames that a task reads one key at a time, as a table from each."""
+
+    left: DataFrame
+    right: DataFrame
+    key: str
+
+
+def freeze_libraries() -> None:
+    """A worker collects garbage after every task; this spares it rescanning its libraries."""
+    if not gc.get_freeze_count():
+        gc.freeze()
+
+
 def map_batches(
-    frame: DataFrame,
+    frame: DataFrame | PairedGroups,
     compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Mapping]],
     schema: T.StructType,
     quota: float = math.inf,
@@ -35,9 +50,7 @@ def map_batches(
     arrow_schema = to_arrow_schema(schema)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A worker collects garbage after every task; this spares it rescanning its libraries.
-        if not gc.get_freeze_count():
-            gc.freeze()
+        freeze_libraries()
         written = 0
         for columns in compute(batches):
             batch = pa.RecordBatch.from_pydict(columns, arrow_schema)
@@ -47,7 +60,13 @@ def map_batches(
                 return
             yield batch
 
-    return frame.mapInArrow(task, schema)
+    def per_key(left: pa.Table, right: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(task(iter((left, right))), arrow_schema)
+
+    if isinstance(frame, DataFrame):
+        return frame.mapInArrow(task, schema)
+    pairs = frame.left.groupBy(frame.key).cogroup(frame.right.groupBy(frame.key))
+    return pairs.applyInArrow(per_key, schema)
 
 
 def list_column(items: np.ndarray | pa.Array, n_rows: int) -> pa.ListArray:
@@ -124,16 +143,6 @@ def decode_chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
             yield replace(chosen, heads=choices.drop_columns("row"))
 
 
-def decode_with_sums(
-    batches: Iterator[pa.RecordBatch], further_cells: Callable[[Block], Block]
-) -> Iterator[tuple[Block, Block]]:
-    """The blocks of stored rows, each with the sums joined to it, completed by `further_cells`."""
-    for batch in batches:
-        for row in range(len(batch)):
-            block = _stored_block(batch, row)
-            yield block, _joined_sums(batch, row, further_cells(block))
-
-
 def _items(batch: pa.RecordBatch, name: str, row: int) -> pa.Array:
     return batch[name].slice(row, 1).flatten()
 
@@ -144,27 +153,3 @@ def _stored_block(batch: pa.RecordBatch, row: int) -> Block:
         arrays[places] = arrays[places].astype(np.int64)
     heads = pa.RecordBatch.from_struct_array(_items(batch, "heads", row))
     return Block(heads, _items(batch, "terms", row), **arrays)
-
-
-def _joined_sums(batch: pa.RecordBatch, row: int, further: Block) -> Block:
-    heads = further.heads
-    if "sum_heads" in batch.column_names:
-        heads = pa.RecordBatch.from_struct_array(_items(batch, "sum_heads", row))
-    head_runs, head_ids = heads["run"].to_numpy(), heads["cluster_id"].to_numpy()
-    known_ids, id_ranks = np.unique(head_ids, return_inverse=True)
-
-    def rows_of(runs: np.ndarray, cluster_ids: np.ndarray) -> np.ndarray:
-        wanted = runs * len(known_ids) + np.searchsorted(known_ids, cluster_ids)
-        return np.searchsorted(head_runs * len(known_ids) + id_ranks, wanted)
-
-    columns, per_column = _items(batch, "sum_cells", row).flatten()
-    runs, cluster_ids, totals = (field.to_numpy() for field in per_column.flatten().flatten())
-    columns = np.repeat(columns.to_numpy(), per_column.value_lengths().to_numpy())
-    further_rows = further.per_cell(rows_of(further.head("run"), further.head("cluster_id")))
-    return Block.from_cells(
-        heads,
-        further.terms,
-        np.concatenate([rows_of(runs, cluster_ids), further_rows]),
-        np.concatenate([columns, further.columns]),
-        np.concatenate([totals, further.values()]),
-    )

@@ -7,40 +7,39 @@ Each sum is named by (corpus, run, cluster_id). Corpora are disjoint sets of doc
 of their own, such as cities; runs are independent models of the same documents, such as seeds.
 
 Sums are as wide as the vocabulary, which grows with the data. They are therefore measured, and
-held as `LocalSums` only within the broadcast limit; beyond it they stay a table, `SpreadSums`.
+held as `LocalSums` only while small; otherwise they stay on the executors, as `SpreadSums`.
 """
 
 from __future__ import annotations
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
-from functools import cached_property, reduce
+from collections.abc import Iterable, Iterator, Sequence
+from functools import cached_property, partial, reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from themeloom.operators.joins import fits_broadcast, lookup, row_bytes, sized
-from themeloom.runtime import broadcast_limit, materialize
+from themeloom.operators.joins import fits_broadcast, lookup, sized
+from themeloom.runtime import broadcast_limit, materialize, pass_limit
+from themeloom.vectors import packing, shards
 from themeloom.vectors.block import Block
 from themeloom.vectors.hashing import scrambled
+from themeloom.vectors.shards import FIGURES, KEYS
 
 WHOLE_CORPUS = ""
-KEYS = ["corpus", "run", "cluster_id"]
 KEY_SCHEMA = "corpus string, run bigint, cluster_id bigint"
-# Beside its vector, a sum counts its documents, their squared distances to the centroid that drew
-# them, and a checksum of their ids, which tells whether two iterations had the same members.
-FIGURES = ["size", "error", "checksum"]
 # Few enough bits per document for the checksum of a trillion documents to fit 64 bits.
 CHECKSUM_BITS = 22
-# How finely cells are graded by weight when only the heaviest can be broadcast.
-GRADES_PER_DOUBLING = 4
-PROFILE_ROW_BYTES = 100
+HEAD_BYTES = 100
+# What a cell takes as a table row with its keys and figures, apart from its term.
+CELL_BYTES = 64
 
 PARTIAL_SCHEMA = T.StructType(
     [
@@ -54,6 +53,11 @@ PARTIAL_SCHEMA = T.StructType(
         T.StructField("totals", T.ArrayType(T.DoubleType())),
     ]
 )
+HEAD_SCHEMA = T.StructType([*PARTIAL_SCHEMA[:-2], T.StructField("sq_total", T.DoubleType())])
+PIECE_SCHEMA = T.StructType().add("shard", T.IntegerType()).add("sums", T.BinaryType())
+SHARD_SCHEMA = T.StructType([*PIECE_SCHEMA]).add(
+    "heads", T.ArrayType(T.StructType([*HEAD_SCHEMA]).add("n_bytes", T.LongType()))
+)
 
 
 def partial_sums(
@@ -75,20 +79,17 @@ def partial_sums(
     return {**heads, "terms": terms, "totals": totals}
 
 
-def merged_cells(partials: DataFrame) -> DataFrame:
-    """Add partial sums by key and term. The figures sit in one extra row with a null term."""
-    figures_row = F.struct(F.lit(None).cast("string").alias("terms"), F.lit(0.0).alias("totals"))
-    cells = F.inline(F.concat(F.array(figures_row), F.arrays_zip("terms", "totals")))
-    figures = [F.sum(F.when(F.isnull("term"), F.col(name))).alias(name) for name in FIGURES]
-    return (
-        partials.select(*KEYS, *FIGURES, cells.alias("term", "total"))
-        .groupBy(*KEYS, "term")
-        .agg(F.sum("total").alias("total"), *figures)
-    )
+def pieces_of(
+    partials: Iterable[pa.RecordBatch], n_shards: int, figures_by: str = "sum"
+) -> Iterator[dict]:
+    """A task's partial sums, added up and cut by shard, as columns of `PIECE_SCHEMA`."""
+    for total in shards.combined(partials, figures_by):
+        pieces = [shards.to_bytes(piece) for piece in shards.cut(total, n_shards)]
+        yield {"shard": range(n_shards), "sums": pieces}
 
 
 def as_partials(cells: DataFrame) -> DataFrame:
-    """Rows like those of `merged_cells` as partial sums of at most one term each."""
+    """Rows of keys, figures, `term` and `total` as partial sums of at most one term each."""
     return cells.select(
         *KEYS,
         *[F.zeroifnull(name).alias(name) for name in FIGURES],
@@ -108,9 +109,27 @@ class VectorSums(ABC):
     membership: object
 
     @staticmethod
-    def from_partials(partials: DataFrame) -> VectorSums:
+    def from_partials(
+        partials: DataFrame, min_shards: int = 1, figures_by: str = "sum"
+    ) -> VectorSums:
         """Add up partial sums of any size."""
-        return VectorSums._from_cells(materialize(merged_cells(partials)))
+        n_shards = max(min_shards, partials.sparkSession.sparkContext.defaultParallelism)
+        cut = partial(pieces_of, n_shards=n_shards, figures_by=figures_by)
+        pieces = packing.map_batches(partials, cut, PIECE_SCHEMA)
+        return VectorSums.from_pieces(pieces, n_shards, figures_by)
+
+    @staticmethod
+    def from_pieces(pieces: DataFrame, n_shards: int, figures_by: str = "sum") -> VectorSums:
+        """Add up the rows of `pieces_of` on the executors; only a small total is collected."""
+
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+            return _added_shard(batches, figures_by)
+
+        dealt = pieces.repartitionById(n_shards, "shard")
+        spread = SpreadSums(materialize(packing.map_batches(dealt, add, SHARD_SCHEMA)), n_shards)
+        if spread.n_bytes > pass_limit(spread.spark):
+            return spread
+        return LocalSums(spread.spark, spread.partials().toArrow())
 
     @staticmethod
     def from_totals(totals: DataFrame) -> VectorSums:
@@ -119,14 +138,16 @@ class VectorSums(ABC):
         A row with a null term stands for a vector without any terms.
         """
         constants = {"corpus": WHOLE_CORPUS, "run": 0, "error": 0.0, "checksum": 0}
-        return VectorSums._from_cells(
-            totals.withColumns(
-                {
-                    name: F.lit(value).cast(PARTIAL_SCHEMA[name].dataType)
-                    for name, value in constants.items()
-                }
-            )
+        cells = totals.withColumns(
+            {
+                name: F.lit(value).cast(PARTIAL_SCHEMA[name].dataType)
+                for name, value in constants.items()
+            }
         )
+        # Among cells a sum's figures are stated whole, once or on every row, so they are not added.
+        if fits_broadcast(cells):
+            return LocalSums(cells.sparkSession, as_partials(cells).toArrow(), figures_by="max")
+        return VectorSums.from_partials(as_partials(cells), figures_by="max")
 
     @staticmethod
     def from_weights(weights: DataFrame) -> VectorSums:
@@ -152,15 +173,8 @@ class VectorSums(ABC):
             if together.nbytes <= broadcast_limit(spark):
                 return LocalSums(spark, together)
         partials = reduce(DataFrame.unionByName, [part.partials() for part in parts])
-        return VectorSums.from_partials(partials)
-
-    @staticmethod
-    def _from_cells(cells: DataFrame) -> VectorSums:
-        spread = SpreadSums(cells)
-        if spread.bytes_by_grade.sum() > broadcast_limit(cells.sparkSession):
-            return spread
-        # Among cells a sum's figures are stated whole, once or on every row, so they are not added.
-        return LocalSums(cells.sparkSession, as_partials(cells).toArrow(), figures_by="max")
+        counts = [part.n_shards for part in parts if isinstance(part, SpreadSums)]
+        return VectorSums.from_partials(partials, max(counts, default=1))
 
     @abstractmethod
     def heads(self) -> pd.DataFrame:
@@ -189,7 +203,7 @@ class LocalSums(VectorSums):
     """Sums within the broadcast limit, held as one block."""
 
     def __init__(self, spark: SparkSession, partials: pa.Table, figures_by: str = "sum"):
-        block = _added_by_key(partials, figures_by)
+        block = shards.added_by_key(partials, figures_by)
         self.spark = spark
         self.block = block.with_heads(sq_total=block.sq_norms())
         self.membership = block.heads.select([*KEYS, "size", "checksum"]).to_pydict()
@@ -215,42 +229,37 @@ class LocalSums(VectorSums):
 
 
 class SpreadSums(VectorSums):
-    """Sums beyond the broadcast limit, held as a table in the shared folder.
-
-    One aggregation profiles the cells by sum and by grade of weight. Unless the sums are so many
-    that even this profile exceeds the limit, it yields their size, heads and membership at once.
+    """Sums too large to collect, held as shards in the shared folder.
 
     Attributes:
-        cells: (corpus, run, cluster_id, term, total).
-        bytes_by_grade: the size of the table, for each grade of weight.
+        shard_rows: one row of `SHARD_SCHEMA` for each of the `n_shards`.
         few_heads: the `heads()`, if they are few enough to be broadcast; else None.
+        n_bytes: the size of the sums as a table of cells; infinite without `few_heads`.
     """
 
-    def __init__(self, cells: DataFrame):
-        self.spark = cells.sparkSession
-        self.cells = cells.where(F.isnotnull("term")).select(*KEYS, "term", "total")
-        self._profile = cells.groupBy(*KEYS, _grade().alias("grade")).agg(
-            *[F.max(F.zeroifnull(name)).alias(name) for name in FIGURES],
-            F.sum(F.col("total") * F.col("total")).alias("sq_total"),
-            F.sum(row_bytes(cells)).alias("n_bytes"),
-        )
-        most_rows = min(broadcast_limit(self.spark) // PROFILE_ROW_BYTES, 2**30)
+    def __init__(self, shard_rows: DataFrame, n_shards: int):
+        self.spark = shard_rows.sparkSession
+        self.shard_rows = shard_rows
+        self.n_shards = n_shards
+        added = [F.sum(name).alias(name) for name in (*FIGURES, "sq_total", "n_bytes")]
+        self._profile = shard_rows.select(F.inline("heads")).groupBy(*KEYS).agg(*added)
+        most_rows = min(int(pass_limit(self.spark) // HEAD_BYTES), 2**30)
         profile = self._profile.limit(most_rows + 1).toArrow().to_pandas()
-        self.few_heads = None
+        self.few_heads, self.n_bytes = None, math.inf
         if len(profile) <= most_rows:
-            combined = {**dict.fromkeys(FIGURES, "max"), "sq_total": "sum"}
-            self.few_heads = profile.groupby(KEYS, as_index=False).agg(combined)
-        else:
-            by_grade = self._profile.groupBy("grade").agg(F.sum("n_bytes").alias("n_bytes"))
-            profile = by_grade.toArrow().to_pandas()
-        self.bytes_by_grade = profile.groupby("grade", dropna=False)["n_bytes"].sum()
+            self.n_bytes = profile.pop("n_bytes").sum()
+            self.few_heads = profile.sort_values(KEYS, ignore_index=True)
+
+    @cached_property
+    def cells(self) -> DataFrame:
+        """(corpus, run, cluster_id, term, total)."""
+        cells = F.inline(F.arrays_zip("terms", "totals")).alias("term", "total")
+        return self.partials().select(*KEYS, cells)
 
     @cached_property
     def head_rows(self) -> DataFrame:
         """The keys, the figures and `sq_total`, the squared length of each sum."""
-        figures = [F.max(name).alias(name) for name in FIGURES]
-        sq_total = F.sum("sq_total").alias("sq_total")
-        return materialize(self._profile.groupBy(*KEYS).agg(*figures, sq_total))
+        return materialize(self._profile.drop("n_bytes"))
 
     @cached_property
     def membership(self) -> object:
@@ -259,24 +268,11 @@ class SpreadSums(VectorSums):
             return self.few_heads[telling].to_dict("list")
         return self.head_rows.agg(F.bit_xor(F.xxhash64(*telling))).collect()[0][0]
 
-    @cached_property
-    def heavy_and_light(self) -> tuple[Block, DataFrame]:
-        """The heaviest cells, as many as fit the broadcast limit, and the table of the others.
-
-        If there are `few_heads`, they are the heads of the heavy cells' block.
-        """
-        from_top = self.bytes_by_grade.sort_index(ascending=False).cumsum()
-        fitting = from_top.index[from_top <= broadcast_limit(self.spark)].dropna()
-        is_heavy = F.coalesce(_grade() >= float(min(fitting, default=math.inf)), F.lit(False))
-        no_figures = {name: F.lit(0).cast(PARTIAL_SCHEMA[name].dataType) for name in FIGURES}
-        partials = as_partials(self.cells.where(is_heavy).withColumns(no_figures)).toArrow()
-        if self.few_heads is None:
-            return _added_by_key(partials, "sum"), self.cells.where(~is_heavy)
-        heads = pa.RecordBatch.from_pandas(self.few_heads, preserve_index=False)
-        names = pd.MultiIndex.from_frame(partials.select(KEYS).to_pandas())
-        rows = pd.MultiIndex.from_frame(self.few_heads[KEYS]).get_indexer(names)
-        terms, totals = (partials[name].combine_chunks() for name in ("terms", "totals"))
-        return Block.from_lists(heads, terms, totals, rows), self.cells.where(~is_heavy)
+    def bare_heads(self) -> Block:
+        """The `few_heads` as a block without cells; without rows if the heads are too many."""
+        known = [] if self.few_heads is None else self.few_heads.to_dict("records")
+        heads = pa.RecordBatch.from_pylist(known, to_arrow_schema(HEAD_SCHEMA))
+        return Block.from_lists(heads, pa.array([[]] * len(heads), pa.list_(pa.string())))
 
     def heads(self) -> pd.DataFrame:
         if self.few_heads is not None:
@@ -284,7 +280,7 @@ class SpreadSums(VectorSums):
         return self.head_rows.toArrow().to_pandas().sort_values(KEYS, ignore_index=True)
 
     def partials(self) -> DataFrame:
-        return as_partials(self.head_rows.unionByName(self.cells, allowMissingColumns=True))
+        return packing.map_batches(self.shard_rows.select("sums"), _listed_sums, PARTIAL_SCHEMA)
 
     def means(self) -> DataFrame:
         sizes = self.head_rows.select(*KEYS, "size")
@@ -297,29 +293,33 @@ class SpreadSums(VectorSums):
         schema = f"{KEY_SCHEMA}, run_new bigint, cluster_id_new bigint"
         kept = self.partials().join(sized(self.spark.createDataFrame(names, schema)), KEYS)
         new_names = {"run": F.col("run_new"), "cluster_id": F.col("cluster_id_new")}
-        return VectorSums.from_partials(kept.withColumns(new_names))
-
-
-def _grade() -> Column:
-    return F.floor(F.log2("total") * GRADES_PER_DOUBLING)
-
-
-def _added_by_key(partials: pa.Table, figures_by: str) -> Block:
-    """One row per key, in key order, with the vectors added and the figures aggregated."""
-    by_key = [(key, "ascending") for key in KEYS]
-    groups = (
-        partials.group_by(KEYS, use_threads=False)
-        .aggregate([*((name, figures_by) for name in FIGURES), ([], "count_all")])
-        .rename_columns([*KEYS, *FIGURES, "n_partials"])
-        .sort_by(by_key)
-    )
-    heads = pa.record_batch({name: groups[name].combine_chunks() for name in KEYS + FIGURES})
-    # Taken in key order, the partial sums fill the rows one after the other.
-    rows = np.empty(len(partials), np.int64)
-    in_key_order = pc.sort_indices(partials, by_key).to_numpy()
-    rows[in_key_order] = np.repeat(np.arange(len(heads)), groups["n_partials"].to_numpy())
-    terms, totals = (partials[name].combine_chunks() for name in ("terms", "totals"))
-    return Block.from_lists(heads, terms, totals, rows)
+        return VectorSums.from_partials(kept.withColumns(new_names), self.n_shards)
+
+
+def _added_shard(pieces: Iterator[pa.RecordBatch], figures_by: str) -> Iterator[dict]:
+    """The row of `SHARD_SCHEMA` for the pieces of one shard."""
+    parts: list[Block] = []
+    for batch in pieces:
+        shard = batch["shard"][:1]
+        for value in batch["sums"]:
+            parts.append(shards.from_bytes(value.as_buffer()))
+            if sum(len(part) + len(part.amounts) for part in parts[1:]) >= shards.COMBINED_CELLS:
+                parts = [shards.added_blocks(parts, figures_by)]
+    if parts:
+        total = shards.added_blocks(parts, figures_by)
+        total = total.with_heads(sq_total=total.sq_norms())
+        term_bytes = pc.binary_length(total.terms).to_numpy().astype(np.int64) + CELL_BYTES
+        n_bytes = total.per_row(term_bytes[total.columns]).astype(np.int64) + HEAD_BYTES
+        heads = packing.list_column(total.with_heads(n_bytes=n_bytes).heads.to_struct_array(), 1)
+        yield {"shard": shard, "sums": [shards.to_bytes(total)], "heads": heads}
+
+
+def _listed_sums(shard_rows: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in shard_rows:
+        for value in batch["sums"]:
+            shard = shards.from_bytes(value.as_buffer())
+            terms, totals = shard.lists()
+            yield {**shard.head_columns(), "terms": terms, "totals": totals}
 
 
 def _as_table(sums: Block) -> pa.Table:
