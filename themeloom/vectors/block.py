@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -47,7 +47,8 @@ class Block:
         cells = rows.astype(np.int64, copy=False) * width + columns
         if len(heads) * width <= DENSE_GRID_FACTOR * len(cells):
             sums = np.bincount(cells, values)
-            cells = np.arange(len(sums))
+            cells = np.flatnonzero(sums != 0)
+            sums = sums[cells]
         elif values is None:
             cells, sums = np.unique(cells, return_counts=True)
         else:
@@ -79,6 +80,23 @@ class Block:
             None if value_lists is None else value_lists.flatten().to_numpy(),
         )
 
+    @classmethod
+    def stacked(cls, parts: Sequence[Block]) -> Block:
+        """The rows of some unscaled blocks, one after the other, over all of their terms."""
+        if len(parts) == 1:
+            return parts[0]
+        terms = pc.unique(pa.chunked_array([part.terms for part in parts])).sort()
+        columns = [pc.index_in(part.terms, terms).to_numpy()[part.columns] for part in parts]
+        return cls(
+            pa.concat_batches([part.heads for part in parts]),
+            terms,
+            np.cumsum(np.concatenate([[0], *(np.diff(part.offsets) for part in parts)])),
+            np.concatenate(columns, dtype=np.int64),
+            np.concatenate([part.amounts for part in parts]),
+            np.ones(sum(map(len, parts))),
+            np.ones(len(terms)),
+        )
+
     def __len__(self) -> int:
         return len(self.heads)
 

@@ -18,6 +18,8 @@ from themeloom.vectors.block import Block
 
 # Larger blocks repeat fewer terms in their dictionaries; this size takes some 10 MB when stored.
 BLOCK_TOKENS = 3_000_000
+# Counting takes many times the memory of its result, so a block is counted in slices of this size.
+SLICE_TOKENS = 200_000
 # A block's arrays are stored as bytes, which Spark passes on without touching each number.
 STORED_ARRAYS = ["offsets", "columns", "amounts", "row_divisors", "term_factors"]
 
@@ -89,23 +91,37 @@ def block_schema(head_schema: T.StructType) -> T.StructType:
 
 def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
     """Turn a task's documents into blocks of bounded size, each from a single corpus."""
-    for docs in _in_block_sizes(batches):
-        weights = docs["weights"] if "weights" in docs.column_names else None
-        heads = docs.drop_columns(["terms"] if weights is None else ["terms", "weights"])
-        for block in Block.from_lists(heads, docs["terms"], weights).split("corpus"):
+    for whole in _in_block_sizes(batches):
+        for block in whole.split("corpus"):
             yield block.trimmed()
 
 
-def _in_block_sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _in_block_sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
     waiting, tokens = [], 0
-    for batch in batches:
-        waiting.append(batch)
-        tokens += len(batch) + len(batch["terms"].flatten())
+    for docs in _in_slices(batches):
+        waiting.append(_counted(docs))
+        tokens += len(docs) + len(docs["terms"].flatten())
         if tokens >= BLOCK_TOKENS:
-            yield pa.concat_batches(waiting)
-            waiting, tokens = [], 0
+            block, waiting, tokens = Block.stacked(waiting), [], 0
+            yield block
     if tokens:
-        yield pa.concat_batches(waiting)
+        yield Block.stacked(waiting)
+
+
+def _in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Whole documents, about `SLICE_TOKENS` at a time, however large the batches are."""
+    for batch in filter(len, batches):
+        ends = np.cumsum(batch["terms"].value_lengths().fill_null(0).to_numpy() + 1)
+        starts = np.flatnonzero(np.diff(ends // SLICE_TOKENS, prepend=-1))
+        for start, length in zip(starts, np.diff(starts, append=len(batch))):
+            yield batch.slice(start, length)
+
+
+def _counted(docs: pa.RecordBatch) -> Block:
+    weights = docs["weights"] if "weights" in docs.column_names else None
+    heads = docs.drop_columns(["terms"] if weights is None else ["terms", "weights"])
+    # The heads are copied, or they would keep the whole batch in memory.
+    return Block.from_lists(heads.take(np.arange(len(heads))), docs["terms"], weights)
 
 
 def encode(block: Block) -> Iterator[dict]:
