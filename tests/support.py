@@ -13,6 +13,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from tests import brute_force
@@ -140,6 +141,20 @@ def counted_jobs(spark: SparkSession) -> Iterator[list[int]]:
 
 def result_bytes(spark: SparkSession, jobs: Iterable[int]) -> int:
     """How much the tasks of some jobs sent back."""
+    return sum(stage.resultSize() for stage in _stages(spark, jobs))
+
+
+def shuffled_rows(spark: SparkSession, jobs: Iterable[int]) -> int:
+    """How many rows the tasks of some jobs wrote to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages(spark, jobs))
+
+
+def _stages(spark: SparkSession, jobs: Iterable[int]) -> Iterator:
     tracker, store = spark.sparkContext.statusTracker(), spark._jsc.sc().statusStore()
-    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
-    return sum(store.lastStageAttempt(stage).resultSize() for stage in stages)
+    for stage in {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}:
+        try:
+            yield store.lastStageAttempt(stage)
+        except Py4JJavaError as error:
+            # A long session forgets its skipped stages first; they ran no tasks.
+            if "No stage with id" not in str(error):
+                raise
