@@ -18,6 +18,7 @@ LIMIT = 200_000
 JOBS = [
     (requests.cluster_run_requests, {}),
     (selection.feature_agreement, {}),
+    (training.kmeans_predictions, {}),
 ]
 
 
