@@ -19,6 +19,7 @@ JOBS = [
     (requests.cluster_run_requests, {}),
     (selection.feature_agreement, {}),
     (training.kmeans_predictions, {}),
+    (reports.kmeans_tfidf_report, {}),
 ]
 
 
