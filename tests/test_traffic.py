@@ -20,6 +20,7 @@ JOBS = [
     (selection.feature_agreement, {}),
     (training.kmeans_predictions, {}),
     (reports.kmeans_tfidf_report, {}),
+    (selection.compare_clusterers, {}),
 ]
 
 
