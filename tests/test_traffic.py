@@ -21,6 +21,7 @@ JOBS = [
     (training.kmeans_predictions, {}),
     (reports.kmeans_tfidf_report, {}),
     (selection.compare_clusterers, {}),
+    (selection.kmeans_best_of_seeds, {}),
 ]
 
 
