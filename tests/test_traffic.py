@@ -22,6 +22,7 @@ JOBS = [
     (reports.kmeans_tfidf_report, {}),
     (selection.compare_clusterers, {}),
     (selection.kmeans_best_of_seeds, {}),
+    (training.kmeans_warm_start, {}),
 ]
 
 
