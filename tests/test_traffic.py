@@ -23,6 +23,7 @@ JOBS = [
     (selection.compare_clusterers, {}),
     (selection.kmeans_best_of_seeds, {}),
     (training.kmeans_warm_start, {}),
+    (topics.bisecting_tree, {"draw": Draw(2, 42)}),
 ]
 
 
