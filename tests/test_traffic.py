@@ -24,6 +24,7 @@ JOBS = [
     (selection.kmeans_best_of_seeds, {}),
     (training.kmeans_warm_start, {}),
     (topics.bisecting_tree, {"draw": Draw(2, 42)}),
+    (topics.archive_lineage, {}),
 ]
 
 
