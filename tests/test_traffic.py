@@ -68,3 +68,20 @@ def test_no_pass_collects_wide_sums_and_the_rows_stay(spark, wide, monkeypatch,
     with setting(spark, BROADCAST_LIMIT_KEY, LIMIT):
         assert_rows(job(spark, wide.dir, **options), expected)
     assert max(collected) <= LIMIT / 16
+
+
+def rows_shuffled_by_an_iteration(spark, vectors, draws, samples=lloyd.NO_SAMPLES):
+    start = drawn_start(vectors, draws)
+    expected = lloyd.average(vectors, lloyd.average(vectors, start, samples), samples)
+    with setting(spark, BROADCAST_LIMIT_KEY, 20_000), vectors.cached() as kept:
+        centroids = lloyd.average(kept, start, samples)
+        with counted_jobs(spark) as jobs:
+            centroids = lloyd.average(kept, centroids, samples)
+    assert_rows(centroids.means(), expected.means().collect())
+    return shuffled_rows(spark, jobs)
+
+
+def test_yearly_models_are_not_shuffled_weight_by_weight(spark, texts):
+    rows = [(number, text.split(), str(2020 + number % 3)) for number, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, terms array<string>, corpus string")
+    assert rows_shuffled_by_an_iteration(spark, Features(docs).unit_tfidf, [Draw(3, 1)]) < 500
