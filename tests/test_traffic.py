@@ -25,6 +25,7 @@ JOBS = [
     (training.kmeans_warm_start, {}),
     (topics.bisecting_tree, {"draw": Draw(2, 42)}),
     (topics.archive_lineage, {}),
+    (selection.kmeans_convergence_trace, {}),
 ]
 
 
