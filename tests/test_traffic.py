@@ -26,6 +26,7 @@ JOBS = [
     (topics.bisecting_tree, {"draw": Draw(2, 42)}),
     (topics.archive_lineage, {}),
     (selection.kmeans_convergence_trace, {}),
+    (reports.raw_reviews_to_report, {}),
 ]
 
 
