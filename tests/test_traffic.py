@@ -27,6 +27,7 @@ JOBS = [
     (topics.archive_lineage, {}),
     (selection.kmeans_convergence_trace, {}),
     (reports.raw_reviews_to_report, {}),
+    (training.sparse_kmeans_centroids, {"seed": 1}),
 ]
 
 
