@@ -28,6 +28,7 @@ JOBS = [
     (selection.kmeans_convergence_trace, {}),
     (reports.raw_reviews_to_report, {}),
     (training.sparse_kmeans_centroids, {"seed": 1}),
+    (selection.wsse_by_k, {}),
 ]
 
 
