@@ -29,6 +29,7 @@ JOBS = [
     (reports.raw_reviews_to_report, {}),
     (training.sparse_kmeans_centroids, {"seed": 1}),
     (selection.wsse_by_k, {}),
+    (training.kmeans_unit_tfidf, {}),
 ]
 
 
