@@ -90,3 +90,10 @@ def test_yearly_models_are_not_shuffled_weight_by_weight(spark, texts):
     rows = [(number, text.split(), str(2020 + number % 3)) for number, text in enumerate(texts)]
     docs = spark.createDataFrame(rows, "doc_id bigint, terms array<string>, corpus string")
     assert rows_shuffled_by_an_iteration(spark, Features(docs).unit_tfidf, [Draw(3, 1)]) < 500
+
+
+def test_refitted_models_are_not_shuffled_weight_by_weight(spark, texts):
+    rows = [(number, text.split()) for number, text in enumerate(texts)]
+    vectors = Features(spark.createDataFrame(rows, "doc_id bigint, terms array<string>")).unit_tfidf
+    draws, samples = [Draw(3, run) for run in range(3)], {n: lloyd.Sample(0.5, n) for n in (1, 2)}
+    assert rows_shuffled_by_an_iteration(spark, vectors, draws, samples) < 500
