@@ -30,6 +30,7 @@ JOBS = [
     (training.sparse_kmeans_centroids, {"seed": 1}),
     (selection.wsse_by_k, {}),
     (training.kmeans_unit_tfidf, {}),
+    (reports.bisecting_kmeans_report, {"n_clusters": 2}),
 ]
 
 
