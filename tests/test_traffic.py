@@ -31,6 +31,7 @@ JOBS = [
     (selection.wsse_by_k, {}),
     (training.kmeans_unit_tfidf, {}),
     (reports.bisecting_kmeans_report, {"n_clusters": 2}),
+    (training.kmeans_resume, {"pause_after": 1}),
 ]
 
 
