@@ -32,6 +32,7 @@ JOBS = [
     (training.kmeans_unit_tfidf, {}),
     (reports.bisecting_kmeans_report, {"n_clusters": 2}),
     (training.kmeans_resume, {"pause_after": 1}),
+    (training.bisecting_predictions, {"draw": Draw(2, 42)}),
 ]
 
 
