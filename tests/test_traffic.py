@@ -4,17 +4,20 @@ import random
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.made_up import write_tables
-from tests.support import assert_rows, counted_jobs, setting, shuffled_rows
+from tests.support import assert_rows, counted_jobs, result_bytes, setting, shuffled_rows
 from themeloom.clustering import lloyd
 from themeloom.clustering.seeding import Draw, drawn_start
 from themeloom.plans import reports, requests, selection, topics, training
 from themeloom.runtime import BROADCAST_LIMIT_KEY
 from themeloom.vectors.documents import DocumentVectors
 from themeloom.vectors.features import Features
+from themeloom.vectors.sums import LocalSums, VectorSums
 
 LIMIT = 200_000
+N_WEIGHTS = 120_000
 JOBS = [
     (requests.cluster_run_requests, {}),
     (selection.feature_agreement, {}),
@@ -100,3 +103,25 @@ def test_refitted_models_are_not_shuffled_weight_by_weight(spark, texts):
     vectors = Features(spark.createDataFrame(rows, "doc_id bigint, terms array<string>")).unit_tfidf
     draws, samples = [Draw(3, run) for run in range(3)], {n: lloyd.Sample(0.5, n) for n in (1, 2)}
     assert rows_shuffled_by_an_iteration(spark, vectors, draws, samples) < 500
+
+
+@pytest.fixture(scope="module")
+def weights(spark):
+    """Four made-up centroids over the same terms; centroid `n` weighs each of them `n + 1`."""
+    cluster_id, term = F.col("id") % 4, F.format_string("w%d", F.floor(F.col("id") / 4))
+    cells = spark.range(N_WEIGHTS).select(cluster_id, term, cluster_id + 1.0)
+    return cells.toDF("cluster_id", "term", "weight")
+
+
+def in_order(weights):
+    table = weights.select("cluster_id", "term", "weight").toArrow()
+    return table.sort_by([("cluster_id", "ascending"), ("term", "ascending")]).columns
+
+
+def test_a_stored_model_is_not_collected_weight_by_weight(spark, weights):
+    stored = weights.union(spark.createDataFrame([(9, None, 0.0)], weights.schema.toNullable()))
+    with counted_jobs(spark) as jobs:
+        centroids = VectorSums.from_weights(stored)
+    assert result_bytes(spark, jobs) < 8 * N_WEIGHTS
+    assert isinstance(centroids, LocalSums)
+    assert in_order(centroids.means()) == in_order(stored)

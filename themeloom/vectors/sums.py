@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from themeloom.operators.joins import fits_broadcast, lookup, sized
+from themeloom.operators.joins import fits_broadcast, lookup, measure, sized
 from themeloom.runtime import broadcast_limit, materialize, pass_limit
 from themeloom.vectors import packing, shards
 from themeloom.vectors.block import Block
@@ -135,7 +135,8 @@ class VectorSums(ABC):
     def from_totals(totals: DataFrame) -> VectorSums:
         """The sums of a stored table (cluster_id, size, term, total).
 
-        A row with a null term stands for a vector without any terms.
+        A row with a null term stands for a vector without any terms. Only a small table is
+        collected row by row; one that still fits a broadcast is packed on the executors first.
         """
         constants = {"corpus": WHOLE_CORPUS, "run": 0, "error": 0.0, "checksum": 0}
         cells = totals.withColumns(
@@ -144,10 +145,14 @@ class VectorSums(ABC):
                 for name, value in constants.items()
             }
         )
+        spark, n_bytes = cells.sparkSession, measure(cells)
         # Among cells a sum's figures are stated whole, once or on every row, so they are not added.
-        if fits_broadcast(cells):
-            return LocalSums(cells.sparkSession, as_partials(cells).toArrow(), figures_by="max")
-        return VectorSums.from_partials(as_partials(cells), figures_by="max")
+        if n_bytes <= pass_limit(spark):
+            return LocalSums(spark, as_partials(cells).toArrow(), figures_by="max")
+        sums = VectorSums.from_partials(as_partials(cells), figures_by="max")
+        if isinstance(sums, SpreadSums) and n_bytes <= broadcast_limit(spark):
+            return sums.collected()
+        return sums
 
     @staticmethod
     def from_weights(weights: DataFrame) -> VectorSums:
@@ -274,6 +279,13 @@ class SpreadSums(VectorSums):
         heads = pa.RecordBatch.from_pylist(known, to_arrow_schema(HEAD_SCHEMA))
         return Block.from_lists(heads, pa.array([[]] * len(heads), pa.list_(pa.string())))
 
+    def collected(self) -> LocalSums:
+        """The same sums as one block. The shards travel compressed, and name each term once."""
+        schema = to_arrow_schema(PARTIAL_SCHEMA)
+        packed = self.shard_rows.select("sums").toArrow().to_batches()
+        listed = [pa.RecordBatch.from_pydict(own, schema) for own in _listed_sums(iter(packed))]
+        return LocalSums(self.spark, pa.Table.from_batches(listed, schema))
+
     def heads(self) -> pd.DataFrame:
         if self.few_heads is not None:
             return self.few_heads.copy()
