@@ -125,3 +125,13 @@ def test_a_stored_model_is_not_collected_weight_by_weight(spark, weights):
     assert result_bytes(spark, jobs) < 8 * N_WEIGHTS
     assert isinstance(centroids, LocalSums)
     assert in_order(centroids.means()) == in_order(stored)
+
+
+def test_a_wide_save_is_resumed_without_collecting_it(spark, weights, tmp_path):
+    saved = VectorSums.from_weights(weights)
+    saved.partials().write.parquet(str(tmp_path / "save"))
+    with setting(spark, BROADCAST_LIMIT_KEY, 64 * N_WEIGHTS), counted_jobs(spark) as jobs:
+        resumed = VectorSums.from_stored(spark.read.parquet(str(tmp_path / "save")))
+    assert result_bytes(spark, jobs) < 8 * N_WEIGHTS
+    assert resumed.membership == saved.membership
+    assert in_order(resumed.means()) == in_order(weights)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from themeloom.operators.joins import fits_broadcast, lookup, measure, sized
+from themeloom.operators.joins import lookup, measure, sized
 from themeloom.runtime import broadcast_limit, materialize, pass_limit
 from themeloom.vectors import packing, shards
 from themeloom.vectors.block import Block
@@ -163,9 +163,12 @@ class VectorSums(ABC):
 
     @staticmethod
     def from_stored(table: DataFrame) -> VectorSums:
-        """The sums whose `partials()` were stored in a table, exactly as they were."""
+        """The sums whose `partials()` were stored in a table, exactly as they were.
+
+        A fit goes on from them, so they are collected only if a pass could collect them too.
+        """
         partials = table.select(*PARTIAL_SCHEMA.names)
-        if fits_broadcast(partials):
+        if measure(partials) <= pass_limit(table.sparkSession):
             return LocalSums(table.sparkSession, partials.toArrow())
         return VectorSums.from_partials(partials)
 
