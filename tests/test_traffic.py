@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.made_up import write_tables
 from tests.support import assert_rows, counted_jobs, result_bytes, setting, shuffled_rows
 from themeloom.clustering import lloyd
+from themeloom.clustering.bisecting import descend
 from themeloom.clustering.seeding import Draw, drawn_start
 from themeloom.plans import reports, requests, selection, topics, training
 from themeloom.runtime import BROADCAST_LIMIT_KEY
@@ -135,3 +136,14 @@ def test_a_wide_save_is_resumed_without_collecting_it(spark, weights, tmp_path):
     assert result_bytes(spark, jobs) < 8 * N_WEIGHTS
     assert resumed.membership == saved.membership
     assert in_order(resumed.means()) == in_order(weights)
+
+
+def test_a_stored_tree_is_not_collected_weight_by_weight(spark, weights):
+    path, is_mean = (F.col("cluster_id") % 2).cast("string"), F.col("cluster_id") >= 2
+    centres = weights.select(path.alias("path"), is_mean.alias("is_mean"), "term", "weight")
+    terms = [f"w{number}" for number in range(N_WEIGHTS // 4)]
+    docs = spark.createDataFrame([(1, terms), (2, terms * 4)], "doc_id bigint, terms array<string>")
+    with counted_jobs(spark) as jobs:
+        leaves = descend(DocumentVectors.of(docs), centres).select("doc_id", "path", "sq_dist")
+        assert_rows(leaves, [(1, "0", 4.0 * len(terms)), (2, "1", 0.0)])
+    assert result_bytes(spark, jobs) < 8 * N_WEIGHTS
