Sum business_top_terms in tasks of bounded size

Symptom: business_top_terms kept a row for nearly every business and word of an input split in one hash table, so large splits spilled to disk.
Evidence: On 0.05 GB of reviews the scan stage held up to 101 MB in a task and still shuffled 7.4 million rows (125 MB), because a split has few reviews of any one business.
Fix: Bring each business's reviews together before counting their words, in a number of tasks that follows the word count. Very large businesses are cut into pieces whose sums are merged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 779 -> 704 s, shuffle 2.95 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 36 -> 10 s, peak JVM execution memory of a task 814 -> 143 MB; at 6 GB of input CPU 3752 -> 3077 s, shuffle 16.02 -> 4.72 GB, spill 6.65 -> 0.00 GB, read 5.78 -> 5.78 GB, longest task 64 -> 18 s, peak JVM execution memory of a task 1321 -> 335 MB; with hot keys, at 1 GB of input CPU 720 -> 735 s, shuffle 2.63 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 27 -> 10 s, peak JVM execution memory of a task 747 -> 143 MB.

@@ -38,6 +38,20 @@ def line_terms(line: Column) -> Column:
     return F.when(only_spaces, F.array().cast("array<string>")).otherwise(F.split(trimmed, " "))
 
 
+def joined_terms(terms: Column) -> Column:
+    """Terms as one text, which takes far less room in a shuffle than an array of short strings.
+
+    No term holds a space. One follows every term, so no terms and one empty term stay apart.
+    """
+    return F.array_join(F.array_append(terms, ""), " ")
+
+
+def split_terms(joined: Column) -> Column:
+    """The terms that `joined_terms` was given."""
+    pieces = F.split(joined, " ")
+    return F.slice(pieces, 1, F.array_size(pieces) - 1)
+
+
 def hash_bucket(term: Column, n_buckets: int) -> Column:
     """A term's feature number without a vocabulary: the CRC-32 of its bytes, wrapped around."""
     return (F.crc32(term.cast("binary")) % n_buckets).cast("int")

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from themeloom.functions.arrays import first_places, occurrences
+from themeloom.operators.dealing import dealt_by_pool
 from themeloom.operators.joins import lookup
 from themeloom.operators.vocabulary import document_frequencies
 from themeloom.runtime import materialize
@@ -74,17 +75,27 @@ def with_tfidf(counts: DataFrame, idf: DataFrame, same_corpus: bool = True) -> D
 def pooled_counts(docs: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """Pool the documents that share a `key`: their terms (key, term, n) and sizes (key, n_docs)."""
     marked = F.array_append("terms", F.lit(None).cast("string"))
-    return _pooled(docs.select(key, F.explode(marked).alias("term")), key)
+    return _pooled(docs.select(key, F.explode(marked).alias("term")), [key])
 
 
 def pooled_frequencies(docs: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """Like `pooled_counts`, but `n` counts the documents with the term and `tf` sums theirs."""
+    """Like `pooled_counts`, but `n` counts the documents with the term and `tf` sums theirs.
+
+    A pool's documents meet before they become rows of terms, so a task sums only its own pools.
+    Only the sums of pools that had to be cut are shuffled.
+    """
     tf = F.sum(F.col("n") / F.col("max_count")).alias("tf")
-    return _pooled(term_counts_with_marker(docs.select(key, "terms")), key, tf)
+    counts, sizes = _pooled(term_counts_with_marker(dealt_by_pool(docs, key)), [key, "piece"], tf)
+    whole, cut = counts.where(F.isnull("piece")).drop("piece"), counts.where(F.isnotnull("piece"))
+    merged = cut.groupBy(key, "term").agg(F.sum("n").alias("n"), F.sum("tf").alias("tf"))
+    totals = sizes.groupBy(key).agg(F.sum("n_docs").alias("n_docs"))
+    return whole.unionByName(materialize(merged)), materialize(totals)
 
 
-def _pooled(marked: DataFrame, key: str, *figures: Column) -> tuple[DataFrame, DataFrame]:
+def _pooled(
+    marked: DataFrame, keys: Sequence[str], *figures: Column
+) -> tuple[DataFrame, DataFrame]:
     """One pass gives both tables, and grouping by term as well spreads a hot pool out."""
-    pooled = materialize(marked.groupBy(key, "term").agg(F.count("*").alias("n"), *figures))
-    sizes = pooled.where(F.isnull("term")).select(key, F.col("n").alias("n_docs"))
+    pooled = materialize(marked.groupBy(*keys, "term").agg(F.count("*").alias("n"), *figures))
+    sizes = pooled.where(F.isnull("term")).select(*keys, F.col("n").alias("n_docs"))
     return pooled.where(F.isnotnull("term")), materialize(sizes)
