@@ -1,16 +1,23 @@
 """Jobs that deal their documents out: what a task holds, and that no result depends on it."""
 
+import re
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.made_up import write_tables
-from tests.support import assert_matches_sql, assert_rows, counted_jobs, shuffled_rows
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    counted_jobs,
+    physical_plan,
+    shuffled_rows,
+)
 from themeloom.functions.text import joined_terms, split_terms
 from themeloom.operators import dealing
 from themeloom.operators.weighting import pooled_frequencies
-from themeloom.plans import businesses, businesses_sql
+from themeloom.plans import businesses, businesses_sql, vocabulary, vocabulary_sql
 
 DOCS = "doc_id long, pool long, terms array<string>"
 SMALL_TASK = 200
@@ -64,3 +71,23 @@ def test_the_terms_of_a_business_are_summed_and_trimmed_in_one_task(spark, tmp_p
         assert_matches_sql(result, tables, businesses_sql.HEAVIEST_TERMS_PER_BUSINESS)
     n_business_terms = 100 * 101
     assert shuffled_rows(spark, jobs) < n_business_terms / 3
+
+
+@pytest.mark.parametrize("n_tasks", [10, 30])
+def test_more_tokens_are_encoded_in_more_tasks(
+    spark, tmp_path, any_model_size, small_tasks, n_tasks
+):
+    # Made-up lines, ten to a task.
+    lines = [" ".join(f"w{n + at}" for at in range(SMALL_TASK // 10)) for n in range(10 * n_tasks)]
+    tables = write_tables(tmp_path, {"review_lines": list(enumerate(lines))})
+    encoded = vocabulary.encoded_tokens(spark, tables.dir)
+    by_document = r"Exchange hashpartitioning\(doc_id#\w+, (\d+)\)"
+    assert re.findall(by_document, physical_plan(encoded)) == [str(n_tasks)]
+    assert_matches_sql(encoded, tables, vocabulary_sql.ENCODED_LINES)
+
+
+def test_lines_that_are_null_empty_or_share_an_id_are_encoded(spark, tmp_path, any_model_size):
+    lines = [(1, "b a"), (1, "a b b"), (2, None), (3, ""), (4, "  "), (5, " a  b "), (None, "b")]
+    encoded = vocabulary.encoded_tokens(spark, write_tables(tmp_path, {"review_lines": lines}).dir)
+    expected = [(1, [1, 2, 1, 2, 2]), (2, []), (3, [0]), (4, []), (5, [0, 1, 0, 2]), (None, [2])]
+    assert_rows(encoded, expected)

Gather encoded_tokens in tasks of bounded size

Symptom: encoded_tokens sorted every token of an input split in one task to put the ids back into lines, so large splits spilled to disk.
Evidence: On 0.03 GB of lines, 8 scan tasks did all the sorting and then shuffled 113 MB of already finished lines. An executor peaked at 1,579 MB.
Fix: Shuffle by line before the ids are gathered instead of after, into a number of tasks that follows the token count. While the vocabulary fits a broadcast, lines travel as text rather than as tokens.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 389 -> 354 s, shuffle 0.93 -> 1.38 GB, spill 1.04 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 22 -> 4 s, peak JVM execution memory of a task 50 -> 103 MB; at 6 GB of input CPU 1545 -> 1240 s, shuffle 6.90 -> 2.84 GB, spill 6.66 -> 0.00 GB, read 3.31 -> 3.31 GB, longest task 46 -> 15 s, peak JVM execution memory of a task 168 -> 210 MB; with hot keys, at 1 GB of input CPU 409 -> 352 s, shuffle 0.93 -> 1.38 GB, spill 1.04 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 22 -> 4 s, peak JVM execution memory of a task 50 -> 103 MB.

@@ -22,6 +22,12 @@ def tasks_for(spark: SparkSession, n_tokens: int) -> int:
     return max(math.ceil(n_tokens / TOKENS_PER_TASK), spark.sparkContext.defaultParallelism)
 
 
+def dealt_by_document(docs: DataFrame, n_tasks: int) -> DataFrame:
+    """The same documents, dealt out by `doc_id`, so that grouping by it needs no other shuffle."""
+    joined = docs.withColumn("terms", joined_terms(F.col("terms")))
+    return joined.repartition(n_tasks, "doc_id").withColumn("terms", split_terms(F.col("terms")))
+
+
 def dealt_by_pool(docs: DataFrame, key: str) -> DataFrame:
     """Documents as (key, piece, terms), with all those of a `key` and `piece` in the same task.
 
