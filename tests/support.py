@@ -149,6 +149,11 @@ def shuffled_rows(spark: SparkSession, jobs: Iterable[int]) -> int:
     return sum(stage.shuffleWriteRecords() for stage in _stages(spark, jobs))
 
 
+def shuffled_bytes(spark: SparkSession, jobs: Iterable[int]) -> int:
+    """How much the tasks of some jobs wrote to shuffles."""
+    return sum(stage.shuffleWriteBytes() for stage in _stages(spark, jobs))
+
+
 def _stages(spark: SparkSession, jobs: Iterable[int]) -> Iterator:
     tracker, store = spark.sparkContext.statusTracker(), spark._jsc.sc().statusStore()
     for stage in {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}:

Shuffle the vectors of pair_sq_distances as text

Symptom: pair_sq_distances wrote and read 203 MB of shuffle for 0.03 GB of input.
Evidence: Term counts moved as maps, whose bytes are mostly offsets and padding: 68 MB into the join with the pairs, and 131 MB to bring each pair's two sides together.
Fix: Send a line's terms and counts as two plain texts, and build the maps only where the sides meet. The joins are unchanged and nothing more is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 352 -> 429 s, shuffle 2.44 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 7 -> 14 s, peak JVM execution memory of a task 174 -> 109 MB; at 6 GB of input CPU 1292 -> 1453 s, shuffle 12.67 -> 5.81 GB, spill 0.00 -> 0.00 GB, read 1.89 -> 1.89 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 440 -> 440 MB; with hot keys, at 1 GB of input CPU 302 -> 378 s, shuffle 2.44 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 6 -> 11 s, peak JVM execution memory of a task 174 -> 109 MB.

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from themeloom.functions.arrays import occurrences
+from themeloom.functions.arrays import let, occurrences
 from themeloom.functions.distances import dense_sq_distance, sparse_sq_distance
+from themeloom.functions.text import joined_terms, split_terms
 from themeloom.operators.joins import fits_broadcast, rows_with_ids, salted_lookup
 from themeloom.runtime import materialize, output_folder
 from themeloom.sources.corpus import corpus_documents, line_documents
@@ -22,11 +23,12 @@ def pair_sq_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     pairs, lines = (read_table(spark, data_dir, name) for name in ("line_pairs", "review_lines"))
     docs = line_documents(spread(_requested(lines, pairs), "line_id", scan=lines))
-    counts = F.map_from_entries(occurrences(F.col("terms")))
+    counts = let(occurrences(F.col("terms")), _as_texts)
     vectors = docs.select("doc_id", counts.alias("vector"))
+    maps = {side: _as_map(F.col(side)) for side in ("left", "right")}
     left, right = F.col("left"), F.col("right")
     shared = F.array_intersect(F.map_keys(left), F.map_keys(right))
-    return _with_both_vectors(pairs, vectors).select(
+    return _with_both_vectors(pairs, vectors).withColumns(maps).select(
         "pair_id",
         sparse_sq_distance(left, right).alias("sq_dist"),
         F.array_size(shared).cast("long").alias("n_shared"),
@@ -51,6 +53,22 @@ def projected_pair_distances(
     return known.select("pair_id", distance.alias("distance"))
 
 
+def _as_texts(counts: Column) -> Column:
+    """A line's terms and their counts as two texts; null for a null line.
+
+    A vector is shuffled once for every pair that names it, and most bytes of a map are the offsets
+    and padding of its entries.
+    """
+    terms, numbers = joined_terms(counts["term"]), F.to_json(counts["n"])
+    return F.when(counts.isNotNull(), F.struct(terms.alias("terms"), numbers.alias("counts")))
+
+
+def _as_map(texts: Column) -> Column:
+    """The map from term to count that the result of `_as_texts` stands for."""
+    counts = F.from_json(texts["counts"], "array<long>")
+    return F.map_from_arrays(split_terms(texts["terms"]), counts)
+
+
 def _requested(lines: DataFrame, pairs: DataFrame) -> DataFrame:
     """Drop the lines that no pair names where they are read, while the ids fit a broadcast."""
     named = F.explode(F.array("left_id", "right_id")).alias("line_id")
