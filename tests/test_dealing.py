@@ -81,11 +81,17 @@ def test_more_tokens_are_encoded_in_more_tasks(
     lines = [" ".join(f"w{n + at}" for at in range(SMALL_TASK // 10)) for n in range(10 * n_tasks)]
     tables = write_tables(tmp_path, {"review_lines": list(enumerate(lines))})
     encoded = vocabulary.encoded_tokens(spark, tables.dir)
-    by_document = r"Exchange hashpartitioning\(doc_id#\w+, (\d+)\)"
-    assert re.findall(by_document, physical_plan(encoded)) == [str(n_tasks)]
+    plan = physical_plan(encoded)
+    whole_lines = rf"Exchange hashpartitioning\(doc_id#\w+, {n_tasks}\).*\n.*array_join"
+    assert len(re.findall(whole_lines, plan)) == plan.count("Generate posexplode") > 0
     assert_matches_sql(encoded, tables, vocabulary_sql.ENCODED_LINES)
 
 
+def test_lines_encoded_by_a_broadcast_are_shuffled_once(spark, odd, small_tasks):
+    plan = physical_plan(vocabulary.encoded_tokens(spark, odd.dir))
+    assert plan.count("Exchange hashpartitioning(doc_id") == 1
+
+
 def test_lines_that_are_null_empty_or_share_an_id_are_encoded(spark, tmp_path, any_model_size):
     lines = [(1, "b a"), (1, "a b b"), (2, None), (3, ""), (4, "  "), (5, " a  b "), (None, "b")]
     encoded = vocabulary.encoded_tokens(spark, write_tables(tmp_path, {"review_lines": lines}).dir)

Keep encoded_tokens tasks small for any vocabulary

Symptom: With a vocabulary too large to broadcast, encoded_tokens still turned a whole input split into tokens in one task, which buffered them all for the shuffle.
Evidence: Lines were dealt out ahead of the lookup only while the vocabulary fitted a broadcast; otherwise the plan made tokens directly in the scan stage.
Fix: Always deal the lines out before they become tokens. A large vocabulary pays one more shuffle of the lines for this.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 389 -> 354 s, shuffle 0.93 -> 1.38 GB, spill 1.04 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 22 -> 4 s, peak JVM execution memory of a task 50 -> 103 MB; at 6 GB of input CPU 1545 -> 1240 s, shuffle 6.90 -> 2.84 GB, spill 6.66 -> 0.00 GB, read 3.31 -> 3.31 GB, longest task 46 -> 15 s, peak JVM execution memory of a task 168 -> 210 MB; with hot keys, at 1 GB of input CPU 409 -> 352 s, shuffle 0.93 -> 1.38 GB, spill 1.04 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 22 -> 4 s, peak JVM execution memory of a task 50 -> 103 MB.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from themeloom.functions.arrays import collect_sorted
 from themeloom.operators.cleaning import long_texts, review_documents
 from themeloom.operators.dealing import dealt_by_document, tasks_for
-from themeloom.operators.joins import fits_broadcast, lookup
+from themeloom.operators.joins import lookup
 from themeloom.operators.ranking import numbered, whole_summary
 from themeloom.operators.sketches import sketch_by
 from themeloom.operators.vocabulary import term_totals, with_term_ids
@@ -38,12 +38,9 @@ def encoded_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = corpus_documents(spark, data_dir)
     vocabulary = with_term_ids(term_totals(docs))
     n_tasks = tasks_for(spark, vocabulary.agg(F.sum("n")).collect()[0][0] or 0)
-    if fits_broadcast(vocabulary):
-        # Lines are cheaper to move than tokens. A broadcast leaves them in place, so Spark then
-        # skips the shuffle after the lookup.
-        docs = dealt_by_document(docs, n_tasks)
-    tokens = docs.select("doc_id", F.posexplode_outer("terms").alias("place", "term"))
-    encoded = lookup(tokens, vocabulary, ["term"], demand="n").repartition(n_tasks, "doc_id")
+    dealt = dealt_by_document(docs, n_tasks)
+    tokens = dealt.select("doc_id", F.posexplode_outer("terms").alias("place", "term"))
+    encoded = lookup(tokens, vocabulary, ["term"], demand="n")
     return encoded.groupBy(F.col("doc_id").alias("line_id")).agg(
         collect_sorted("place", "term_id")["term_id"].alias("term_ids")
     )
